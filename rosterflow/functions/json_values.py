@@ -1,4 +1,4 @@
-"""Typed readings of JSON values that are held as variants.
+"""Typed readings of JSON values.
 
 A variant is SQL null where its key was absent, and a variant null where the JSON said ``null``.
 """
@@ -7,6 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMERAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# How Spark's parser spells a number that is not finite when it is asked for text.
+NON_FINITE_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
+
+
+def parse_object(text: Column | str, schema: str) -> Column:
+    """Parse JSON into ``schema`` plus ``unparsed``, which is null only if everything fitted."""
+    return F.from_json(text, f"{schema}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
 
 
 def has_value(value: Column) -> Column:
@@ -34,15 +41,11 @@ def as_int(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def numeral_value(text: Column) -> Column:
-    """The 64-bit value of text that holds a decimal numeral, else null."""
-    return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double"))
-
-
-def as_numeric(value: Column) -> Column:
-    """The 64-bit value of a JSON number or of a string holding a decimal numeral, else null."""
-    number = F.when(is_number(value), value.try_cast("double"))
-    return F.coalesce(numeral_value(value.cast("string")), number)
+def number_from_text(text: Column) -> Column:
+    """The 64-bit value of a JSON number or a quoted decimal numeral that was read as text."""
+    return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double")).when(
+        text.isin(*NON_FINITE_NUMBERS), F.btrim(text, F.lit('"')).try_cast("double")
+    )
 
 
 def keep_fraction(value: Column) -> Column:

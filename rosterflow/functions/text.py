@@ -14,7 +14,9 @@ def is_filled(name: str) -> Column:
 
 def squeeze_spaces(text: Column | str) -> Column:
     """Reduce each run of spaces to one."""
-    return F.regexp_replace(text, " {2,}", " ")
+    text = F.col(text) if isinstance(text, str) else text
+    # Looking for a run is far cheaper than running the pattern over text that has none.
+    return F.when(text.contains("  "), F.regexp_replace(text, "  +", " ")).otherwise(text)
 
 
 def tidy(text: Column | str) -> Column:

@@ -17,10 +17,10 @@ def latest_per_key(
 
     ``aggregates`` are computed over all rows of the key and replace the columns of their names.
     """
-    others = [name for name in rows.columns if name not in {*key, *aggregates}]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("latest")
+    others = [name for name in rows.columns if name not in {*key, *order, *aggregates}]
+    latest = F.max(F.struct(*order, *others)).alias("latest")
     extras = [value.alias(name) for name, value in aggregates.items()]
-    return rows.groupBy(*key).agg(latest, *extras).select(*key, "latest.*", *aggregates)
+    return rows.groupBy(*key).agg(latest, *extras).select("*", "latest.*").select(*rows.columns)
 
 
 def last_known_values(

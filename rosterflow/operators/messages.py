@@ -13,9 +13,6 @@ from rosterflow.functions.text import is_filled
 from rosterflow.operators.columns import with_column_once
 from rosterflow.schemas import COORDINATES, FIELD_TYPES, RECORD_FIELDS
 
-# The fields that can hold a value of the wrong type; a string field takes any JSON value.
-TYPED_FIELDS = ("postcode", *COORDINATES)
-
 
 def encode_record() -> Column:
     """The nine fields as a strictly valid UTF-8 JSON object with every key present.
@@ -36,63 +33,42 @@ def payload_text() -> Column:
     return F.col("msg_value").cast("string")
 
 
-def decode(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Add the typed ``fields`` of each payload as columns, dropping no message.
+def parse_payloads(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add the struct ``record`` with the given fields of each payload, the postcode as a variant.
 
-    Keys match case-sensitively. A postcode must be a JSON integer within 32 bits and a coordinate
-    a JSON number, or that field alone is null. A payload that is no JSON object gives only nulls.
-    Ask for just the fields you need: the parser skips the others without building their values.
+    A fifth of all postcodes are strings, and each would cost an exception if read as an integer.
     """
-    # A fifth of all postcodes are strings, and each would cost an exception if read as an int.
     types = {**FIELD_TYPES, "postcode": "variant"}
     schema = ", ".join(f"{field} {types[field]}" for field in fields)
-    parsed = with_column_once(messages, "record", F.from_json(payload_text(), schema))
-    return parsed.select(*messages.columns, *map(_typed_field, fields))
+    return with_column_once(messages, "record", F.from_json(payload_text(), schema))
 
 
-def _typed_field(field: str) -> Column | str:
-    if field not in TYPED_FIELDS:
-        return f"record.{field}"
-    value = F.col(f"record.{field}")
+def record_field(field: str) -> Column:
+    """One field of the ``record`` of :func:`parse_payloads`, in the serving table's type."""
+    value = F.expr(f"record.{field}")
     if field == "postcode":
         return json_values.as_int(value).alias(field)
+    if field not in COORDINATES:
+        return value
     # Spark's parser also takes the strings "NaN" and "Infinity", so look at those rows again.
-    as_sent = F.from_json(payload_text(), f"{field} variant")[field]
-    is_quoted = ~json_values.is_finite(value) & json_values.is_string(as_sent)
+    as_sent = F.try_variant_get(F.try_parse_json(payload_text()), f"$.{field}", "variant")
+    is_quoted = value.isNotNull() & ~json_values.is_finite(value) & json_values.is_string(as_sent)
     return F.when(~is_quoted, value).alias(field)
 
 
-def decode_keyed(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Decode ``fields`` and the email, and keep the messages whose email can serve as a key."""
-    return decode(messages, list(dict.fromkeys([*fields, "email"]))).where(is_filled("email"))
-
-
-def inspect(
-    messages: DataFrame, as_sent: Sequence[str], as_text: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``is_object`` and fields that are not typed yet, to find out what a payload holds.
+def decode(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add the typed ``fields`` of each payload as columns, dropping no message.
 
-    ``is_object`` tells whether the payload is a complete JSON object. The fields in ``as_sent``
-    become variants and those in ``as_text`` strings.
+    Keys match case-sensitively. A postcode must be a JSON integer within 32 bits and a coordinate
+    a JSON number, or that field alone is null. A payload that is no JSON object gives only nulls.
+    Ask for just the fields you need: the parser skips the others without building their values.
     """
-    columns = [f"{field} variant" for field in as_sent] + [f"{field} string" for field in as_text]
-    record = F.from_json(
-        payload_text(),
-        ", ".join([*columns, "unparsed string"]),
-        {"columnNameOfCorruptRecord": "unparsed"},
-    )
-    return with_column_once(messages, "record", record).selectExpr(
-        *messages.columns,
-        "record IS NOT NULL AND record.unparsed IS NULL AS is_object",
-        *(f"record.{field}" for field in [*as_sent, *as_text]),
-    )
+    return parse_payloads(messages, fields).select(*messages.columns, *map(record_field, fields))
 
 
-def typed_value(field: str, as_sent: Column) -> Column:
-    """What the serving table stores for a variant in one of ``TYPED_FIELDS``; null if unfit."""
-    if field == "postcode":
-        return json_values.as_int(as_sent)
-    return F.when(json_values.is_number(as_sent), as_sent.try_cast("float"))
+def decode_keyed(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Decode ``fields`` and the email, and keep the messages whose email can serve as a key."""
+    return decode(messages, list(dict.fromkeys([*fields, "email"]))).where(is_filled("email"))
 
 
 def as_published(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions import json_values
 from rosterflow.operators.columns import with_column_once
-from rosterflow.schemas import BODY_SCHEMA, COORDINATES, PROFILE_PATHS
+from rosterflow.schemas import COORDINATES, PROFILE_PATHS, PROFILE_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -28,38 +28,45 @@ LEGACY_SPACING = Spacing(name_gap=27, address_gap=26)
 NULL_PIECE = "None"
 
 
-def parse_body(body: Column | str = "body") -> Column:
-    """Parse a body into ``schemas.BODY_SCHEMA``; null unless it is a complete JSON object.
+def with_results(responses: DataFrame) -> DataFrame:
+    """Parse each ``body`` into ``is_object`` and its array ``results`` of ``PROFILE_SCHEMA``.
 
     A part of the wrong shape, such as a street given as text, is null and harms no other part.
+    Spark's typed parser is quick but can lose its place after such a part, so the few bodies that
+    it finds fault with are read again as variants.
     """
-    return F.try_variant_get(F.try_parse_json(body), "$", BODY_SCHEMA)
+    results = f"results array<{PROFILE_SCHEMA}>"
+    document = F.expr(
+        f"""IF(typed IS NOT NULL AND typed.unparsed IS NULL, struct(typed.results),
+               try_variant_get(try_parse_json(body), '$', 'struct<{results}>'))"""
+    )
+    typed = responses.withColumn("typed", json_values.parse_object("body", results))
+    return with_column_once(typed, "document", document).selectExpr(
+        *responses.columns, "document IS NOT NULL AS is_object", "document.results"
+    )
 
 
 def with_first_profile(responses: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, its first ``result`` and that result's twelve values."""
-    parsed = with_column_once(responses, "document", parse_body())
-    return _with_values(parsed.withColumn("result", F.get("document.results", 0)))
+    """Add the columns of :func:`with_results`, the first ``result`` and its twelve values."""
+    return _with_values(with_results(responses).withColumn("result", F.get("results", 0)))
 
 
 def with_every_profile(responses: DataFrame) -> DataFrame:
     """Give one row per element of ``results``, with its ``result_index`` and twelve values."""
-    elements = F.posexplode(parse_body()["results"]).alias("result_index", "result")
-    return _with_values(responses.select("*", elements))
+    elements = F.posexplode("results").alias("result_index", "result")
+    return _with_values(with_results(responses).select("*", elements))
 
 
 def _with_values(rows: DataFrame) -> DataFrame:
     """Lift the twelve paths of ``result``: text, numeric coordinates and the postcode as sent."""
-    values = {}
-    for name, path in PROFILE_PATHS.items():
-        if name in COORDINATES:
-            values[name] = json_values.as_numeric(F.col(f"result.{path}"))
-        elif name == "postcode":
-            sent = F.col(f"result.{path}")
-            values[name] = F.when(json_values.has_value(sent), json_values.keep_fraction(sent))
-        else:
-            values[name] = F.expr(f"CAST(result.{path} AS STRING)")
-    return rows.withColumns(values)
+    sent = {name: F.expr(f"result.{path}") for name, path in PROFILE_PATHS.items()}
+    postcode = sent["postcode"]
+    converted = F.struct(
+        F.when(json_values.has_value(postcode), json_values.keep_fraction(postcode)).alias("postcode"),
+        *(json_values.number_from_text(sent[axis]).alias(axis) for axis in COORDINATES),
+    )
+    typed = {name: F.expr(f"converted.{name}") for name in ("postcode", *COORDINATES)}
+    return with_column_once(rows, "converted", converted).withColumns(sent | typed)
 
 
 def is_valid() -> Column:
@@ -68,9 +75,17 @@ def is_valid() -> Column:
 
 
 def is_printable() -> Column:
-    """The weaker test of older producers: only the coordinates may not be JSON null."""
-    required = [*COORDINATES, *(f"result.{path}" for path in PROFILE_PATHS.values())]
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
+    """The weaker test of older producers: only the coordinates may not be JSON null.
+
+    It takes variants to tell a null from an absent key, so invalid bodies are read once more.
+    """
+    has_every_key = " AND ".join(
+        f"try_variant_get(sent, '$.results[0].{path}') IS NOT NULL" for path in PROFILE_PATHS.values()
+    )
+    return is_valid() | F.expr(
+        f"""latitude IS NOT NULL AND longitude IS NOT NULL
+            AND exists(array(try_parse_json(body)), sent -> {has_every_key})"""
+    )
 
 
 def faults() -> Column:
@@ -79,13 +94,15 @@ def faults() -> Column:
     def fault(path: str, problem: str) -> str:
         return f"named_struct('json_path', '{path}', 'problem', '{problem}')"
 
-    by_path = ", ".join(
-        f"""CASE WHEN CAST(result.{path} AS STRING) IS NULL THEN {fault(path, "missing")}
-                 WHEN {name} IS NULL THEN {fault(path, "not_numeric")} END"""
-        for name, path in PROFILE_PATHS.items()
-    )
+    def fault_at(name: str, path: str) -> str:
+        found = fault(path, "missing")
+        if name in COORDINATES:
+            found = f"IF(result.{path} IS NULL, {found}, {fault(path, 'not_numeric')})"
+        return f"IF({name} IS NULL, {found}, NULL)"
+
+    by_path = ", ".join(fault_at(name, path) for name, path in PROFILE_PATHS.items())
     return F.expr(
-        f"""CASE WHEN document IS NULL THEN array({fault("body", "not_json")})
+        f"""CASE WHEN NOT is_object THEN array({fault("body", "not_json")})
                  WHEN result IS NULL THEN array({fault("results", "no_result")})
                  ELSE array_compact(array({by_path})) END"""
     )

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE_ROWS_SETTING = "spark.rosterflow.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 25_000
+MIN_SLICES = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
-WHOLE_KEY = -1
+# The slice number of all rows of a key that is not cut.
+WHOLE_KEY = -(1 << 63)
 
 
 class Frame(Enum):
@@ -92,7 +94,11 @@ def of_whole_key(aggregate: Callable[[Column], Column], value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class SlicedWindow:
-    """A window over ``key``, which is never null, in an ``order`` of numbers and timestamps."""
+    """A window over ``key``, which is never null, in an ``order`` of numbers and timestamps.
+
+    ``slice_no`` must not fall along the order within a key. Give it if the order has natural
+    blocks, as offsets do, and otherwise let :meth:`fit` find it.
+    """
 
     key: Sequence[str]
     order: Sequence[str]
@@ -108,7 +114,7 @@ class SlicedWindow:
         total = rows.count()
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         slice_rows = max(slice_rows, total // MAX_SLICES)
-        if total <= slice_rows:
+        if total <= slice_rows * MIN_SLICES:
             return cls(key, order)
 
         place = _place(rows, key, order)
@@ -128,6 +134,12 @@ class SlicedWindow:
         slice_no = F.when(is_hot, _count_at_most(sorted_cuts, len(cuts), place))
         return cls(key, order, F.coalesce(slice_no, F.lit(WHOLE_KEY)))
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` into their slices, for several steps that can share one shuffle."""
+        if self.slice_no is None:
+            return rows.repartition(*self.key)
+        return rows.withColumn("slice_no", self.slice_no).repartition(*self.key, "slice_no")
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. If there are hot keys, ``rows`` are read twice."""
         if self.slice_no is None:
@@ -139,7 +151,8 @@ class SlicedWindow:
             )
 
         slice_key = [*self.key, "slice_no"]
-        sliced = rows.withColumn("slice_no", self.slice_no)
+        is_spread = "slice_no" in rows.columns
+        sliced = rows if is_spread else rows.withColumn("slice_no", self.slice_no)
         summaries = (
             sliced.where(F.col("slice_no") != WHOLE_KEY)
             .groupBy(*slice_key)
@@ -150,7 +163,7 @@ class SlicedWindow:
             for name, scan in scans.items()
         )
         # Without the explicit shuffle Spark would settle for an existing partitioning by key.
-        within_slices = sliced.repartition(*slice_key).withColumns(
+        within_slices = (rows if is_spread else self.spread(rows)).withColumns(
             {name: scan.over(scan.value, slice_key, self.order) for name, scan in scans.items()}
         )
         combined = (
@@ -174,8 +187,11 @@ def _count_at_most(sorted_values: Column, size: int, probe: Column) -> Column:
     """How many of ``size`` sorted values do not exceed ``probe``, by binary search."""
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
 
-    def advance(count: Column, step: Column) -> Column:
-        fits = F.get(sorted_values, count + step - 1) <= probe
-        return F.when(fits, count + step).otherwise(count)
+    def advance(state: Column, step: Column) -> Column:
+        further = state["count"] + step
+        fits = F.get(sorted_values, further - 1) <= state["probe"]
+        return F.when(fits, state.withField("count", further)).otherwise(state)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # The probe travels in the state, so that it is computed once and not at every step.
+    start = F.struct(F.lit(0).alias("count"), probe.alias("probe"))
+    return F.aggregate(steps, start, advance)["count"]

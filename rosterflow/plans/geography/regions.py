@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.geo import at_origin, in_range, unit_vector
+from rosterflow.operators.columns import with_column_once
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
 from rosterflow.workspace import small_table, work_folder
@@ -59,10 +60,14 @@ def assign_regions(profiles: DataFrame, centres: DataFrame) -> DataFrame:
 def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the ``region_no`` of the nearest centre and the squared distance to it, ``cost``."""
     costs = ", ".join(
-        " + ".join(f"pow({axis} - ({value:.17e}), 2)" for axis, value in zip("xyz", centre, strict=True))
-        for centre in centres
+        f"(x - {x:.17e}) * (x - {x:.17e}) + (y - {y:.17e}) * (y - {y:.17e}) "
+        f"+ (z - {z:.17e}) * (z - {z:.17e})"
+        for x, y, z in centres
     )
-    return points.selectExpr("*", f"CAST(array({costs}) AS array<double>) AS costs").selectExpr(
+    # Spelling out that the axes are never null keeps the generated code small enough to compile.
+    certain = points.withColumns({axis: F.zeroifnull(axis) for axis in "xyz"})
+    measured = with_column_once(certain, "costs", F.expr(f"CAST(array({costs}) AS array<double>)"))
+    return measured.selectExpr(
         *points.columns,
         "int(array_position(costs, array_min(costs))) - 1 AS region_no",
         "array_min(costs) AS cost",

@@ -90,11 +90,11 @@ def audit_consumption(messages: DataFrame, offset_log: DataFrame) -> DataFrame:
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far the consumer was behind in every partition at the end of each day."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, parsing=False)
     return daily_lag(dataset.topic().read(), dataset.offset_log())
 
 
 def consumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the messages consumed never, once or again, and how long they waited."""
-    dataset = Dataset(spark, data_dir)
+    dataset = Dataset(spark, data_dir, parsing=False)
     return audit_consumption(dataset.topic().read(), dataset.offset_log())

@@ -10,6 +10,8 @@ from rosterflow.operators.sliced_window import SlicedWindow, max_before
 from rosterflow.sources.dataset import Dataset
 
 LATE_AFTER = timedelta(minutes=10)
+# No offset comes twice, so a block of offsets has a bounded number of messages.
+OFFSET_BLOCK_BITS = 16
 
 
 def audit_partitions(messages: DataFrame, late_after: timedelta = LATE_AFTER) -> DataFrame:
@@ -22,7 +24,8 @@ def audit_partitions(messages: DataFrame, late_after: timedelta = LATE_AFTER) ->
     sized = messages.select(
         *partition, "msg_offset", "msg_timestamp", F.octet_length("msg_value").alias("size")
     )
-    in_sequence = SlicedWindow.fit(sized, partition, ["msg_offset"]).scan(
+    block = F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
+    in_sequence = SlicedWindow(partition, ["msg_offset"], slice_no=block).scan(
         sized,
         previous_offset=max_before(F.col("msg_offset")),
         clock=max_before(F.col("msg_timestamp")),
@@ -47,4 +50,4 @@ def audit_partitions(messages: DataFrame, late_after: timedelta = LATE_AFTER) ->
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every topic partition for skew, holes in its offsets and messages out of order."""
-    return audit_partitions(Dataset(spark, data_dir).all_topics().read())
+    return audit_partitions(Dataset(spark, data_dir, parsing=False).topic(name=None).read())

@@ -22,7 +22,7 @@ from rosterflow.workspace import work_folder
 
 def first_profile_values(responses: DataFrame) -> DataFrame:
     """One row per request, with its number of results and the twelve values of the first."""
-    columns = [F.col("request_id"), F.array_size("document.results").alias("n_results")]
+    columns = [F.col("request_id"), F.array_size("results").alias("n_results")]
     for name in PROFILE_PATHS:
         if name == "postcode":
             columns.append(F.col(name).cast("string"))

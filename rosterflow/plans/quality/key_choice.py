@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.records import has_key
-from rosterflow.schemas import FIELD_TYPES, RECORD_FIELDS
+from rosterflow.schemas import RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
-from rosterflow.workspace import small_table
 
 CANDIDATES = (
     ("email",),
@@ -25,40 +24,28 @@ def compare_keys(archive: DataFrame, candidates: Sequence[Sequence[str]] = CANDI
     ``conflicting_keys`` are those under which different records would overwrite each other, and
     ``largest_key`` is the most records that share one key.
     """
-    used = [field for field in RECORD_FIELDS if any(field in key for key in candidates)]
-
-    def key_values(key: Sequence[str]) -> Column:
-        is_stored = has_key(key)
-        values = (
-            F.when(is_stored, F.col(field)) if field in key else F.lit(None).cast(FIELD_TYPES[field])
-            for field in used
-        )
-        return F.struct(
-            F.lit(",".join(key)).alias("candidate"),
-            is_stored.alias("is_stored"),
-            *(value.alias(field) for value, field in zip(values, used, strict=True)),
-        )
-
-    # The hash function skips nulls, so each field also contributes whether it is null.
-    content = ", ".join(f"{field} IS NULL, {field}" for field in RECORD_FIELDS)
+    fingerprints = {
+        f"key_{number}": F.when(has_key(key), _fingerprint(key))
+        for number, key in enumerate(candidates)
+    }
     keys = (
-        archive.selectExpr("record_id", f"xxhash64({content}) AS content", *used)
+        archive.withColumns({**fingerprints, "content": _fingerprint(RECORD_FIELDS)["high"]})
+        .select("record_id", "content", *fingerprints)
         .distinct()
-        .select("content", F.inline(F.array(*map(key_values, candidates))))
-        .groupBy("candidate", "is_stored", *used)
+        .select("content", F.posexplode(F.array(*fingerprints)).alias("candidate_no", "key"))
+        .groupBy("candidate_no", "key.high", "key.low")
         .agg(
             F.count("*").alias("records"),
             (F.min("content") != F.max("content")).alias("conflicts"),
         )
     )
     # Rows that count for nothing keep every candidate in the result of an empty archive.
-    every_candidate = small_table(
-        archive.sparkSession, [[",".join(key)] for key in candidates], "candidate string"
-    )
-    is_stored, records = F.col("is_stored"), F.col("records")
+    every_candidate = archive.sparkSession.range(len(candidates)).toDF("candidate_no")
+    names = F.lit([",".join(key) for key in candidates])
+    is_stored, records = F.isnotnull("high"), F.zeroifnull("records")
     return (
         keys.unionByName(every_candidate, allowMissingColumns=True)
-        .groupBy("candidate")
+        .groupBy(names[F.col("candidate_no").cast("int")].alias("candidate"))
         .agg(
             F.sum(F.when(~is_stored, records).otherwise(0)).alias("rejected"),
             F.count_if(is_stored).alias("distinct_keys"),
@@ -69,6 +56,15 @@ def compare_keys(archive: DataFrame, candidates: Sequence[Sequence[str]] = CANDI
     )
 
 
+def _fingerprint(fields: Sequence[str]) -> Column:
+    """A 128-bit hash that stands in for the fields, so that only narrow rows are shuffled.
+
+    The hash function skips nulls, so each field also contributes whether it is null.
+    """
+    values = ", ".join(f"{field} IS NULL, {field}" for field in fields)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+
+
 def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what five possible primary keys would reject, overwrite and concentrate."""
     return compare_keys(Dataset(spark, data_dir).archive())

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.json_values import has_value
+from rosterflow.functions.json_values import as_int, has_value, is_number, parse_object
 from rosterflow.functions.times import utc_day
-from rosterflow.operators.messages import TYPED_FIELDS, inspect, payload_text, typed_value
-from rosterflow.schemas import RECORD_FIELDS
+from rosterflow.operators.columns import with_column_once
+from rosterflow.operators.messages import payload_text
+from rosterflow.schemas import COORDINATES, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
 
 
@@ -17,13 +18,11 @@ def field_quality(messages: DataFrame) -> DataFrame:
     """
     counts, per_field = [], []
     for field in RECORD_FIELDS:
-        sent = F.col(field)
-        is_typed = field in TYPED_FIELDS
-        is_readable = typed_value(field, sent).isNotNull() if is_typed else has_value(sent)
+        sent = F.col(f"sent.{field}")
         counts += [
             F.count(sent).alias(f"{field}_present"),
             F.count_if(F.is_variant_null(sent)).alias(f"{field}_null"),
-            F.count_if(is_readable).alias(f"{field}_readable"),
+            F.count_if(_is_readable(field, sent)).alias(f"{field}_readable"),
         ]
         per_field.append(
             f"""struct('{field}' AS field_name,
@@ -33,14 +32,22 @@ def field_quality(messages: DataFrame) -> DataFrame:
                        {field}_present - {field}_null - {field}_readable AS wrong_type,
                        {field}_readable AS readable)"""
         )
+    as_sent = parse_object(payload_text(), ", ".join(f"{field} variant" for field in RECORD_FIELDS))
+    is_object = F.isnotnull("sent") & F.isnull("sent.unparsed")
     return (
-        inspect(messages, as_sent=RECORD_FIELDS)
+        with_column_once(messages, "sent", as_sent)
         .groupBy(utc_day("msg_timestamp").alias("utc_day"))
-        .agg(F.count("*").alias("messages"), F.count_if("is_object").alias("objects"), *counts)
+        .agg(F.count("*").alias("messages"), F.count_if(is_object).alias("objects"), *counts)
         .selectExpr("utc_day", f"inline(array({', '.join(per_field)}))")
     )
 
 
+def _is_readable(field: str, sent: Column) -> Column:
+    if field in COORDINATES:
+        return is_number(sent)
+    return as_int(sent).isNotNull() if field == "postcode" else has_value(sent)
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Per topic, count each top-level key by its JSON type, and say when it was seen."""
     entries = F.try_variant_get(F.try_parse_json(payload_text()), "$", "map<string, variant>")
@@ -80,4 +87,4 @@ def message_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys and JSON types that occur in each topic, to catch drifting producers."""
-    return schema_drift(Dataset(spark, data_dir).all_topics().read())
+    return schema_drift(Dataset(spark, data_dir).topic(name=None).read())

@@ -6,24 +6,25 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.columns import with_column_once
 from rosterflow.schemas import PROFILE_PATHS
 from rosterflow.sources.dataset import Dataset
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TEXT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,\]}])"
+# Everything up to the next string or number value, and that value. Each match starts where the last
+# one ended, so text inside a key is never taken for a value and broken JSON stays broken.
+NEXT_VALUE = rf'\G((?:[^-"0-9]++|"{_TEXT}"\s*+:)*+)(?:("){_TEXT}(")|{_NUMBER})'
 
 
 def path_inventory(responses: DataFrame) -> DataFrame:
     """Count the requests whose first result has a leaf at each path, by the leaf's JSON type.
 
-    Responses are first reduced to their shape, of which there are few, so only the distinct shapes
-    have to be walked and only they multiply into paths.
+    Bodies are first reduced to their shape, by setting every string and number to zero. Shapes are
+    few, and only the distinct ones have to be walked and multiplied into paths.
     """
-    first_result = F.to_json(F.try_variant_get(F.try_parse_json("body"), "$.results[0]", "variant"))
+    shape = F.regexp_replace("body", NEXT_VALUE, r"$1$2\0$3")
     shapes = (
-        with_column_once(responses, "result", first_result)
-        .where(F.col("result").startswith("{"))
-        .select("request_id", "fetched_at", _without_values(F.col("result")).alias("shape"))
+        responses.select("request_id", "fetched_at", shape.alias("shape"))
         .distinct()
         .groupBy("shape")
         .agg(
@@ -44,21 +45,22 @@ def path_inventory(responses: DataFrame) -> DataFrame:
     )
 
 
-def _without_values(compact_json: Column) -> Column:
-    """Turn every string value into ``""`` and every number into ``0``, leaving the keys alone.
+def _leaves(body: Column) -> Column:
+    """The distinct (json_path, json_type) of the leaves of a body's first result, at any depth."""
+    type_names = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
-    Each match starts where the last one ended, so text inside a key is never taken for a value.
-    """
-    no_text = F.regexp_replace(compact_json, rf'\G((?:[^"]++|{_STRING}:)*+){_STRING}', '$1""')
-    return F.regexp_replace(no_text, rf'\G((?:[^-"0-9]++|{_STRING})*+)[-0-9][-+.eE0-9]*+', r"$1\0")
-
-
-def _leaves(document: Column) -> Column:
-    """The distinct (json_path, json_type) of the leaves of a JSON object, at any depth."""
-    type_names = {str: "string", int: "number", bool: "boolean", type(None): "null"}
+    def first_result(text: str | None) -> dict:
+        try:
+            document = json.loads(text or "")
+        except (ValueError, RecursionError):
+            return {}
+        match document:
+            case {"results": [dict() as result, *_]}:
+                return result
+        return {}
 
-    def walk(text: str) -> list[dict[str, str]]:
-        found, pending = set(), list(json.loads(text).items())
+    def walk(text: str | None) -> list[dict[str, str]]:
+        found, pending = set(), list(first_result(text).items())
         while pending:
             path, value = pending.pop()
             if isinstance(value, dict):
@@ -70,10 +72,10 @@ def _leaves(document: Column) -> Column:
         return [{"json_path": path, "json_type": kind} for path, kind in found]
 
     @F.pandas_udf("array<struct<json_path: string, json_type: string>>")
-    def leaves(documents: pd.Series) -> pd.Series:
-        return documents.map(walk)
+    def leaves(bodies: pd.Series) -> pd.Series:
+        return bodies.map(walk)
 
-    return leaves(document)
+    return leaves(body)
 
 
 def response_schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.json_values import is_string
 from rosterflow.functions.text import is_filled, squeeze_spaces, tidy
 from rosterflow.operators.keyed import latest_per_key
-from rosterflow.operators.messages import inspect
+from rosterflow.operators.messages import parse_payloads
 from rosterflow.schemas import MESSAGE_ORDER
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
@@ -48,7 +48,8 @@ def with_text_postcodes(served: DataFrame, messages: DataFrame) -> DataFrame:
     address = ["email", "city", "street"]
     street = squeeze_spaces("location")
     sent = (
-        inspect(messages, as_sent=["postcode"], as_text=["email", "city", "location"])
+        parse_payloads(messages, ["email", "city", "location", "postcode"])
+        .select("record.*", *MESSAGE_ORDER)
         .where(is_string(F.col("postcode")))
         .withColumns({"street": street, "sent_postcode": F.col("postcode").cast("string")})
         .where(is_filled("sent_postcode"))

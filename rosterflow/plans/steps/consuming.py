@@ -34,7 +34,8 @@ def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe from the earliest offsets, and log the position and size of all that arrives."""
     folder = work_folder(spark, "received_messages")
     size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
-    received = Dataset(spark, data_dir).topic().stream().select("topic", *MESSAGE_ORDER, size)
+    topic = Dataset(spark, data_dir, parsing=False).topic()
+    received = topic.stream().select("topic", *MESSAGE_ORDER, size)
     log = ParquetTable(spark, f"{folder}/received", received.schema)
     StreamRun(f"{folder}/checkpoint").start(received, log.write).awaitTermination()
     return log.read()
@@ -43,7 +44,7 @@ def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each payload as text; null if there is none or it is not UTF-8."""
     text = F.try_validate_utf8(payload_text()).alias("payload")
-    return Dataset(spark, data_dir).topic().read().select(*POSITION, text)
+    return Dataset(spark, data_dir, parsing=False).topic().read().select(*POSITION, text)
 
 
 def unread_fields(spark: SparkSession, data_dir: str) -> DataFrame:

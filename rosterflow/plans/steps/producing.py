@@ -30,12 +30,7 @@ def _valid_requests(spark: SparkSession, data_dir: str, *columns: Column | str)
 
 def parsed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether each body is a JSON object, and how many results it holds."""
-    return _every_request(
-        spark,
-        data_dir,
-        F.isnotnull("document").alias("is_object"),
-        F.array_size("document.results").alias("n_results"),
-    )
+    return _every_request(spark, data_dir, "is_object", F.array_size("results").alias("n_results"))
 
 
 def first_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +40,7 @@ def first_results(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         F.isnotnull("result").alias("has_profile"),
         "email",
-        F.greatest(F.array_size("document.results") - 1, F.lit(0)).alias("dropped_results"),
+        F.greatest(F.array_size("results") - 1, F.lit(0)).alias("dropped_results"),
     )
 
 

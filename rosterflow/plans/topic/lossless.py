@@ -3,15 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.json_values import numeral_value
+from rosterflow.functions.json_values import number_from_text
 from rosterflow.operators.columns import with_column_once
 from rosterflow.operators.messages import payload_text
 from rosterflow.schemas import COORDINATES, POSITION, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
 
-# How Spark's parser spells the non-finite number tokens when it is asked for text.
-NON_FINITE_TOKENS = ('"NaN"', '"Infinity"', '"-Infinity"')
-
 
 def decode_wide(messages: DataFrame) -> DataFrame:
     """Decode with text postcodes and 64-bit coordinates, which may also be quoted numerals.
@@ -22,10 +19,7 @@ def decode_wide(messages: DataFrame) -> DataFrame:
 
     def value(field: str) -> Column:
         text = F.col("entries")[field]
-        if field not in COORDINATES:
-            return text
-        non_finite = F.when(text.isin(*NON_FINITE_TOKENS), F.btrim(text, F.lit('"')).cast("double"))
-        return F.coalesce(numeral_value(text), non_finite)
+        return number_from_text(text) if field in COORDINATES else text
 
     entries = F.from_json(payload_text(), "map<string, string>")
     unknown_keys = F.array_except(F.map_keys("entries"), F.lit(list(RECORD_FIELDS)))

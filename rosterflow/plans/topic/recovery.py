@@ -7,17 +7,11 @@ in another case. No value is guessed: each one stands in the payload.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.json_values import is_string
+from rosterflow.functions.json_values import as_int, is_number, is_string
 from rosterflow.functions.text import ascii_lower, is_filled
 from rosterflow.operators.columns import with_column_once
-from rosterflow.operators.messages import (
-    TYPED_FIELDS,
-    decode,
-    encode_record,
-    payload_text,
-    typed_value,
-)
-from rosterflow.schemas import POSITION, PROFILE_TOPIC, RECORD_FIELDS
+from rosterflow.operators.messages import decode, encode_record, payload_text
+from rosterflow.schemas import COORDINATES, POSITION, PROFILE_TOPIC, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable, Sink
 from rosterflow.sources.topics import FolderTopic, Topic, header_number, number_headers
@@ -60,7 +54,9 @@ def recovered_records(messages: DataFrame) -> DataFrame:
 def _field(name: str) -> Column:
     """The first value that is not null under any spelling of ``name``, typed as usual."""
     match = F.expr(f"get(filter(entries, it -> it.field = '{name}' AND it.text IS NOT NULL), 0)")
-    return typed_value(name, match["sent"]) if name in TYPED_FIELDS else match["text"]
+    if name in COORDINATES:
+        return F.when(is_number(match["sent"]), match["sent"].try_cast("float"))
+    return as_int(match["sent"]) if name == "postcode" else match["text"]
 
 
 def recover(messages: DataFrame, retry_topic: Topic, unrecoverable: Sink) -> None:

@@ -54,5 +54,5 @@ def replay_time_range(
     end: datetime = DEFAULT_END,
 ) -> DataFrame:
     """Decode the messages between two points in time into a separate table, and return it."""
-    messages = Dataset(spark, data_dir).topic().read()
+    messages = Dataset(spark, data_dir, parsing=False).topic().read()
     return replay(messages, start, end, work_folder(spark, "replay_time_range"))

@@ -50,17 +50,18 @@ RECORD_SCHEMA = fields_schema(RECORD_FIELDS)
 POSITION_SCHEMA = "msg_partition bigint, msg_offset bigint"
 MESSAGE_ORDER_SCHEMA = f"msg_timestamp timestamp, {POSITION_SCHEMA}"
 
-# The service declares no types. A variant keeps the JSON type and tells null from absent.
-BODY_SCHEMA = """struct<results: array<struct<
-    gender: variant,
-    name: struct<title: variant, first: variant, last: variant>,
+# The service declares no types, so values are read as text. Only the postcode is sent on as it
+# came, and a variant keeps its JSON type.
+PROFILE_SCHEMA = """struct<
+    gender: string,
+    name: struct<title: string, first: string, last: string>,
     location: struct<
-        street: struct<number: variant, name: variant>,
-        city: variant,
-        country: variant,
+        street: struct<number: string, name: string>,
+        city: string,
+        country: string,
         postcode: variant,
-        coordinates: struct<latitude: variant, longitude: variant>>,
-    email: variant>>>"""
+        coordinates: struct<latitude: string, longitude: string>>,
+    email: string>"""
 
 RESPONSE_SCHEMA = (
     "request_id bigint, run_id bigint, fetched_at timestamp, http_status int, elapsed_ms int, "

@@ -22,6 +22,10 @@ class Folder:
         """True if the path names a single file."""
         return self._files.isFile(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries directly inside; none if the folder does not exist."""
         if not self.exists():

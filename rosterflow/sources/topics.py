@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterflow.schemas import HEADERS_SCHEMA, MESSAGE_SCHEMA, PROFILE_TOPIC
+from rosterflow.schemas import HEADERS_SCHEMA, MESSAGE_SCHEMA, POSITION, PROFILE_TOPIC
 from rosterflow.sources.folders import Folder, stream_files
 from rosterflow.sources.tables import ParquetTable
 
@@ -58,7 +58,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept in Parquet files. With ``name=None`` it reads every topic in the folder.
 
-    ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
+    ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``. ``tasks`` deals the
+    messages out to that many tasks, for files that are too few to keep the cluster busy.
     """
 
     keeps_timestamps: ClassVar[bool] = True
@@ -67,6 +68,7 @@ class FolderTopic:
     path: str
     name: str | None = PROFILE_TOPIC
     headers: bool = False
+    tasks: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
@@ -107,7 +109,9 @@ class FolderTopic:
         return {"recursiveFileLookup": "true", **self.options}
 
     def _subscribed(self, messages: DataFrame) -> DataFrame:
-        return messages if self.name is None else messages.where(F.col("topic") == self.name)
+        if self.name is not None:
+            messages = messages.where(F.col("topic") == self.name)
+        return messages.repartition(self.tasks, *POSITION) if self.tasks else messages
 
 
 @dataclass(frozen=True)

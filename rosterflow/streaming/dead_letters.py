@@ -1,12 +1,18 @@
 """A strict consumer: only complete, well-typed records reach the table."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.functions.json_values import has_value
-from rosterflow.operators.messages import TYPED_FIELDS, inspect, typed_value
-from rosterflow.schemas import MESSAGE_ORDER, MESSAGE_ORDER_SCHEMA, POSITION, RECORD_FIELDS
+from rosterflow.functions.json_values import has_value, parse_object
+from rosterflow.operators.messages import parse_payloads, payload_text, record_field
+from rosterflow.schemas import (
+    COORDINATES,
+    MESSAGE_ORDER,
+    MESSAGE_ORDER_SCHEMA,
+    POSITION,
+    RECORD_FIELDS,
+)
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable, Sink
 from rosterflow.sources.topics import Topic
@@ -27,31 +33,32 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
     Only refused messages keep their ``msg_value``.
     """
-    text_fields = [field for field in RECORD_FIELDS if field not in TYPED_FIELDS]
-    typed = {field: typed_value(field, F.col(field)) for field in TYPED_FIELDS}
-    was_sent = {f"sent_{field}": has_value(F.col(field)) for field in TYPED_FIELDS}
-
-    def first_field(fields: tuple[str, ...], fault: str) -> Column:
-        cases = " ".join(f"WHEN {fault.format(field)} THEN '{field}'" for field in fields)
-        return F.expr(f"CASE WHEN NOT is_object THEN NULL {cases} END")
-
+    # Two good coordinates prove an object. Only the other payloads are read again, for the reason.
+    second_look = parse_object(payload_text(), "latitude variant, longitude variant")
+    as_sent = {"postcode": "record.postcode", **{axis: f"sent.{axis}" for axis in COORDINATES}}
+    mistyped = (
+        F.when(F.isnull(field) & has_value(F.col(sent)), field) for field, sent in as_sent.items()
+    )
+    missing = (F.expr(f"IF({field} IS NULL, '{field}', NULL)") for field in RECORD_FIELDS)
+    is_located = F.isnotnull("latitude") & F.isnotnull("longitude")
+    is_object = is_located | (F.isnotnull("sent") & F.isnull("sent.unparsed"))
     reason = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
-        .when(~F.col("is_object"), "not_object")
+        .when(~is_object, "not_object")
         .when(F.isnotnull("mistyped"), "wrong_type")
         .when(F.isnotnull("missing"), "missing_field")
     )
     return (
-        inspect(messages, as_sent=TYPED_FIELDS, as_text=text_fields)
-        .withColumns(typed | was_sent)
-        .withColumn("mistyped", first_field(TYPED_FIELDS, "sent_{0} AND {0} IS NULL"))
-        .withColumn("missing", first_field(RECORD_FIELDS, "{0} IS NULL"))
+        parse_payloads(messages)
+        .select("*", *map(record_field, RECORD_FIELDS))
+        .withColumn("sent", F.when(~is_located, second_look))
+        .withColumns({"mistyped": F.coalesce(*mistyped), "missing": F.coalesce(*missing)})
         .withColumn("reason", reason)
         .select(
             *RECORD_FIELDS,
             *MESSAGE_ORDER,
             "reason",
-            F.coalesce("mistyped", "missing").alias("field_name"),
+            F.when(is_object, F.coalesce("mistyped", "missing")).alias("field_name"),
             F.when(F.isnotnull("reason"), F.col("msg_value")).alias("msg_value"),
         )
     )
@@ -61,9 +68,10 @@ def start_routing(topic: Topic, table: Sink, dead_letters: Sink, run: StreamRun)
     """Write each message to exactly one of ``table`` and ``dead_letters``."""
 
     def route(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            table.write(batch.where(F.isnull("reason")).select(*RECORD_FIELDS, *MESSAGE_ORDER), label)
-            dead_letters.write(batch.where(F.isnotnull("reason")).drop(*RECORD_FIELDS), label)
+        conforms = F.isnull("reason")
+        with cached(batch) as checked:
+            table.write(checked.where(conforms).select(*RECORD_FIELDS, *MESSAGE_ORDER), label)
+            dead_letters.write(checked.where(~conforms).drop(*RECORD_FIELDS), label)
 
     return run.start(check_messages(topic.stream()), route)
 

@@ -60,9 +60,9 @@ def start_upsert(
     )
 
     def write(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            table.write(batch.where(has_key(key)).drop("msg_value"), label)
-            rejects.write(batch.where(~has_key(key)).select(*MESSAGE_ORDER, "msg_value"), label)
+        with cached(batch) as rows:
+            table.write(rows.where(has_key(key)).drop("msg_value"), label)
+            rejects.write(rows.where(~has_key(key)).select(*MESSAGE_ORDER, "msg_value"), label)
 
     return run.start(records, write)
 

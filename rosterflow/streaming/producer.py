@@ -43,8 +43,8 @@ def start_publishing(
     """Publish or quarantine each request of a stream once, however often its answer is landed."""
 
     def publish(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            new = not_seen_before(batch, handled, ["request_id"], "fetched_at", label)
+        with cached(batch) as screened:
+            new = not_seen_before(screened, handled, ["request_id"], "fetched_at", label)
             topic.write(accepted_messages(new), label)
             quarantine.write(rejected_responses(new), label)
             handled.write(new.select("request_id", "fetched_at"), label)

@@ -61,12 +61,15 @@ def staging_area(spark: SparkSession) -> Iterator[Stager]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` while several outputs are written from them; lost blocks are recomputed."""
-    rows.persist()
+    """Yield ``rows`` from a cache, to write several outputs from. Lost blocks are recomputed.
+
+    Whole rows are cached, since compressing each column costs more than the few reads gain.
+    """
+    packed = rows.select(F.struct("*").alias("row")).persist()
     try:
-        yield rows
+        yield packed.select("row.*")
     finally:
-        rows.unpersist()
+        packed.unpersist()
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
