@@ -3,6 +3,8 @@
 A variant is SQL null where its key was absent, and a variant null where the JSON said ``null``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +13,33 @@ DECIMAL_NUMERAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 NON_FINITE_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
 
 
-def parse_object(text: Column | str, schema: str) -> Column:
-    """Parse JSON into ``schema`` plus ``unparsed``, which is null only if everything fitted."""
-    return F.from_json(text, f"{schema}, unparsed string", {"columnNameOfCorruptRecord": "unparsed"})
+def parse_strictly(text: Column, schema: str, otherwise: Callable[[Column], Column]) -> Column:
+    """Parse JSON into ``schema``; if anything does not fit, give ``otherwise`` of the attempt.
+
+    The struct has one more field, ``unparsed``, which holds the text of such an attempt.
+    """
+    options = {"columnNameOfCorruptRecord": "unparsed"}
+    attempt = F.from_json(text, ", ".join(filter(None, [schema, "unparsed string"])), options)
+
+    def checked(parsed: Column) -> Column:
+        return F.when(parsed["unparsed"].isNull(), parsed).otherwise(otherwise(parsed))
+
+    # Going through an array of one element lets the result be used twice but computed once.
+    return F.transform(F.array(attempt), checked)[0]
+
+
+def parse_object(text: Column, schema: str) -> Column:
+    """Parse a complete JSON object, with null for each field that does not fit; else null.
+
+    Spark's parser can also return the first fields of broken JSON. So if it finds any fault, the
+    text is read again without a schema, where only broken syntax is a fault.
+    """
+
+    def if_complete(attempt: Column) -> Column:
+        is_complete = parse_strictly(attempt["unparsed"], "", lambda _: F.lit(None)).isNotNull()
+        return F.when(is_complete, attempt)
+
+    return parse_strictly(text, schema, if_complete)
 
 
 def has_value(value: Column) -> Column:

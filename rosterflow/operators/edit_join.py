@@ -76,7 +76,7 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
     def probes(surplus: int | None) -> str:
         return "array({})".format(
             ", ".join(
-                f"named_struct('segment_no', {number}, 'shift', {shift})"
+                f"named_struct('segment', {number}, 'shift', {shift})"
                 for number in range(segments)
                 for shift in range(-number, number + 1)
                 if (shift == 0 if surplus is None else abs(surplus - shift) <= max_edits - number)
@@ -92,12 +92,12 @@ def _split(entries: DataFrame, max_edits: int) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"int(segment_no * shorter_length div {segments}) + shift AS cut_from",
-            f"int((segment_no + 1) * shorter_length div {segments}) + shift AS cut_until",
+            f"int(segment * shorter_length div {segments}) + shift AS cut_from",
+            f"int((segment + 1) * shorter_length div {segments}) + shift AS cut_until",
         )
         .where("cut_from >= 0 AND cut_until <= length(rest)")
         .selectExpr(
-            "xxhash64(block, segment_no, substr(rest, cut_from + 1, cut_until - cut_from)) AS block",
+            "xxhash64(block, segment, substr(rest, cut_from + 1, cut_until - cut_from)) AS block",
             "grouped_by",
             "text",
             "surplus",

@@ -34,13 +34,13 @@ def payload_text() -> Column:
 
 
 def parse_payloads(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Add the struct ``record`` with the given fields of each payload, the postcode as a variant.
+    """Add the struct ``record`` with the given fields; null unless the payload is a JSON object.
 
-    A fifth of all postcodes are strings, and each would cost an exception if read as an integer.
+    The postcode is a variant. Many are strings, and each would cost an exception as an integer.
     """
     types = {**FIELD_TYPES, "postcode": "variant"}
     schema = ", ".join(f"{field} {types[field]}" for field in fields)
-    return with_column_once(messages, "record", F.from_json(payload_text(), schema))
+    return with_column_once(messages, "record", json_values.parse_object(payload_text(), schema))
 
 
 def record_field(field: str) -> Column:

@@ -30,7 +30,10 @@ def with_coverage(messages: DataFrame, ranges: DataFrame, earliest: str) -> Data
         in_blocks.alias("message")
         .join(pieces.alias("piece"), covers, "left")
         .groupBy(*(f"message.{name}" for name in in_blocks.columns))
-        .agg(F.zeroifnull(F.sum("ranges")).alias("covering_ranges"), F.min(earliest).alias(earliest))
+        .agg(
+            F.zeroifnull(F.sum("ranges")).alias("covering_ranges"),
+            F.min(earliest).alias(earliest),
+        )
         .drop("block")
     )
 

@@ -35,13 +35,10 @@ def with_results(responses: DataFrame) -> DataFrame:
     Spark's typed parser is quick but can lose its place after such a part, so the few bodies that
     it finds fault with are read again as variants.
     """
-    results = f"results array<{PROFILE_SCHEMA}>"
-    document = F.expr(
-        f"""IF(typed IS NOT NULL AND typed.unparsed IS NULL, struct(typed.results),
-               try_variant_get(try_parse_json(body), '$', 'struct<{results}>'))"""
-    )
-    typed = responses.withColumn("typed", json_values.parse_object("body", results))
-    return with_column_once(typed, "document", document).selectExpr(
+    body, results = F.col("body"), f"results array<{PROFILE_SCHEMA}>"
+    by_variants = F.try_variant_get(F.try_parse_json(body), "$", f"{results}, unparsed string")
+    document = json_values.parse_strictly(body, results, otherwise=lambda _: by_variants)
+    return with_column_once(responses, "document", document).selectExpr(
         *responses.columns, "document IS NOT NULL AS is_object", "document.results"
     )
 
@@ -61,8 +58,9 @@ def _with_values(rows: DataFrame) -> DataFrame:
     """Lift the twelve paths of ``result``: text, numeric coordinates and the postcode as sent."""
     sent = {name: F.expr(f"result.{path}") for name, path in PROFILE_PATHS.items()}
     postcode = sent["postcode"]
+    postcode = F.when(json_values.has_value(postcode), json_values.keep_fraction(postcode))
     converted = F.struct(
-        F.when(json_values.has_value(postcode), json_values.keep_fraction(postcode)).alias("postcode"),
+        postcode.alias("postcode"),
         *(json_values.number_from_text(sent[axis]).alias(axis) for axis in COORDINATES),
     )
     typed = {name: F.expr(f"converted.{name}") for name in ("postcode", *COORDINATES)}
@@ -80,7 +78,8 @@ def is_printable() -> Column:
     It takes variants to tell a null from an absent key, so invalid bodies are read once more.
     """
     has_every_key = " AND ".join(
-        f"try_variant_get(sent, '$.results[0].{path}') IS NOT NULL" for path in PROFILE_PATHS.values()
+        f"try_variant_get(sent, '$.results[0].{path}') IS NOT NULL"
+        for path in PROFILE_PATHS.values()
     )
     return is_valid() | F.expr(
         f"""latitude IS NOT NULL AND longitude IS NOT NULL
@@ -113,7 +112,8 @@ def require_valid(profiles: DataFrame) -> DataFrame:
 
     The check is a filter, because Spark would skip a column that nothing reads.
     """
-    message = F.format_string("Invalid response to request %d: %s", "request_id", F.to_json(faults()))
+    reasons = F.to_json(faults())
+    message = F.format_string("Invalid response to request %d: %s", "request_id", reasons)
     return profiles.where(F.when(is_valid(), True).otherwise(F.raise_error(message)))
 
 

@@ -84,7 +84,9 @@ def max_before(value: Column) -> Scan:
 
 def sum_before(value: Column) -> Scan:
     """The sum over earlier rows, which is 0 for the first."""
-    return Scan(value, Frame.BEFORE, F.sum, lambda own, rest: F.zeroifnull(own) + F.zeroifnull(rest))
+    return Scan(
+        value, Frame.BEFORE, F.sum, lambda own, rest: F.zeroifnull(own) + F.zeroifnull(rest)
+    )
 
 
 def of_whole_key(aggregate: Callable[[Column], Column], value: Column) -> Scan:

@@ -1,5 +1,5 @@
 """Batch jobs, grouped by what they serve.
 
 Each module has functions over DataFrames, topics and tables, for use in your own programs, and one
-or more jobs of ``(spark, data_dir)`` that run them on a :class:`~rosterflow.sources.dataset.Dataset`.
+or more jobs of ``(spark, data_dir)`` that run them on the tables in a folder.
 """

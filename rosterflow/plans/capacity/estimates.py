@@ -77,7 +77,8 @@ def hot_emails(messages: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     emails = decode_keyed(messages, ["email"])
     counts = stage(count_frequent(emails, "email", counters=math.ceil(4 / share)))
     total = counts.agg(F.max("occurrences")).scalar()
-    return counts.where(F.isnotnull("value") & (F.col("occurrences") >= total * share * 0.75)).select(
+    is_hot = F.col("occurrences") >= total * share * 0.75
+    return counts.where(F.isnotnull("value") & is_hot).select(
         F.col("value").alias("email"),
         F.col("occurrences").alias("estimated_messages"),
         total.alias("total_messages"),
@@ -85,7 +86,7 @@ def hot_emails(messages: DataFrame, share: float = HOT_SHARE) -> DataFrame:
 
 
 def approx_distinct_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's emails, and estimate distinct emails per day, week and to date."""
+    """Store a sketch per day, and estimate the distinct emails per day, per week and to date."""
     dataset = Dataset(spark, data_dir)
     sketches = daily_email_sketches(dataset.archive(), dataset.topic().read())
     return distinct_by_span(save_table(sketches, work_folder(spark, "daily_email_sketches")))
@@ -107,6 +108,7 @@ def approx_known_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     A message that is not ``maybe_known`` is certainly an insert and needs no lookup.
     """
     dataset = Dataset(spark, data_dir)
-    summary = save_table(build_filter(dataset.served(), "email"), work_folder(spark, "email_filter"))
+    path = work_folder(spark, "email_filter")
+    summary = save_table(build_filter(dataset.served(), "email"), path)
     emails = decode_keyed(dataset.topic().read(), ["email"]).select(*POSITION, "email")
     return with_membership(emails, "email", summary, answer="maybe_known")

@@ -48,7 +48,7 @@ def _clues(with_fallback: bool) -> Column:
     }
     if with_fallback:
         clues[FALLBACK_CLUE] = F.lit("")
-    entries = (F.struct(F.lit(clue).alias("clue"), value.alias("value")) for clue, value in clues.items())
+    entries = (F.struct(F.lit(clue).alias("clue"), clues[clue].alias("value")) for clue in clues)
     return F.inline(F.array(*entries))
 
 
@@ -87,7 +87,7 @@ def train_rules(training: DataFrame) -> DataFrame:
 def apply_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     """Predict for each email, and carry its stored ``country`` along without using it.
 
-    ``baseline_country`` is what the city's rule alone would say. ``rules`` should be a stored table.
+    ``baseline_country`` is what the city's rule alone would say. Pass stored ``rules``.
     """
     fallback = rules.where(F.col("clue") == FALLBACK_CLUE).first()
     usual_country, usual_share = fallback[2:] if fallback else (None, None)
@@ -129,7 +129,8 @@ def predict_country(
     served = Dataset(spark, data_dir).served()
     is_training = is_filled("country") & (F.col("updated_at") < instant(train_before))
     rules = save_table(train_rules(served.where(is_training)), f"{folder}/rules")
-    predictions = save_table(apply_rules(served.where(~is_training), rules), f"{folder}/predictions")
+    predictions = apply_rules(served.where(~is_training), rules)
+    predictions = save_table(predictions, f"{folder}/predictions")
     report = save_table(accuracy_report(predictions), f"{folder}/accuracy")
     log.info("Country model: %s", report.first().asDict())
     return predictions.drop("baseline_country")

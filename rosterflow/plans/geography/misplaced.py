@@ -32,7 +32,9 @@ def city_centres(profiles: DataFrame, min_profiles: int = MIN_CITY_PROFILES) ->
     located = profiles.where(_plain_fault().isNull()).dropna(subset=list(CITY))
     readings = located.unpivot(list(CITY), list(COORDINATES), "axis", "degrees")
     medians = exact_percentiles(readings, [*CITY, "axis"], "degrees", {"median": 50})
-    centre = (F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS centre_{axis}") for axis in COORDINATES)
+    centre = (
+        F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS centre_{axis}") for axis in COORDINATES
+    )
     return medians.where(F.col("values") >= min_profiles).groupBy(*CITY).agg(*centre)
 
 

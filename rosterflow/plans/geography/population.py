@@ -17,7 +17,9 @@ def rollup_by_place(profiles: DataFrame) -> DataFrame:
     Ranks are found from how many siblings have each size. A parent with n profiles has fewer than
     sqrt(2n) distinct sizes, so no task has to sort all cities of a country.
     """
-    cities = profiles.groupBy("country", "city").agg(F.count("*").alias("profiles"), *gender_counts())
+    cities = profiles.groupBy("country", "city").agg(
+        F.count("*").alias("profiles"), *gender_counts()
+    )
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("profiles", "female", "male")]
     is_city = F.grouping("city") == 0
     places = stage(

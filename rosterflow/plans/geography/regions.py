@@ -108,7 +108,8 @@ def _improved(points: DataFrame, centres: np.ndarray, regions: int) -> np.ndarra
 
 def _grid_centres(points: DataFrame, regions: int) -> np.ndarray:
     """The best of a few k-means runs on the occupied grid cells, each weighted by its profiles."""
-    cells = points.groupBy(*(F.floor(F.col(axis) * GRID_CELLS_PER_UNIT) for axis in "xyz")).sum(*"xyz")
+    cube = [F.floor(F.col(axis) * GRID_CELLS_PER_UNIT) for axis in "xyz"]
+    cells = points.groupBy(*cube).sum(*"xyz")
     totals = np.array([cell[3:] for cell in sorted(cells.collect())]).reshape(-1, 3)
     if len(totals) <= regions:
         return _directions(totals, totals)

@@ -27,7 +27,9 @@ def likely_duplicates(served: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Dat
     )
 
     names = residents.select(*ADDRESS, "full_name").distinct()
-    same_name = names.selectExpr(*ADDRESS, "full_name AS text_a", "full_name AS text_b", "0 AS distance")
+    same_name = names.selectExpr(
+        *ADDRESS, "full_name AS text_a", "full_name AS text_b", "0 AS distance"
+    )
     name_pairs = similar_pairs(names, ADDRESS, "full_name", max_edits).unionByName(same_name)
 
     first = residents.selectExpr(*ADDRESS, "full_name AS text_a", "email AS first")

@@ -32,11 +32,32 @@ LEVELS = {
 SAME_PERSON = "same_person"
 # Where the fit starts: each relation's chance of each level above. It fixes what a class means.
 FIRST_GUESS = {
-    SAME_PERSON: ((0.85, 0.12, 0.01, 0.02), (0.8, 0.1, 0.1), (0.75, 0.05, 0.05, 0.15), (0.98, 0.02)),
-    "housemates": ((0.002, 0.008, 0.6, 0.39), (0.02, 0.01, 0.97), (0.97, 0.01, 0.01, 0.01), (0.5, 0.5)),
-    "namesakes": ((0.97, 0.01, 0.01, 0.01), (0.001, 0.3, 0.699), (0.001, 0.001, 0.048, 0.95), (0.9, 0.1)),
-    "shared_email": ((0.002, 0.008, 0.3, 0.69), (0.98, 0.01, 0.01), (0.2, 0.01, 0.09, 0.7), (0.5, 0.5)),
+    SAME_PERSON: {
+        "name": (0.85, 0.12, 0.01, 0.02),
+        "email": (0.8, 0.1, 0.1),
+        "address": (0.75, 0.05, 0.05, 0.15),
+        "gender": (0.98, 0.02),
+    },
+    "housemates": {
+        "name": (0.002, 0.008, 0.6, 0.39),
+        "email": (0.02, 0.01, 0.97),
+        "address": (0.97, 0.01, 0.01, 0.01),
+        "gender": (0.5, 0.5),
+    },
+    "namesakes": {
+        "name": (0.97, 0.01, 0.01, 0.01),
+        "email": (0.001, 0.3, 0.699),
+        "address": (0.001, 0.001, 0.048, 0.95),
+        "gender": (0.9, 0.1),
+    },
+    "shared_email": {
+        "name": (0.002, 0.008, 0.3, 0.69),
+        "email": (0.98, 0.01, 0.01),
+        "address": (0.2, 0.01, 0.09, 0.7),
+        "gender": (0.5, 0.5),
+    },
 }
+# The first guess weighs as much as this many observed pairs.
 FIRST_GUESS_PAIRS = 20
 MAX_ITERATIONS = 500
 MODEL_SCHEMA = "relation string, share double, field string, agreement string, chance double"
@@ -139,7 +160,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
 
 
 def compare(pairs: DataFrame) -> DataFrame:
-    """One row per pair of records, with a level of agreement per field; null if a value is missing."""
+    """One row per pair of records, with each field's level of agreement, or null if unknown."""
 
     def stem(side: str) -> str:
         return f"nullif(regexp_extract({side}.email, '^[^@0-9]*', 0), '')"
@@ -177,7 +198,7 @@ def fit_model(compared: DataFrame) -> MatchModel:
         ).reshape(len(patterns), len(levels))
         for field, levels in LEVELS.items()
     }
-    guess = dict(zip(LEVELS, map(np.array, zip(*FIRST_GUESS.values(), strict=True)), strict=True))
+    guess = {field: np.array([each[field] for each in FIRST_GUESS.values()]) for field in LEVELS}
 
     model = MatchModel(np.full(len(FIRST_GUESS), 1 / len(FIRST_GUESS)), guess)
     for _ in range(MAX_ITERATIONS):

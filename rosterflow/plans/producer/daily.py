@@ -5,7 +5,7 @@ Any scheduler can call :func:`publish_days`. A ledger of finished days makes it
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import instant, utc_day
@@ -14,7 +14,7 @@ from rosterflow.plans.producer.publish import accepted_messages, screen
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, ParquetTable
 from rosterflow.sources.topics import FolderTopic, Topic
-from rosterflow.workspace import cached, work_folder
+from rosterflow.workspace import cached, stage, work_folder
 
 LEDGER_SCHEMA = "utc_day date, runs bigint, responses bigint, published bigint, rejected bigint"
 
@@ -39,22 +39,21 @@ def publish_days(
     is sent only what it lacks; any other gets those messages again.
     """
 
-    def in_range(time: str) -> Column:
+    def of_open_days(rows: DataFrame, time: str) -> DataFrame:
         end = (last_day or first_day) + timedelta(days=1)
-        return (F.col(time) >= instant(first_day)) & (F.col(time) < instant(end))
+        in_range = rows.where((F.col(time) >= instant(first_day)) & (F.col(time) < instant(end)))
+        return in_range.join(ledger.read(), utc_day(time) == F.col("utc_day"), "left_anti")
 
-    finished = ledger.read().select("utc_day")
-    dated = responses.where(in_range("fetched_at")).withColumn("utc_day", utc_day("fetched_at"))
-    due = dated.join(finished, "utc_day", "left_anti")
+    due = of_open_days(responses, "fetched_at")
     if due.isEmpty():
         return
 
     with cached(screen(with_first_profile(due), is_valid(), spacing)) as screened:
         messages = accepted_messages(screened)
         if topic.keeps_timestamps:
-            sent = topic.read().where(in_range("msg_timestamp")).select(*messages.columns)
+            sent = of_open_days(topic.read(), "msg_timestamp").select(*messages.columns)
             if not sent.isEmpty():
-                messages = messages.exceptAll(sent)
+                messages = stage(messages).exceptAll(sent)
         topic.write(messages)
         ledger.write(_ledger_entries(screened))
 

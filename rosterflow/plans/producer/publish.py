@@ -108,17 +108,15 @@ def publish_until_failure(
                 F.min_by("faults", "request_id").alias("faults"),
             )
         )
-        is_cut_off = F.expr("sent.run_id = stopped.run_id AND request_id >= failed_request")
-        in_time = screened.alias("sent").join(stopped_runs.alias("stopped"), is_cut_off, "left_anti")
-        topic.write(accepted_messages(in_time))
+        stops = stopped_runs.selectExpr("run_id AS stopped_run", "failed_request")
+        is_cut_off = F.expr("run_id = stopped_run AND request_id >= failed_request")
+        topic.write(accepted_messages(screened.join(stops, is_cut_off, "left_anti")))
     return stopped_runs
 
 
 def republish(served: DataFrame, topic: Topic) -> None:
     """Publish every row of a serving table, stamped with the time at which it was written."""
-    topic.write(
-        served.select(F.col("updated_at").alias("msg_timestamp"), encode_record().alias("msg_value"))
-    )
+    topic.write(served.select("updated_at", encode_record()).toDF("msg_timestamp", "msg_value"))
 
 
 def publish_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

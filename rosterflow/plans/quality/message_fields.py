@@ -33,11 +33,10 @@ def field_quality(messages: DataFrame) -> DataFrame:
                        {field}_readable AS readable)"""
         )
     as_sent = parse_object(payload_text(), ", ".join(f"{field} variant" for field in RECORD_FIELDS))
-    is_object = F.isnotnull("sent") & F.isnull("sent.unparsed")
     return (
         with_column_once(messages, "sent", as_sent)
         .groupBy(utc_day("msg_timestamp").alias("utc_day"))
-        .agg(F.count("*").alias("messages"), F.count_if(is_object).alias("objects"), *counts)
+        .agg(F.count("*").alias("messages"), F.count("sent").alias("objects"), *counts)
         .selectExpr("utc_day", f"inline(array({', '.join(per_field)}))")
     )
 

@@ -15,6 +15,8 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,\]}])"
 # one ended, so text inside a key is never taken for a value and broken JSON stays broken.
 NEXT_VALUE = rf'\G((?:[^-"0-9]++|"{_TEXT}"\s*+:)*+)(?:("){_TEXT}(")|{_NUMBER})'
 
+LEAF_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
+
 
 def path_inventory(responses: DataFrame) -> DataFrame:
     """Count the requests whose first result has a leaf at each path, by the leaf's JSON type.
@@ -47,7 +49,6 @@ def path_inventory(responses: DataFrame) -> DataFrame:
 
 def _leaves(body: Column) -> Column:
     """The distinct (json_path, json_type) of the leaves of a body's first result, at any depth."""
-    type_names = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
     def first_result(text: str | None) -> dict:
         try:
@@ -68,7 +69,7 @@ def _leaves(body: Column) -> Column:
             elif isinstance(value, list):
                 pending.extend((f"{path}[]", inner) for inner in value)
             else:
-                found.add((path, type_names[type(value)]))
+                found.add((path, LEAF_TYPES[type(value)]))
         return [{"json_path": path, "json_type": kind} for path, kind in found]
 
     @F.pandas_udf("array<struct<json_path: string, json_type: string>>")

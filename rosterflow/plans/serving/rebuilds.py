@@ -53,7 +53,8 @@ def disagreements(archive: DataFrame, served: DataFrame) -> DataFrame:
     ``stale`` (a lost write), in ``conflict`` (damaged in place) or ``newer`` (edited since).
     """
     fields = F.struct(*VALUE_FIELDS)
-    expected = latest_per_key(archive.where(is_filled("email")), ["email"], ["sent_at", "record_id"])
+    records = archive.where(is_filled("email"))
+    expected = latest_per_key(records, ["email"], ["sent_at", "record_id"])
     compared = expected.select("email", "record_id", "sent_at", fields.alias("expected")).join(
         served.select("email", "updated_at", fields.alias("served")), "email", "full"
     )

@@ -42,7 +42,9 @@ def recovered_records(messages: DataFrame) -> DataFrame:
         F.map_entries(F.from_json("element", "map<string, string>")),
         F.map_values(F.from_json("element", "map<string, variant>")),
         lambda entry, sent: F.struct(
-            ascii_lower(entry["key"]).alias("field"), entry["value"].alias("text"), sent.alias("sent")
+            ascii_lower(entry["key"]).alias("field"),
+            entry["value"].alias("text"),
+            sent.alias("sent"),
         ),
     )
     records = with_column_once(candidates, "entries", entries).select(

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Every stream keeps its progress in a checkpoint folder and can be stopped, or can fail, at any point.
+Every stream keeps its progress in a checkpoint folder and can stop or fail at any point.
 Messages may be days late, so no job uses a watermark that would drop them. State that grows with
 the data is kept in tables, which each micro-batch reads only for the keys that it touches.
 """

@@ -31,7 +31,9 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.follow else {"availableNow": True}
         return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
-    def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: BatchHandler, mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``handle`` with each micro-batch and its label.
 
         A batch that is repeated after a failure has the same label. Batch numbers start again with

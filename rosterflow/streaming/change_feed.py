@@ -10,7 +10,13 @@ from rosterflow.functions.records import differing_fields
 from rosterflow.operators.keyed import latest_per_key
 from rosterflow.operators.messages import decode_keyed
 from rosterflow.operators.sliced_window import SlicedWindow, last_before, of_whole_key
-from rosterflow.schemas import MESSAGE_ORDER, MESSAGE_ORDER_SCHEMA, POSITION, RECORD_FIELDS, VALUE_FIELDS
+from rosterflow.schemas import (
+    MESSAGE_ORDER,
+    MESSAGE_ORDER_SCHEMA,
+    POSITION,
+    RECORD_FIELDS,
+    VALUE_FIELDS,
+)
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, KeyedTable
 from rosterflow.sources.topics import Topic
@@ -63,7 +69,8 @@ class ChangeFeed:
                 writes = writes.unionByName(neighbours, allowMissingColumns=True)
                 messages = messages.unionByName(neighbours)
             entries = _entries(writes, SlicedWindow.fit(messages, ["email"], MESSAGE_ORDER))
-            self._feed.write_unique(entries.withColumn("revision", F.lit(self._feed.version())), label)
+            revision = F.lit(self._feed.version())
+            self._feed.write_unique(entries.withColumn("revision", revision), label)
 
     def _neighbours(self, arrived: DataFrame, label: str, stage: Stager) -> DataFrame:
         """The earlier batches' messages from just before each email's first arrival onwards."""

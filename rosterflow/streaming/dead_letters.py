@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.functions.json_values import has_value, parse_object
+from rosterflow.functions.json_values import has_value
 from rosterflow.operators.messages import parse_payloads, payload_text, record_field
 from rosterflow.schemas import (
     COORDINATES,
@@ -33,15 +33,15 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
     Only refused messages keep their ``msg_value``.
     """
-    # Two good coordinates prove an object. Only the other payloads are read again, for the reason.
-    second_look = parse_object(payload_text(), "latitude variant, longitude variant")
+    # Only a payload that gave no coordinate is read again, to tell a wrong type from a gap.
+    second_look = F.from_json(payload_text(), "latitude variant, longitude variant")
     as_sent = {"postcode": "record.postcode", **{axis: f"sent.{axis}" for axis in COORDINATES}}
     mistyped = (
         F.when(F.isnull(field) & has_value(F.col(sent)), field) for field, sent in as_sent.items()
     )
     missing = (F.expr(f"IF({field} IS NULL, '{field}', NULL)") for field in RECORD_FIELDS)
     is_located = F.isnotnull("latitude") & F.isnotnull("longitude")
-    is_object = is_located | (F.isnotnull("sent") & F.isnull("sent.unparsed"))
+    is_object = F.isnotnull("record")
     reason = (
         F.when(F.zeroifnull(F.octet_length("msg_value")) == 0, "empty")
         .when(~is_object, "not_object")
@@ -51,7 +51,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return (
         parse_payloads(messages)
         .select("*", *map(record_field, RECORD_FIELDS))
-        .withColumn("sent", F.when(~is_located, second_look))
+        .withColumn("sent", F.when(is_object & ~is_located, second_look))
         .withColumns({"mistyped": F.coalesce(*mistyped), "missing": F.coalesce(*missing)})
         .withColumn("reason", reason)
         .select(

@@ -40,9 +40,11 @@ class DeliveryTracker:
 
     def start(self, responses: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:
         """Start one stream that reads both ``responses`` and ``topic``."""
-        fetched = valid_profiles(responses).selectExpr(*PERSON, "fetched_at AS seen_at", "request_id")
-        sent = decode(topic.stream(), PERSON).selectExpr(*PERSON, "msg_timestamp AS seen_at", *POSITION)
-        sightings = fetched.unionByName(sent.dropna(), allowMissingColumns=True)
+        fetched = valid_profiles(responses).withColumnRenamed("fetched_at", "seen_at")
+        sent = decode(topic.stream(), PERSON).withColumnRenamed("msg_timestamp", "seen_at")
+        sightings = fetched.select(*PERSON, "seen_at", "request_id").unionByName(
+            sent.select(*PERSON, "seen_at", *POSITION).dropna(), allowMissingColumns=True
+        )
         return run.start(sightings, self.write)
 
     def read(self) -> DataFrame:

@@ -25,6 +25,7 @@ from rosterflow.streaming.batches import StreamRun
 from rosterflow.workspace import cached, work_folder
 
 INGESTED_SCHEMA = f"{RECORD_SCHEMA}, {MESSAGE_ORDER_SCHEMA}"
+REJECT_SCHEMA = f"{MESSAGE_ORDER_SCHEMA}, msg_value binary"
 
 
 def record_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -40,7 +41,7 @@ def profile_table(spark: SparkSession, path: str, key: Sequence[str] = ("email",
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table of raw messages that had no key. Reading the topic again adds none twice."""
-    return KeyedTable(spark, path, f"{MESSAGE_ORDER_SCHEMA}, msg_value binary", lambda rows: rows.distinct())
+    return KeyedTable(spark, path, REJECT_SCHEMA, lambda rows: rows.distinct())
 
 
 def start_append(
@@ -54,7 +55,7 @@ def start_append(
 def start_upsert(
     topic: Topic, table: Sink, rejects: Sink, run: StreamRun, key: Sequence[str] = ("email",)
 ) -> StreamingQuery:
-    """Write messages to a ``table`` that overwrites by ``key``, or to ``rejects`` if they lack it."""
+    """Write messages to a ``table`` that overwrites by ``key``; without one, to ``rejects``."""
     records = decode(topic.stream()).select(
         *RECORD_FIELDS, *MESSAGE_ORDER, F.when(~has_key(key), F.col("msg_value")).alias("msg_value")
     )
@@ -74,7 +75,9 @@ def committed_offsets(offset_log: DataFrame) -> DataFrame:
     return finished.groupBy("msg_partition").agg(F.max("until_offset").alias("start_offset"))
 
 
-def start_takeover(topic: Topic, offset_log: DataFrame, table: Sink, run: StreamRun) -> StreamingQuery:
+def start_takeover(
+    topic: Topic, offset_log: DataFrame, table: Sink, run: StreamRun
+) -> StreamingQuery:
     """Append what another consumer, whose ``offset_log`` is given, had not finished.
 
     The starting offsets become part of the new checkpoint, so a restart never reads the log again.

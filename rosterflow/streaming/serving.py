@@ -49,7 +49,8 @@ class ServingTable:
             .when(F.col("had_message"), "kept")
             .otherwise("untouched")
         )
-        return self._table.read().select("email", *VALUE_FIELDS, "updated_at", outcome.alias("outcome"))
+        rows = self._table.read()
+        return rows.select("email", *VALUE_FIELDS, "updated_at", outcome.alias("outcome"))
 
 
 def _as_stored(rows: DataFrame, was_loaded: bool) -> DataFrame:

@@ -9,14 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rosterflow.expected import with_shared_relations
-
-TABLES = ("api_responses", "topic_messages", "consumer_offsets", "profile_archive", "served_profiles")
+from tests.feeds import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a self-contained statement on the tables in ``data_dir``."""
     with duckdb.connect() as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(table)
@@ -31,7 +30,8 @@ def query(statement: str, data_dir: str) -> list[dict]:
 def as_table(result: DataFrame) -> pa.Table:
     """Collect a result, with timestamps as naive UTC like DuckDB's."""
     table = result.toArrow()
-    types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    naive = pa.timestamp("us")
+    types = [naive if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 

@@ -1,7 +1,7 @@
 """The Spark session and the datasets that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from rosterflow.operators.edit_join import COMPARISONS_SETTING
 from rosterflow.operators.sliced_window import SLICE_ROWS_SETTING
+from rosterflow.sources.dataset import Dataset
 from tests import feeds
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -58,15 +59,32 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the paths meant for many: sliced keys, split blocks, shuffle joins."""
-    settings = {
-        SLICE_ROWS_SETTING: "5",
-        COMPARISONS_SETTING: "2",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
+def configure(spark: SparkSession) -> Iterator[Callable]:
+    """A function that changes a setting of the session until the test ends."""
+    changed = []
+
+    def set_value(name: str, value: str) -> None:
+        changed.append(name)
         spark.conf.set(name, value)
-    yield
-    for name in settings:
+
+    yield set_value
+    for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def as_if_large(configure: Callable) -> None:
+    """Make a few rows take the paths meant for many: sliced keys, split blocks, shuffle joins."""
+    configure(SLICE_ROWS_SETTING, "5")
+    configure(COMPARISONS_SETTING, "2")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def dataset_of(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable:
+    """A function that writes tables from lists of rows and returns them as a dataset."""
+
+    def build(**tables: list[dict]) -> Dataset:
+        return Dataset(spark, feeds.write_dataset(tmp_path_factory.mktemp("feed"), **tables))
+
+    return build

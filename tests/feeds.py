@@ -1,6 +1,7 @@
 """Small profile feeds. Every person, address and broken payload here is made up for the tests."""
 
 import json
+import math
 import random
 import uuid
 from datetime import UTC, datetime, timedelta
@@ -69,6 +70,11 @@ def minute(number: float) -> datetime:
     return START + timedelta(minutes=number)
 
 
+def sendable(value: object) -> object:
+    """What a value becomes in a message: JSON has no NaN and no infinity."""
+    return None if isinstance(value, float) and not math.isfinite(value) else value
+
+
 def record(**changes: object) -> dict:
     """The nine fields of an ordinary profile, with ``changes``."""
     fields = {
@@ -130,6 +136,8 @@ HOT_EMAIL = "hot@mail.example"
 FIRST_NAMES = ["Zoë", "Zoe", "Zoë", "Zöe", "Chloë", "𝒵oë", 'Z"o\\e', "", "Ann  Marie"]
 CITIES = ["Lyon", "Lyon", "Lyon", " lyon ", "Оslo", ""]
 COUNTRIES = ["France", "France", "FRANCE", "Côte", ""]
+NOT_NUMERIC = ["n/a", "", "1,5", "1.5d", "NaN", "1.5\n", True, [1]]
+WRONG_SHAPES = [{"name": "Zoë"}, {"name": None}, {"location": [1, {"a": 2}]}]
 GENDERS = ["female", "female", "Male", "male ", "other", ""]
 
 
@@ -149,8 +157,9 @@ def awkward_feed(seed: int) -> dict[str, list[dict]]:
         return minute(hour * 60 + pick([0, 10, 30, 40, 60])) + nudge
 
     def stored_record() -> dict:
+        name = f"Ms. {pick(FIRST_NAMES)}{pick([' ', '   '])}Martin"
         fields = record(
-            full_name=pick([f"Ms. {pick(FIRST_NAMES)}{pick([' ', '   '])}Martin", " Ms. A B C ", "Al"]),
+            full_name=pick([name, " Ms. A B C ", "Al"]),
             gender=pick(GENDERS),
             location=pick(["12, Rue Haute", "12,    rue haute", "7b, Quai", "3, A, B\nC", " "]),
             city=pick(CITIES),
@@ -175,7 +184,7 @@ def awkward_feed(seed: int) -> dict[str, list[dict]]:
             {name.title(): value for name, value in fields.items()},
             [fields, 5, text, None, stored_record()],
             json.dumps(pick([text, json.dumps(text), f"[{text}]"])),
-            text[: chance.randrange(len(text))],
+            pick([text[: chance.randrange(len(text))], text[:-1] + ', "city": {"a":']),
             pick([None, b"", b" ", b"null", b"{}", b"[]", b"42", b"ping", b"\x1f\x8b\xff"]),
         ]
         return pick([text, pick(odd)])
@@ -186,10 +195,10 @@ def awkward_feed(seed: int) -> dict[str, list[dict]]:
         odd = [
             profile(**fields | {pick(list(PROFILE_PATHS)): pick([None, ABSENT])}),
             profile(**fields | {pick(list(PROFILE_PATHS)): None}),
-            profile(**fields, latitude=pick([-69.8246, 7, " +1.5e1 ", "999", ".5", "5.", "-69.8246"])),
-            profile(**fields, longitude=pick(["n/a", "", "1,5", "1.5d", "NaN", "1.5\n", True, [1]])),
+            profile(**fields, latitude=pick([-69.8246, 7, " +1.5e1 ", "999", ".5", "5."])),
+            profile(**fields, longitude=pick(NOT_NUMERIC)),
             profile(**fields | {"last_name": pick(FIRST_NAMES), "street_number": "7b"}),
-            profile(**fields) | pick([{"name": "Zoë"}, {"name": None}, {"location": [1, {"a": 2}]}]),
+            profile(**fields) | pick(WRONG_SHAPES),
             profile(**fields) | {"tags": [[1, "a"], {"k": None, 'x":1': [True, -1.5e3]}, {}, []]},
             pick([None, 5, "text", [], {}, json.dumps(profile())]),
         ]
@@ -219,7 +228,8 @@ def awkward_feed(seed: int) -> dict[str, list[dict]]:
         ends[partition] += chance.choices([1, 3, 2**40], [90, 9, 1])[0]
         other = chance.random() < 0.05
         extras = {"topic": "heart/beat", "msg_key": b"\x00"} if other else {}
-        messages.append(message(ends[partition], payload(), moment(), msg_partition=partition, **extras))
+        sent = message(ends[partition], payload(), moment(), msg_partition=partition)
+        messages.append(sent | extras)
 
     log = []
     for batch_id in range(90):
