@@ -17,7 +17,7 @@ from rosterflow.operators.responses import LEGACY_SPACING, SINGLE_SPACING
 from rosterflow.plans.producer import daily, fetch, publish
 from rosterflow.schemas import PROFILE_TOPIC, RECORD_FIELDS, RESPONSE_SCHEMA
 from rosterflow.sources.http import HttpSource
-from rosterflow.sources.tables import CassandraTable, ParquetTable, Sink
+from rosterflow.sources.tables import CassandraTable, Sink
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.streaming import ingest
 from rosterflow.streaming.batches import StreamRun
@@ -89,8 +89,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.on_invalid == "fail":
         publish.publish_all_or_nothing(responses, topic, args.spacing)
     elif args.on_invalid == "stop-run":
-        stopped_runs = publish.publish_until_failure(responses, topic, args.spacing)
-        ParquetTable(spark, args.report).write(stopped_runs)
+        report = publish.stopped_runs_table(spark, args.report)
+        publish.publish_until_failure(responses, topic, report, args.spacing)
     else:
         quarantine = publish.quarantine_table(spark, args.report)
         publish.publish_valid(responses, topic, quarantine, args.spacing)

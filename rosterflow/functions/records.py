@@ -23,6 +23,15 @@ def has_key(key: Sequence[str]) -> Column:
     )
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit hash, ``high`` and ``low``, that stands in for wide columns in a shuffle.
+
+    The hash function skips nulls, so each column also contributes whether it is null.
+    """
+    values = ", ".join(f"{name} IS NULL, {name}" for name in columns)
+    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
+
+
 def differing_fields(left: str, right: str) -> Column:
     """The fields in which two struct columns differ, joined by commas; empty if there are none.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 WORDS = tuple(f"word_{number}" for number in range(8))
 # A row takes 80 bytes, so this spends 2.5 bytes per value for about 0.1% false positives.
 VALUES_PER_BLOCK = 32
+# A filter of up to 160 MB is sent to every executor.
+MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def build_filter(rows: DataFrame, column: str) -> DataFrame:
@@ -24,12 +26,14 @@ def build_filter(rows: DataFrame, column: str) -> DataFrame:
 def with_membership(rows: DataFrame, column: str, summary: DataFrame, answer: str) -> DataFrame:
     """Add the column ``answer``: true for every summarised value, and rarely for another.
 
-    ``summary`` should be a stored table. Spark then broadcasts it while its size allows, and
-    beyond that shuffles by block and splits the partitions of hot values.
+    A filter that is too large to broadcast is joined by a shuffle. Spark splits the partitions of
+    hot values in it, provided that ``summary`` is a stored table.
     """
     any_block = summary.select("blocks").first()
     if any_block is None:
         return rows.withColumn(answer, F.lit(False))
+    if any_block["blocks"] <= MAX_BROADCAST_BLOCKS:
+        summary = F.broadcast(summary)
     probed = _hashed(rows, column, any_block["blocks"]).join(summary, "block_no", "left")
     return probed.select(*rows.columns, _has_all_bits().alias(answer))
 

@@ -11,4 +11,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     filter on three parsed fields would parse each row four times. The output of ``explode`` is
     never copied, while filters on the other columns still reach the scan.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

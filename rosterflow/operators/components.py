@@ -1,16 +1,25 @@
 """Connected components by repeated contraction.
 
-In each step every node merges into the member of its neighbourhood that comes first in a freshly
-hashed order. That shrinks the graph by a constant factor on average, whatever its shape, so even a
-long chain takes a logarithmic number of steps, each on less data than the one before. See Bögeholz,
-Brand and Todor, "In-database connected component analysis" (2020).
+In each step, every task joins up the edges of its own chunk, and each node merges into the first
+node that it was joined with anywhere, in a freshly hashed order. Even if no two edges of a chunk
+touch, that shrinks the graph by a constant factor on average, so a long chain takes a logarithmic
+number of steps, each on less data than the one before. See Bögeholz, Brand and Todor, "In-database
+connected component analysis" (2020).
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.workspace import stage, staging_area
 
+# A task holds this many Arrow batches at a time, a million edges with Spark's default batch size.
+BATCHES_PER_CHUNK = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``edges`` (``a``, ``b``): ``node``, ``component``.
@@ -21,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges: list[DataFrame] = []
         edges = stage_step(_without_loops_or_repeats(edges))
         while not edges.isEmpty():
-            merges.append(stage_step(_first_neighbours(edges, seed=len(merges))))
+            merges.append(stage_step(_first_in_reach(edges, seed=len(merges))))
             for end in ("a", "b"):
                 edges = _renamed(edges, end, merges[-1])
             edges = stage_step(_without_loops_or_repeats(edges))
@@ -37,14 +46,35 @@ def _without_loops_or_repeats(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ranked = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-        for end in ("a", "b")
+def _first_in_reach(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the node of least hash that the edges of one chunk connect it with."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in map(pa.Table.from_batches, batched(batches, BATCHES_PER_CHUNK)):
+            a, b, rank_a, rank_b = chunk.columns
+            ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
+            nodes, links = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
+            ranks = np.empty(len(nodes), dtype=np.int64)
+            ranks[links] = rank_a.to_numpy(), rank_b.to_numpy()
+
+            by_rank = np.argsort(ranks)
+            links, first = np.argsort(by_rank)[links], np.arange(len(nodes))
+            while ((roots := first[links])[0] != roots[1]).any():
+                np.minimum.at(first, roots.max(axis=0), roots.min(axis=0))
+                while (first != first[first]).any():
+                    first = first[first]
+            leaders = by_rank[first]
+            columns = [nodes.take(by_rank), pa.array(ranks[leaders]), nodes.take(leaders)]
+            yield pa.record_batch(columns, names=["node", "rank", "leader"])
+
+    kind = edges.schema["a"].dataType.simpleString()
+    ranks = (F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in ("a", "b"))
+    return (
+        edges.select("a", "b", *ranks)
+        .mapInArrow(join_up, f"node {kind}, rank bigint, leader {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "leader"))["leader"].alias("component"))
     )
-    ends = edges.select(F.least(*ranked).alias("first"), F.explode(F.array("a", "b")).alias("node"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

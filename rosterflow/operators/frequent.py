@@ -7,7 +7,8 @@ add up to no more than that of one summary of everything (Agarwal et al., "Merge
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +20,21 @@ def count_frequent(rows: DataFrame, column: str, counters: int) -> DataFrame:
     too high; rarer values may have no row. One more row, whose value is null, holds N exactly.
     """
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, total = pd.Series(dtype="int64"), 0
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values, counts, total = pa.array([], pa.string()), np.empty(0, dtype=np.int64), 0
         for batch in batches:
-            counts = batch[column].value_counts(sort=False)
-            total += int(counts.sum())
-            kept = pd.concat([kept, counts]).groupby(level=0, sort=False).sum()
-            if len(kept) > counters:
-                kept -= kept.nlargest(counters + 1).iloc[-1]
-                kept = kept[kept > 0]
-        yield pd.DataFrame({"value": [None, *kept.index], "occurrences": [total, *kept]})
-
-    summaries = rows.select(column).mapInPandas(summarise, "value string, occurrences bigint")
+            arrived = batch[column].drop_null().cast(pa.string())
+            total += len(arrived)
+            # The kept values come first, so they keep their places in the new dictionary.
+            encoded = pa.concat_arrays([values, arrived]).dictionary_encode()
+            values, kept = encoded.dictionary, counts
+            counts = np.bincount(encoded.indices[len(kept) :].to_numpy(), minlength=len(values))
+            counts[: len(kept)] += kept
+            if len(values) > counters:
+                counts -= np.partition(counts, -counters - 1)[-counters - 1]
+                values, counts = values.filter(counts > 0), counts[counts > 0]
+        summary = {"value": [None, *values.to_pylist()], "occurrences": [total, *counts.tolist()]}
+        yield pa.record_batch(summary, pa.schema({"value": pa.string(), "occurrences": pa.int64()}))
+
+    summaries = rows.select(column).mapInArrow(summarise, "value string, occurrences bigint")
     return summaries.groupBy("value").agg(F.sum("occurrences").alias("occurrences"))

@@ -52,8 +52,8 @@ def record_field(field: str) -> Column:
         return value
     # Spark's parser also takes the strings "NaN" and "Infinity", so look at those rows again.
     as_sent = F.try_variant_get(F.try_parse_json(payload_text()), f"$.{field}", "variant")
-    is_quoted = value.isNotNull() & ~json_values.is_finite(value) & json_values.is_string(as_sent)
-    return F.when(~is_quoted, value).alias(field)
+    is_plain = value.isNull() | json_values.is_finite(value)
+    return F.when(is_plain, value).when(~json_values.is_string(as_sent), value).alias(field)
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

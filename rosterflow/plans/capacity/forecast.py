@@ -23,6 +23,8 @@ STRAY_SHARE = 0.002
 # An hour counts as a one-off burst beyond this many standard deviations above the fit.
 BURST_DEVIATIONS = 4
 FITTING_PASSES = 20
+# A slot is one of the hours of the week.
+CALENDAR_SCHEMA = "hour bigint, slot int, volume double, slot_volume double, usual_part double"
 
 log = logging.getLogger(__name__)
 
@@ -39,22 +41,19 @@ def forecast_week(counts: DataFrame, first_hour: int) -> DataFrame:
     history = counts.where(F.col("hour") < first_hour)
     recent = history.where(F.col("hour") >= first_hour - HISTORY_HOURS)
     totals = dict(recent.groupBy("hour").sum("messages").collect())
-    hours, volume = _fit_whole_feed(totals, first_hour)
+    hours, volume, usual_part = _fit_whole_feed(totals, first_hour)
     is_past = hours < first_hour
     slot_volume = np.bincount(hours[is_past] % WEEK, volume[is_past], WEEK)[hours % WEEK]
+    columns = (hours, hours % WEEK, volume, slot_volume, usual_part)
+    rows = list(zip(*(column.tolist() for column in columns), strict=True))
     # The calendar has one row per hour of a fixed span, so it can be broadcast.
-    calendar = F.broadcast(
-        small_table(
-            counts.sparkSession,
-            list(zip(hours.tolist(), volume.tolist(), slot_volume.tolist(), strict=True)),
-            "hour bigint, volume double, slot_volume double",
-        ).withColumn("slot", F.pmod("hour", F.lit(WEEK)))
-    )
+    calendar = F.broadcast(small_table(counts.sparkSession, rows, CALENDAR_SCHEMA))
 
     slots = (
         recent.join(calendar, "hour")
+        .withColumn("usual", F.col("messages") * F.col("usual_part"))
         .groupBy("country", "slot", "slot_volume")
-        .agg(F.sum("messages").alias("seen"), F.expr("sum(pow(messages, 2) / volume) AS squares"))
+        .agg(F.sum("usual").alias("seen"), F.expr("sum(usual * usual / volume) AS squares"))
     )
     shares = _country_shares(slots, int(is_past.sum()), float(volume[is_past].sum()))
     own_share = F.zeroifnull(F.try_divide("seen", "slot_volume"))
@@ -71,12 +70,18 @@ def forecast_week(counts: DataFrame, first_hour: int) -> DataFrame:
     )
 
 
-def _fit_whole_feed(totals: dict[int, int], first_hour: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hours of the history and of the coming week, and the fitted volume of each."""
+def _fit_whole_feed(totals: dict[int, int], first_hour: int) -> tuple[np.ndarray, ...]:
+    """Fit the hourly totals, a series of fixed length.
+
+    Returns the hours of the history and of the coming week, the fitted volume of each, and the part
+    of each hour's messages that was no burst.
+    """
     hours = np.arange(first_hour - HISTORY_HOURS, first_hour + WEEK)
     seen = np.array([totals.get(hour, 0) for hour in hours[:-WEEK].tolist()], dtype=float)
+    padded = np.pad(seen, WEEK)
+    adjoining = np.maximum(padded[: len(seen)], padded[2 * WEEK :])
     start = int(np.argmax(seen.cumsum() > STRAY_SHARE * seen.sum()))
-    hours, seen = hours[start:], seen[start:]
+    hours, seen, adjoining = hours[start:], seen[start:], adjoining[start:]
 
     days = seen[len(seen) % 24 :].reshape(-1, 24).sum(axis=1)
     ratios = [now / before for before, now in zip(days, days[7:], strict=False) if before and now]
@@ -90,8 +95,17 @@ def _fit_whole_feed(totals: dict[int, int], first_hour: int) -> tuple[np.ndarray
             observed = np.bincount(group[past], usual, groups)
             fitted = np.bincount(group[past], volume[past], groups)
             volume *= ((observed + 0.5) / (fitted + 0.5))[group]
-        usual = np.minimum(seen, volume[past] + BURST_DEVIATIONS * np.sqrt(volume[past] + 1))
-    return hours, volume
+        usual = _without_bursts(seen, volume[past], adjoining)
+    return hours, volume, np.append(usual / np.maximum(seen, 1), np.ones(WEEK))
+
+
+def _without_bursts(seen: np.ndarray, fitted: np.ndarray, adjoining: np.ndarray) -> np.ndarray:
+    """Cut back the hours that lie far above both the fit and the same hour of adjoining weeks."""
+    counting_noise = np.sqrt(fitted + 1)
+    # The median absolute deviation times 1.48 estimates a standard deviation despite the bursts.
+    spread = max(1.0, 1.48 * np.median(np.abs(seen - fitted) / counting_noise))
+    highest_usual = np.maximum(fitted + BURST_DEVIATIONS * spread * counting_noise, adjoining)
+    return np.minimum(seen, highest_usual)
 
 
 def _country_shares(slots: DataFrame, hours: int, volume: float) -> DataFrame:

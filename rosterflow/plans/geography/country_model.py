@@ -1,9 +1,9 @@
 """Infer a profile's country from its other fields, to fill gaps and to check recent rows.
 
-The model is a decision list kept as a table. Every clue seen in training, such as a city, a map
-cell or a street, is a rule that names its most frequent country and says how reliable it is. A
-profile gets the country of its most reliable rule. Training is an aggregate and predicting is a
-join, so the model can grow with the data.
+The model is a table of rules. Every clue seen in training, such as a city, a map cell or a street,
+votes for its most frequent country. A vote weighs as much as that kind of clue has proved to say
+about countries, so a field that says nothing does no harm. Training is an aggregate and predicting
+is a join, so the model can grow with the data.
 """
 
 import logging
@@ -23,8 +23,8 @@ from rosterflow.workspace import stage, work_folder
 DEFAULT_TRAIN_BEFORE = datetime(2024, 8, 20, tzinfo=UTC)
 # The clue that every profile has; its rule is the most frequent country.
 FALLBACK_CLUE = "any"
-# A rule's own record counts as much as its kind's once it has been confirmed this often.
-PRIOR_PROFILES = 2
+# No kind of clue is taken to say nothing at all, or to be infallible.
+STRENGTH_RANGE = (1e-6, 0.98)
 
 log = logging.getLogger(__name__)
 
@@ -53,12 +53,13 @@ def _clues(with_fallback: bool) -> Column:
 
 
 def train_rules(training: DataFrame) -> DataFrame:
-    """Learn one rule per clue and value: its ``rule_country`` and its ``reliability``.
+    """Learn one rule per clue and value: its ``rule_country``, ``reliability`` and ``weight``.
 
-    The first profile only proposes a rule, and the others confirm or refute it. A rule with few
-    of those is taken to be as reliable as the average rule of its kind.
+    A kind of clue's strength is how much more often than by chance two profiles that share a value
+    also share their country. It sets the prior of a Dirichlet-multinomial model: the weaker the
+    kind, the more profiles it takes before a rule's own counts are believed.
     """
-    most_frequent = F.min(F.struct(-F.col("count"), "country"))["country"]
+    count = F.col("count")
     rules = stage(
         training.select("country", _clues(with_fallback=True))
         .where(F.isnotnull("value"))
@@ -66,21 +67,32 @@ def train_rules(training: DataFrame) -> DataFrame:
         .count()
         .groupBy("clue", "value")
         .agg(
-            most_frequent.alias("rule_country"),
-            (F.max("count") - 1).alias("confirmed"),
-            (F.sum("count") - 1).alias("tried"),
+            F.min(F.struct(-count, "country"))["country"].alias("rule_country"),
+            F.max(count).alias("hits"),
+            F.sum(count).alias("profiles"),
+            F.try_divide(F.sum(count * (count - 1.0)), F.sum(count) - 1).alias("agreeing"),
         )
     )
-    success = F.try_divide("confirmed", "tried")
-    kinds = rules.groupBy("clue").agg(
-        (F.zeroifnull(F.sum(success)) / (F.count(success) + 1)).alias("usual")
-    )
-    reliability = (F.col("confirmed") + PRIOR_PROFILES * F.col("usual")) / (
-        F.col("tried") + PRIOR_PROFILES
-    )
-    # There is one row per kind of clue, a fixed handful, so the broadcast is bounded.
-    return rules.join(F.broadcast(kinds), "clue").select(
-        "clue", "value", "rule_country", reliability.alias("reliability")
+    agreement = F.expr("sum(agreeing) / sum(IF(profiles > 1, profiles, NULL))")
+    agreements = dict(rules.groupBy("clue").agg(F.zeroifnull(agreement)).collect())
+    chance = agreements.pop(FALLBACK_CLUE, 0.0)
+
+    least, most = STRENGTH_RANGE
+    strength = F.lit(least)
+    for clue, agreed in agreements.items():
+        beyond_chance = min(max((agreed - chance) / max(1 - chance, least), least), most)
+        strength = F.when(F.col("clue") == clue, beyond_chance).otherwise(strength)
+    return (
+        rules.withColumn("strength", strength)
+        .withColumn("prior", F.expr(f"IF(clue = '{FALLBACK_CLUE}', 0, 1 / strength - 1)"))
+        .withColumn("explained", F.expr("strength * profiles / (profiles + prior)"))
+        .selectExpr(
+            "clue",
+            "value",
+            "rule_country",
+            f"(hits + prior * {chance:e}) / (profiles + prior) AS reliability",
+            f"IF(hits > prior * sqrt({chance:e}), explained / (1 - explained), 0) AS weight",
+        )
     )
 
 
@@ -90,26 +102,26 @@ def apply_rules(profiles: DataFrame, rules: DataFrame) -> DataFrame:
     ``baseline_country`` is what the city's rule alone would say. Pass stored ``rules``.
     """
     fallback = rules.where(F.col("clue") == FALLBACK_CLUE).first()
-    usual_country, usual_share = fallback[2:] if fallback else (None, None)
-    best = F.greatest(
-        F.max(F.struct("reliability", "rule_country")),
-        F.struct(
-            F.lit(usual_share).cast("double").alias("reliability"),
-            F.lit(usual_country).cast("string").alias("rule_country"),
-        ),
-    )
-    by_city = F.max(F.when(F.col("clue") == "city", F.col("rule_country")))
-    return (
+    usual_country = F.lit(fallback and fallback["rule_country"]).cast("string")
+    usual_share = F.lit(fallback and fallback["reliability"]).cast("double")
+    votes = (
         profiles.select("email", "country", _clues(with_fallback=False))
         .where("value IS NOT NULL OR clue = 'city'")
         .join(rules, ["clue", "value"], "left")
-        .groupBy("email", "country")
+        .groupBy("email", "country", "rule_country")
         .agg(
-            best["rule_country"].alias("predicted_country"),
-            best["reliability"].alias("confidence"),
-            F.coalesce(by_city, F.lit(usual_country)).alias("baseline_country"),
+            F.expr("sum(weight * reliability) AS support"),
+            F.sum("weight").alias("weight"),
+            F.expr("bool_or(clue = 'city') AS by_city"),
         )
     )
+    winner = F.max(F.when(F.col("support") > 0, F.struct("support", "rule_country")))
+    by_city = F.max(F.when(F.col("by_city"), F.col("rule_country")))
+    return votes.groupBy("email", "country").agg(
+        F.coalesce(winner["rule_country"], usual_country).alias("predicted_country"),
+        F.coalesce(winner["support"] / F.sum("weight"), usual_share).alias("confidence"),
+        F.coalesce(by_city, usual_country).alias("baseline_country"),
+    )
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:

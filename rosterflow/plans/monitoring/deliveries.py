@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.records import fingerprint
 from rosterflow.functions.text import squeeze_spaces
 from rosterflow.functions.times import shift_time
 from rosterflow.operators.messages import decode
@@ -18,6 +19,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.workspace import stage
 
 DELIVERY_WINDOW = timedelta(hours=1)
+PERSON = ("email", "name")
 
 # At equal times a window opens before a message and closes after it, so both ends count.
 OPENS, MESSAGE, CLOSES = -1, 0, 1
@@ -35,19 +37,25 @@ def count_deliveries(
         F.struct(F.col("fetched_at").alias("time"), F.lit(OPENS).alias("event")),
         F.struct(shift_time("fetched_at", window).alias("time"), F.lit(CLOSES).alias("event")),
     )
-    expected = valid_profiles(responses).select(
-        "email", squeeze_spaces(full_name()).alias("name"), "run_id", "request_id", F.inline(edges)
+    expected = (
+        valid_profiles(responses)
+        .withColumn("name", squeeze_spaces(full_name()))
+        .select("request_id", "run_id", "fetched_at", *PERSON)
+        .distinct()
+        .select("request_id", "run_id", *PERSON, F.inline(edges))
     )
-    sent = decode(messages, ["email", "full_name"]).select(
-        "email",
-        squeeze_spaces("full_name").alias("name"),
-        F.col("msg_timestamp").alias("time"),
-        F.lit(MESSAGE).alias("event"),
+    sent = (
+        decode(messages, ["email", "full_name"])
+        .dropna(subset=["email", "full_name"])
+        .withColumn("name", squeeze_spaces("full_name"))
+        .select(*PERSON, F.col("msg_timestamp").alias("time"), F.lit(MESSAGE).alias("event"))
     )
     events = stage(
-        expected.unionByName(sent.where("email IS NOT NULL AND full_name IS NOT NULL"), True)
+        expected.unionByName(sent, allowMissingColumns=True)
+        .withColumn("person", fingerprint(PERSON))
+        .select("person.*", "time", "event", "run_id", "request_id")
     )
-    counted = SlicedWindow.fit(events, ["email", "name"], ["time", "event"]).scan(
+    counted = SlicedWindow.fit(events, ["high", "low"], ["time", "event"]).scan(
         events, sent_so_far=sum_before((F.col("event") == MESSAGE).cast("int"))
     )
     return (

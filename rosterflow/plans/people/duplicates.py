@@ -18,7 +18,8 @@ def likely_duplicates(served: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Dat
     Names are matched once, however many rows share them, and only then expanded to emails. The
     rows of one name are salted, so a much repeated name is expanded by many tasks.
     """
-    people = normalised_identities(served).withColumn("address_hash", F.xxhash64(*ADDRESS))
+    people = normalised_identities(served).where("is_complete")
+    people = people.withColumn("address_hash", F.xxhash64(*ADDRESS))
     shared = stage(people.groupBy("address_hash").count().where("count > 1").drop("count"))
     residents = stage(
         people.join(shared, "address_hash", "left_semi").select(

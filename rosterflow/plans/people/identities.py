@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.records import all_of
+from rosterflow.functions.records import all_of, fingerprint
 from rosterflow.functions.text import is_filled, normalise
+from rosterflow.operators.columns import with_column_once
 from rosterflow.operators.components import connected_components
 from rosterflow.sources.dataset import Dataset
 from rosterflow.workspace import stage
@@ -14,9 +15,10 @@ IDENTITY = ("full_name", *ADDRESS)
 
 
 def normalised_identities(records: DataFrame) -> DataFrame:
-    """The stored email with the normalised name and address, where none of those is blank."""
-    complete = records.where(all_of(F.trim(field) != "" for field in IDENTITY))
-    return complete.select("email", *(normalise(field).alias(field) for field in IDENTITY))
+    """The stored email, the normalised name and address, and whether that ``is_complete``."""
+    is_complete = all_of(F.trim(field) != "" for field in IDENTITY).alias("is_complete")
+    normalised = (normalise(field).alias(field) for field in IDENTITY)
+    return records.select("email", is_complete, *normalised)
 
 
 def cluster_emails(archive: DataFrame) -> DataFrame:
@@ -26,17 +28,18 @@ def cluster_emails(archive: DataFrame) -> DataFrame:
     same address. Each is tied to one representative of such a set, never to all of its members,
     and the many emails without any link stay out of the graph.
     """
-    records = archive.where(is_filled("email"))
-    emails = records.select("email").distinct()
-    identities = normalised_identities(records)
+    identity = F.when(F.col("is_complete"), fingerprint(IDENTITY)).alias("identity")
+    people = normalised_identities(archive.where(is_filled("email"))).select("email", identity)
+    uses = stage(people.select("email", "identity.*").distinct())
+    emails = uses.select("email").distinct()
     representatives = stage(
-        identities.groupBy(*IDENTITY)
-        .agg(F.min("email").alias("least"), F.max("email").alias("greatest"))
-        .where("least != greatest")
-        .drop("greatest")
+        uses.where(F.isnotnull("high"))
+        .groupBy("high", "low")
+        .agg(F.min("email").alias("least"), F.count("*").alias("emails"))
+        .where("emails > 1")
     )
-    by_identity = identities.join(representatives, list(IDENTITY)).select("email", "least")
-    by_spelling = records.select("email", normalise("email"))
+    by_identity = uses.join(representatives, ["high", "low"]).select("email", "least")
+    by_spelling = with_column_once(uses.select("email"), "spelling", normalise("email"))
     components = connected_components(by_identity.union(by_spelling).toDF("a", "b"))
 
     linked = components.withColumnRenamed("node", "email")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.times import instant, utc_day
-from rosterflow.operators.responses import SINGLE_SPACING, Spacing, is_valid, with_first_profile
-from rosterflow.plans.producer.publish import accepted_messages, screen
+from rosterflow.operators.responses import SINGLE_SPACING, Spacing
+from rosterflow.plans.producer.publish import accepted_messages, screen_valid
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, ParquetTable
 from rosterflow.sources.topics import FolderTopic, Topic
@@ -48,7 +48,7 @@ def publish_days(
     if due.isEmpty():
         return
 
-    with cached(screen(with_first_profile(due), is_valid(), spacing)) as screened:
+    with cached(screen_valid(due, spacing)) as screened:
         messages = accepted_messages(screened)
         if topic.keeps_timestamps:
             sent = of_open_days(topic.read(), "msg_timestamp").select(*messages.columns)
@@ -59,17 +59,11 @@ def publish_days(
 
 
 def _ledger_entries(screened: DataFrame) -> DataFrame:
-    requests = screened.select(
-        utc_day("fetched_at").alias("utc_day"),
-        "run_id",
-        "request_id",
-        F.isnotnull("msg_value").alias("is_published"),
-    ).distinct()
-    return requests.groupBy("utc_day").agg(
+    return screened.groupBy(utc_day("fetched_at").alias("utc_day")).agg(
         F.count_distinct("run_id").alias("runs"),
         F.count("*").alias("responses"),
-        F.count_if("is_published").alias("published"),
-        F.count_if(~F.col("is_published")).alias("rejected"),
+        F.count("msg_value").alias("published"),
+        F.count("faults").alias("rejected"),
     )
 
 

@@ -21,13 +21,14 @@ from rosterflow.operators.responses import (
 )
 from rosterflow.schemas import VALUE_FIELDS
 from rosterflow.sources.dataset import Dataset
-from rosterflow.sources.tables import ParquetTable, Sink
+from rosterflow.sources.tables import ParquetTable, Sink, new_label
 from rosterflow.sources.topics import FolderTopic, Topic
-from rosterflow.workspace import cached, stage, work_folder
+from rosterflow.workspace import cached, staging_area, work_folder
 
+FAULTS_SCHEMA = "faults array<struct<json_path: string, problem: string>>"
 QUARANTINE_SCHEMA = (
-    "request_id bigint, run_id bigint, fetched_at timestamp, http_status int, body string, "
-    "faults array<struct<json_path: string, problem: string>>"
+    "request_id bigint, run_id bigint, fetched_at timestamp, http_status int, "
+    f"body string, {FAULTS_SCHEMA}"
 )
 
 
@@ -36,13 +37,19 @@ def quarantine_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, QUARANTINE_SCHEMA)
 
 
+def stopped_runs_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table of runs that ended early, each with the request at which it did and why."""
+    return ParquetTable(spark, path, f"run_id bigint, failed_request bigint, {FAULTS_SCHEMA}")
+
+
 def screen(profiles: DataFrame, accept: Column, spacing: Spacing) -> DataFrame:
-    """Encode the parsed responses that pass ``accept`` into ``msg_value``.
+    """Give one row per request, with a ``msg_value`` if its parsed response passes ``accept``.
 
-    The others have no ``msg_value`` and keep their ``body`` and ``faults`` instead.
+    The others keep their ``body`` and ``faults`` instead. Repeated rows are dropped only now, so
+    that the short messages are shuffled and not the bodies.
     """
     accepted = F.col("accepted")
-    return flatten(profiles.withColumn("accepted", accept), spacing).select(
+    screened = flatten(profiles.withColumn("accepted", accept), spacing).select(
         "request_id",
         "run_id",
         "fetched_at",
@@ -51,22 +58,23 @@ def screen(profiles: DataFrame, accept: Column, spacing: Spacing) -> DataFrame:
         F.when(~accepted, faults()).alias("faults"),
         F.when(accepted, encode_record()).alias("msg_value"),
     )
+    return screened.dropDuplicates(["request_id"])
+
+
+def screen_valid(responses: DataFrame, spacing: Spacing) -> DataFrame:
+    """Parse and :func:`screen` raw responses, accepting the valid ones."""
+    return screen(with_first_profile(responses), is_valid(), spacing)
 
 
 def accepted_messages(screened: DataFrame) -> DataFrame:
-    """One message per accepted request, in request order and stamped with the time of the fetch."""
-    return (
-        screened.where(F.isnotnull("msg_value"))
-        .repartitionByRange("request_id")
-        .dropDuplicates(["request_id"])
-        .sortWithinPartitions("request_id")
-        .select(F.col("fetched_at").alias("msg_timestamp"), "msg_value")
-    )
+    """The messages of the accepted requests, each stamped with the time of its fetch."""
+    accepted = screened.where(F.isnotnull("msg_value"))
+    return accepted.select(F.col("fetched_at").alias("msg_timestamp"), "msg_value")
 
 
 def rejected_responses(screened: DataFrame) -> DataFrame:
-    """One row of ``QUARANTINE_SCHEMA`` per request that was not accepted."""
-    return screened.where(F.isnull("msg_value")).drop("msg_value").dropDuplicates(["request_id"])
+    """The requests that were not accepted, as rows of ``QUARANTINE_SCHEMA``."""
+    return screened.where(F.isnull("msg_value")).drop("msg_value")
 
 
 def publish_valid(
@@ -75,10 +83,15 @@ def publish_valid(
     quarantine: Sink,
     spacing: Spacing = SINGLE_SPACING,
     label: str | None = None,
+    in_order: bool = False,
 ) -> None:
-    """Publish every valid response and write the others to ``quarantine``."""
-    with cached(screen(with_first_profile(responses), is_valid(), spacing)) as screened:
-        topic.write(accepted_messages(screened), label)
+    """Publish every valid response and write the others to ``quarantine``.
+
+    ``in_order`` pays for a sort by request. In a folder topic, the later of two requests that
+    ended at the same instant then has the later position.
+    """
+    with cached(screen_valid(responses, spacing)) as screened:
+        topic.write(accepted_messages(screened.sort("request_id") if in_order else screened), label)
         quarantine.write(rejected_responses(screened), label)
 
 
@@ -87,31 +100,27 @@ def publish_all_or_nothing(
 ) -> None:
     """Publish all responses, or fail before sending any if one of them is invalid."""
     profiles = require_valid(with_first_profile(responses))
-    with cached(screen(profiles, F.lit(True), spacing)) as screened:
-        topic.write(accepted_messages(screened))
+    with staging_area(responses.sparkSession) as stage:
+        topic.write(stage(accepted_messages(screen(profiles, F.lit(True), spacing))))
 
 
 def publish_until_failure(
-    responses: DataFrame, topic: Topic, spacing: Spacing = LEGACY_SPACING
-) -> DataFrame:
-    """Publish each run's responses up to the first that cannot be flattened, as a loop would.
+    responses: DataFrame, topic: Topic, report: ParquetTable, spacing: Spacing = LEGACY_SPACING
+) -> None:
+    """Publish each run's responses in order, up to the first that cannot be flattened.
 
-    JSON nulls pass, except in the coordinates. Returns the stopped runs, with ``run_id``,
-    ``failed_request`` and that request's ``faults``.
+    JSON nulls pass, except in the coordinates. Each stopped run is added to ``report``.
     """
+    label = new_label()
     with cached(screen(with_first_profile(responses), is_printable(), spacing)) as screened:
-        stopped_runs = stage(
-            screened.where(F.isnull("msg_value"))
-            .groupBy("run_id")
-            .agg(
-                F.min("request_id").alias("failed_request"),
-                F.min_by("faults", "request_id").alias("faults"),
-            )
-        )
-        stops = stopped_runs.selectExpr("run_id AS stopped_run", "failed_request")
+        first_failure = F.min(F.struct(F.col("request_id").alias("failed_request"), "faults"))
+        stopped = rejected_responses(screened).groupBy("run_id").agg(first_failure.alias("first"))
+        report.write(stopped.select("run_id", "first.*"), label)
+
+        stops = report.written(label).selectExpr("run_id AS stopped_run", "failed_request")
         is_cut_off = F.expr("run_id = stopped_run AND request_id >= failed_request")
-        topic.write(accepted_messages(screened.join(stops, is_cut_off, "left_anti")))
-    return stopped_runs
+        in_time = screened.join(stops, is_cut_off, "left_anti")
+        topic.write(accepted_messages(in_time.sort("request_id")), label)
 
 
 def republish(served: DataFrame, topic: Topic) -> None:
@@ -123,8 +132,8 @@ def publish_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish as older producers do, ending each run at its first failure; return the messages."""
     folder = work_folder(spark, "publish_profiles")
     topic = FolderTopic(spark, f"{folder}/topic")
-    stopped_runs = publish_until_failure(Dataset(spark, data_dir).responses(), topic)
-    ParquetTable(spark, f"{folder}/stopped_runs").write(stopped_runs)
+    report = stopped_runs_table(spark, f"{folder}/stopped_runs")
+    publish_until_failure(Dataset(spark, data_dir).responses(), topic, report)
     return as_published(topic.read())
 
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.records import has_key
+from rosterflow.functions.records import fingerprint, has_key
 from rosterflow.schemas import RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
 
@@ -25,11 +25,11 @@ def compare_keys(archive: DataFrame, candidates: Sequence[Sequence[str]] = CANDI
     ``largest_key`` is the most records that share one key.
     """
     fingerprints = {
-        f"key_{number}": F.when(has_key(key), _fingerprint(key))
+        f"key_{number}": F.when(has_key(key), fingerprint(key))
         for number, key in enumerate(candidates)
     }
     keys = (
-        archive.withColumns({**fingerprints, "content": _fingerprint(RECORD_FIELDS)["high"]})
+        archive.withColumns({**fingerprints, "content": fingerprint(RECORD_FIELDS)["high"]})
         .select("record_id", "content", *fingerprints)
         .distinct()
         .select("content", F.posexplode(F.array(*fingerprints)).alias("candidate_no", "key"))
@@ -56,15 +56,6 @@ def compare_keys(archive: DataFrame, candidates: Sequence[Sequence[str]] = CANDI
     )
 
 
-def _fingerprint(fields: Sequence[str]) -> Column:
-    """A 128-bit hash that stands in for the fields, so that only narrow rows are shuffled.
-
-    The hash function skips nulls, so each field also contributes whether it is null.
-    """
-    values = ", ".join(f"{field} IS NULL, {field}" for field in fields)
-    return F.expr(f"struct(xxhash64(1, {values}) AS high, xxhash64(2, {values}) AS low)")
-
-
 def key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what five possible primary keys would reject, overwrite and concentrate."""
     return compare_keys(Dataset(spark, data_dir).archive())

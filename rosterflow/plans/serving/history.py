@@ -27,7 +27,7 @@ def versions(archive: DataFrame) -> DataFrame:
     in_order = SlicedWindow.fit(records, ["email"], ["sent_at", "record_id"])
     profile, one = F.struct(*VALUE_FIELDS), F.lit(1)
     compared = in_order.scan(
-        in_order.spread(records).distinct(),
+        in_order.spread(records.distinct()),
         previous=last_before(profile),
         record_no=sum_before(one),
         all_records=of_whole_key(F.sum, one),

@@ -54,10 +54,10 @@ def recovered_records(messages: DataFrame) -> DataFrame:
 
 
 def _field(name: str) -> Column:
-    """The first value that is not null under any spelling of ``name``, typed as usual."""
+    """The first value that is not null under any spelling of ``name``, if its type fits."""
     match = F.expr(f"get(filter(entries, it -> it.field = '{name}' AND it.text IS NOT NULL), 0)")
     if name in COORDINATES:
-        return F.when(is_number(match["sent"]), match["sent"].try_cast("float"))
+        return F.when(is_number(match["sent"]), match["sent"].try_cast("double"))
     return as_int(match["sent"]) if name == "postcode" else match["text"]
 
 

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A backlog is read in micro-batches of this much per core, so that progress is saved on the way.
+BATCH_BYTES_PER_CORE = 1 << 30
+
 
 class Folder:
     """A path on local disk, HDFS or another Hadoop file system."""
@@ -67,4 +70,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, **options: str) ->
         path = re.sub(r"[^/]+$", r"{\g<0>}", folder.path)
     else:
         folder.create()
+    if "maxFilesPerTrigger" not in options:
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
     return spark.readStream.schema(schema).options(**options).parquet(path)

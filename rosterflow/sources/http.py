@@ -83,7 +83,7 @@ class HttpSource:
 
         # Sending this module's code along spares the executors an installed copy of the library.
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
-        spread = requests.repartition(self.tasks, "request_id").dropDuplicates(["request_id"])
+        spread = requests.dropDuplicates(["request_id"]).repartition(self.tasks, "request_id")
         return spread.mapInArrow(fetch_partition, RESPONSE_SCHEMA)
 
     def _answer(self, request: Request) -> dict[str, Any]:

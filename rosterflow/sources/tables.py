@@ -76,9 +76,12 @@ class ParquetTable:
         if label not in self.labels():
             self._commit(rows, Segment(1, self.version() + 1, label or new_label()))
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not show in the returned DataFrame."""
-        segments = self._live_segments()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or was ``before`` the write with that label.
+
+        Later writes do not show in the returned DataFrame.
+        """
+        segments = self._live_segments(before)
         return self._resolve(self._scan(segments), segments)
 
     def written(self, label: str) -> DataFrame:

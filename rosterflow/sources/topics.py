@@ -29,6 +29,9 @@ KAFKA_COLUMNS = {
 MESSAGE_COLUMNS = tuple(KAFKA_COLUMNS.values())
 
 KAFKA_EARLIEST_OFFSET = -2
+# A busy partition is read by several tasks, and a backlog in several micro-batches.
+KAFKA_MESSAGES_PER_TASK = 1_000_000
+KAFKA_BATCH_PER_CORE = 10_000_000
 STAMPED_BY_PRODUCER = 0
 # The low 33 bits of monotonically_increasing_id() count the rows of a task.
 OFFSETS_PER_WRITE = 1 << 33
@@ -118,9 +121,9 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, reached through Spark's Kafka connector.
 
-    ``options`` go to the connector, for example ``minPartitions`` to read a busy partition with
-    several tasks, or ``maxOffsetsPerTrigger``. Given the number of ``partitions``, a stream seeks
-    to its starting offsets; otherwise it reads up to them and skips what it read.
+    ``options`` go to the connector and override those set here. Given the number of
+    ``partitions``, a stream seeks to its starting offsets; otherwise it reads up to them and skips
+    what it read.
     """
 
     keeps_timestamps: ClassVar[bool] = False
@@ -139,7 +142,9 @@ class KafkaTopic:
 
     def stream(self, start: DataFrame | None = None) -> DataFrame:
         """Subscribe to the topic. A stream's checkpoint, once it exists, decides where to go on."""
-        reader = self.spark.readStream.format("kafka").options(**self._source_options(start))
+        batch_size = KAFKA_BATCH_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": str(batch_size), **self._source_options(start)}
+        reader = self.spark.readStream.format("kafka").options(**options)
         return _from_offsets(self._renamed(reader.load()), start)
 
     def write(self, messages: DataFrame, label: str | None = None) -> None:
@@ -167,6 +172,7 @@ class KafkaTopic:
         return {
             "subscribe": self.name,
             "startingOffsets": starting,
+            "maxRecordsPerPartition": str(KAFKA_MESSAGES_PER_TASK),
             "includeHeaders": str(self.headers).lower(),
             **self._connection(),
         }

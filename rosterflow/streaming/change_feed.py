@@ -22,7 +22,7 @@ from rosterflow.sources.tables import Journal, KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import INGESTED_SCHEMA
-from rosterflow.workspace import Stager, staging_area, work_folder
+from rosterflow.workspace import staging_area, work_folder
 
 FEED_COLUMNS = (*POSITION, "email", "msg_timestamp", "change_type", "changed_fields")
 FEED_SCHEMA = (
@@ -58,28 +58,33 @@ class ChangeFeed:
         """Take one batch of decoded messages."""
         self._history.write(records, label)
         arrived = self._history.written(label)
-        served = self._served.join(arrived.select("email").distinct(), "email", "left_semi")
-        writes = arrived.withColumn("is_new", F.lit(True)).unionByName(
-            served.withColumnRenamed("updated_at", "msg_timestamp"), allowMissingColumns=True
-        )
+        emails = arrived.select("email").distinct()
+        served = self._served.join(emails, "email", "left_semi")
         with staging_area(records.sparkSession) as stage:
-            messages = arrived
+            messages = arrived.withColumn("is_new", F.lit(True))
             if self._history.has_earlier_rows(label):
-                neighbours = stage(self._neighbours(arrived, label, stage))
-                writes = writes.unionByName(neighbours, allowMissingColumns=True)
-                messages = messages.unionByName(neighbours)
+                neighbours = _neighbours(arrived, stage(emails), self._history.read(before=label))
+                messages = messages.unionByName(stage(neighbours), allowMissingColumns=True)
+            writes = messages.unionByName(
+                served.withColumnRenamed("updated_at", "msg_timestamp"), allowMissingColumns=True
+            )
             entries = _entries(writes, SlicedWindow.fit(messages, ["email"], MESSAGE_ORDER))
             revision = F.lit(self._feed.version())
             self._feed.write_unique(entries.withColumn("revision", revision), label)
 
-    def _neighbours(self, arrived: DataFrame, label: str, stage: Stager) -> DataFrame:
-        """The earlier batches' messages from just before each email's first arrival onwards."""
-        since = stage(arrived.groupBy("email").agg(F.min("msg_timestamp").alias("since")))
-        known = self._history.lookup(since.select("email"), before=label).join(since, "email")
-        just_before = latest_per_key(known.where("msg_timestamp < since"), ["email"], MESSAGE_ORDER)
-        # After a lost checkpoint the same messages arrive again; each is compared only once.
-        later = known.where("msg_timestamp >= since").join(arrived, list(POSITION), "left_anti")
-        return just_before.unionByName(later.dropDuplicates(list(POSITION))).drop("since")
+
+def _neighbours(arrived: DataFrame, emails: DataFrame, history: DataFrame) -> DataFrame:
+    """The messages of earlier batches that can come directly before or after an arrived one."""
+    is_older = F.col("msg_timestamp") < arrived.agg(F.min("msg_timestamp")).scalar()
+    last_older = latest_per_key(history.where(is_older), ["email"], MESSAGE_ORDER)
+    # After a lost checkpoint the same messages arrive again; each is compared only once.
+    recent = (
+        history.where(~is_older)
+        .join(emails, "email", "left_semi")
+        .join(arrived, list(POSITION), "left_anti")
+        .dropDuplicates(list(POSITION))
+    )
+    return last_older.join(emails, "email", "left_semi").unionByName(recent)
 
 
 def _entries(writes: DataFrame, in_order: SlicedWindow) -> DataFrame:

@@ -23,6 +23,8 @@ from rosterflow.workspace import work_folder
 
 ALERT_MIN_MESSAGES = 10
 ALERT_ABOVE_PERCENT = 10
+# Each state partition is a store that every batch must commit, and these states are small.
+MAX_STATE_PARTITIONS = 32
 
 
 class LiveCounts:
@@ -39,13 +41,24 @@ class LiveCounts:
 
     def start(self, run: StreamRun) -> StreamingQuery:
         """Start updating the table."""
-        # No label is passed: Spark saves its state only if a repeated batch is computed again.
-        return run.start(self._counts, lambda totals, _: self._table.write_unique(totals), "update")
+        spark = self._counts.sparkSession
+        # A stream takes its number of state partitions from the session at the moment it starts.
+        usual = spark.conf.get("spark.sql.shuffle.partitions")
+        partitions = min(MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            return run.start(self._counts, self._store, "update")
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
 
     def read(self) -> DataFrame:
         """The current totals."""
         return self._table.read()
 
+    def _store(self, totals: DataFrame, label: str) -> None:
+        # The label is not used: Spark saves its state only if a repeated batch is computed again.
+        self._table.write_unique(totals)
+
 
 def country_counts(messages: DataFrame) -> DataFrame:
     """Count messages per hour and country; unreadable ones fall under a null country."""

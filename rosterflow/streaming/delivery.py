@@ -15,7 +15,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun, time_span
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import staging_area, work_folder
 
 DEADLINE = timedelta(minutes=10)
 PERSON = ("email", "city")
@@ -60,21 +60,29 @@ class DeliveryTracker:
         """Take one batch of sightings from either side."""
         self._sightings.write(sightings, label)
         nearby = self._sightings.written(label)
-        if self._sightings.has_earlier_rows(label):
-            people = nearby.select(*PERSON).distinct()
-            in_reach = time_span(nearby, "seen_at", self._deadline)
-            nearby = nearby.unionByName(self._sightings.lookup(people, label, where=in_reach))
-
-        # A response has no position, so it sorts before a message of the same instant.
-        order = ["seen_at", *POSITION]
-        message = F.when(F.isnull("request_id"), F.struct(*order))
-        followed = SlicedWindow.fit(nearby, PERSON, order).scan(nearby, next=first_after(message))
-        delay = micros_between("seen_at", "next.seen_at")
-        delivery = F.struct(delay.alias("delay_us"), *(f"next.{name}" for name in POSITION))
-        outcomes = followed.where(F.isnotnull("request_id")).select(
-            "request_id", F.when(delay <= micros(self._deadline), delivery).alias("delivery")
-        )
-        self._outcomes.write(outcomes, label)
+        with staging_area(sightings.sparkSession) as stage:
+            if self._sightings.has_earlier_rows(label):
+                people = stage(nearby.select(*PERSON).distinct())
+                in_reach = time_span(nearby, "seen_at", self._deadline)
+                earlier = self._sightings.lookup(people, before=label, where=in_reach)
+                nearby = nearby.unionByName(stage(earlier))
+            self._outcomes.write(_next_messages(nearby, self._deadline), label)
+
+
+def _next_messages(sightings: DataFrame, deadline: timedelta) -> DataFrame:
+    """For each request, the person's next message if that came in time: an as-of join."""
+    is_message = F.isnull("request_id")
+    events = sightings.where(is_message).union(sightings.where(~is_message).distinct())
+    # A response has no position, so it sorts before a message of the same instant.
+    order = ["seen_at", *POSITION]
+    followed = SlicedWindow.fit(sightings, PERSON, order).scan(
+        events, next=first_after(F.when(is_message, F.struct(*order)))
+    )
+    delay = micros_between("seen_at", "next.seen_at")
+    delivery = F.struct(delay.alias("delay_us"), *(f"next.{name}" for name in POSITION))
+    return followed.where(~is_message).select(
+        "request_id", F.when(delay <= micros(deadline), delivery).alias("delivery")
+    )
 
 
 def _quickest(outcomes: DataFrame) -> DataFrame:

@@ -4,19 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.operators.messages import as_published
-from rosterflow.operators.responses import (
-    LEGACY_SPACING,
-    SINGLE_SPACING,
-    Spacing,
-    is_valid,
-    with_first_profile,
-)
+from rosterflow.operators.responses import LEGACY_SPACING, SINGLE_SPACING, Spacing
 from rosterflow.plans.producer.publish import (
     accepted_messages,
     publish_valid,
     quarantine_table,
     rejected_responses,
-    screen,
+    screen_valid,
 )
 from rosterflow.schemas import VALUE_FIELDS
 from rosterflow.sources.dataset import Dataset
@@ -43,13 +37,13 @@ def start_publishing(
     """Publish or quarantine each request of a stream once, however often its answer is landed."""
 
     def publish(batch: DataFrame, label: str) -> None:
-        with cached(batch) as screened:
+        with cached(screen_valid(batch, spacing)) as screened:
             new = not_seen_before(screened, handled, ["request_id"], "fetched_at", label)
             topic.write(accepted_messages(new), label)
             quarantine.write(rejected_responses(new), label)
             handled.write(new.select("request_id", "fetched_at"), label)
 
-    return run.start(screen(with_first_profile(responses), is_valid(), spacing), publish)
+    return run.start(responses, publish)
 
 
 def publish_and_ingest(
@@ -62,7 +56,7 @@ def publish_and_ingest(
     spacing: Spacing = LEGACY_SPACING,
 ) -> None:
     """Run the producer on a table of responses, and then the consumer until it has caught up."""
-    publish_valid(responses, topic, quarantine, spacing)
+    publish_valid(responses, topic, quarantine, spacing, in_order=True)
     start_upsert(topic, table, rejects, StreamRun(checkpoint)).awaitTermination()
 
 

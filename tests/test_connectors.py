@@ -64,6 +64,8 @@ def test_the_consumer_runs_from_kafka_to_cassandra(spark, tmp_path, connector_ca
         "subscribe": "user_data",
         "startingOffsets": "earliest",
         "includeHeaders": "false",
+        "maxOffsetsPerTrigger": str(10_000_000 * spark.sparkContext.defaultParallelism),
+        "maxRecordsPerPartition": "1000000",
         "minPartitions": "64",
     }
     sink_options = {"keyspace": "people", "table": "profiles", "writetime": "write_micros"}

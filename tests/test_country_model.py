@@ -6,7 +6,12 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from rosterflow.plans.geography.country_model import apply_rules, predict_country, train_rules
+from rosterflow.plans.geography.country_model import (
+    accuracy_report,
+    apply_rules,
+    predict_country,
+    train_rules,
+)
 from rosterflow.sources.dataset import Dataset
 from rosterflow.workspace import small_table, stage
 from tests.comparing import query
@@ -43,6 +48,22 @@ def test_countries_are_predicted_better_than_by_the_city_alone(spark, sample_dir
     assert str(ours)[:6] in caplog.text and str(baseline)[:6] in caplog.text
 
 
+def test_clues_that_say_nothing_do_not_outvote_the_city(spark):
+    profiles = spark.range(6000).selectExpr(
+        "string(id) AS email",
+        "string(id % 300) AS city",
+        "IF(pmod(hash(id, 0), 3) = 0, 'Common', string(id % 20)) AS country",
+        "string(pmod(hash(id, 1), 900)) AS full_name",
+        "string(pmod(hash(id, 2), 50)) AS location",
+        "pmod(hash(id, 3), 3000) AS postcode",
+        "float(hash(id, 4) % 90) AS latitude",
+        "float(hash(id, 5) % 180) AS longitude",
+    )
+    rules = stage(train_rules(profiles.where("id < 4000")))
+    report = accuracy_report(apply_rules(profiles.where("id >= 4000"), rules)).first()
+    assert report.accuracy > report.baseline_accuracy - 0.005
+
+
 def test_a_rows_own_country_plays_no_part_and_odd_rows_get_an_answer(spark, awkward_dir):
     served = Dataset(spark, awkward_dir).served()
     rules = stage(train_rules(served.where("country != ''")))

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from rosterflow.functions.times import HOUR
@@ -40,6 +41,14 @@ def test_rhythms_that_repeat_exactly_are_forecast_exactly(spark):
     assert error_report(backtest(small_table(spark, rows, COUNTS_SCHEMA))).first() == (0, 0)
 
 
+def test_a_one_off_burst_does_not_raise_the_forecast(spark):
+    counts = np.random.default_rng(1).poisson(50, 4 * WEEK)
+    counts[30] += counts.sum() // 2
+    rows = [("a", hour, messages) for hour, messages in enumerate(counts.tolist())]
+    report = error_report(backtest(small_table(spark, rows, COUNTS_SCHEMA))).first()
+    assert report.rmse < 0.85 * report.baseline_rmse
+
+
 def test_the_tested_week_does_not_influence_the_forecast(spark):
     def predictions(last_week):
         history = [("a", hour, 1 + hour % 5) for hour in range(-40, 0)] + [("gone", -99_999, 1)]

@@ -89,7 +89,9 @@ def test_the_edit_join_finds_exactly_the_close_pairs(spark, as_if_large, max_edi
     assert sorted(similar_pairs(table, ["home"], "name", max_edits).collect()) == expected
 
 
-def test_components_follow_long_chains_and_wide_stars(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_follow_long_chains_and_wide_stars(spark, configure, edges_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain = [(node, node + 1) for node in range(300)]
     star = [(1500, leaf) for leaf in range(1000, 2000)]
     small = [(-1, -2), (-2, -1), (-3, -4), (-4, -5), (-5, -3), (-9, -9)]

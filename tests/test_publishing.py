@@ -13,6 +13,7 @@ from rosterflow.plans.producer.publish import (
     publish_valid,
     quarantine_table,
     republish_table,
+    stopped_runs_table,
 )
 from rosterflow.schemas import RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
@@ -28,13 +29,18 @@ def topic(spark, tmp_path):
     return FolderTopic(spark, str(tmp_path / "topic"))
 
 
-def test_a_run_stops_at_its_first_failure_and_is_reported(dataset_of, topic):
+@pytest.fixture
+def report(spark, tmp_path):
+    return stopped_runs_table(spark, str(tmp_path / "report"))
+
+
+def test_a_run_stops_at_its_first_failure_and_is_reported(dataset_of, topic, report):
     bodies = [body(profile(first_name=None, email=None)), body(profile(city=ABSENT)), GOOD, ""]
     rows = [response(number, text) for number, text in enumerate(bodies)]
     responses = dataset_of(api_responses=[*rows, *rows, response(9, GOOD, run_id=1)]).responses()
-    stopped = publish_until_failure(responses, topic).collect()
+    publish_until_failure(responses, topic, report)
 
-    assert stopped == [(0, 1, [("location.city", "missing")])]
+    assert report.read().collect() == [(0, 1, [("location.city", "missing")])]
     sent = topic.read().orderBy("msg_partition", "msg_offset").collect()
     assert [row.msg_key for row in sent] == [None, None]
     first, second = (json.loads(row.msg_value) for row in sent)
@@ -61,11 +67,12 @@ def test_strict_publishing_sends_all_or_nothing(dataset_of, topic):
     assert topic.read().count() == 1
 
 
-def test_a_failed_write_fails_the_job(spark, dataset_of, tmp_path):
+def test_a_failed_write_fails_the_job(spark, dataset_of, report, tmp_path):
     (tmp_path / "taken").write_text("a file where the topic's folder should be")
     responses = dataset_of(api_responses=[response(0, GOOD)]).responses()
+    topic = FolderTopic(spark, str(tmp_path / "taken" / "topic"))
     with pytest.raises(Exception, match="taken"):
-        publish_until_failure(responses, FolderTopic(spark, str(tmp_path / "taken" / "topic")))
+        publish_until_failure(responses, topic, report)
 
 
 @pytest.fixture
