@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from rosterflow.workspace import stage, staging_area
 
 COMPARISONS_SETTING = "spark.rosterflow.comparisonsPerText"
-DEFAULT_COMPARISONS = 16
+DEFAULT_COMPARISONS = 32
+
+
+def with_company(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows that are not alone in their ``group``, which are all that can form a pair."""
+    shared = stage(rows.groupBy(*group).count().where("count > 1").drop("count"))
+    return rows.join(shared, list(group), "left_semi")
 
 
 def similar_pairs(texts: DataFrame, group: Sequence[str], text: str, max_edits: int) -> DataFrame:

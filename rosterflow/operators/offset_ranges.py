@@ -1,16 +1,20 @@
 """Which ranges of offsets cover which messages, found by equi-joins alone.
 
 Joining on the partition and testing the bounds would compare each message with every range of its
-partition. Instead offsets are grouped in short blocks, each range is cut into one piece per block
-that has messages, and a message meets only the distinct pieces of its own block.
+partition. Instead 64 offsets form a block, 64 blocks a larger one, and so on. A range is cut into
+at most two pieces per size of block, equal pieces are counted, and a message meets only the
+distinct pieces of the blocks around it. Neither vast ranges nor many overlapping ones cost more.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.workspace import stage
+
 BLOCK_BITS = 6
-LEVEL_BITS = 4
-SHIFTS = tuple(range(BLOCK_BITS, 64, LEVEL_BITS))
+LAST_IN_BLOCK = (1 << BLOCK_BITS) - 1
+# At the level with a given shift, a unit is 2^shift offsets.
+SHIFTS = tuple(range(0, 64, BLOCK_BITS))
 
 
 def with_coverage(messages: DataFrame, ranges: DataFrame, earliest: str) -> DataFrame:
@@ -20,15 +24,18 @@ def with_coverage(messages: DataFrame, ranges: DataFrame, earliest: str) -> Data
     Ranges may overlap, repeat, be empty or reach far beyond the messages. No position may come
     twice in ``messages``.
     """
+    pieces = stage(_pieces(ranges, earliest))
     in_blocks = messages.withColumn("block", F.shiftright("msg_offset", BLOCK_BITS))
-    pieces = _pieces(in_blocks.select("msg_partition", "block").distinct(), ranges, earliest)
+    occupied = in_blocks.select("msg_partition", "block").distinct()
+    within_blocks = pieces.where("shift = 0").drop("shift")
+    by_block = within_blocks.unionByName(_covering_whole_blocks(occupied, pieces, earliest))
     covers = F.expr(
         """message.msg_partition = piece.msg_partition AND message.block = piece.block
            AND msg_offset BETWEEN piece.low AND piece.high"""
     )
     return (
         in_blocks.alias("message")
-        .join(pieces.alias("piece"), covers, "left")
+        .join(by_block.alias("piece"), covers, "left")
         .groupBy(*(f"message.{name}" for name in in_blocks.columns))
         .agg(
             F.zeroifnull(F.sum("ranges")).alias("covering_ranges"),
@@ -38,36 +45,45 @@ def with_coverage(messages: DataFrame, ranges: DataFrame, earliest: str) -> Data
     )
 
 
-def _pieces(blocks: DataFrame, ranges: DataFrame, earliest: str) -> DataFrame:
-    """Clip the ranges to the given blocks, and count equal pieces.
+def _pieces(ranges: DataFrame, earliest: str) -> DataFrame:
+    """Cut the ranges into the units ``low`` to ``high`` of one ``block`` at one ``shift``.
 
-    A range is listed under the few cells that it touches on a grid that suits its length, and a
-    block looks into its cell on every grid. So even a vast range costs a bounded number of rows.
+    Of the whole units that a range covers at a level, only those at its ragged ends make pieces.
+    The rest fill whole blocks, which are the units of the next level.
     """
-    finest_grid = " ".join(
-        f"WHEN shiftright(last_offset, {shift}) - shiftright(from_offset, {shift}) "
-        f"< {1 << LEVEL_BITS} THEN {shift}"
-        for shift in SHIFTS
-    )
-    cells = F.expr("sequence(shiftright(from_offset, shift), shiftright(last_offset, shift))")
-    listed = (
-        ranges.where(F.col("from_offset") < F.col("until_offset"))
-        .groupBy("msg_partition", "from_offset", (F.col("until_offset") - 1).alias("last_offset"))
+    ragged_ends = f"""inline(array(
+        IF((first_unit & {LAST_IN_BLOCK}) = 0, NULL,
+           struct(first_unit AS low, least(end_unit - 1, first_unit | {LAST_IN_BLOCK}) AS high)),
+        struct(end_unit & ~{LAST_IN_BLOCK} AS low, end_unit - 1 AS high)))"""
+    return (
+        ranges.withColumn("shift", F.explode(F.lit(list(SHIFTS))))
+        .withColumn("is_inside_unit", F.expr("pmod(from_offset, shiftleft(1L, shift)) > 0"))
+        .withColumn("first_unit", F.expr("shiftright(from_offset, shift) + int(is_inside_unit)"))
+        .withColumn("end_unit", F.expr("shiftright(until_offset, shift)"))
+        .where("first_unit < end_unit")
+        .selectExpr("*", ragged_ends)
+        .where("first_unit <= low AND low <= high")
+        .withColumn("block", F.shiftright("low", BLOCK_BITS))
+        .groupBy("msg_partition", "shift", "block", "low", "high")
         .agg(F.count("*").alias("ranges"), F.min(earliest).alias(earliest))
-        .withColumn("shift", F.expr(f"CASE {finest_grid} END"))
-        .withColumn("cell", F.explode(cells))
     )
+
+
+def _covering_whole_blocks(blocks: DataFrame, pieces: DataFrame, earliest: str) -> DataFrame:
+    """Sum up the pieces of all higher levels into one piece for each of the lowest ``blocks``."""
+    higher = pieces.where("shift > 0")
+    shifts = [row["shift"] for row in higher.select("shift").distinct().collect()]
     probes = (
-        blocks.withColumn("block_start", F.shiftleft("block", BLOCK_BITS))
-        .withColumn("shift", F.explode(F.lit(list(SHIFTS))))
-        .withColumn("cell", F.expr("shiftright(block_start, shift)"))
+        blocks.select("msg_partition", F.shiftleft("block", BLOCK_BITS).alias("start"))
+        .withColumn("shift", F.explode(F.lit(shifts).cast("array<int>")))
+        .withColumn("unit", F.expr("shiftright(start, shift)"))
+        .withColumn("block", F.shiftright("unit", BLOCK_BITS))
     )
-    block_end = F.col("block_start") + ((1 << BLOCK_BITS) - 1)
     return (
-        probes.join(listed, ["msg_partition", "shift", "cell"])
-        .withColumn("low", F.greatest("from_offset", "block_start"))
-        .withColumn("high", F.least("last_offset", block_end))
-        .where(F.col("low") <= F.col("high"))
-        .groupBy("msg_partition", "block", "low", "high")
+        probes.join(higher, ["msg_partition", "shift", "block"])
+        .where("unit BETWEEN low AND high")
+        .groupBy("msg_partition", F.col("start").alias("low"))
         .agg(F.sum("ranges").alias("ranges"), F.min(earliest).alias(earliest))
+        .withColumn("high", F.col("low") + LAST_IN_BLOCK)
+        .withColumn("block", F.shiftright("low", BLOCK_BITS))
     )

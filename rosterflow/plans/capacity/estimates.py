@@ -76,12 +76,12 @@ def hot_emails(messages: DataFrame, share: float = HOT_SHARE) -> DataFrame:
     """
     emails = decode_keyed(messages, ["email"])
     counts = stage(count_frequent(emails, "email", counters=math.ceil(4 / share)))
-    total = counts.agg(F.max("occurrences")).scalar()
+    total = counts.agg(F.max("occurrences")).first()[0] or 0
     is_hot = F.col("occurrences") >= total * share * 0.75
     return counts.where(F.isnotnull("value") & is_hot).select(
         F.col("value").alias("email"),
         F.col("occurrences").alias("estimated_messages"),
-        total.alias("total_messages"),
+        F.lit(total).cast("bigint").alias("total_messages"),
     )
 
 

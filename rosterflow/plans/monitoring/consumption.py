@@ -9,6 +9,7 @@ from rosterflow.schemas import MESSAGE_ORDER
 from rosterflow.sources.dataset import Dataset
 from rosterflow.workspace import stage
 
+COMMIT_ORDER = ("committed_at", "checkpoint_id", "batch_id")
 LAG_BLOCK_BITS = 16
 
 
@@ -18,26 +19,17 @@ def daily_lag(messages: DataFrame, offset_log: DataFrame) -> DataFrame:
     Offsets have gaps and timestamps are out of order, so the backlog is counted from the messages.
     They are first reduced to runs of offsets that no committed offset divides.
     """
-    dated = messages.select(*MESSAGE_ORDER, utc_day("msg_timestamp").alias("stamped_on"))
-    progress = stage(_committed_by_day(dated, offset_log))
-    cuts = (
-        progress.where(F.isnotnull("committed_offset"))
-        .groupBy("msg_partition", F.shiftright("committed_offset", LAG_BLOCK_BITS).alias("block"))
-        .agg(F.collect_set("committed_offset").alias("daily_offsets"))
-    )
-    nearest_cut = F.array_max(F.filter("daily_offsets", lambda cut: cut <= F.col("msg_offset")))
-    runs = (
-        dated.withColumn("block", F.shiftright("msg_offset", LAG_BLOCK_BITS))
-        .join(cuts, ["msg_partition", "block"], "left")
-        .withColumn("run_start", F.coalesce(nearest_cut, F.shiftleft("block", LAG_BLOCK_BITS)))
-        .groupBy("msg_partition", "block", "run_start", "stamped_on")
-        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))
+    commits = stage(
+        offset_log.where(F.isnotnull("committed_at"))
+        .groupBy("msg_partition", utc_day("committed_at").alias("utc_day"))
+        .agg(F.max(F.struct(*COMMIT_ORDER, "until_offset")).alias("commit"))
     )
+    runs = stage(_undivided_runs(messages, commits.select("msg_partition", "commit.until_offset")))
     is_waiting = F.expr(
         "stamped_on <= utc_day AND (committed_offset IS NULL OR run_start >= committed_offset)"
     )
     return (
-        runs.join(progress, "msg_partition")
+        runs.join(_committed_by_day(runs, commits), "msg_partition")
         .groupBy("utc_day", "msg_partition", "committed_offset")
         .agg(
             F.sum(F.when(is_waiting, F.col("messages")).otherwise(0)).alias("backlog"),
@@ -46,24 +38,30 @@ def daily_lag(messages: DataFrame, offset_log: DataFrame) -> DataFrame:
     )
 
 
-def _committed_by_day(dated: DataFrame, offset_log: DataFrame) -> DataFrame:
-    """The offset last committed in each partition by the end of each day that has messages."""
-    calendar = dated.agg(F.collect_set("stamped_on")).scalar()
-    day_ends = (
-        dated.select("msg_partition")
-        .distinct()
-        .withColumn("calendar", calendar)
-        .select("msg_partition", F.explode("calendar").alias("utc_day"))
-    )
-    commit = F.struct("committed_at", "checkpoint_id", "batch_id", "until_offset")
-    last_commits = (
-        offset_log.where(F.isnotnull("committed_at"))
-        .groupBy("msg_partition", utc_day("committed_at").alias("utc_day"))
-        .agg(F.max(commit).alias("commit"))
+def _undivided_runs(messages: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Count each day's messages per block of offsets, splitting blocks at each ``until_offset``."""
+    in_block = F.shiftright("until_offset", LAG_BLOCK_BITS).alias("block")
+    # There is one cut per partition and day, so these sets are small.
+    offsets = F.collect_set("until_offset").alias("cuts")
+    by_block = cuts.groupBy("msg_partition", in_block).agg(offsets)
+    nearest_cut = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
+    return (
+        messages.withColumn("block", F.shiftright("msg_offset", LAG_BLOCK_BITS))
+        .join(by_block, ["msg_partition", "block"], "left")
+        .withColumn("run_start", F.coalesce(nearest_cut, F.shiftleft("block", LAG_BLOCK_BITS)))
+        .groupBy("msg_partition", "run_start", utc_day("msg_timestamp").alias("stamped_on"))
+        .agg(F.count("*").alias("messages"), F.min("msg_timestamp").alias("oldest"))
     )
+
+
+def _committed_by_day(runs: DataFrame, commits: DataFrame) -> DataFrame:
+    """The offset last committed in each partition by the end of each day that has messages."""
+    days = [row["stamped_on"] for row in runs.select("stamped_on").distinct().collect()]
+    each_day = F.explode(F.lit(days).cast("array<date>"))
+    day_ends = runs.select("msg_partition").distinct().withColumn("utc_day", each_day)
     latest = F.max("commit").over(Window.partitionBy("msg_partition").orderBy("utc_day"))
     return (
-        day_ends.unionByName(last_commits, allowMissingColumns=True)
+        day_ends.unionByName(commits, allowMissingColumns=True)
         .withColumn("committed_offset", latest["until_offset"])
         .where(F.isnull("commit"))
         .drop("commit")

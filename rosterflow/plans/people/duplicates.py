@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.operators.edit_join import similar_pairs
+from rosterflow.functions.records import fingerprint
+from rosterflow.operators.edit_join import similar_pairs, with_company
 from rosterflow.plans.people.identities import ADDRESS, normalised_identities
 from rosterflow.sources.dataset import Dataset
 from rosterflow.workspace import stage
@@ -19,26 +20,22 @@ def likely_duplicates(served: DataFrame, max_edits: int = MAX_NAME_EDITS) -> Dat
     rows of one name are salted, so a much repeated name is expanded by many tasks.
     """
     people = normalised_identities(served).where("is_complete")
-    people = people.withColumn("address_hash", F.xxhash64(*ADDRESS))
-    shared = stage(people.groupBy("address_hash").count().where("count > 1").drop("count"))
-    residents = stage(
-        people.join(shared, "address_hash", "left_semi").select(
-            *ADDRESS, "full_name", "email", F.pmod(F.hash("email"), F.lit(NAME_SALTS)).alias("salt")
-        )
+    addressed = people.withColumn("address", fingerprint(ADDRESS)).select(
+        "address.*", "full_name", "email", F.pmod(F.hash("email"), F.lit(NAME_SALTS)).alias("salt")
     )
+    home = ["high", "low"]
+    residents = stage(with_company(addressed, home))
 
-    names = residents.select(*ADDRESS, "full_name").distinct()
-    same_name = names.selectExpr(
-        *ADDRESS, "full_name AS text_a", "full_name AS text_b", "0 AS distance"
-    )
-    name_pairs = similar_pairs(names, ADDRESS, "full_name", max_edits).unionByName(same_name)
+    names = residents.select(*home, "full_name").distinct()
+    same = names.selectExpr(*home, "full_name AS text_a", "full_name AS text_b", "0 AS distance")
+    name_pairs = similar_pairs(names, home, "full_name", max_edits).unionByName(same)
 
-    first = residents.selectExpr(*ADDRESS, "full_name AS text_a", "email AS first")
-    second = residents.selectExpr(*ADDRESS, "full_name AS text_b", "salt", "email AS second")
+    first = residents.selectExpr(*home, "full_name AS text_a", "email AS first")
+    second = residents.selectExpr(*home, "full_name AS text_b", "salt", "email AS second")
     return (
-        name_pairs.join(second.drop("second").distinct(), [*ADDRESS, "text_b"])
-        .join(first, [*ADDRESS, "text_a"])
-        .join(second, [*ADDRESS, "text_b", "salt"])
+        name_pairs.join(second.drop("second").distinct(), [*home, "text_b"])
+        .join(first, [*home, "text_a"])
+        .join(second, [*home, "text_b", "salt"])
         .where("distance > 0 OR first < second")
         .select(
             F.least("first", "second").alias("email_a"),

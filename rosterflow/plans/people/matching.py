@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import normalise
-from rosterflow.operators.edit_join import similar_pairs
+from rosterflow.operators.edit_join import similar_pairs, with_company
 from rosterflow.operators.sliced_window import SlicedWindow, last_before
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable
@@ -152,7 +152,7 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
         .agg(F.min_by("b", "record_id").alias("record"))
     )
     typos = (
-        similar_pairs(spellings, ["block"], "name", MAX_TYPOS)
+        similar_pairs(with_company(spellings, ["block"]), ["block"], "name", MAX_TYPOS)
         .join(spellings.toDF("block", "text_a", "a"), ["block", "text_a"])
         .join(spellings.toDF("block", "text_b", "b"), ["block", "text_b"])
     )

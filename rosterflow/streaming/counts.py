@@ -19,7 +19,7 @@ from rosterflow.operators.messages import decode
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import session_setting, work_folder
 
 ALERT_MIN_MESSAGES = 10
 ALERT_ABOVE_PERCENT = 10
@@ -43,13 +43,9 @@ class LiveCounts:
         """Start updating the table."""
         spark = self._counts.sparkSession
         # A stream takes its number of state partitions from the session at the moment it starts.
-        usual = spark.conf.get("spark.sql.shuffle.partitions")
         partitions = min(MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        try:
+        with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
             return run.start(self._counts, self._store, "update")
-        finally:
-            spark.conf.set("spark.sql.shuffle.partitions", usual)
 
     def read(self) -> DataFrame:
         """The current totals."""

@@ -59,13 +59,27 @@ def staging_area(spark: SparkSession) -> Iterator[Stager]:
         folder.discard()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session until the block ends."""
+    usual = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Yield ``rows`` from a cache, to write several outputs from. Lost blocks are recomputed.
 
     Whole rows are cached, since compressing each column costs more than the few reads gain.
     """
-    packed = rows.select(F.struct("*").alias("row")).persist()
+    # Otherwise a small batch keeps every shuffle partition, and is written as that many files.
+    may_coalesce = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    with session_setting(rows.sparkSession, may_coalesce, "true"):
+        packed = rows.select(F.struct("*").alias("row")).persist()
     try:
         yield packed.select("row.*")
     finally:
