@@ -16,20 +16,24 @@ from rosterflow.catalog import jobs
 from rosterflow.operators.responses import LEGACY_SPACING, SINGLE_SPACING
 from rosterflow.plans.producer import daily, fetch, publish
 from rosterflow.schemas import PROFILE_TOPIC, RECORD_FIELDS, RESPONSE_SCHEMA
+from rosterflow.settings import OUTPUT_SETTING
 from rosterflow.sources.http import HttpSource
 from rosterflow.sources.tables import CassandraTable, Sink
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.streaming import ingest
 from rosterflow.streaming.batches import StreamRun
 
+# Each day has its own range of run ids, so a scheduled fetch needs no counter.
+RUN_IDS_PER_DAY = 10**10
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in sorted(jobs().items()):
-            print(f"{name:<27}{inspect.getdoc(job).splitlines()[0]}")
+        purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+        print("\n".join(f"{name:<27}{purposes[name]}" for name in sorted(purposes)))
         return
     if mistake := _mistake(args):
         parser.error(mistake)
@@ -65,7 +69,7 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.failed_in:
         requests = fetch.failed_requests(_landed(spark, args.failed_in))
     else:
-        todays_first = datetime.now(UTC).toordinal() * args.runs
+        todays_first = datetime.now(UTC).toordinal() * RUN_IDS_PER_DAY
         first_run = todays_first if args.first_run is None else args.first_run
         requests = fetch.plan_requests(spark, args.runs, first_run)
     fetch.fetch_and_publish(
@@ -114,6 +118,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.keep_in:
+        spark.conf.set(OUTPUT_SETTING, args.keep_in)
     result = jobs()[args.job](spark, args.data_dir, **dict(args.time))
     if args.output:
         result.write.parquet(args.output)
@@ -200,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=sorted(jobs()), metavar="JOB")
     command.add_argument("--data-dir", required=True)
     command.add_argument("--output", help="new folder for the result; default: show its first rows")
+    command.add_argument("--keep-in", help="folder that keeps the job's tables and checkpoint")
     command.add_argument(
         "--time", action="append", default=[], type=_named_time, metavar="NAME=TIME"
     )

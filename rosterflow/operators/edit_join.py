@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterflow.settings import COMPARISONS_SETTING
 from rosterflow.workspace import stage, staging_area
 
-COMPARISONS_SETTING = "spark.rosterflow.comparisonsPerText"
 DEFAULT_COMPARISONS = 32
 
 

@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,13 +18,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-SLICE_ROWS_SETTING = "spark.rosterflow.sliceRows"
+from rosterflow.operators.columns import with_column_once
+from rosterflow.settings import SLICE_ROWS_SETTING
+
 DEFAULT_SLICE_ROWS = 25_000
 MIN_SLICES = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 16
-# The slice number of all rows of a key that is not cut.
-WHOLE_KEY = -(1 << 63)
 
 
 class Frame(Enum):
@@ -98,13 +99,19 @@ def of_whole_key(aggregate: Callable[[Column], Column], value: Column) -> Scan:
 class SlicedWindow:
     """A window over ``key``, which is never null, in an ``order`` of numbers and timestamps.
 
-    ``slice_no`` must not fall along the order within a key. Give it if the order has natural
-    blocks, as offsets do, and otherwise let :meth:`fit` find it.
+    Make one with :meth:`fit` or :meth:`in_blocks`. ``add_slice_no`` numbers the slices along the
+    order, and ``is_cut`` is true at least for the keys that have more than one.
     """
 
     key: Sequence[str]
     order: Sequence[str]
-    slice_no: Column | None = None
+    add_slice_no: Callable[[DataFrame], DataFrame] | None = None
+    is_cut: Column | None = None
+
+    @classmethod
+    def in_blocks(cls, key: Sequence[str], order: Sequence[str], block: Column) -> "SlicedWindow":
+        """Slice by a ``block`` number that never falls along the order, as one of offsets."""
+        return cls(key, order, lambda rows: rows.withColumn("slice_no", block), F.lit(True))
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
@@ -113,38 +120,23 @@ class SlicedWindow:
         This counts and samples ``rows``, so they should be cheap to read. They need not be the
         rows that are scanned later, only be spread over ``key`` and ``order`` like them.
         """
-        total = rows.count()
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        slice_rows = max(slice_rows, total // MAX_SLICES)
-        if total <= slice_rows * MIN_SLICES:
-            return cls(key, order)
-
         place = _place(rows, key, order)
-        sample_step = min(SAMPLES_PER_SLICE, slice_rows)
-        sample = rows.select(place.alias("place")).sample(sample_step / slice_rows, seed=0)
-        places = sample.agg(F.sort_array(F.collect_list("place"))).first()[0]
-        cuts = [
-            cut.asDict()
-            for _, of_key in groupby(places, key=itemgetter("key_hash"))
-            for cut in list(of_key)[sample_step::sample_step]
-        ]
+        cuts = _even_cuts(rows.select(place.alias("place")))
         if not cuts:
             return cls(key, order)
-
-        sorted_cuts = F.from_json(F.lit(json.dumps(cuts)), ArrayType(sample.schema[0].dataType))
-        is_hot = F.xxhash64(*key).isin(*{cut["key_hash"] for cut in cuts})
-        slice_no = F.when(is_hot, _count_at_most(sorted_cuts, len(cuts), place))
-        return cls(key, order, F.coalesce(slice_no, F.lit(WHOLE_KEY)))
+        is_cut = F.xxhash64(*key).isin(*{cut["key_hash"] for cut in cuts})
+        return cls(key, order, partial(_with_cuts_passed, place=place, cuts=cuts), is_cut)
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` into their slices, for several steps that can share one shuffle."""
-        if self.slice_no is None:
-            return rows.repartition(*self.key)
-        return rows.withColumn("slice_no", self.slice_no).repartition(*self.key, "slice_no")
+        """Shuffle ``rows`` into their slices, for several scans that can share one shuffle."""
+        if self.add_slice_no is None:
+            return rows
+        # Left to itself, Spark would settle for an existing partitioning by the key alone.
+        return self.add_slice_no(rows).repartition(*self.key, "slice_no")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan. If there are hot keys, ``rows`` are read twice."""
-        if self.slice_no is None:
+        if self.add_slice_no is None:
             return rows.withColumns(
                 {
                     name: scan.combine(scan.over(scan.value, self.key, self.order), F.lit(None))
@@ -153,21 +145,19 @@ class SlicedWindow:
             )
 
         slice_key = [*self.key, "slice_no"]
-        is_spread = "slice_no" in rows.columns
-        sliced = rows if is_spread else rows.withColumn("slice_no", self.slice_no)
-        summaries = (
-            sliced.where(F.col("slice_no") != WHOLE_KEY)
-            .groupBy(*slice_key)
-            .agg(*(scan.of_slice(self.order).alias(name) for name, scan in scans.items()))
+        sliced, of_cut_keys = rows, rows.where(self.is_cut)
+        if "slice_no" not in rows.columns:
+            sliced, of_cut_keys = self.spread(rows), self.add_slice_no(of_cut_keys)
+        within_slices = sliced.withColumns(
+            {name: scan.over(scan.value, slice_key, self.order) for name, scan in scans.items()}
+        )
+        summaries = of_cut_keys.groupBy(*slice_key).agg(
+            *(scan.of_slice(self.order).alias(name) for name, scan in scans.items())
         )
         from_other_slices = (
             scan.over(F.col(name), self.key, ["slice_no"]).alias(f"carried_{name}")
             for name, scan in scans.items()
         )
-        # Without the explicit shuffle Spark would settle for an existing partitioning by key.
-        within_slices = (rows if is_spread else self.spread(rows)).withColumns(
-            {name: scan.over(scan.value, slice_key, self.order) for name, scan in scans.items()}
-        )
         combined = (
             scan.combine(F.col(name), F.col(f"carried_{name}")).alias(name)
             for name, scan in scans.items()
@@ -185,15 +175,33 @@ def _place(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*key).alias("key_hash"), *numbers)
 
 
-def _count_at_most(sorted_values: Column, size: int, probe: Column) -> Column:
-    """How many of ``size`` sorted values do not exceed ``probe``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
+def _even_cuts(places: DataFrame) -> list[dict]:
+    """The sorted places at which to cut; none in a key that fits into one slice.
 
-    def advance(state: Column, step: Column) -> Column:
-        further = state["count"] + step
-        fits = F.get(sorted_values, further - 1) <= state["probe"]
-        return F.when(fits, state.withField("count", further)).otherwise(state)
-
-    # The probe travels in the state, so that it is computed once and not at every step.
-    start = F.struct(F.lit(0).alias("count"), probe.alias("probe"))
-    return F.aggregate(steps, start, advance)["count"]
+    However many rows there are, about ``MAX_SLICES * SAMPLES_PER_SLICE`` at most are sampled.
+    """
+    total = places.count()
+    slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slice_rows = max(slice_rows, total // MAX_SLICES)
+    if total <= slice_rows * MIN_SLICES:
+        return []
+    step = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = places.sample(step / slice_rows, seed=0).agg(F.sort_array(F.collect_list("place")))
+    by_key = groupby(sample.first()[0], key=itemgetter("key_hash"))
+    return [cut.asDict() for _, of_key in by_key for cut in list(of_key)[step::step]]
+
+
+def _with_cuts_passed(rows: DataFrame, place: Column, cuts: Sequence[dict]) -> DataFrame:
+    """Add ``slice_no``, the number of ``cuts`` at or before each row's ``place``.
+
+    It is a binary search with one projection per step, which Spark can compile. A step holds only
+    the cuts that it may have to compare with.
+    """
+    searching = rows.withColumns({"place": place, "branch": F.lit(0)})
+    places_type = ArrayType(searching.schema["place"].dataType)
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = F.from_json(F.lit(json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])), places_type)
+        is_past = F.get(middles, "branch") <= F.col("place")
+        branch = 2 * F.col("branch") + F.when(is_past, 1).otherwise(0)
+        searching = searching.withColumn("branch", branch)
+    return with_column_once(searching, "slice_no", F.col("branch")).drop("place", "branch")

@@ -13,7 +13,7 @@ from rosterflow.operators.messages import decode_keyed
 from rosterflow.schemas import POSITION
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import stage, work_folder
+from rosterflow.workspace import job_folder, stage
 
 # 2^14 registers take 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -89,7 +89,7 @@ def approx_distinct_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day, and estimate the distinct emails per day, per week and to date."""
     dataset = Dataset(spark, data_dir)
     sketches = daily_email_sketches(dataset.archive(), dataset.topic().read())
-    return distinct_by_span(save_table(sketches, work_folder(spark, "daily_email_sketches")))
+    return distinct_by_span(save_table(sketches, job_folder(spark, "approx_distinct_emails")))
 
 
 def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def approx_known_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     A message that is not ``maybe_known`` is certainly an insert and needs no lookup.
     """
     dataset = Dataset(spark, data_dir)
-    path = work_folder(spark, "email_filter")
+    path = job_folder(spark, "approx_known_emails")
     summary = save_table(build_filter(dataset.served(), "email"), path)
     emails = decode_keyed(dataset.topic().read(), ["email"]).select(*POSITION, "email")
     return with_membership(emails, "email", summary, answer="maybe_known")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators.messages import decode
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import small_table, stage, work_folder
+from rosterflow.workspace import job_folder, small_table, stage
 
 WEEK = 168
 HISTORY_HOURS = 6 * WEEK
@@ -155,7 +155,7 @@ def error_report(tested: DataFrame) -> DataFrame:
 
 def forecast_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the topic's last week of hourly volume per country, and report the error."""
-    folder = work_folder(spark, "forecast_volume")
+    folder = job_folder(spark, "forecast_volume")
     counts = stage(hourly_counts(Dataset(spark, data_dir).topic().read()))
     tested = save_table(backtest(counts), f"{folder}/forecast")
     report = save_table(error_report(tested), f"{folder}/errors")

@@ -18,7 +18,7 @@ from rosterflow.functions.times import instant
 from rosterflow.schemas import COORDINATES
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import stage, work_folder
+from rosterflow.workspace import job_folder, stage
 
 DEFAULT_TRAIN_BEFORE = datetime(2024, 8, 20, tzinfo=UTC)
 # The clue that every profile has; its rule is the most frequent country.
@@ -137,7 +137,7 @@ def predict_country(
     spark: SparkSession, data_dir: str, *, train_before: datetime = DEFAULT_TRAIN_BEFORE
 ) -> DataFrame:
     """Train on older rows with a country, store the model, and predict for all other rows."""
-    folder = work_folder(spark, "predict_country")
+    folder = job_folder(spark, "predict_country")
     served = Dataset(spark, data_dir).served()
     is_training = is_filled("country") & (F.col("updated_at") < instant(train_before))
     rules = save_table(train_rules(served.where(is_training)), f"{folder}/rules")

@@ -13,7 +13,7 @@ from rosterflow.functions.geo import at_origin, in_range, unit_vector
 from rosterflow.operators.columns import with_column_once
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import small_table, work_folder
+from rosterflow.workspace import job_folder, small_table
 
 REGIONS = 20
 CENTRES_SCHEMA = "region_no int, centre_latitude double, centre_longitude double"
@@ -142,5 +142,5 @@ def _directions(vectors: np.ndarray, fallback: np.ndarray) -> np.ndarray:
 def coordinate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store twenty regions, and assign every located profile to the nearest."""
     served = Dataset(spark, data_dir).served()
-    centres = save_table(learn_centres(served), work_folder(spark, "region_centres"))
+    centres = save_table(learn_centres(served), job_folder(spark, "coordinate_clusters"))
     return assign_regions(served, centres)

@@ -25,7 +25,7 @@ def audit_partitions(messages: DataFrame, late_after: timedelta = LATE_AFTER) ->
         *partition, "msg_offset", "msg_timestamp", F.octet_length("msg_value").alias("size")
     )
     block = F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
-    in_sequence = SlicedWindow(partition, ["msg_offset"], slice_no=block).scan(
+    in_sequence = SlicedWindow.in_blocks(partition, ["msg_offset"], block).scan(
         sized,
         previous_offset=max_before(F.col("msg_offset")),
         clock=max_before(F.col("msg_timestamp")),

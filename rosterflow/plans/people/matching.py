@@ -17,7 +17,7 @@ from rosterflow.operators.edit_join import similar_pairs, with_company
 from rosterflow.operators.sliced_window import SlicedWindow, last_before
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable
-from rosterflow.workspace import small_table, stage, staging_area, work_folder
+from rosterflow.workspace import job_folder, small_table, stage, staging_area
 
 MAX_TYPOS = 2
 # An email that is used with more names than this is a placeholder and says nothing about anyone.
@@ -232,5 +232,5 @@ def match_records(archive: DataFrame) -> tuple[DataFrame, MatchModel]:
 def learn_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score pairs of archived records by the probability that they are one person."""
     matches, model = match_records(Dataset(spark, data_dir).archive())
-    ParquetTable(spark, work_folder(spark, "match_model")).replace(model.as_table(spark))
+    ParquetTable(spark, job_folder(spark, "learn_person_matches")).replace(model.as_table(spark))
     return matches

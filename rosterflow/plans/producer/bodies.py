@@ -17,7 +17,7 @@ from rosterflow.operators.responses import (
 from rosterflow.schemas import PROFILE_PATHS, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 
 def first_profile_values(responses: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def first_profile_values(responses: DataFrame) -> DataFrame:
             columns.append(is_number(F.col(name)).alias("postcode_is_number"))
         else:
             columns.append(F.col(name))
-    return with_first_profile(responses).select(*columns).distinct()
+    return with_first_profile(responses).select(*columns).dropDuplicates(["request_id"])
 
 
 def gate(responses: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -47,7 +47,8 @@ def all_flat_profiles(responses: DataFrame, spacing: Spacing = SINGLE_SPACING) -
     """One flat record, with a text postcode, per valid element of every response's results."""
     profiles = flatten(with_every_profile(responses).where(is_valid()), spacing)
     records = profiles.withColumn("postcode", F.col("postcode").cast("string"))
-    return records.select("request_id", "result_index", *RECORD_FIELDS).distinct()
+    element = ["request_id", "result_index"]
+    return records.select(*element, *RECORD_FIELDS).dropDuplicates(element)
 
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +65,4 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_all_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of all valid profiles, including those after the first that go unpublished."""
     profiles = all_flat_profiles(Dataset(spark, data_dir).responses())
-    return save_table(profiles, work_folder(spark, "flatten_all_results"))
+    return save_table(profiles, job_folder(spark, "flatten_all_results"))

@@ -14,7 +14,7 @@ from rosterflow.plans.producer.publish import accepted_messages, screen_valid
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, ParquetTable
 from rosterflow.sources.topics import FolderTopic, Topic
-from rosterflow.workspace import cached, stage, work_folder
+from rosterflow.workspace import cached, job_folder, stage
 
 LEDGER_SCHEMA = "utc_day date, runs bigint, responses bigint, published bigint, rejected bigint"
 
@@ -76,7 +76,7 @@ def audited_ledger(ledger: DataFrame, messages: DataFrame) -> DataFrame:
 
 def publish_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all days but the last, run the last day and run it again; return the ledger."""
-    folder = work_folder(spark, "publish_daily")
+    folder = job_folder(spark, "publish_daily")
     topic = FolderTopic(spark, f"{folder}/topic")
     ledger = ledger_table(spark, f"{folder}/ledger")
     responses = Dataset(spark, data_dir).responses()

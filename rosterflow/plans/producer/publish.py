@@ -23,7 +23,7 @@ from rosterflow.schemas import VALUE_FIELDS
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable, Sink, new_label
 from rosterflow.sources.topics import FolderTopic, Topic
-from rosterflow.workspace import cached, staging_area, work_folder
+from rosterflow.workspace import cached, job_folder, staging_area
 
 FAULTS_SCHEMA = "faults array<struct<json_path: string, problem: string>>"
 QUARANTINE_SCHEMA = (
@@ -130,7 +130,7 @@ def republish(served: DataFrame, topic: Topic) -> None:
 
 def publish_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish as older producers do, ending each run at its first failure; return the messages."""
-    folder = work_folder(spark, "publish_profiles")
+    folder = job_folder(spark, "publish_profiles", per_run=True)
     topic = FolderTopic(spark, f"{folder}/topic")
     report = stopped_runs_table(spark, f"{folder}/stopped_runs")
     publish_until_failure(Dataset(spark, data_dir).responses(), topic, report)
@@ -139,7 +139,7 @@ def publish_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid responses and set the rest aside; return both, one row per request."""
-    folder = work_folder(spark, "publish_with_quarantine")
+    folder = job_folder(spark, "publish_with_quarantine", per_run=True)
     topic = FolderTopic(spark, f"{folder}/topic")
     quarantine = quarantine_table(spark, f"{folder}/quarantine")
     publish_valid(Dataset(spark, data_dir).responses(), topic, quarantine)
@@ -155,7 +155,7 @@ def publishing_outcomes(messages: DataFrame, quarantined: DataFrame) -> DataFram
 
 def republish_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a new topic from the serving table; return each message as sent and as decoded."""
-    topic = FolderTopic(spark, work_folder(spark, "republish_table"))
+    topic = FolderTopic(spark, job_folder(spark, "republish_table", per_run=True))
     republish(Dataset(spark, data_dir).served(), topic)
     return decode(topic.read()).select(
         "email",

@@ -14,7 +14,7 @@ from rosterflow.operators.sliced_window import (
 from rosterflow.schemas import VALUE_FIELDS
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 
 def versions(archive: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def versions(archive: DataFrame) -> DataFrame:
     in_order = SlicedWindow.fit(records, ["email"], ["sent_at", "record_id"])
     profile, one = F.struct(*VALUE_FIELDS), F.lit(1)
     compared = in_order.scan(
-        in_order.spread(records.distinct()),
+        in_order.spread(records.dropDuplicates(["record_id", "email"])),
         previous=last_before(profile),
         record_no=sum_before(one),
         all_records=of_whole_key(F.sum, one),
@@ -50,4 +50,4 @@ def versions(archive: DataFrame) -> DataFrame:
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every version of each profile, with the time span in which it held."""
     history = versions(Dataset(spark, data_dir).archive())
-    return save_table(history, work_folder(spark, "profile_versions"))
+    return save_table(history, job_folder(spark, "profile_versions"))

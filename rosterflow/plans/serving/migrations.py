@@ -10,7 +10,7 @@ from rosterflow.operators.messages import parse_payloads
 from rosterflow.schemas import MESSAGE_ORDER
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 PIECES = ("title", "first_name", "last_name", "street_number", "street_name")
 
@@ -72,7 +72,7 @@ def with_text_postcodes(served: DataFrame, messages: DataFrame) -> DataFrame:
 def repair_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table with single spaces; return the names, addresses and their pieces."""
     repaired = with_tidy_spacing(Dataset(spark, data_dir).served())
-    stored = save_table(repaired, work_folder(spark, "repair_spacing"))
+    stored = save_table(repaired, job_folder(spark, "repair_spacing"))
     return stored.select("email", "full_name", "location", "changed", *PIECES)
 
 
@@ -80,5 +80,5 @@ def backfill_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the serving table with text postcodes, refilled from the topic; return them."""
     dataset = Dataset(spark, data_dir)
     widened = with_text_postcodes(dataset.served(), dataset.topic().read())
-    stored = save_table(widened, work_folder(spark, "backfill_postcodes"))
+    stored = save_table(widened, job_folder(spark, "backfill_postcodes"))
     return stored.select("email", "postcode", "origin")

@@ -13,7 +13,7 @@ from rosterflow.operators.messages import decode_keyed
 from rosterflow.schemas import POSITION, RECORD_FIELDS, VALUE_FIELDS
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 DEFAULT_CUT_OFF = datetime(2024, 9, 18, 9, tzinfo=UTC)
 # A write that came from no message has no position, so at equal times it yields to a message.
@@ -80,7 +80,7 @@ def merge_keeping_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the serving table field by field; write and return the new table."""
     dataset = Dataset(spark, data_dir)
     merged = merge_by_field(dataset.served(), dataset.topic().read())
-    return save_table(merged, work_folder(spark, "merge_keeping_values"))
+    return save_table(merged, job_folder(spark, "merge_keeping_values"))
 
 
 def restore_as_of(
@@ -89,7 +89,7 @@ def restore_as_of(
     """Rebuild the serving table as of a point in time from the archive and the topic."""
     dataset = Dataset(spark, data_dir)
     restored = table_as_of(dataset.archive(), dataset.topic().read(), cut_off)
-    return save_table(restored, work_folder(spark, "restore_as_of"))
+    return save_table(restored, job_folder(spark, "restore_as_of"))
 
 
 def reconcile_served(spark: SparkSession, data_dir: str) -> DataFrame:

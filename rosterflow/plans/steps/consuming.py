@@ -17,14 +17,14 @@ from rosterflow.streaming.ingest import (
     start_append,
     start_upsert,
 )
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 NAME_AND_CITY = ("full_name", "city")
 
 
 def published_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each archived record to a new topic, and decode what the topic then holds."""
-    topic = FolderTopic(spark, work_folder(spark, "published_archive"))
+    topic = FolderTopic(spark, job_folder(spark, "published_archive", per_run=True))
     records = Dataset(spark, data_dir).archive().dropDuplicates(["record_id"])
     republish(records.withColumnRenamed("sent_at", "updated_at"), topic)
     return decode(topic.read()).select("topic", "msg_timestamp", *RECORD_FIELDS)
@@ -32,7 +32,7 @@ def published_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def received_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe from the earliest offsets, and log the position and size of all that arrives."""
-    folder = work_folder(spark, "received_messages")
+    folder = job_folder(spark, "received_messages")
     size = F.octet_length("msg_value").cast("bigint").alias("value_bytes")
     topic = Dataset(spark, data_dir, parsing=False).topic()
     received = topic.stream().select("topic", *MESSAGE_ORDER, size)
@@ -61,7 +61,7 @@ def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_by_name_and_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table with a composite key, to see what that key would keep."""
-    folder = work_folder(spark, "upsert_by_name_and_city")
+    folder = job_folder(spark, "upsert_by_name_and_city")
     table = profile_table(spark, f"{folder}/profiles", NAME_AND_CITY)
     start_upsert(
         Dataset(spark, data_dir).topic(),
@@ -75,7 +75,7 @@ def upsert_by_name_and_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer twice on one checkpoint, and count what each partition has stored."""
-    folder = work_folder(spark, "rows_after_restart")
+    folder = job_folder(spark, "rows_after_restart")
     table = record_table(spark, f"{folder}/records")
     topic, run = Dataset(spark, data_dir).topic(), StreamRun(f"{folder}/checkpoint")
     start_append(topic, table, run).awaitTermination()

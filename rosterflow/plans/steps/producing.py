@@ -20,12 +20,12 @@ from rosterflow.sources.dataset import Dataset
 
 def _every_request(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     profiles = with_first_profile(Dataset(spark, data_dir).responses())
-    return profiles.select("request_id", *columns).distinct()
+    return profiles.select("request_id", *columns).dropDuplicates(["request_id"])
 
 
 def _valid_requests(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     records = flatten(valid_profiles(Dataset(spark, data_dir).responses()))
-    return records.select("request_id", *columns).distinct()
+    return records.select("request_id", *columns).dropDuplicates(["request_id"])
 
 
 def parsed_bodies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from rosterflow.operators.sliced_window import SlicedWindow, sum_before
 from rosterflow.schemas import MESSAGE_ORDER, PROFILE_TOPIC
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.topics import FolderTopic, Topic, header_number, number_headers
-from rosterflow.workspace import staging_area, work_folder
+from rosterflow.workspace import job_folder, staging_area
 
 COMPACTED_TOPIC = f"{PROFILE_TOPIC}_compacted"
 DEFAULT_PARTITIONS = 64
@@ -46,7 +46,8 @@ def compact(messages: DataFrame, target: Topic, partitions: int = DEFAULT_PARTIT
 
 def compact_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a keyed topic of each email's latest message; return its old and new positions."""
-    target = FolderTopic(spark, work_folder(spark, "compact_topic"), COMPACTED_TOPIC, headers=True)
+    folder = job_folder(spark, "compact_topic", per_run=True)
+    target = FolderTopic(spark, folder, COMPACTED_TOPIC, headers=True)
     compact(Dataset(spark, data_dir).topic().read(), target)
     return target.read().select(
         F.col("msg_key").cast("string").alias("email"),

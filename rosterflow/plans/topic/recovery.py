@@ -15,7 +15,7 @@ from rosterflow.schemas import COORDINATES, POSITION, PROFILE_TOPIC, RECORD_FIEL
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable, Sink
 from rosterflow.sources.topics import FolderTopic, Topic, header_number, number_headers
-from rosterflow.workspace import cached, work_folder
+from rosterflow.workspace import cached, job_folder
 
 RETRY_TOPIC = f"{PROFILE_TOPIC}_retry"
 SOURCE_HEADERS = (*POSITION, "element_index")
@@ -81,7 +81,7 @@ def recover(messages: DataFrame, retry_topic: Topic, unrecoverable: Sink) -> Non
 
 def recover_lost_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish recoverable profiles to a retry topic; return them with their source positions."""
-    folder = work_folder(spark, "recover_lost_records")
+    folder = job_folder(spark, "recover_lost_records", per_run=True)
     retry_topic = FolderTopic(spark, f"{folder}/retry", RETRY_TOPIC, headers=True)
     unrecoverable = ParquetTable(spark, f"{folder}/unrecoverable")
     recover(Dataset(spark, data_dir).topic().read(), retry_topic, unrecoverable)

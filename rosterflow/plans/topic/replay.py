@@ -10,7 +10,7 @@ from rosterflow.operators.messages import decode
 from rosterflow.schemas import POSITION, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import stage, work_folder
+from rosterflow.workspace import job_folder, stage
 
 DEFAULT_START = datetime(2024, 9, 18, tzinfo=UTC)
 DEFAULT_END = datetime(2024, 9, 20, tzinfo=UTC)
@@ -55,4 +55,4 @@ def replay_time_range(
 ) -> DataFrame:
     """Decode the messages between two points in time into a separate table, and return it."""
     messages = Dataset(spark, data_dir, parsing=False).topic().read()
-    return replay(messages, start, end, work_folder(spark, "replay_time_range"))
+    return replay(messages, start, end, job_folder(spark, "replay_time_range"))

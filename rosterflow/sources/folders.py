@@ -4,8 +4,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rosterflow.settings import session_settings
+
 # A backlog is read in micro-batches of this much per core, so that progress is saved on the way.
 BATCH_BYTES_PER_CORE = 1 << 30
+# Spark's default encoding of timestamps has no statistics, so no filter on time could skip a file.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Folder:
@@ -62,6 +66,12 @@ class Folder:
             raise OSError(f"Could not rename {self.path} to {name}")
 
 
+def write_files(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to a folder as Parquet files."""
+    with session_settings(rows.sparkSession, PARQUET_SETTINGS):
+        rows.write.mode("append").parquet(path)
+
+
 def stream_files(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream the Parquet files of a folder as they arrive. ``path`` may also name one file."""
     folder = Folder(spark, path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterflow.schemas import RECORD_FIELDS
-from rosterflow.sources.folders import Folder
+from rosterflow.sources.folders import Folder, write_files
 
 COMPACTION_FAN_IN = 8
 
@@ -143,7 +143,7 @@ class ParquetTable:
             raise ValueError(f"A label has only letters, digits, '_', '.' and '-': {segment.label}")
         unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
         version = self.version()
-        rows.write.parquet(unfinished)
+        write_files(rows, unfinished)
         if self.version() != version:
             raise RuntimeError(f"Another job wrote to {self.path} at the same time")
         Folder(self.spark, unfinished).rename(segment.name)

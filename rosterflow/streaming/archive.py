@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.times import utc_day
+from rosterflow.settings import session_settings
 from rosterflow.sources.dataset import Dataset
+from rosterflow.sources.folders import PARQUET_SETTINGS
 from rosterflow.sources.topics import FolderTopic, Topic
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 
 def start_archiving(topics: Topic, path: str, run: StreamRun) -> StreamingQuery:
@@ -20,7 +22,8 @@ def start_archiving(topics: Topic, path: str, run: StreamRun) -> StreamingQuery:
     dated = topics.stream().withColumns(
         {"topic_name": F.col("topic"), "utc_day": utc_day("msg_timestamp")}
     )
-    return run.writer(dated).format("parquet").partitionBy("topic_name", "utc_day").start(path)
+    with session_settings(dated.sparkSession, PARQUET_SETTINGS):
+        return run.writer(dated).format("parquet").partitionBy("topic_name", "utc_day").start(path)
 
 
 def manifest(messages: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def manifest(messages: DataFrame) -> DataFrame:
 
 def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all topics into dated folders; return the manifest of what was stored."""
-    folder = work_folder(spark, "archive_topic")
+    folder = job_folder(spark, "archive_topic")
     archive = FolderTopic(spark, f"{folder}/archive", name=None)
     topics = Dataset(spark, data_dir, parsing=False).topic(name=None)
     start_archiving(topics, archive.path, StreamRun(f"{folder}/checkpoint")).awaitTermination()

@@ -13,7 +13,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun, require_same_stream
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 MAX_PAUSE = timedelta(minutes=30)
 MIN_MESSAGES = 3
@@ -54,7 +54,7 @@ class BurstTable:
 
 def stream_update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect bursts of at least three messages to one email; return the final bursts."""
-    folder = work_folder(spark, "stream_update_bursts")
+    folder = job_folder(spark, "stream_update_bursts")
     bursts = BurstTable(spark, f"{folder}/bursts")
     topic = Dataset(spark, data_dir).topic()
     bursts.start(topic, StreamRun(f"{folder}/checkpoint")).awaitTermination()

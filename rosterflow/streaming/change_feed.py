@@ -22,7 +22,7 @@ from rosterflow.sources.tables import Journal, KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import INGESTED_SCHEMA
-from rosterflow.workspace import staging_area, work_folder
+from rosterflow.workspace import job_folder, staging_area
 
 FEED_COLUMNS = (*POSITION, "email", "msg_timestamp", "change_type", "changed_fields")
 FEED_SCHEMA = (
@@ -111,7 +111,7 @@ def _entries(writes: DataFrame, in_order: SlicedWindow) -> DataFrame:
 
 def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a feed of inserts and updates against the serving table; return the final feed."""
-    folder = work_folder(spark, "stream_change_feed")
+    folder = job_folder(spark, "stream_change_feed")
     dataset = Dataset(spark, data_dir)
     feed = ChangeFeed(dataset.served(), folder)
     feed.start(dataset.topic(), StreamRun(f"{folder}/checkpoint")).awaitTermination()

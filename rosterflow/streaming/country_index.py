@@ -15,7 +15,7 @@ from rosterflow.sources.tables import KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import profile_table
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 ENTRY_FIELDS = ("country", "email", "city", "full_name")
 ENTRY_SCHEMA = f"{fields_schema(ENTRY_FIELDS)}, {MESSAGE_ORDER_SCHEMA}, is_deleted boolean"
@@ -72,7 +72,7 @@ def _with_deletions(entries: DataFrame, former: DataFrame) -> DataFrame:
 
 def stream_country_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into tables by email and by country; return the one by country."""
-    folder = work_folder(spark, "stream_country_table")
+    folder = job_folder(spark, "stream_country_table")
     index = CountryIndex(spark, folder)
     topic = Dataset(spark, data_dir).topic()
     index.start(topic, StreamRun(f"{folder}/checkpoint")).awaitTermination()

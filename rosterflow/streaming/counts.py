@@ -16,10 +16,11 @@ from rosterflow.functions.text import is_filled
 from rosterflow.functions.times import utc_hour
 from rosterflow.operators.keyed import latest_per_key
 from rosterflow.operators.messages import decode
+from rosterflow.settings import session_settings
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.workspace import session_setting, work_folder
+from rosterflow.workspace import job_folder
 
 ALERT_MIN_MESSAGES = 10
 ALERT_ABOVE_PERCENT = 10
@@ -44,7 +45,7 @@ class LiveCounts:
         spark = self._counts.sparkSession
         # A stream takes its number of state partitions from the session at the moment it starts.
         partitions = min(MAX_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
-        with session_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
             return run.start(self._counts, self._store, "update")
 
     def read(self) -> DataFrame:
@@ -93,7 +94,7 @@ def error_windows(
 
 def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of incoming profiles per hour and country; return the final counts."""
-    folder = work_folder(spark, "stream_country_counts")
+    folder = job_folder(spark, "stream_country_counts")
     counts = country_counts(Dataset(spark, data_dir).topic().stream())
     live = LiveCounts(counts, ["hour_start", "country"], f"{folder}/counts")
     live.start(StreamRun(f"{folder}/checkpoint")).awaitTermination()
@@ -102,7 +103,7 @@ def stream_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of messages that cannot be stored; return every window and its alert."""
-    folder = work_folder(spark, "stream_error_alerts")
+    folder = job_folder(spark, "stream_error_alerts")
     windows = error_windows(Dataset(spark, data_dir).topic().stream())
     live = LiveCounts(windows, ["window_start"], f"{folder}/windows")
     live.start(StreamRun(f"{folder}/checkpoint")).awaitTermination()

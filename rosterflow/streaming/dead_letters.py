@@ -18,7 +18,7 @@ from rosterflow.sources.tables import ParquetTable, Sink
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import record_table
-from rosterflow.workspace import cached, work_folder
+from rosterflow.workspace import cached, job_folder
 
 DEAD_LETTER_SCHEMA = f"{MESSAGE_ORDER_SCHEMA}, reason string, field_name string, msg_value binary"
 
@@ -78,7 +78,7 @@ def start_routing(topic: Topic, table: Sink, dead_letters: Sink, run: StreamRun)
 
 def route_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream conforming messages to a table and all others to a store; return the dead letters."""
-    folder = work_folder(spark, "route_dead_letters")
+    folder = job_folder(spark, "route_dead_letters")
     dead_letters = dead_letter_table(spark, f"{folder}/dead_letters")
     start_routing(
         Dataset(spark, data_dir).topic(),

@@ -15,7 +15,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun, time_span
-from rosterflow.workspace import staging_area, work_folder
+from rosterflow.workspace import job_folder, staging_area
 
 DEADLINE = timedelta(minutes=10)
 PERSON = ("email", "city")
@@ -91,7 +91,7 @@ def _quickest(outcomes: DataFrame) -> DataFrame:
 
 def stream_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how quickly each fetched profile was published, or that it missed its deadline."""
-    folder = work_folder(spark, "stream_delivery_match")
+    folder = job_folder(spark, "stream_delivery_match")
     dataset = Dataset(spark, data_dir)
     tracker = DeliveryTracker(spark, folder)
     run = StreamRun(f"{folder}/checkpoint")

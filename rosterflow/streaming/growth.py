@@ -10,7 +10,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable, ParquetTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 COUNTS = ("active_emails", "known_emails", "new_emails")
 DAILY_SCHEMA = (
@@ -94,7 +94,7 @@ class GrowthReport:
 
 def stream_new_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count known, new and returning emails per day, and the serving table's size after each."""
-    folder = work_folder(spark, "stream_new_profiles")
+    folder = job_folder(spark, "stream_new_profiles")
     dataset = Dataset(spark, data_dir)
     report = GrowthReport(dataset.served(), folder)
     report.start(dataset.topic(), StreamRun(f"{folder}/checkpoint")).awaitTermination()

@@ -22,7 +22,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable, ParquetTable, Sink
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.workspace import cached, work_folder
+from rosterflow.workspace import cached, job_folder
 
 INGESTED_SCHEMA = f"{RECORD_SCHEMA}, {MESSAGE_ORDER_SCHEMA}"
 REJECT_SCHEMA = f"{MESSAGE_ORDER_SCHEMA}, msg_value binary"
@@ -93,7 +93,7 @@ def start_takeover(
 
 def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic from its earliest offsets into a table; return one row per message."""
-    folder = work_folder(spark, "ingest_append")
+    folder = job_folder(spark, "ingest_append")
     table = record_table(spark, f"{folder}/records")
     topic = Dataset(spark, data_dir).topic()
     start_append(topic, table, StreamRun(f"{folder}/checkpoint")).awaitTermination()
@@ -102,7 +102,7 @@ def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table keyed by email; return each email's latest message."""
-    folder = work_folder(spark, "ingest_upsert")
+    folder = job_folder(spark, "ingest_upsert")
     table = profile_table(spark, f"{folder}/profiles")
     rejects = rejects_table(spark, f"{folder}/rejects")
     topic = Dataset(spark, data_dir).topic()
@@ -112,7 +112,7 @@ def ingest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over from a stopped consumer at its last committed offsets; return what was ingested."""
-    folder = work_folder(spark, "resume_from_offsets")
+    folder = job_folder(spark, "resume_from_offsets")
     table = record_table(spark, f"{folder}/records")
     dataset = Dataset(spark, data_dir)
     run = StreamRun(f"{folder}/checkpoint")

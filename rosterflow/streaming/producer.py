@@ -18,7 +18,7 @@ from rosterflow.sources.tables import Journal, ParquetTable, Sink
 from rosterflow.sources.topics import FolderTopic, Topic
 from rosterflow.streaming.batches import StreamRun, not_seen_before
 from rosterflow.streaming.ingest import profile_table, rejects_table, start_upsert
-from rosterflow.workspace import cached, work_folder
+from rosterflow.workspace import cached, job_folder
 
 
 def handled_requests_table(spark: SparkSession, path: str) -> ParquetTable:
@@ -41,7 +41,8 @@ def start_publishing(
             new = not_seen_before(screened, handled, ["request_id"], "fetched_at", label)
             topic.write(accepted_messages(new), label)
             quarantine.write(rejected_responses(new), label)
-            handled.write(new.select("request_id", "fetched_at"), label)
+            requests = new.select("request_id", "fetched_at")
+            handled.write(requests.sortWithinPartitions("fetched_at"), label)
 
     return run.start(responses, publish)
 
@@ -62,7 +63,7 @@ def publish_and_ingest(
 
 def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder and publish each valid response once; return the messages."""
-    folder = work_folder(spark, "stream_publish")
+    folder = job_folder(spark, "stream_publish")
     topic = FolderTopic(spark, f"{folder}/topic")
     start_publishing(
         Dataset(spark, data_dir).response_stream(),
@@ -76,7 +77,7 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take landed responses through the topic into a table keyed by email, and return the table."""
-    folder = work_folder(spark, "responses_to_table")
+    folder = job_folder(spark, "responses_to_table", per_run=True)
     table = profile_table(spark, f"{folder}/profiles")
     publish_and_ingest(
         Dataset(spark, data_dir).responses(),

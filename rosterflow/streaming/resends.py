@@ -14,7 +14,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, ParquetTable
 from rosterflow.sources.topics import FolderTopic, Topic
 from rosterflow.streaming.batches import StreamRun, not_seen_before
-from rosterflow.workspace import cached, work_folder
+from rosterflow.workspace import cached, job_folder
 
 COPY_KEY = ("digest", "hour_start")
 
@@ -44,14 +44,14 @@ def start_dropping_resends(
         with cached(batch.dropDuplicates(list(COPY_KEY))) as distinct:
             new = not_seen_before(distinct, passed, COPY_KEY, "hour_start", label)
             target.write(new.drop(*COPY_KEY), label)
-            passed.write(new.select(*COPY_KEY), label)
+            passed.write(new.select(*COPY_KEY).sortWithinPartitions("hour_start"), label)
 
     return run.start(messages, pass_on)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the topic without its resends; return one row per message that was passed on."""
-    folder = work_folder(spark, "stream_drop_resends")
+    folder = job_folder(spark, "stream_drop_resends")
     target = FolderTopic(spark, f"{folder}/topic")
     start_dropping_resends(
         Dataset(spark, data_dir).topic(),

@@ -10,7 +10,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable, ParquetTable
 from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import rejects_table, start_upsert
-from rosterflow.workspace import work_folder
+from rosterflow.workspace import job_folder
 
 STORED_SCHEMA = f"{SERVED_SCHEMA}, {POSITION_SCHEMA}, was_loaded boolean, had_message boolean"
 
@@ -76,9 +76,11 @@ def _require_columns(table: DataFrame, schema: str) -> None:
 
 def ingest_into_served(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a copy of the serving table; return it with each row's outcome."""
-    folder = work_folder(spark, "ingest_into_served")
+    folder = job_folder(spark, "ingest_into_served")
     dataset = Dataset(spark, data_dir)
-    table = ServingTable.create(dataset.served(), f"{folder}/profiles")
+    path = f"{folder}/profiles"
+    is_loaded = ParquetTable(spark, path).version() > 0
+    table = ServingTable(spark, path) if is_loaded else ServingTable.create(dataset.served(), path)
     rejects = rejects_table(spark, f"{folder}/rejects")
     run = StreamRun(f"{folder}/checkpoint")
     start_upsert(dataset.topic(), table, rejects, run).awaitTermination()

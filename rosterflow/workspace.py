@@ -10,13 +10,21 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from rosterflow.sources.folders import Folder
+from rosterflow.settings import OUTPUT_SETTING, session_settings
+from rosterflow.sources.folders import Folder, write_files
+from rosterflow.sources.tables import new_label
 
-Stager = Callable[[DataFrame], DataFrame]
+CACHE_SETTINGS = {
+    # Otherwise a few rows keep every shuffle partition, and are written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A task holds on to many cached batches while it writes them, and rows with payloads are wide.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "500",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +46,19 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def job_folder(spark: SparkSession, job: str, per_run: bool = False) -> str:
+    """The folder for a ready-made job's topics, tables and checkpoint.
+
+    It is a :func:`work_folder` unless ``spark.rosterflow.outputDir`` is set. Below that, a job gets
+    the same folder every time, so that a stream goes on where it stopped and a table is replaced.
+    A job that fills a new topic asks for a folder ``per_run``.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    if root is None:
+        return work_folder(spark, job)
+    return f"{root}/{job}/{new_label()}" if per_run else f"{root}/{job}"
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a table scan that lasts for the application.
 
@@ -49,7 +70,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staging_area(spark: SparkSession) -> Iterator[Stager]:
+def staging_area(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function like :func:`stage` whose tables are dropped when the block ends."""
     folder = Folder(spark, f"{shared_root(spark)}/stages-{uuid.uuid4().hex}")
     folder.create_temporary()
@@ -59,31 +80,19 @@ def staging_area(spark: SparkSession) -> Iterator[Stager]:
         folder.discard()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session until the block ends."""
-    usual = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, usual)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Yield ``rows`` from a cache, to write several outputs from. Lost blocks are recomputed.
 
-    Whole rows are cached, since compressing each column costs more than the few reads gain.
+    Whole rows go to the executors' disks. For so few reads it does not pay to compress each column,
+    or to take memory from the sorts that run alongside.
     """
-    # Otherwise a small batch keeps every shuffle partition, and is written as that many files.
-    may_coalesce = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    with session_setting(rows.sparkSession, may_coalesce, "true"):
-        packed = rows.select(F.struct("*").alias("row")).persist()
-    try:
-        yield packed.select("row.*")
-    finally:
-        packed.unpersist()
+    with session_settings(rows.sparkSession, CACHE_SETTINGS):
+        packed = rows.select(F.struct("*").alias("row")).persist(StorageLevel.DISK_ONLY)
+        try:
+            yield packed.select("row.*")
+        finally:
+            packed.unpersist()
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -95,5 +104,5 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 
 
 def _write_and_read(rows: DataFrame, new_path: str) -> DataFrame:
-    rows.write.mode("append").parquet(new_path)
+    write_files(rows, new_path)
     return rows.sparkSession.read.schema(rows.schema).parquet(new_path)

@@ -7,8 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rosterflow.operators.edit_join import COMPARISONS_SETTING
-from rosterflow.operators.sliced_window import SLICE_ROWS_SETTING
+from rosterflow.settings import COMPARISONS_SETTING, SLICE_ROWS_SETTING
 from rosterflow.sources.dataset import Dataset
 from tests import feeds
 
@@ -26,6 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

@@ -33,10 +33,10 @@ def test_sliced_windows_equal_whole_ones(spark, as_if_large, slicing):
     table = small_table(spark, rows, "key string, time bigint, id bigint, value bigint")
     window = {
         "none": lambda: SlicedWindow(["key"], ["time", "id"]),
-        "given": lambda: SlicedWindow(["key"], ["time", "id"], F.col("time")),
+        "given": lambda: SlicedWindow.in_blocks(["key"], ["time", "id"], F.col("time")),
         "fitted": lambda: SlicedWindow.fit(table, ["key"], ["time", "id"]),
     }[slicing]()
-    assert (window.slice_no is None) == (slicing == "none")
+    assert (window.add_slice_no is None) == (slicing == "none")
     value = F.col("value")
     scanned = window.scan(
         table,

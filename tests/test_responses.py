@@ -76,6 +76,11 @@ def test_only_decimal_numerals_and_numbers_are_coordinates(responses_of):
     assert [row.latitude for row in parsed.collect()] == [*numeric.values(), *[None] * len(other)]
 
 
+def test_a_negative_zero_keeps_its_sign(responses_of):
+    parsed = first_profile_values(responses_of(body(profile(latitude="-0.0000"))))
+    assert str(parsed.first().latitude) == "-0.0"
+
+
 @pytest.mark.parametrize("spacing", [Spacing(), LEGACY_SPACING, Spacing(2, 0)])
 def test_gaps_are_a_parameter(responses_of, spacing):
     flat = flatten(with_first_profile(responses_of(body(profile(title="Miss")))), spacing).first()

@@ -1,7 +1,7 @@
 """Streams must give the same result for any order of arrival, batching, restart or failure.
 
-Each ready-made job is pinned to one working folder and run again whenever a file has arrived, which
-restarts it on its checkpoint and its tables.
+Each ready-made job keeps its output and is run again whenever a file has arrived, which restarts it
+on its checkpoint and its tables.
 """
 
 import inspect
@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterflow.expected import expected_sql
+from rosterflow.settings import OUTPUT_SETTING
 from rosterflow.sources import tables
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.folders import Folder
@@ -52,7 +53,6 @@ class Drill:
             add_file(self.dataset.folder, name, shuffled[wave::WAVES])
 
     def run(self, job):
-        self.monkeypatch.setattr(inspect.getmodule(job), "work_folder", lambda *_: str(self.work))
         return job(self.dataset.spark, self.dataset.folder)
 
     def run_in_waves(self, job):
@@ -101,7 +101,8 @@ class Drill:
 
 
 @pytest.fixture
-def drill(awkward_feed, dataset_of, tmp_path, monkeypatch):
+def drill(awkward_feed, dataset_of, configure, tmp_path, monkeypatch):
+    configure(OUTPUT_SETTING, str(tmp_path))
     at_rest = {name: rows for name, rows in awkward_feed.items() if name not in STREAMED}
     return Drill(awkward_feed, dataset_of(**at_rest), tmp_path, monkeypatch)
 
@@ -116,7 +117,6 @@ def test_appending_streams_store_each_message_once(drill, job):
 @pytest.mark.parametrize(
     "job",
     [
-        ingest.ingest_upsert,
         producer.stream_publish,
         counts.stream_country_counts,
         counts.stream_error_alerts,
@@ -151,7 +151,8 @@ def test_resends_are_recognised_across_batches_and_restarts(spark, drill):
     assert set(passed) < copies
     assert sorted(row[:2] for row in passed) == sorted({row[:2] for row in copies})
 
-    output, again = (FolderTopic(spark, str(drill.work / name)) for name in ("topic", "again"))
+    output = FolderTopic(spark, str(drill.work / "stream_drop_resends" / "topic"))
+    again = FolderTopic(spark, str(drill.work / "again"))
     seen = resends.passed_payloads_table(spark, str(drill.work / "passed_again"))
     run = StreamRun(str(drill.work / "checkpoint_again"))
     resends.start_dropping_resends(output, again, seen, run).awaitTermination()
@@ -159,20 +160,11 @@ def test_resends_are_recognised_across_batches_and_restarts(spark, drill):
     assert again.read().exceptAll(drill.dataset.topic().read()).isEmpty()
 
 
-def test_merging_into_served_rows_survives_waves_and_a_replay(spark, drill):
-    path = str(drill.work / "table")
-    serving.ServingTable.create(drill.dataset.served(), path)
-    rejects = ingest.rejects_table(spark, str(drill.work / "rejects"))
-
-    def consume(checkpoint):
-        table, run = serving.ServingTable(spark, path), StreamRun(str(drill.work / checkpoint))
-        ingest.start_upsert(drill.dataset.topic(), table, rejects, run).awaitTermination()
-        return table.read()
-
-    for wave in range(WAVES):
-        drill.deliver(wave)
-        consume("checkpoint")
-    drill.check(consume("new_checkpoint"), serving.ingest_into_served)
+@pytest.mark.parametrize("job", [ingest.ingest_upsert, serving.ingest_into_served])
+def test_replays_change_neither_the_table_nor_the_rejects(spark, drill, job):
+    drill.check(drill.run_in_waves(job), job)
+    drill.check(drill.run_with_new_checkpoint(job), job)
+    rejects = ingest.rejects_table(spark, str(drill.work / job.__name__ / "rejects"))
     keyless = query(
         "SELECT msg_value FROM profile_messages WHERE coalesce(email, '') = ''",
         drill.dataset.folder,

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,15 @@ def test_replacing_deletes_nothing(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_stored_times_have_the_statistics_that_lookups_rely_on(spark, tmp_path):
+    before = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    times = spark.range(1, numPartitions=1).select(F.timestamp_seconds("id").alias("time"))
+    ParquetTable(spark, str(tmp_path)).write(times)
+    (file,) = tmp_path.glob("*/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.has_min_max
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType") == before
+
+
 def test_a_label_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="label"):
         ParquetTable(spark, str(tmp_path)).write(spark.range(1), "../elsewhere")
