@@ -1,4 +1,4 @@
--- Every message of every topic, with its payload as `doc` if that is a JSON object, and the nine fields.
+-- Every message of every topic, with the nine fields and, if the payload is a JSON object, `doc`.
 WITH texts AS MATERIALIZED (
     SELECT * REPLACE (make_timestamp(epoch_us(msg_timestamp)) AS msg_timestamp),
            try(decode(msg_value)) AS payload

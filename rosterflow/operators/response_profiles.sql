@@ -5,8 +5,8 @@ WITH docs AS MATERIALIZED (
     FROM api_responses
 ), counted AS (
     SELECT *,
-           if(json_type(doc, '$.results') = 'ARRAY', json_array_length(doc, '$.results'), NULL)::INTEGER
-               AS n_results
+           if(json_type(doc, '$.results') = 'ARRAY',
+              json_array_length(doc, '$.results')::INTEGER, NULL) AS n_results
     FROM docs
 ), elements AS (
     SELECT *, unnest(range(greatest(n_results, 1)))::INTEGER AS result_index FROM counted

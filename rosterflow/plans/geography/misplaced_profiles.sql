@@ -1,5 +1,5 @@
 WITH checked AS (
-    SELECT *, CASE WHEN coalesce(isnan(latitude), true) OR coalesce(isnan(longitude), true) THEN 'missing'
+    SELECT *, CASE WHEN coalesce(isnan(latitude) OR isnan(longitude), true) THEN 'missing'
                    WHEN abs(latitude) > 90 OR abs(longitude) > 180 THEN 'out_of_range'
                    WHEN latitude = 0 AND longitude = 0 THEN 'zero' END AS fault,
            radians(latitude::DOUBLE) AS north, radians(longitude::DOUBLE) AS east
@@ -12,7 +12,8 @@ WITH checked AS (
     GROUP BY country, city
     HAVING count(*) >= 5
 ), measured AS (
-    SELECT *, CASE WHEN fault IS NULL AND centre_north IS NOT NULL THEN 2 * 6371 * asin(sqrt(least(1,
+    SELECT *, CASE WHEN fault IS NULL AND centre_north IS NOT NULL THEN 2 * 6371 * asin(sqrt(least(
+        1,
         pow(sin((north - centre_north) / 2), 2)
         + cos(north) * cos(centre_north) * pow(sin((east - centre_east) / 2), 2)
     ))) END AS distance_km

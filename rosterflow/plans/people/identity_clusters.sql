@@ -9,7 +9,8 @@ WITH RECURSIVE people AS (
 ), links AS MATERIALIZED (
     SELECT a.email, b.email AS other FROM spellings AS a JOIN spellings AS b USING (spelling)
     UNION
-    SELECT a.email, b.email FROM people AS a JOIN people AS b USING (full_name, location, city, country)
+    SELECT a.email, b.email
+    FROM people AS a JOIN people AS b USING (full_name, location, city, country)
 ), reached AS (
     SELECT email, email AS origin FROM spellings
     UNION

@@ -2,11 +2,12 @@ WITH candidates AS (
     SELECT ['email', 'full_name', 'email,full_name', 'full_name,location,city,country',
             'latitude,longitude'] AS names
 ), keyed AS (
-    SELECT (full_name, gender, location, city, country, postcode, latitude, longitude, email) AS content,
+    SELECT (full_name, gender, location, city, country, postcode, latitude, longitude, email)
+               AS content,
            unnest((SELECT names FROM candidates)) AS candidate,
            unnest([[email], [full_name], [email, full_name], [full_name, location, city, country],
-                   [if(latitude = 0, '0', latitude::TEXT), if(longitude = 0, '0', longitude::TEXT)]])
-               AS parts
+                   [if(latitude = 0, '0', latitude::TEXT),
+                    if(longitude = 0, '0', longitude::TEXT)]]) AS parts
     FROM (SELECT DISTINCT * FROM profile_archive)
 ), per_key AS (
     SELECT candidate, len([part FOR part IN parts IF part <> '']) = len(parts) AS is_stored,

@@ -17,4 +17,5 @@ SELECT email, version_no, full_name, gender, location, city, country, postcode,
        lead(min(sent_at)) OVER (PARTITION BY email ORDER BY version_no) AS valid_to,
        count(*) AS records
 FROM numbered
-GROUP BY email, version_no, full_name, gender, location, city, country, postcode, latitude, longitude
+GROUP BY email, version_no,
+         full_name, gender, location, city, country, postcode, latitude, longitude

@@ -8,7 +8,8 @@ WITH tidied AS (
     FROM tidied
 )
 SELECT email, name AS full_name, address AS location,
-       name IS DISTINCT FROM pieces.full_name OR address IS DISTINCT FROM pieces.location AS changed,
+       name IS DISTINCT FROM pieces.full_name
+           OR address IS DISTINCT FROM pieces.location AS changed,
        if(has_title, left(words[1], -1), NULL) AS title,
        if(has_title, words[2], NULL) AS first_name,
        if(has_title, array_to_string(words[3:], ' '), NULL) AS last_name,

@@ -12,7 +12,8 @@ WITH unwrapped AS MATERIALIZED (
            unnest(range(len(elements)))::INTEGER AS element_index
     FROM listed
 ), entries AS (
-    SELECT msg_partition, msg_offset, element_index, entry.type AS kind, entry.value ->> '$' AS text,
+    SELECT msg_partition, msg_offset, element_index,
+           entry.type AS kind, entry.value ->> '$' AS text,
            translate(entry.key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS field
     FROM candidates, json_each(element) AS entry
     WHERE json_type(element) = 'OBJECT'
@@ -23,7 +24,8 @@ SELECT msg_partition, msg_offset, element_index,
        max(text) FILTER (field = 'location') AS location,
        max(text) FILTER (field = 'city') AS city,
        max(text) FILTER (field = 'country') AS country,
-       max(TRY_CAST(text AS INTEGER)) FILTER (field = 'postcode' AND kind LIKE '%BIGINT') AS postcode,
+       max(TRY_CAST(text AS INTEGER)) FILTER (field = 'postcode' AND kind LIKE '%BIGINT')
+           AS postcode,
        max(TRY_CAST(text AS FLOAT)) FILTER (field = 'latitude' AND kind <> 'VARCHAR') AS latitude,
        max(TRY_CAST(text AS FLOAT)) FILTER (field = 'longitude' AND kind <> 'VARCHAR') AS longitude,
        max(text) FILTER (field = 'email') AS email

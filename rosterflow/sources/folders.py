@@ -10,6 +10,8 @@ from rosterflow.settings import session_settings
 BATCH_BYTES_PER_CORE = 1 << 30
 # Spark's default encoding of timestamps has no statistics, so no filter on time could skip a file.
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A row group is read by one task. Payloads compress so well that it could hold millions of them.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "100000"}
 
 
 class Folder:
@@ -69,7 +71,7 @@ class Folder:
 def write_files(rows: DataFrame, path: str) -> None:
     """Add ``rows`` to a folder as Parquet files."""
     with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.mode("append").parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(path)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

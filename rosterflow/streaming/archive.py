@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterflow.functions.times import utc_day
 from rosterflow.settings import session_settings
 from rosterflow.sources.dataset import Dataset
-from rosterflow.sources.folders import PARQUET_SETTINGS
+from rosterflow.sources.folders import PARQUET_OPTIONS, PARQUET_SETTINGS
 from rosterflow.sources.topics import FolderTopic, Topic
 from rosterflow.streaming.batches import StreamRun
 from rosterflow.workspace import job_folder
@@ -22,8 +22,9 @@ def start_archiving(topics: Topic, path: str, run: StreamRun) -> StreamingQuery:
     dated = topics.stream().withColumns(
         {"topic_name": F.col("topic"), "utc_day": utc_day("msg_timestamp")}
     )
+    writer = run.writer(dated).format("parquet").options(**PARQUET_OPTIONS)
     with session_settings(dated.sparkSession, PARQUET_SETTINGS):
-        return run.writer(dated).format("parquet").partitionBy("topic_name", "utc_day").start(path)
+        return writer.partitionBy("topic_name", "utc_day").start(path)
 
 
 def manifest(messages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterflow.functions.records import fingerprint
 from rosterflow.functions.times import micros, micros_between, whole_millis
 from rosterflow.operators.messages import decode
 from rosterflow.operators.responses import valid_profiles
@@ -18,9 +19,11 @@ from rosterflow.streaming.batches import StreamRun, time_span
 from rosterflow.workspace import job_folder, staging_area
 
 DEADLINE = timedelta(minutes=10)
-PERSON = ("email", "city")
+MATCHED_FIELDS = ("email", "city")
+# A person is stored as the fingerprint of the matched fields.
+PERSON = ("high", "low")
 SIGHTING_SCHEMA = (
-    f"email string, city string, seen_at timestamp, request_id bigint, {POSITION_SCHEMA}"
+    f"high bigint, low bigint, seen_at timestamp, request_id bigint, {POSITION_SCHEMA}"
 )
 OUTCOME_SCHEMA = f"request_id bigint, delivery struct<delay_us bigint, {POSITION_SCHEMA}>"
 
@@ -40,12 +43,19 @@ class DeliveryTracker:
 
     def start(self, responses: DataFrame, topic: Topic, run: StreamRun) -> StreamingQuery:
         """Start one stream that reads both ``responses`` and ``topic``."""
-        fetched = valid_profiles(responses).withColumnRenamed("fetched_at", "seen_at")
-        sent = decode(topic.stream(), PERSON).withColumnRenamed("msg_timestamp", "seen_at")
-        sightings = fetched.select(*PERSON, "seen_at", "request_id").unionByName(
-            sent.select(*PERSON, "seen_at", *POSITION).dropna(), allowMissingColumns=True
+        person = fingerprint(MATCHED_FIELDS)
+        fetched = (
+            valid_profiles(responses)
+            .withColumn("person", person)
+            .selectExpr("person.*", "fetched_at AS seen_at", "request_id")
         )
-        return run.start(sightings, self.write)
+        sent = (
+            decode(topic.stream(), MATCHED_FIELDS)
+            .dropna(subset=MATCHED_FIELDS)
+            .withColumn("person", person)
+            .selectExpr("person.*", "msg_timestamp AS seen_at", *POSITION)
+        )
+        return run.start(fetched.unionByName(sent, allowMissingColumns=True), self.write)
 
     def read(self) -> DataFrame:
         """One row per valid request, with the position and delay of its delivery, if any."""

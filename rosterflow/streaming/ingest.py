@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterflow.functions.records import has_key
 from rosterflow.operators.keyed import latest_per_key
 from rosterflow.operators.messages import decode
+from rosterflow.operators.offset_ranges import committed_offsets
 from rosterflow.schemas import (
     MESSAGE_ORDER,
     MESSAGE_ORDER_SCHEMA,
@@ -68,13 +69,6 @@ def start_upsert(
     return run.start(records, write)
 
 
-def committed_offsets(offset_log: DataFrame) -> DataFrame:
-    """The ``start_offset`` in each partition that the consumer's last life had committed up to."""
-    last_life = offset_log.agg(F.max("checkpoint_id")).scalar()
-    finished = offset_log.where((F.col("checkpoint_id") == last_life) & F.isnotnull("committed_at"))
-    return finished.groupBy("msg_partition").agg(F.max("until_offset").alias("start_offset"))
-
-
 def start_takeover(
     topic: Topic, offset_log: DataFrame, table: Sink, run: StreamRun
 ) -> StreamingQuery:

@@ -6,8 +6,10 @@ WITH stored AS (
     UNION ALL BY NAME
     SELECT * FROM stored
 ), preceded AS (
-    SELECT *, lag(struct_pack(full_name, gender, location, city, country, postcode, latitude, longitude))
-        OVER (PARTITION BY email ORDER BY msg_timestamp, msg_partition NULLS FIRST, msg_offset) AS was
+    SELECT *, lag(struct_pack(
+        full_name, gender, location, city, country, postcode, latitude, longitude
+    )) OVER (PARTITION BY email ORDER BY msg_timestamp, msg_partition NULLS FIRST, msg_offset)
+        AS was
     FROM writes
 ), compared AS (
     SELECT *, concat_ws(',',

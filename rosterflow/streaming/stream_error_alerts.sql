@@ -5,6 +5,7 @@ WITH windowed AS (
     FROM profile_messages
 )
 SELECT window_start, count(*) AS messages, count(*) FILTER (is_bad) AS bad_messages,
-       bad_messages / messages AS bad_share, messages >= 10 AND bad_messages * 10 > messages AS alert
+       bad_messages / messages AS bad_share,
+       messages >= 10 AND bad_messages * 10 > messages AS alert
 FROM windowed
 GROUP BY window_start
