@@ -57,7 +57,8 @@ def open_table(spark: SparkSession, address: str, key: Sequence[str] | None) ->
     """The table at ``address``. A folder overwrites by ``key``, or appends if there is none."""
     url = urlsplit(address)
     if url.scheme == "cassandra":
-        return CassandraTable(url.netloc, url.path.strip("/"), options=dict(parse_qsl(url.query)))
+        merge, options = ingest.latest_message(key) if key else None, dict(parse_qsl(url.query))
+        return CassandraTable(url.netloc, url.path.strip("/"), merge=merge, options=options)
     return ingest.profile_table(spark, address, key) if key else ingest.record_table(spark, address)
 
 

@@ -39,16 +39,17 @@ def publish_days(
     is sent only what it lacks; any other gets those messages again.
     """
 
-    def of_open_days(rows: DataFrame, time: str) -> DataFrame:
-        end = (last_day or first_day) + timedelta(days=1)
-        in_range = rows.where((F.col(time) >= instant(first_day)) & (F.col(time) < instant(end)))
-        return in_range.join(ledger.read(), utc_day(time) == F.col("utc_day"), "left_anti")
-
-    due = of_open_days(responses, "fetched_at")
-    if due.isEmpty():
+    end = (last_day or first_day) + timedelta(days=1)
+    entered = ledger.read().where((F.col("utc_day") >= first_day) & (F.col("utc_day") < end))
+    finished = [row["utc_day"] for row in entered.select("utc_day").collect()]
+    if len(finished) >= (end - first_day).days:
         return
 
-    with cached(screen_valid(due, spacing)) as screened:
+    def of_open_days(rows: DataFrame, time: str) -> DataFrame:
+        in_range = (F.col(time) >= instant(first_day)) & (F.col(time) < instant(end))
+        return rows.where(in_range & ~utc_day(time).isin(finished))
+
+    with cached(screen_valid(of_open_days(responses, "fetched_at"), spacing)) as screened:
         messages = accepted_messages(screened)
         if topic.keeps_timestamps:
             sent = of_open_days(topic.read(), "msg_timestamp").select(*messages.columns)

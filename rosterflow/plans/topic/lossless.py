@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.json_values import number_from_text
-from rosterflow.operators.columns import with_column_once
 from rosterflow.operators.messages import payload_text
 from rosterflow.schemas import COORDINATES, POSITION, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
@@ -18,12 +17,15 @@ def decode_wide(messages: DataFrame) -> DataFrame:
     """
 
     def value(field: str) -> Column:
-        text = F.col("entries")[field]
-        return number_from_text(text) if field in COORDINATES else text
+        texts = [F.col(f"last_values.{field}"), F.col("entries")[field]]
+        return F.coalesce(*(map(number_from_text, texts) if field in COORDINATES else texts))
 
-    entries = F.from_json(payload_text(), "map<string, string>")
+    # Of a key that comes twice a map gives the first value, but the standard decoding the last.
+    repeats_a_key = F.size(F.array_distinct(F.map_keys("entries"))) < F.size("entries")
+    as_struct = F.from_json(payload_text(), ", ".join(f"{name} string" for name in RECORD_FIELDS))
     unknown_keys = F.array_except(F.map_keys("entries"), F.lit(list(RECORD_FIELDS)))
-    return with_column_once(messages, "entries", entries).select(
+    parsed = messages.withColumn("entries", F.from_json(payload_text(), "map<string, string>"))
+    return parsed.withColumn("last_values", F.when(repeats_a_key, as_struct)).select(
         *POSITION,
         F.isnotnull("entries").alias("is_object"),
         *(value(field).alias(field) for field in RECORD_FIELDS),

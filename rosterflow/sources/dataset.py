@@ -61,7 +61,10 @@ class Dataset:
         return tasks if tasks > 1 and size < SMALL_TABLE_BYTES else None
 
     def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        path = f"{self.folder}/{table}.parquet"
+        if not Folder(self.spark, path).exists():
+            raise FileNotFoundError(f"The dataset has no table at {path}")
+        return path
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))

@@ -1,6 +1,7 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import re
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._java = partial(getattr, spark._jvm)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._created_here = False
 
@@ -39,7 +41,11 @@ class Folder:
         """The names of the entries directly inside; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._location)]
+        # The paths are joined in the JVM, since asking for them one by one is slow.
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        sequence = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines()]
 
     def create(self) -> None:
         """Make the folder unless it exists."""

@@ -66,15 +66,14 @@ class ParquetTable:
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Add all of ``rows`` or none of them, unless ``label`` was written before."""
-        if label not in self.labels():
+        if number := self._next_number(label):
             self._tidy_up()
-            number = self.version() + 1
-            self._commit(rows, Segment(number, number, label or new_label()))
+            self._commit(rows, Segment(number, number, label or new_label()), onto=number - 1)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. Readers see the old rows until the new are complete."""
-        if label not in self.labels():
-            self._commit(rows, Segment(1, self.version() + 1, label or new_label()))
+        if number := self._next_number(label):
+            self._commit(rows, Segment(1, number, label or new_label()), onto=number - 1)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or was ``before`` the write with that label.
@@ -120,10 +119,19 @@ class ParquetTable:
         matches = filter(None, map(_SEGMENT_NAME.fullmatch, self._folder.names()))
         return [Segment(int(match[1]), int(match[2]), match[3]) for match in matches]
 
+    def _next_number(self, label: str | None) -> int | None:
+        """The number of the next write, or ``None`` if ``label`` has been written already."""
+        segments = self._segments()
+        if any(segment.label == label for segment in segments):
+            return None
+        return max((segment.last for segment in segments), default=0) + 1
+
     def _live_segments(self, before: str | None = None) -> list[Segment]:
+        """The segments that nothing supersedes, oldest first."""
         segments = self._segments()
-        for end in [segment.last for segment in segments if segment.label == before]:
-            segments = [segment for segment in segments if segment.last < end]
+        ends = {segment.label: segment.last for segment in segments}
+        if before in ends:
+            segments = [segment for segment in segments if segment.last < ends[before]]
         live: list[Segment] = []
         for segment in sorted(segments, key=lambda each: (each.first, -each.last)):
             if not live or segment.last > live[-1].last:
@@ -138,13 +146,13 @@ class ParquetTable:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return self.spark.read.parquet(*paths)
 
-    def _commit(self, rows: DataFrame, segment: Segment) -> None:
+    def _commit(self, rows: DataFrame, segment: Segment, onto: int) -> None:
+        """Write ``rows`` out of sight; reveal them if the table is still at version ``onto``."""
         if not _SEGMENT_NAME.fullmatch(segment.name):
             raise ValueError(f"A label has only letters, digits, '_', '.' and '-': {segment.label}")
         unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
-        version = self.version()
         write_files(rows, unfinished)
-        if self.version() != version:
+        if self.version() != onto:
             raise RuntimeError(f"Another job wrote to {self.path} at the same time")
         Folder(self.spark, unfinished).rename(segment.name)
 
@@ -170,7 +178,8 @@ class Journal(ParquetTable):
                 return
             rows = self._resolve(self._scan(newest), newest)
             label = f"{newest[-1].label}.c"
-            self._commit(rows, Segment(newest[0].first, newest[-1].last, label))
+            merged = Segment(newest[0].first, newest[-1].last, label)
+            self._commit(rows, merged, onto=merged.last)
 
 
 class KeyedTable(Journal):
@@ -217,17 +226,21 @@ class CassandraTable:
     Host and login come from the session's ``spark.cassandra.*`` settings or from ``options``.
     Cassandra overwrites by primary key, so a repeated batch needs no label. Each row is written
     with the time in its ``write_time`` column, which keeps a late message from replacing a newer
-    one.
+    one. ``merge`` may reduce each batch to one row per key first, so that a hot key does not flood
+    the one node that holds it.
     """
 
     keyspace: str
     table: str
     columns: Sequence[str] = RECORD_FIELDS
     write_time: str | None = "msg_timestamp"
+    merge: Callable[[DataFrame], DataFrame] | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
         """Upsert ``rows`` by the table's primary key."""
+        if self.merge:
+            rows = self.merge(rows)
         columns = [F.col(name) for name in self.columns]
         options = {**self.options, "keyspace": self.keyspace, "table": self.table}
         if self.write_time:

@@ -1,20 +1,17 @@
 """A second table, keyed by country and email, that stays in step with the one keyed by email."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterflow.functions.text import is_filled
-from rosterflow.operators.keyed import latest_per_key
 from rosterflow.operators.messages import decode_keyed
 from rosterflow.schemas import MESSAGE_ORDER, MESSAGE_ORDER_SCHEMA, RECORD_FIELDS, fields_schema
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.streaming.ingest import profile_table
+from rosterflow.streaming.ingest import latest_message, profile_table
 from rosterflow.workspace import job_folder
 
 ENTRY_FIELDS = ("country", "email", "city", "full_name")
@@ -30,7 +27,7 @@ class CountryIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.by_email = profile_table(spark, f"{folder}/by_email")
-        latest = partial(latest_per_key, key=["country", "email"], order=MESSAGE_ORDER)
+        latest = latest_message(["country", "email"])
         self._by_country = KeyedTable(spark, f"{folder}/by_country", ENTRY_SCHEMA, latest)
 
     def start(self, topic: Topic, run: StreamRun) -> StreamingQuery:

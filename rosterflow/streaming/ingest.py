@@ -1,6 +1,6 @@
 """The consumer: decode the topic and load it into a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +34,14 @@ def record_table(spark: SparkSession, path: str) -> ParquetTable:
     return ParquetTable(spark, path, INGESTED_SCHEMA)
 
 
+def latest_message(key: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge function for tables, which keeps the latest message of each ``key``."""
+    return partial(latest_per_key, key=key, order=MESSAGE_ORDER)
+
+
 def profile_table(spark: SparkSession, path: str, key: Sequence[str] = ("email",)) -> KeyedTable:
     """A table in which the latest message of each key is the whole row."""
-    latest = partial(latest_per_key, key=key, order=MESSAGE_ORDER)
-    return KeyedTable(spark, path, INGESTED_SCHEMA, latest)
+    return KeyedTable(spark, path, INGESTED_SCHEMA, latest_message(key))
 
 
 def rejects_table(spark: SparkSession, path: str) -> KeyedTable:

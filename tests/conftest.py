@@ -13,6 +13,12 @@ from tests import feeds
 
 pytest.register_assert_rewrite("tests.comparing")
 
+AS_IF_LARGE = {
+    SLICE_ROWS_SETTING: "5",
+    COMPARISONS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -21,6 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         SparkSession.builder.master("local[*]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -77,9 +84,8 @@ def configure(spark: SparkSession) -> Iterator[Callable]:
 @pytest.fixture
 def as_if_large(configure: Callable) -> None:
     """Make a few rows take the paths meant for many: sliced keys, split blocks, shuffle joins."""
-    configure(SLICE_ROWS_SETTING, "5")
-    configure(COMPARISONS_SETTING, "2")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture

@@ -22,7 +22,8 @@ from tests.feeds import START, message, record
 @pytest.fixture
 def connector_calls(monkeypatch, dataset_of):
     """The (format, options, rows written) of every use of a connector."""
-    topic = dataset_of(topic_messages=[message(5, record()), message(6, "ping")]).topic()
+    rows = [message(4, record(city="Nice")), message(5, record()), message(6, "ping")]
+    topic = dataset_of(topic_messages=rows).topic()
     kafka_names = {ours: theirs for theirs, ours in KAFKA_COLUMNS.items()}
     sources = {DataFrameReader: topic.read(), DataStreamReader: topic.stream()}
     calls = []

@@ -1,35 +1,54 @@
-"""Every job whose result SQL can state must return exactly that, on ordinary and on odd data."""
+"""Every job whose result SQL can state must return exactly that, on ordinary and on odd data.
+
+The awkward feed is run with the plans meant for large data. On such small input a job mostly waits,
+so several run at a time, each in a session of its own.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from rosterflow.catalog import jobs
 from rosterflow.expected import expected_sql
 from tests.comparing import as_table, assert_same_table, run_sql
+from tests.conftest import AS_IF_LARGE
 
 JOBS = jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
+JOBS_AT_A_TIME = 3
 
 
-def check(spark, name, data_dir):
-    job = JOBS[name]
-    actual = as_table(job(spark, data_dir))
-    assert_same_table(actual, run_sql(expected_sql(job), data_dir))
-    return actual
+@pytest.fixture(scope="module")
+def feeds(sample_dir, awkward_dir, empty_dir):
+    return {"realistic": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_a_realistic_feed(spark, sample_dir, name):
-    assert check(spark, name, sample_dir).num_rows > 0
+@pytest.fixture(scope="module")
+def results(spark, feeds, request):
+    """The future result of every job and feed that a selected test of this module asks for."""
+
+    def run(name, feed):
+        session = spark.newSession()
+        for setting, value in AS_IF_LARGE.items() if feed == "awkward" else ():
+            session.conf.set(setting, value)
+        return as_table(JOBS[name](session, feeds[feed]))
+
+    tests = (item for item in request.session.items if item.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["feed"]) for test in tests]
+    pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("feed", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_an_awkward_feed_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, name):
-    assert check(spark, name, awkward_dir).num_rows > 0
+def test_a_job_returns_what_its_sql_states(results, feeds, name, feed):
+    actual = results[name, feed].result()
+    assert_same_table(actual, run_sql(expected_sql(JOBS[name]), feeds[feed]))
+    assert actual.num_rows > 0 or feed == "empty"
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("feed", ["empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
+def test_the_other_jobs_return_no_rows_for_no_input(results, name, feed):
+    assert results[name, feed].result().num_rows == 0

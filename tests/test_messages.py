@@ -74,6 +74,13 @@ def test_single_quotes_nan_and_trailing_text_are_accepted(messages_of, decoder):
     assert math.isnan(odd["latitude"]) and odd["longitude"] == -math.inf
 
 
+def test_both_decodings_agree_on_a_key_that_comes_twice(messages_of):
+    twice = '"email": null, "email": "b", "city": "a", "city": "b", "latitude": 1, "latitude": "?"'
+    messages = messages_of(f"{{{twice}}}")
+    expected = [NOTHING | {"email": "b", "city": "b", "latitude": 1.0}]
+    assert fields_of(decode(messages)) == fields_of(decode_wide(messages)) == expected
+
+
 RECORDS = st.fixed_dictionaries(
     dict.fromkeys(RECORD_FIELDS, st.none() | st.text() | st.text('"\\\n {}'))
     | {"postcode": st.none() | st.integers(-(2**31), 2**31 - 1)}

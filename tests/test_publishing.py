@@ -58,6 +58,20 @@ def test_the_quarantine_keeps_the_raw_body_and_the_reasons(spark, dataset_of, to
     assert [row.full_name for row in as_published(topic.read()).collect()] == ["Ms. Zoë Martin"]
 
 
+def test_losing_the_cache_between_the_two_outputs_loses_no_request(spark, awkward_dir, topic):
+    set_aside = []
+
+    class AfterLoss:
+        def write(self, rows, label=None):
+            spark.catalog.clearCache()
+            set_aside.extend(rows.collect())
+
+    responses = Dataset(spark, awkward_dir).responses()
+    publish_valid(responses, topic, AfterLoss())
+    requests = responses.select("request_id").distinct().count()
+    assert topic.read().count() + len(set_aside) == requests
+
+
 def test_strict_publishing_sends_all_or_nothing(dataset_of, topic):
     responses = dataset_of(api_responses=[response(0, GOOD), response(1, "")]).responses()
     with pytest.raises(Exception, match="Invalid response to request 1"):

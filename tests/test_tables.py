@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.sources import tables
+from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.folders import Folder
 from rosterflow.sources.tables import KeyedTable, ParquetTable
 from rosterflow.workspace import shared_root, stage, staging_area, work_folder
@@ -81,6 +82,25 @@ def test_compaction_keeps_rows_and_bounds_segments(spark, tmp_path, monkeypatch)
     assert dict(table.lookup(keys, before="unwritten").collect()) == {9: 2, 10: 1}
 
 
+def test_a_second_writer_is_noticed(spark, tmp_path, monkeypatch):
+    table, rival = (ParquetTable(spark, str(tmp_path)) for _ in range(2))
+
+    def write_and_be_overtaken(rows, path):
+        monkeypatch.undo()
+        tables.write_files(rows, path)
+        rival.write(spark.range(5, 6))
+
+    monkeypatch.setattr(tables, "write_files", write_and_be_overtaken)
+    with pytest.raises(RuntimeError, match="Another job"):
+        table.write(spark.range(1))
+    assert ids(table.read()) == [5]
+
+
+def test_a_missing_input_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="topic_messages"):
+        Dataset(spark, str(tmp_path), parsing=False).topic()
+
+
 def test_work_goes_to_the_sessions_checkpoint_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert work_folder(spark, "job").startswith(root)
