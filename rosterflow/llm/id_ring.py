@@ -1,0 +1,65 @@
+"""Give each document a value of the one with the next lower id, without one global window."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rosterflow.llm.corpus import DOCUMENT_KEY
+
+
+@dataclass(frozen=True)
+class IdRing:
+    """The ids of a corpus, cut into ranges of similar size, one per shuffle partition.
+
+    The last document of each range also visits the following range, where a window hands its value
+    on. That of the last range visits the first.
+    """
+
+    last_ids: list[int]
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> "IdRing":
+        """Find the ranges, reading nothing but ``doc_id``."""
+        ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ids = docs.select(_ring_id().alias("id")).repartitionByRange(ranges, "id")
+        lasts = ids.groupBy(F.spark_partition_id()).agg(F.max("id")).collect()
+        return cls(sorted(last for _, last in lasts) or [0])
+
+    def with_next(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``next_<column>``, the value of the next document in descending order of id.
+
+        After the lowest id comes the highest. Null ids are lowest, ``text_hash`` breaks ties, and
+        rows equal in both are returned once.
+        """
+        count, home = len(self.last_ids), F.col("home")
+        is_last = _ring_id() == F.get(self._bounds(), home)
+        visits = F.when(is_last, F.array(home, (home + 1) % count)).otherwise(F.array(home))
+        window = Window.partitionBy("range").orderBy(F.desc("visiting"), *DOCUMENT_KEY)
+        place = F.struct("visiting", *DOCUMENT_KEY)
+        return (
+            rows.withColumn("home", self._range_of(_ring_id()))
+            .select(*rows.columns, F.posexplode(visits).alias("visiting", "range"))
+            .repartitionById(count, "range")
+            .withColumn(f"next_{column}", F.lag(column).over(window))
+            .withColumn("repeated", F.lag(place).over(window).eqNullSafe(place))
+            .where((F.col("visiting") == 0) & ~F.col("repeated"))
+            .select(*rows.columns, f"next_{column}")
+        )
+
+    def _range_of(self, doc_id: Column) -> Column:
+        """The number of ranges that end below the id, by binary search."""
+        steps = [1 << bit for bit in reversed(range(len(self.last_ids).bit_length()))]
+
+        def advance(passed: Column, step: Column) -> Column:
+            is_below = F.get(self._bounds(), passed + step - 1) < doc_id
+            return F.when(is_below, passed + step).otherwise(passed)
+
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    def _bounds(self) -> Column:
+        return F.expr(f"array({', '.join(f'{last}L' for last in self.last_ids)})")
+
+
+def _ring_id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
