@@ -28,8 +28,8 @@ from rosterflow.llm.batches import (
 from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
     MAX_BROADCAST_ROWS,
-    document_key,
     join_by_document,
+    keyed,
     most_frequent,
     settle,
 )
@@ -50,7 +50,7 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile, broadcast_words: int = 500
     table = word_table(docs, tokenizer)
     common = most_frequent(table, min(broadcast_words, MAX_BROADCAST_ROWS)).toArrow()
     abridged = annotate(
-        docs.select(*document_key(), "text"),
+        keyed(docs, "text"),
         _Abridger(common["word"].combine_chunks()),
         "shorthand string, rare array<string>",
         _words(),

@@ -31,8 +31,8 @@ from rosterflow.llm.batches import (
 )
 from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
-    document_key,
     join_by_document,
+    keyed,
     most_frequent,
     settle,
 )
@@ -163,7 +163,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     - ``unigram_score``: the log10 probability under the smoothed word counts alone, as a yardstick.
     """
     partial = annotate(
-        docs.select(*document_key(), "text"),
+        keyed(docs, "text"),
         model.tables.score,
         "n_tokens bigint, of_classes double, of_common double, rare array<string>",
     )

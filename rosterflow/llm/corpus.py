@@ -7,12 +7,14 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.operators.columns import with_column_once
 from rosterflow.settings import session_settings
 from rosterflow.workspace import stage
 
 # Together these tell documents apart, also where an id is null or was given to two texts.
 DOCUMENT_KEY = ("doc_id", "text_hash")
-NON_BLANK = r"[^\x20\x09-\x0D]+"
+# In Spark's patterns, white space is U+0009 to U+000D and U+0020.
+NON_BLANK = r"\S+"
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_WORD_BYTES = 64
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -28,9 +30,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
-def document_key() -> list[Column]:
-    """The columns of ``DOCUMENT_KEY``, computed from ``doc_id`` and ``text``."""
-    return [F.col("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
+def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Select ``DOCUMENT_KEY`` and ``columns``, which may use ``doc_id`` and ``text``."""
+    # Generated code computes a column where it is first used, which after an explode is per word.
+    hashed = with_column_once(docs.select("doc_id", "text"), "text_hash", F.xxhash64(whole_text()))
+    return hashed.select(*DOCUMENT_KEY, *columns)
 
 
 def is_held_out(folds: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
     broadcast_if_small,
-    document_key,
+    keyed,
     listed_documents,
     rolling_shingles,
     settle,
@@ -122,7 +122,7 @@ def _shared_shingles(suspects: DataFrame, candidates: DataFrame, index: DataFram
 
 
 def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
-    words = docs.select(*document_key(), _words())
+    words = keyed(docs, _words())
     shingles = reduce(DataFrame.union, (rolling_shingles(words, width) for width in widths))
     return shingles.select(*DOCUMENT_KEY, "shingle", F.xxhash64("shingle").alias("hash"))
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.corpus import NON_BLANK, whole_text
+from rosterflow.operators.columns import with_column_once
 
 # So many samples are drawn per row of the aggregation, which keeps its generated code small.
 BLOCK_SAMPLES = 8
@@ -62,11 +63,9 @@ def fingerprint_terms(terms: DataFrame, keys: Sequence[str], samples: int = 64)
     """The ``fingerprint`` per ``keys`` of any rows of ``term`` and positive ``weight``."""
     if samples <= 0 or samples % BLOCK_SAMPLES:
         raise ValueError(f"samples must be a positive multiple of {BLOCK_SAMPLES}")
-    drawn = terms.where(F.col("weight") > 0).select(
-        *keys,
-        F.xxhash64("term").alias("seed"),
-        F.when(F.col("weight") != 1, F.log("weight")).alias("log_weight"),
-    )
+    log_weight = F.when(F.col("weight") != 1, F.log("weight")).alias("log_weight")
+    per_term = F.struct(F.xxhash64("term").alias("seed"), log_weight)
+    drawn = with_column_once(terms.where("weight > 0"), "term", per_term).select(*keys, "term.*")
     drawn = drawn.withColumn("block", F.explode(F.lit(list(range(0, samples, BLOCK_SAMPLES)))))
     digits = [_digits(_least_key(F.col("block") + offset)) for offset in range(BLOCK_SAMPLES)]
     blocks = drawn.groupBy(*keys, "block").agg(F.concat(*digits).alias("digits"))

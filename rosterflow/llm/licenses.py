@@ -17,17 +17,19 @@ from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
     MAX_BROADCAST_ROWS,
     ascii_words,
-    document_key,
     join_by_document,
+    keyed,
     listed_documents,
     rolling_shingles,
     settle,
 )
 from rosterflow.llm.license_templates import PHRASES, TEMPLATES
+from rosterflow.operators.columns import with_column_once
 from rosterflow.workspace import small_table
 
-# ASCII digits and lower-case letters, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Listed singly they are matched far faster than as ranges.
+SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 GRAM_WORDS = 3
 # A shorter template is a name, which one other word could turn into that of another licence.
 MIN_WORDS_FOR_EDITS = 12
@@ -45,7 +47,7 @@ def scan_licenses(
     A mention is the ``label`` and ``first_word`` of one of the ``phrases``. A notice is a row of
     :func:`find_notices`. Both arrays are in the order of the text, and empty if there is none.
     """
-    words = docs.select(*document_key(), ascii_words(WORD).alias("words"))
+    words = keyed(docs, ascii_words(WORD).alias("words"))
     places = [_mentions(label, _split(phrase)) for label, phrase in phrases.items()]
     none = F.array().cast("array<struct<first_word: int, label: string>>")
     mentioned = words.select(
@@ -110,7 +112,7 @@ def _vote(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     gram = F.xxhash64("shingle").alias("gram")
     places = rolling_shingles(catalog.select("template", "words"), GRAM_WORDS)
     places = places.select("template", F.col("position").alias("offset"), gram)
-    words = docs.select(*document_key(), ascii_words(WORD).alias("words"))
+    words = keyed(docs, ascii_words(WORD).alias("words"))
     return (
         rolling_shingles(words, GRAM_WORDS)
         .select(*DOCUMENT_KEY, "position", gram)
@@ -154,7 +156,7 @@ def _verify(docs: DataFrame, spans: DataFrame, catalog: DataFrame) -> DataFrame:
     """The spans within the allowed edits of their template, with ``edits`` and ``last_word``."""
     span = F.struct(*spans.drop(*DOCUMENT_KEY).columns)
     per_document = spans.groupBy(*DOCUMENT_KEY).agg(F.collect_list(span).alias("spans"))
-    texts = docs.select(*document_key(), "text").dropDuplicates(list(DOCUMENT_KEY))
+    texts = keyed(docs, "text").dropDuplicates(list(DOCUMENT_KEY))
     quoted = F.slice("words", F.col("span.first_word") + 1, F.expr("span.end - span.first_word"))
 
     def spelt(words: str) -> Column:
@@ -162,8 +164,7 @@ def _verify(docs: DataFrame, spans: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.array_join(letters, "", null_replacement="?")
 
     return (
-        join_by_document(texts, per_document, "inner")
-        .select(*DOCUMENT_KEY, "spans", ascii_words(WORD).alias("words"))
+        with_column_once(join_by_document(texts, per_document, "inner"), "words", ascii_words(WORD))
         .withColumn("span", F.explode("spans"))
         .select(*DOCUMENT_KEY, "span.*", quoted.alias("quoted"))
         .join(F.broadcast(catalog), "template")

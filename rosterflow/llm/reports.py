@@ -16,9 +16,9 @@ from rosterflow.llm.batches import annotate, offsets_of, split_at
 from rosterflow.llm.class_model import score_texts, train_class_model
 from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
-    document_key,
     is_held_out,
     join_by_document,
+    keyed,
     read_table,
     settle,
     whole_text,
@@ -49,7 +49,7 @@ def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     half. ``near_edited`` and ``near_next`` are the fingerprint's likeness to those two texts: what
     a partial copy and an unrelated text score in this corpus, which helps to choose a threshold.
     """
-    docs = _documents(spark, data_dir).select(*document_key(), whole_text().alias("text"))
+    docs = keyed(_documents(spark, data_dir), whole_text().alias("text"))
     ring = IdRing.of(docs)
     length = F.length("text")
     half = F.shiftright(length, 1)

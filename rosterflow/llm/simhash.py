@@ -25,9 +25,10 @@ from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
     ascii_words,
     broadcast_if_small,
-    document_key,
+    keyed,
     rolling_shingles,
     settle,
+    whole_text,
 )
 from rosterflow.operators.components import connected_components
 
@@ -44,7 +45,7 @@ def simhashes(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     A bit is 1 if it is set in the XXH64 of more than half the word shingles, repeats included. A
     text of fewer words is one shingle, and a text without words has the fingerprint 0.
     """
-    words = docs.select(*document_key(), ascii_words().alias("words"))
+    words = keyed(docs, ascii_words().alias("words"))
     hashed = F.when(F.col("shingle") != "", F.xxhash64("shingle")).otherwise(0)
     shingles = rolling_shingles(words, shingle_words).select(*DOCUMENT_KEY, hashed.alias("hash"))
     # Each sum counts two bits, one in either half, as no text has 2^31 shingles.
@@ -88,7 +89,8 @@ def drop_near_duplicates(
     """One row of each group's first document, with all its columns unchanged."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
     keys = settle(firsts.select(F.struct(*DOCUMENT_KEY).alias("key")))
-    rows = docs.select(F.struct(*document_key()).alias("key"), F.struct("*").alias("row"))
+    key = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
 
 
