@@ -24,6 +24,7 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int, by_pattern: boole
 # For each attribute of a word, the distances of the words whose labels may depend on it.
 WINDOWS = {
     "shape": (-1, 0, 1),
+    "kinds": (-1, 0, 1),
     "size": (-1, 0, 1),
     "before": (0,),
     "after": (0,),
@@ -79,14 +80,16 @@ class Tagger:
         words = Words.of(texts)
         path = self.chain.viterbi(self.features.of(words), words.opens_line)
         found: list[list[Span]] = [[] for _ in texts]
-        for at in np.flatnonzero(path).tolist():
-            (kind, continues), spans = self.labels[path[at]], found[words.text[at]]
-            start, end = int(words.start[at]), int(words.start[at] + words.length[at])
-            if continues and not words.opens_line[at] and self.labels[path[at - 1]][0] == kind:
-                start = spans.pop()[1]
-            elif kind == "phone" and texts[words.text[at]].endswith(("+", "("), 0, start):
+        opening = [bool(kind) and not continues for kind, continues in self.labels]
+        onward = np.append(np.where(words.opens_line, 0, path), 0)
+        for first in np.flatnonzero(np.take(opening, path)).tolist():
+            kind, last, start = self.labels[path[first]][0], first, int(words.start[first])
+            while self.labels[onward[last + 1]] == (kind, True):
+                last += 1
+            if kind == "phone" and texts[words.text[first]].endswith(("+", "("), 0, start):
                 start -= 1
-            spans.append((kind, start, end))
+            end = int(words.start[last] + words.length[last])
+            found[words.text[first]].append((kind, start, end))
         return found
 
     def spans(self, texts: list[str]) -> list[list[tuple[str, int, int, bool]]]:
@@ -160,6 +163,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 def _attributes(words: Words) -> dict[str, np.ndarray]:
     return {
         "shape": words.shape,
+        "kinds": words.kinds,
         "size": np.minimum(words.length, 24) << 8 | words.kinds,
         "before": words.before,
         "after": words.after,

@@ -57,9 +57,12 @@ DECOYS = [
     *("{#4}-{#2}-{#2}", "{#2}:{#2}", "{#1}.{#1}", "version {#1}.{n}.{n}", "Version {#1}"),
     *("{w}.{w}.com/{w}", "{w}-{w}", "{w}_{w}", "{w}{#1}", "{W}{W}", "commit {x40}", "{w}{w}{w}"),
     *("{W} {W}", "{W} {W} {W} {W}", "is {W}", "at {W} {W}", "to {W}", "{W}: {W}", '"{w}"'),
+    *("{w}'s", "{W}'s", "{W}'ll", "{W} {W} {W} {W} {W} {W} {W} {W}", "{W}. {W}", "{W}. {W} {W}"),
+    *("{w}.{w}", "{W}.{W}", "{W}-{W}", "{X2}-{X2} {#1}.{#1}", "{X2} {X3}", "{w}/{w}", "{w}.{w}.{w}"),
     *("password {w}", "token {w}", "secret {w}", "name {w}", "dear {w}", "street", "{w}={n}"),
 ]
-ENDINGS = [""] * 12 + [",", ",", ".", ".", ";", "!", "?", " |", " -", "*", "#", "%", "&", "$"]
+FILLERS = ["{w}"] * 12 + ["{W}", "a", "at", "in", "is", "it", "my", "of", "the", "to"]
+ENDINGS = [""] * 12 + [",", ",", ".", ".", ".", ";", "!", "?", " |", " -", "*", "#", "%", "&", "$"]
 
 
 def starter_examples(spark: SparkSession, lines: int = 2000, seed: int = 0) -> DataFrame:
@@ -80,11 +83,19 @@ def _line(chance: random.Random) -> tuple[str, list[dict]]:
             spans.append({"kind": kind, "start": start, "end": start + len(value)})
             text += cue + value + '"' * cue.endswith('"')
         else:
-            text += _fill(chance.choice(DECOYS if draw < 0.35 else ["{w}"] * 5 + ["{W}"]), chance)
+            text += _filler(chance, DECOYS if draw < 0.35 else FILLERS, text[-2:] in ("", ". "))
         text += chance.choice(ENDINGS) + " "
     return text.upper() if chance.random() < 0.1 else text, spans
 
 
+def _filler(chance: random.Random, forms: list[str], opens_sentence: bool) -> str:
+    """Harmless words. Some sentences are a single word, which looks like a title before a name."""
+    words = _fill(chance.choice(forms), chance)
+    if opens_sentence and chance.random() < 0.4:
+        words += f". {_filler(chance, FILLERS, opens_sentence)}"
+    return words[0].upper() + words[1:] if opens_sentence else words
+
+
 def _fill(form: str, chance: random.Random) -> str:
     def draw(field: re.Match) -> str:
         sign, count = field.groups()
