@@ -56,10 +56,11 @@ class SparseMatrix:
         return cls(rows, *entries, (len(columns), width))
 
     def to_lists(self) -> list[pa.ListArray]:
-        """The columns and the values of each row. The entries must be in the order of their rows."""
-        offsets = np.searchsorted(self.rows, np.arange(self.shape[0] + 1))
+        """The columns and the values of each row."""
+        order = np.argsort(self.rows, kind="stable")
+        offsets = np.searchsorted(self.rows[order], np.arange(self.shape[0] + 1))
         entries = self.columns.astype(np.int32), self.values.astype(np.float32)
-        return [pa.ListArray.from_arrays(offsets, values) for values in entries]
+        return [pa.ListArray.from_arrays(offsets, values[order]) for values in entries]
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has one value per column."""

@@ -3,7 +3,8 @@
 Spark counts in how many toxic and clean texts each hashed n-gram occurs, over all labelled texts.
 An n-gram whose ratio cannot be told from chance is scaled by zero. A logistic regression on the
 scaled indicators is then fitted on a bounded sample. See Wang and Manning, "Baselines and bigrams"
-(2012). Characters instead of words catch inflected and run-together insults.
+(2012). Characters instead of words catch inflected and run-together insults. An n-gram has one
+indicator for occurring at all, and another for occurring often, which a long text does not by chance.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,12 @@ from rosterflow.llm.fitting import (
 )
 
 GRAM_LENGTHS = (3, 4, 5)
+# Longer n-grams are taken only where a word begins.
+STEM_LENGTHS = (6, 7, 8)
+# An n-gram occurs often if it is repeated, at least once per this many characters.
+OFTEN_CHARACTERS = 1500
 BUCKET_BITS = 22
+BUCKET_MASK = (1 << BUCKET_BITS) - 1
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A ratio is used if it is further from zero than this, after two standard errors are taken off.
 MIN_EVIDENCE = 0.5
@@ -43,11 +49,8 @@ class ScaledGrams:
 
     def features(self, texts: pa.Array) -> SparseMatrix:
         """One row per text, which holds the ratio of each bucket that occurs in it."""
-        found = []
-        for owners, buckets in _grams(texts):
-            used = np.flatnonzero(self._is_used[buckets])
-            found.append(owners[used] << BUCKET_BITS | buckets[used])
-        rows, buckets = np.divmod(_distinct(np.concatenate(found)), 1 << BUCKET_BITS)
+        found = _indicators(texts)
+        rows, buckets = np.divmod(found[self._is_used[found & BUCKET_MASK]], 1 << BUCKET_BITS)
         columns = np.searchsorted(self.buckets, buckets)
         return SparseMatrix(rows, columns, self.ratios[columns], (len(texts), len(self.buckets)))
 
@@ -136,28 +139,28 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's clean and toxic texts each bucket occurs."""
     counts = np.zeros((1 << BUCKET_BITS, 2), np.int32)
     for batch in bounded(batches):
-        found = [owners << BUCKET_BITS | buckets for owners, buckets in _grams(batch["text"])]
-        found = _distinct(np.concatenate(found))
+        found = _indicators(batch["text"])
         is_toxic = (batch["label"].to_numpy() > 0)[found >> BUCKET_BITS]
-        np.add.at(counts.reshape(-1), found % (1 << BUCKET_BITS) * 2 + is_toxic, np.int32(1))
+        np.add.at(counts.reshape(-1), (found & BUCKET_MASK) * 2 + is_toxic, np.int32(1))
     seen = np.flatnonzero(counts[:, 0] | counts[:, 1])
     yield pa.record_batch([seen, *counts[seen].T.astype(np.int64)], ["bucket", "clean", "toxic"])
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the text and the bucket of every n-gram. Texts get a space at both ends."""
+def _indicators(texts: pa.Array) -> np.ndarray:
+    """Each text's index above the bucket of each indicator that it has. Odd buckets mean often."""
     codes, starts = code_points([f" {text.lower()}" for text in texts.to_pylist()])
-    codes = np.maximum(codes[1:], ord(" "))
-    owners = np.repeat(np.arange(len(texts)), np.diff(starts, append=len(codes) + 1))
-    hashes = codes * HASH_MULTIPLIER
-    for length in range(2, max(GRAM_LENGTHS) + 1):
+    codes, sizes = np.maximum(codes[1:], ord(" ")), np.diff(starts, append=len(codes))
+    owners = np.repeat(np.arange(len(texts)) << BUCKET_BITS, sizes)
+    hashes, found = codes * HASH_MULTIPLIER, []
+    for length in range(2, max(STEM_LENGTHS) + 1):
         hashes = (hashes[:-1] + codes[length - 1 :]) * HASH_MULTIPLIER
-        if length in GRAM_LENGTHS:
-            within = owners[: len(hashes)] == owners[length - 1 :]
-            buckets = hashes[within] >> np.uint64(64 - BUCKET_BITS)
-            yield owners[length - 1 :][within], buckets.view(np.int64)
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values.sort()
-    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+        if length < min(GRAM_LENGTHS):
+            continue
+        taken = owners[: len(hashes)] == owners[length - 1 :]
+        if length in STEM_LENGTHS:
+            taken &= codes[: len(hashes)] == ord(" ")
+        buckets = (hashes[taken] >> 65 - BUCKET_BITS << 1).view(np.int64)
+        grams, counts = np.unique(owners[length - 1 :][taken] | buckets, return_counts=True)
+        is_often = (counts > 1) & (counts * OFTEN_CHARACTERS >= sizes[grams >> BUCKET_BITS])
+        found += [grams, grams[is_often] + 1]
+    return np.concatenate(found)
