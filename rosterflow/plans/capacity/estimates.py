@@ -94,7 +94,7 @@ def approx_distinct_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_payload_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of message size per topic and day, to set batch and message limits."""
-    return payload_sizes(Dataset(spark, data_dir, parsing=False).topic(name=None).read())
+    return payload_sizes(Dataset(spark, data_dir).topic(name=None).read())
 
 
 def approx_hot_emails(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,4 +50,4 @@ def audit_partitions(messages: DataFrame, late_after: timedelta = LATE_AFTER) ->
 
 def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every topic partition for skew, holes in its offsets and messages out of order."""
-    return audit_partitions(Dataset(spark, data_dir, parsing=False).topic(name=None).read())
+    return audit_partitions(Dataset(spark, data_dir).topic(name=None).read())

@@ -8,36 +8,25 @@ from rosterflow import schemas
 from rosterflow.sources.folders import Folder, stream_files
 from rosterflow.sources.topics import FolderTopic
 
-# Spark reads a table of a few megabytes with one or two tasks, yet parsing its JSON takes seconds.
-# Such a table is dealt out to more tasks. Larger ones split well and are never shuffled for this.
-SMALL_TABLE_BYTES = 16 << 20
-BYTES_PER_PARSING_TASK = 128 << 10
-
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with declared schemas.
-
-    Pass ``parsing=False`` for a job that parses few of the bodies and payloads, or none.
-    """
+    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, with declared schemas."""
 
     spark: SparkSession
     folder: str
-    parsing: bool = True
 
     def responses(self) -> DataFrame:
         """HTTP answers as landed. A row may have been landed more than once."""
-        return self._dealt_by_request(self._read("api_responses", schemas.RESPONSE_SCHEMA))
+        return self._read("api_responses", schemas.RESPONSE_SCHEMA)
 
     def response_stream(self) -> DataFrame:
         """The landed HTTP answers, as a stream of files."""
-        files = stream_files(self.spark, self._path("api_responses"), schemas.RESPONSE_SCHEMA)
-        return self._dealt_by_request(files)
+        return stream_files(self.spark, self._path("api_responses"), schemas.RESPONSE_SCHEMA)
 
     def topic(self, name: str | None = schemas.PROFILE_TOPIC) -> FolderTopic:
         """One topic of the broker's log, by default that of the profiles; ``None`` for all."""
-        table = "topic_messages"
-        return FolderTopic(self.spark, self._path(table), name, tasks=self._parsing_tasks(table))
+        return FolderTopic(self.spark, self._path("topic_messages"), name)
 
     def offset_log(self) -> DataFrame:
         """The offset ranges that the consumer planned and committed, per batch and partition."""
@@ -51,15 +40,6 @@ class Dataset:
         """The serving table, with one row per email."""
         return self._read("served_profiles", schemas.SERVED_SCHEMA)
 
-    def _dealt_by_request(self, responses: DataFrame) -> DataFrame:
-        tasks = self._parsing_tasks("api_responses")
-        return responses.repartition(tasks, "request_id") if tasks else responses
-
-    def _parsing_tasks(self, table: str) -> int | None:
-        size = Folder(self.spark, self._path(table)).size() if self.parsing else 0
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // BYTES_PER_PARSING_TASK)
-        return tasks if tasks > 1 and size < SMALL_TABLE_BYTES else None
-
     def _path(self, table: str) -> str:
         path = f"{self.folder}/{table}.parquet"
         if not Folder(self.spark, path).exists():

@@ -45,6 +45,6 @@ def archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy all topics into dated folders; return the manifest of what was stored."""
     folder = job_folder(spark, "archive_topic")
     archive = FolderTopic(spark, f"{folder}/archive", name=None)
-    topics = Dataset(spark, data_dir, parsing=False).topic(name=None)
+    topics = Dataset(spark, data_dir).topic(name=None)
     start_archiving(topics, archive.path, StreamRun(f"{folder}/checkpoint")).awaitTermination()
     return manifest(archive.read())

@@ -25,8 +25,8 @@ def plan_of(configure, capsys):
     return explain
 
 
-def test_parsing_happens_once_in_the_jvm_and_without_a_shuffle(spark, tiny_dir, plan_of):
-    dataset = Dataset(spark, tiny_dir)
+def test_parsing_happens_once_in_the_jvm_and_without_a_shuffle(spark, large_dir, plan_of):
+    dataset = Dataset(spark, large_dir)
     records = decode_keyed(dataset.topic().read()).where("city = 'Lyon' AND postcode > 0")
     profiles = flatten(valid_profiles(dataset.responses()))
     # The parse into nothing but ``unparsed`` is the syntax check, which only faulty payloads get.

@@ -98,7 +98,7 @@ def test_a_second_writer_is_noticed(spark, tmp_path, monkeypatch):
 
 def test_a_missing_input_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="topic_messages"):
-        Dataset(spark, str(tmp_path), parsing=False).topic()
+        Dataset(spark, str(tmp_path)).topic()
 
 
 def test_work_goes_to_the_sessions_checkpoint_folder(spark):
