@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 DECIMAL_NUMERAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # How Spark's parser spells a number that is not finite when it is asked for text.
 NON_FINITE_NUMBERS = ('"NaN"', '"Infinity"', '"-Infinity"')
+RESPELT_NUMBER = r'\A(-?[0-9]+\.[0-9E-]+|"NaN"|"-?Infinity")\z'
 
 
 def parse_strictly(text: Column, schema: str, otherwise: Callable[[Column], Column]) -> Column:
@@ -67,13 +68,31 @@ def as_int(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def number_from_text(text: Column) -> Column:
-    """The 64-bit value of a JSON number or a quoted decimal numeral that was read as text."""
+def value_as_sent(document: Column, key: str) -> Column:
+    """A top-level value as a variant. Unlike ``parse_json``, this accepts single quotes and NaN."""
+    return F.from_json(document, f"{key} variant")[key]
+
+
+def number_from_text(text: Column, as_sent: Column) -> Column:
+    """The 64-bit value of a JSON number or a quoted decimal numeral that was read as text.
+
+    The variant ``as_sent`` is computed only where a string could pass for a number that is not finite.
+    """
+    non_finite = F.when(is_number(as_sent), F.btrim(text, F.lit('"')).try_cast("double"))
     return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double")).when(
-        text.isin(*NON_FINITE_NUMBERS), F.btrim(text, F.lit('"')).try_cast("double")
+        text.isin(*NON_FINITE_NUMBERS), non_finite
     )
 
 
+def as_written(text: Column, document: Column, key: str) -> Column:
+    """Undo the respelling of a top-level number that was read as text, as of ``12.50`` or ``1E2``."""
+    tokens = F.regexp_extract_all(document, F.lit(rf"""{key}["']\s*:\s*([-+.\w]+)"""))
+    value = F.btrim(text, F.lit('"')).try_cast("double")
+    token = F.get(F.filter(tokens, lambda token: token.try_cast("double") == value), 0)
+    may_be_respelt = (F.ascii(text) <= ord("9")) & text.rlike(RESPELT_NUMBER)
+    return F.coalesce(F.when(may_be_respelt & is_number(value_as_sent(document, key)), token), text)
+
+
 def keep_fraction(value: Column) -> Column:
     """The same value, in a form that prints ``12.0`` as ``12.0``.
 

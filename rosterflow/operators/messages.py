@@ -51,9 +51,9 @@ def record_field(field: str) -> Column:
     if field not in COORDINATES:
         return value
     # Spark's parser also takes the strings "NaN" and "Infinity", so look at those rows again.
-    as_sent = F.try_variant_get(F.try_parse_json(payload_text()), f"$.{field}", "variant")
+    as_sent = json_values.value_as_sent(payload_text(), field)
     is_plain = value.isNull() | json_values.is_finite(value)
-    return F.when(is_plain, value).when(~json_values.is_string(as_sent), value).alias(field)
+    return F.when(is_plain, value).when(json_values.is_number(as_sent), value).alias(field)
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

@@ -45,24 +45,27 @@ def with_results(responses: DataFrame) -> DataFrame:
 
 def with_first_profile(responses: DataFrame) -> DataFrame:
     """Add the columns of :func:`with_results`, the first ``result`` and its twelve values."""
-    return _with_values(with_results(responses).withColumn("result", F.get("results", 0)))
+    return _with_values(with_results(responses).withColumn("result", F.get("results", 0)), F.lit(0))
 
 
 def with_every_profile(responses: DataFrame) -> DataFrame:
     """Give one row per element of ``results``, with its ``result_index`` and twelve values."""
     elements = F.posexplode("results").alias("result_index", "result")
-    return _with_values(with_results(responses).select("*", elements))
+    return _with_values(with_results(responses).select("*", elements), F.col("result_index"))
 
 
-def _with_values(rows: DataFrame) -> DataFrame:
+def _with_values(rows: DataFrame, index: Column) -> DataFrame:
     """Lift the twelve paths of ``result``: text, numeric coordinates and the postcode as sent."""
+
+    def coordinate(axis: str) -> Column:
+        results = json_values.value_as_sent(F.col("body"), "results").try_cast("array<variant>")
+        as_sent = F.try_variant_get(F.get(results, index), f"$.{PROFILE_PATHS[axis]}", "variant")
+        return json_values.number_from_text(sent[axis], as_sent).alias(axis)
+
     sent = {name: F.expr(f"result.{path}") for name, path in PROFILE_PATHS.items()}
     postcode = sent["postcode"]
     postcode = F.when(json_values.has_value(postcode), json_values.keep_fraction(postcode))
-    converted = F.struct(
-        postcode.alias("postcode"),
-        *(json_values.number_from_text(sent[axis]).alias(axis) for axis in COORDINATES),
-    )
+    converted = F.struct(postcode.alias("postcode"), *map(coordinate, COORDINATES))
     typed = {name: F.expr(f"converted.{name}") for name in ("postcode", *COORDINATES)}
     return with_column_once(rows, "converted", converted).withColumns(sent | typed)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.json_values import number_from_text
+from rosterflow.functions.json_values import as_written, number_from_text, value_as_sent
 from rosterflow.operators.messages import payload_text
 from rosterflow.schemas import COORDINATES, POSITION, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
@@ -18,7 +18,10 @@ def decode_wide(messages: DataFrame) -> DataFrame:
 
     def value(field: str) -> Column:
         texts = [F.col(f"last_values.{field}"), F.col("entries")[field]]
-        return F.coalesce(*(map(number_from_text, texts) if field in COORDINATES else texts))
+        if field not in COORDINATES:
+            return as_written(F.coalesce(*texts), payload_text(), field)
+        as_sent = value_as_sent(payload_text(), field)
+        return F.coalesce(*(number_from_text(text, as_sent) for text in texts))
 
     # Of a key that comes twice a map gives the first value, but the standard decoding the last.
     repeats_a_key = F.size(F.array_distinct(F.map_keys("entries"))) < F.size("entries")

@@ -10,12 +10,20 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from rosterflow.operators.messages import decode, encode_record
+from rosterflow.plans.quality.message_fields import message_field_quality
 from rosterflow.plans.steps.producing import encoded_profiles, flat_profiles
 from rosterflow.plans.topic.lossless import decode_wide
 from rosterflow.schemas import COORDINATES, RECORD_FIELDS
+from rosterflow.streaming.dead_letters import check_messages
 from tests.feeds import START, message, record, sendable
 
 NOTHING = dict.fromkeys(RECORD_FIELDS)
+NEAR_JSON = [
+    "{'latitude':'NaN'}",
+    '{"latitude":"NaN","longitude":NaN}',
+    '{"latitude":"-Infinity","city":"a","city":"b"} more',
+    {"latitude": '"NaN"'},
+]
 
 
 @pytest.fixture
@@ -74,6 +82,32 @@ def test_single_quotes_nan_and_trailing_text_are_accepted(messages_of, decoder):
     assert math.isnan(odd["latitude"]) and odd["longitude"] == -math.inf
 
 
+@pytest.mark.parametrize("decoder", [decode, decode_wide])
+def test_a_quoted_nan_is_no_number_in_near_json_either(messages_of, decoder):
+    decoded = fields_of(decoder(messages_of(*NEAR_JSON)))
+    assert [row["latitude"] for row in decoded] == [None] * len(NEAR_JSON)
+    assert math.isnan(decoded[1]["longitude"])
+
+
+def test_the_audits_agree_with_the_decoding_on_near_json(spark, dataset_of):
+    dataset = dataset_of(topic_messages=[message(*each) for each in enumerate(NEAR_JSON)])
+    messages = dataset.topic().read()
+    decoded, wide = fields_of(decode(messages)), fields_of(decode_wide(messages))
+    for row in message_field_quality(spark, dataset.folder).collect():
+        read = [at for at, each in enumerate(decoded) if each[row.field_name] is not None]
+        assert row.readable == len(read)
+        assert all(wide[at][row.field_name] is not None for at in read)
+    assert {row.reason for row in check_messages(messages).collect()} == {"wrong_type"}
+
+
+def test_the_wide_decoding_keeps_numbers_as_they_were_written(messages_of):
+    tokens = ["1e400", "12.50", "1E2", "-0.10", "12.0", "NaN", "7"]
+    sent = [f'{{"a": {{"postcode": 1.5}}, "postcode": {n}, "city" : {n}}}' for n in tokens]
+    decoded = fields_of(decode_wide(messages_of(*sent, {"postcode": '"NaN"', "city": "1.50"})))
+    expected = [*zip(tokens, tokens, strict=True), ('"NaN"', "1.50")]
+    assert [(row["postcode"], row["city"]) for row in decoded] == expected
+
+
 def test_both_decodings_agree_on_a_key_that_comes_twice(messages_of):
     twice = '"email": null, "email": "b", "city": "a", "city": "b", "latitude": 1, "latitude": "?"'
     messages = messages_of(f"{{{twice}}}")

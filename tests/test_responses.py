@@ -47,6 +47,10 @@ def test_faults_name_every_bad_path(responses_of):
         json.dumps({"Results": [profile()]}): [("results", "no_result")],
         body(profile(postcode=None)): [("location.postcode", "missing")],
         body(profile(latitude=None)): [(latitude, "missing")],
+        body(profile(latitude='"NaN"')): [(latitude, "not_numeric")],
+        body(profile(latitude='"Infinity"')): [(latitude, "not_numeric")],
+        body(profile(latitude='"-Infinity"')): [(latitude, "not_numeric")],
+        body(profile(latitude=12345)).replace("12345", "1e400"): [],
         body(profile(latitude="", title=ABSENT)): [
             ("name.title", "missing"),
             (latitude, "not_numeric"),
