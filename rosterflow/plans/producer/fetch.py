@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.responses import SINGLE_SPACING, Spacing, is_valid, with_first_profile
 from rosterflow.plans.producer.publish import publish_valid
-from rosterflow.schemas import RESPONSE_SCHEMA
+from rosterflow.schemas import LANDED_SCHEMA
 from rosterflow.sources.http import HttpSource
 from rosterflow.sources.tables import ParquetTable, new_label
 from rosterflow.sources.topics import Topic
@@ -27,7 +27,7 @@ def plan_requests(
 
 def landing_table(spark: SparkSession, path: str) -> ParquetTable:
     """The table of raw answers at ``path``."""
-    return ParquetTable(spark, path, RESPONSE_SCHEMA)
+    return ParquetTable(spark, path, LANDED_SCHEMA)
 
 
 def land_responses(requests: DataFrame, service: HttpSource, landing: ParquetTable) -> None:
@@ -39,12 +39,13 @@ def land_responses(requests: DataFrame, service: HttpSource, landing: ParquetTab
 
 def landing_manifest(landed: DataFrame) -> DataFrame:
     """Describe each landed answer by its status and the length and SHA-256 of its body."""
+    received = F.coalesce("raw_body", F.col("body").cast("binary"))
     return landed.select(
         "request_id",
         "run_id",
         "http_status",
-        F.octet_length("body").cast("bigint").alias("body_bytes"),
-        F.sha2("body", 256).alias("body_sha256"),
+        F.octet_length(received).cast("bigint").alias("body_bytes"),
+        F.sha2(received, 256).alias("body_sha256"),
     )
 
 

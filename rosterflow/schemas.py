@@ -67,6 +67,8 @@ RESPONSE_SCHEMA = (
     "request_id bigint, run_id bigint, fetched_at timestamp, http_status int, elapsed_ms int, "
     "body string"
 )
+# A body that did not come as UTF-8 is also landed byte for byte.
+LANDED_SCHEMA = f"{RESPONSE_SCHEMA}, raw_body binary"
 MESSAGE_SCHEMA = (
     f"topic string, {POSITION_SCHEMA}, msg_timestamp timestamp, timestamp_type int, "
     "msg_key binary, msg_value binary"

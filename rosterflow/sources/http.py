@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
 from string import Formatter
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterflow.schemas import RESPONSE_SCHEMA
+from rosterflow.schemas import LANDED_SCHEMA
 
 Request = Mapping[str, Any]
-Transport = Callable[[str, Request, float], tuple[int, str | None]]
-"""Takes a URL, the planned request and a timeout in seconds, and returns status and body.
+Transport = Callable[[str, Request, float], tuple]
+"""Takes a URL, the planned request and a timeout in seconds, and returns an :class:`Answer`'s values.
 
 It raises ``OSError`` if no answer comes.
 """
@@ -32,14 +32,31 @@ RETRIED_STATUSES = frozenset({429, 500, 502, 503, 504})
 ANSWERS_PER_BATCH = 1024
 
 
-def http_get(url: str, request: Request, timeout: float) -> tuple[int, str]:
-    """The default transport: a GET whose answer is returned whatever its status."""
+class Answer(NamedTuple):
+    """``raw_body`` has the bytes as they came, unless they are just ``body`` in UTF-8."""
+
+    http_status: int | None
+    body: str | None
+    raw_body: bytes | None = None
+
+
+def http_get(url: str, request: Request, timeout: float) -> Answer:
+    """The default transport: a GET whose answer is returned whatever its status.
+
+    The body is read in its declared character set, or UTF-8. If that fails, only its bytes are kept.
+    """
     try:
         answer = urlopen(url, timeout=timeout)
     except HTTPError as error_answer:
         answer = error_answer
     with answer:
-        return answer.status, answer.read().decode("utf-8", errors="replace")
+        raw = answer.read()
+    charset = answer.headers.get_content_charset("utf-8") if answer.headers else "utf-8"
+    try:
+        body = raw.decode(charset)
+        return Answer(answer.status, body, None if body.encode() == raw else raw)
+    except (UnicodeError, LookupError):
+        return Answer(answer.status, None, raw)
 
 
 @dataclass(frozen=True)
@@ -70,7 +87,7 @@ class HttpSource:
         A request that got no answer has a null status. Every action on the result calls the
         service again, so write it before using it.
         """
-        schema = to_arrow_schema(StructType.fromDDL(RESPONSE_SCHEMA))
+        schema = to_arrow_schema(StructType.fromDDL(LANDED_SCHEMA))
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(self.threads) as pool:
@@ -83,8 +100,8 @@ class HttpSource:
 
         # Sending this module's code along spares the executors an installed copy of the library.
         cloudpickle.register_pickle_by_value(sys.modules[__name__])
-        spread = requests.dropDuplicates(["request_id"]).repartition(self.tasks, "request_id")
-        return spread.mapInArrow(fetch_partition, RESPONSE_SCHEMA)
+        spread = requests.repartition(self.tasks, "request_id").dropDuplicates(["request_id"])
+        return spread.mapInArrow(fetch_partition, LANDED_SCHEMA)
 
     def _answer(self, request: Request) -> dict[str, Any]:
         url = self._url(request)
@@ -93,18 +110,17 @@ class HttpSource:
                 time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
             started = time.monotonic()
             try:
-                status, body = self.transport(url, request, self.timeout_seconds)
+                answer = Answer(*self.transport(url, request, self.timeout_seconds))
             except (OSError, HTTPException):
-                status, body = None, None
-            if status is not None and status not in RETRIED_STATUSES:
+                answer = Answer(None, None)
+            if answer.http_status is not None and answer.http_status not in RETRIED_STATUSES:
                 break
         return {
             "request_id": request["request_id"],
             "run_id": request["run_id"],
             "fetched_at": datetime.now(UTC),
-            "http_status": status,
             "elapsed_ms": int((time.monotonic() - started) * 1000),
-            "body": body,
+            **answer._asdict(),
         }
 
     def _url(self, request: Request) -> str:

@@ -6,6 +6,8 @@ import uuid
 from pathlib import Path
 from urllib.error import HTTPError
 
+import pytest
+
 from rosterflow.plans.producer.fetch import (
     failed_requests,
     fetch_and_publish,
@@ -86,7 +88,19 @@ def test_the_default_transport_returns_error_answers_too(monkeypatch):
         raise HTTPError(url, 503, "busy", None, io.BytesIO(f"é {timeout}".encode()))
 
     monkeypatch.setattr(http, "urlopen", refuse)
-    assert http.http_get("https://profiles.example/", {}, 2.0) == (503, "é 2.0")
+    assert http.http_get("https://profiles.example/", {}, 2.0) == (503, "é 2.0", None)
+
+
+@pytest.mark.parametrize(
+    ("declared", "text"), [(";charset=latin-1", "café"), ("", None), (";charset=unknown", None)]
+)
+def test_a_body_that_is_not_utf8_is_landed_without_loss(spark, tmp_path, declared, text):
+    # A data URL holds its own answer, so the real transport runs without a network.
+    service = HttpSource(f"data:text/html{declared},caf%E9", tasks=1)
+    landing = landing_table(spark, str(tmp_path))
+    land_responses(plan_requests(spark, per_run=1), service, landing)
+    assert landing.read().select("body", "raw_body").collect() == [(text, b"caf\xe9")]
+    assert landing_manifest(landing.read()).first().body_bytes == 4
 
 
 def test_a_run_that_failed_after_landing_is_finished_without_fetching_again(spark, tmp_path):
