@@ -14,11 +14,16 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def instant(moment: date | datetime) -> Column:
-    """A timestamp literal. A date stands for its first moment, and a naive time is UTC."""
+def as_utc(moment: date | datetime) -> datetime:
+    """A time with a zone. A date stands for its first moment, and a naive time is UTC."""
     if not isinstance(moment, datetime):
         moment = datetime.combine(moment, time.min)
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def instant(moment: date | datetime) -> Column:
+    """The timestamp literal of :func:`as_utc`."""
+    return F.lit(as_utc(moment))
 
 
 def floor_time(timestamp: Column | str, step: timedelta) -> Column:

@@ -35,8 +35,7 @@ def publish_days(
     """Publish the valid responses of one day, or of a range of days with both ends included.
 
     Days in the ledger are skipped, and no day outside the range is caught up. If an earlier call
-    failed between publishing and its ledger entry, a topic that keeps the producer's timestamps
-    is sent only what it lacks; any other gets those messages again.
+    failed between publishing and its ledger entry, the topic is sent only what it lacks.
     """
 
     end = (last_day or first_day) + timedelta(days=1)
@@ -51,10 +50,9 @@ def publish_days(
 
     with cached(screen_valid(of_open_days(responses, "fetched_at"), spacing)) as screened:
         messages = accepted_messages(screened)
-        if topic.keeps_timestamps:
-            sent = of_open_days(topic.read(), "msg_timestamp").select(*messages.columns)
-            if not sent.isEmpty():
-                messages = stage(messages).exceptAll(sent)
+        sent = of_open_days(topic.read_since(first_day), "msg_timestamp").select(*messages.columns)
+        if not sent.isEmpty():
+            messages = stage(messages).exceptAll(sent)
         topic.write(messages)
         ledger.write(_ledger_entries(screened))
 

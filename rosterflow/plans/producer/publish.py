@@ -120,7 +120,7 @@ def publish_until_failure(
         stops = report.written(label).selectExpr("run_id AS stopped_run", "failed_request")
         is_cut_off = F.expr("run_id = stopped_run AND request_id >= failed_request")
         in_time = screened.join(stops, is_cut_off, "left_anti")
-        topic.write(accepted_messages(in_time.sort("request_id")), label)
+        topic.write(accepted_messages(in_time.sortWithinPartitions("request_id")), label)
 
 
 def republish(served: DataFrame, topic: Topic) -> None:

@@ -10,39 +10,28 @@ from rosterflow.operators.messages import decode
 from rosterflow.schemas import POSITION, RECORD_FIELDS
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import job_folder, stage
+from rosterflow.sources.topics import Topic
+from rosterflow.workspace import job_folder
 
 DEFAULT_START = datetime(2024, 9, 18, tzinfo=UTC)
 DEFAULT_END = datetime(2024, 9, 20, tzinfo=UTC)
 
 
-def stretch_between(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def stretch_between(topic: Topic, start: datetime, end: datetime) -> DataFrame:
     """The messages that a consumer reads if it seeks to ``start`` and stops at ``end``.
 
     As with a broker, a time stands for the lowest offset stamped at or after it. Late messages
     inside the stretch therefore count, and adjoining stretches neither overlap nor leave a gap.
     """
     stamped, offset = F.col("msg_timestamp"), F.col("msg_offset")
-    bounds = stage(
-        messages.where(stamped >= instant(start))
-        .groupBy("msg_partition")
-        .agg(
-            F.min(offset).alias("start_offset"),
-            F.min(F.when(stamped >= instant(end), offset)).alias("end_offset"),
-        )
-    )
-    # Everything below the end offset is stamped before the end, so the scan can skip the rest.
-    return (
-        messages.where(stamped < instant(end))
-        .join(bounds, "msg_partition")
-        .where("msg_offset >= start_offset AND (end_offset IS NULL OR msg_offset < end_offset)")
-        .select(*messages.columns)
-    )
-
-
-def replay(messages: DataFrame, start: datetime, end: datetime, table_path: str) -> DataFrame:
+    bounds = topic.read_since(start).groupBy("msg_partition")
+    bounds = bounds.agg(F.min(offset), F.min(F.when(stamped >= instant(end), offset))).collect()
+    return topic.read_ranges({partition: (first, until) for partition, first, until in bounds})
+
+
+def replay(topic: Topic, start: datetime, end: datetime, table_path: str) -> DataFrame:
     """Decode a stretch of the topic into the table at ``table_path``, replacing what it held."""
-    records = decode(stretch_between(messages, start, end))
+    records = decode(stretch_between(topic, start, end))
     return save_table(records.select(*POSITION, "msg_timestamp", *RECORD_FIELDS), table_path)
 
 
@@ -54,5 +43,5 @@ def replay_time_range(
     end: datetime = DEFAULT_END,
 ) -> DataFrame:
     """Decode the messages between two points in time into a separate table, and return it."""
-    messages = Dataset(spark, data_dir).topic().read()
-    return replay(messages, start, end, job_folder(spark, "replay_time_range"))
+    topic = Dataset(spark, data_dir).topic()
+    return replay(topic, start, end, job_folder(spark, "replay_time_range"))

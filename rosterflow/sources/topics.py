@@ -5,13 +5,19 @@ Both give rows of ``schemas.MESSAGE_SCHEMA``, so every job runs unchanged on eit
 
 import json
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
+from datetime import date, datetime
+from functools import partial
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from rosterflow.functions.conditions import any_of
+from rosterflow.functions.times import as_utc, instant
 from rosterflow.schemas import HEADERS_SCHEMA, MESSAGE_SCHEMA, PROFILE_TOPIC
 from rosterflow.sources.folders import Folder, stream_files
 from rosterflow.sources.tables import ParquetTable
@@ -28,7 +34,13 @@ KAFKA_COLUMNS = {
 }
 MESSAGE_COLUMNS = tuple(KAFKA_COLUMNS.values())
 
+# For each partition, the first offset and that before which to stop, or ``None`` for the end.
+OffsetRanges = Mapping[int, tuple[int, int | None]]
+
 KAFKA_EARLIEST_OFFSET = -2
+KAFKA_LATEST_OFFSET = -1
+# Spark's Kafka sink cannot set a record's time, so it travels in this header, in microseconds.
+TIME_HEADER = "produced_at"
 # A busy partition is read by several tasks, and a backlog in several micro-batches.
 KAFKA_MESSAGES_PER_TASK = 1_000_000
 KAFKA_BATCH_PER_CORE = 10_000_000
@@ -40,12 +52,15 @@ OFFSETS_PER_WRITE = 1 << 33
 class Topic(Protocol):
     """A replayable log of messages."""
 
-    # Whether a message is read back with the ``msg_timestamp`` that it was written with.
-    keeps_timestamps: ClassVar[bool]
-
     def read(self) -> DataFrame:
         """All retained messages, as a table."""
 
+    def read_since(self, time: date | datetime) -> DataFrame:
+        """The messages stamped at or after ``time``, without reading the older part of the log."""
+
+    def read_ranges(self, ranges: OffsetRanges) -> DataFrame:
+        """The messages in a range of offsets per partition, without reading the others."""
+
     def stream(self, start: DataFrame | None = None) -> DataFrame:
         """The messages as a stream, from the earliest or from those in ``start``.
 
@@ -54,7 +69,7 @@ class Topic(Protocol):
         """
 
     def write(self, messages: DataFrame, label: str | None = None) -> None:
-        """Publish the ``msg_value`` of each row, and raise if that fails."""
+        """Publish each row's ``msg_value`` with its ``msg_timestamp``, and raise if that fails."""
 
 
 @dataclass(frozen=True)
@@ -64,8 +79,6 @@ class FolderTopic:
     ``options`` go to Spark's file source, for example ``maxFilesPerTrigger``.
     """
 
-    keeps_timestamps: ClassVar[bool] = True
-
     spark: SparkSession
     path: str
     name: str | None = PROFILE_TOPIC
@@ -78,10 +91,21 @@ class FolderTopic:
         reader = self.spark.read.schema(self._schema()).options(**self._options())
         return self._subscribed(reader.parquet(*paths))
 
+    def read_since(self, time: date | datetime) -> DataFrame:
+        """The messages stamped at or after ``time``."""
+        return self.read().where(F.col("msg_timestamp") >= instant(time))
+
+    def read_ranges(self, ranges: OffsetRanges) -> DataFrame:
+        """The messages in the ranges, which reach the scan as literal bounds."""
+        return self.read().where(_within(ranges))
+
     def stream(self, start: DataFrame | None = None) -> DataFrame:
         """The messages of each file as it arrives."""
         files = stream_files(self.spark, self.path, self._schema(), **self._options())
-        return _from_offsets(self._subscribed(files), start)
+        if offsets := _starting_offsets(start):
+            is_due = _within({partition: (first, None) for partition, first in offsets.items()})
+            files = files.where(is_due | ~F.col("msg_partition").isin(*offsets))
+        return self._subscribed(files)
 
     def write(self, messages: DataFrame, label: str | None = None) -> None:
         """Append ``messages`` once per label, keeping the message columns that they have.
@@ -117,13 +141,10 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, reached through Spark's Kafka connector.
 
-    ``options`` go to the connector and override those set here. Given the number of
-    ``partitions``, a stream seeks to its starting offsets; otherwise it reads up to them and skips
-    what it read.
+    ``options`` go to the connector and override those set here. To seek, the connector must be
+    told every partition, so the broker is asked for their number unless ``partitions`` gives it.
     """
 
-    keeps_timestamps: ClassVar[bool] = False
-
     spark: SparkSession
     servers: str
     name: str = PROFILE_TOPIC
@@ -133,18 +154,47 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         """All retained messages, as a table."""
-        reader = self.spark.read.format("kafka").options(**self._source_options(None))
-        return self._renamed(reader.load())
+        return self._load(self.spark.read)
+
+    def read_since(self, time: date | datetime) -> DataFrame:
+        """The messages stamped at or after ``time``. None of them reached the broker before it."""
+        messages = self._load(
+            self.spark.read,
+            startingTimestamp=str(int(as_utc(time).timestamp() * 1000)),
+            startingOffsetsByTimestampStrategy="latest",
+        )
+        return messages.where(F.col("msg_timestamp") >= instant(time))
+
+    def read_ranges(self, ranges: OffsetRanges) -> DataFrame:
+        """The messages in the ranges, for which the connector seeks."""
+        if not ranges:
+            return self.read().limit(0)
+        starts = {partition: first for partition, (first, _) in ranges.items()}
+        ends = {key: KAFKA_LATEST_OFFSET if end is None else end for key, (_, end) in ranges.items()}
+        return self._load(
+            self.spark.read,
+            assign=json.dumps({self.name: list(ranges)}),
+            startingOffsets=json.dumps({self.name: starts}),
+            endingOffsets=json.dumps({self.name: ends}),
+        )
 
     def stream(self, start: DataFrame | None = None) -> DataFrame:
         """Subscribe to the topic. A stream's checkpoint, once it exists, decides where to go on."""
         batch_size = KAFKA_BATCH_PER_CORE * self.spark.sparkContext.defaultParallelism
-        options = {"maxOffsetsPerTrigger": str(batch_size), **self._source_options(start)}
-        reader = self.spark.readStream.format("kafka").options(**options)
-        return _from_offsets(self._renamed(reader.load()), start)
+        options = {"maxOffsetsPerTrigger": str(batch_size)}
+        if offsets := _starting_offsets(start):
+            partitions = range(self.partitions or self._ask_for_partitions())
+            every = {number: offsets.get(number, KAFKA_EARLIEST_OFFSET) for number in partitions}
+            options["startingOffsets"] = json.dumps({self.name: every})
+        return self._load(self.spark.readStream, **options)
 
     def write(self, messages: DataFrame, label: str | None = None) -> None:
-        """Send key, value, partition and headers, at least once. The broker assigns the rest."""
+        """Send key, value, partition, time and headers, at least once. The broker gives offsets."""
+        if "msg_timestamp" in messages.columns:
+            headers = number_headers(**{TIME_HEADER: F.unix_micros("msg_timestamp")})
+            if "headers" in messages.columns:
+                headers = F.concat(F.coalesce("headers", F.array()), headers)
+            messages = messages.withColumn("headers", headers)
         sent = {
             "msg_key": F.col("msg_key").alias("key"),
             "msg_value": F.col("msg_value").alias("value"),
@@ -158,25 +208,36 @@ class KafkaTopic:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _source_options(self, start: DataFrame | None) -> dict[str, str]:
-        starting = "earliest"
-        if start is not None and self.partitions is not None:
-            known = start.where(F.col("msg_partition").between(0, self.partitions - 1))
-            offsets = dict.fromkeys(range(self.partitions), KAFKA_EARLIEST_OFFSET)
-            offsets.update(known.select("msg_partition", "start_offset").collect())
-            starting = json.dumps({self.name: offsets})
-        return {
-            "subscribe": self.name,
-            "startingOffsets": starting,
+    def _load(self, reader: DataFrameReader | DataStreamReader, **position: str) -> DataFrame:
+        options = {
+            **({} if "assign" in position else {"subscribe": self.name}),
+            "startingOffsets": "earliest",
             "maxRecordsPerPartition": str(KAFKA_MESSAGES_PER_TASK),
-            "includeHeaders": str(self.headers).lower(),
+            "includeHeaders": "true",
+            **position,
             **self._connection(),
         }
-
-    def _renamed(self, records: DataFrame) -> DataFrame:
-        messages = records.withColumnsRenamed(KAFKA_COLUMNS)
-        messages = messages.withColumn("msg_partition", F.col("msg_partition").cast("bigint"))
-        return messages.select(*MESSAGE_COLUMNS, *(["headers"] if self.headers else []))
+        produced_at = F.timestamp_micros(header_number(TIME_HEADER))
+        return (
+            reader.format("kafka")
+            .options(**options)
+            .load()
+            .withColumnsRenamed(KAFKA_COLUMNS)
+            .withColumn("msg_partition", F.col("msg_partition").cast("bigint"))
+            .withColumn("msg_timestamp", F.coalesce(produced_at, "msg_timestamp"))
+            .select(*MESSAGE_COLUMNS, *(["headers"] if self.headers else []))
+        )
+
+    def _ask_for_partitions(self) -> int:
+        """Ask the broker, through the Kafka client that comes with the connector."""
+        java = partial(getattr, self.spark._jvm)
+        settings = java("java.util.Properties")()
+        for name, value in self._connection().items():
+            if name.startswith("kafka."):
+                settings.setProperty(name.removeprefix("kafka."), value)
+        with closing(java("org.apache.kafka.clients.admin.AdminClient").create(settings)) as admin:
+            described = admin.describeTopics([self.name]).allTopicNames().get()
+            return described[self.name].partitions().size()
 
 
 def number_headers(**numbers: Column) -> Column:
@@ -189,12 +250,18 @@ def number_headers(**numbers: Column) -> Column:
 
 
 def header_number(key: str) -> Column:
-    """The number that :func:`number_headers` stored under ``key``."""
-    return F.map_from_entries("headers")[key].cast("string").cast("bigint")
+    """The last number that :func:`number_headers` stored under ``key``, or null."""
+    entry = F.try_element_at(F.filter("headers", lambda header: header["key"] == key), F.lit(-1))
+    return entry["value"].cast("string").try_cast("bigint")
+
+
+def _starting_offsets(start: DataFrame | None) -> dict[int, int]:
+    return {} if start is None else dict(start.select("msg_partition", "start_offset").collect())
+
 
+def _within(ranges: OffsetRanges) -> Column:
+    def holds(partition: int, first: int, end: int | None) -> Column:
+        onward = (F.col("msg_partition") == partition) & (F.col("msg_offset") >= first)
+        return onward if end is None else onward & (F.col("msg_offset") < end)
 
-def _from_offsets(messages: DataFrame, start: DataFrame | None) -> DataFrame:
-    if start is None:
-        return messages
-    is_due = F.col("start_offset").isNull() | (F.col("msg_offset") >= F.col("start_offset"))
-    return messages.join(start, "msg_partition", "left").where(is_due).select(*messages.columns)
+    return any_of([holds(partition, *bounds) for partition, bounds in sorted(ranges.items())])

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from rosterflow.cli import open_table, open_topic
-from rosterflow.sources.topics import KAFKA_COLUMNS, FolderTopic, KafkaTopic
+from rosterflow.plans.topic.replay import stretch_between
+from rosterflow.sources.topics import KAFKA_COLUMNS, FolderTopic, KafkaTopic, number_headers
 from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import rejects_table, start_upsert
 from rosterflow.workspace import small_table
-from tests.feeds import START, message, record
+from tests.feeds import START, message, minute, record
 
 
 @pytest.fixture
@@ -39,7 +40,8 @@ def connector_calls(monkeypatch, dataset_of):
     def load(self):
         calls.append((self.seen_format, self.seen_options, None))
         records = sources[type(self)].withColumnsRenamed(kafka_names)
-        return records.withColumn("partition", F.col("partition").cast("int"))
+        produced_at = F.when(F.col("offset") == 4, number_headers(produced_at=F.lit(7)))
+        return records.withColumns({"partition": F.expr("int(partition)"), "headers": produced_at})
 
     def save(self):
         rows = [row.asDict() for row in self._df.collect()]
@@ -64,7 +66,7 @@ def test_the_consumer_runs_from_kafka_to_cassandra(spark, tmp_path, connector_ca
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "user_data",
         "startingOffsets": "earliest",
-        "includeHeaders": "false",
+        "includeHeaders": "true",
         "maxOffsetsPerTrigger": str(10_000_000 * spark.sparkContext.defaultParallelism),
         "maxRecordsPerPartition": "1000000",
         "minPartitions": "64",
@@ -78,18 +80,36 @@ def test_the_consumer_runs_from_kafka_to_cassandra(spark, tmp_path, connector_ca
     assert [row.msg_value for row in rejects.read().collect()] == [b"ping"]
 
 
-def test_kafka_seeks_to_the_starting_offsets(spark, connector_calls):
+@pytest.mark.parametrize("query", ["", "?partitions=2"])
+def test_kafka_seeks_to_the_starting_offsets(spark, connector_calls, monkeypatch, query):
+    monkeypatch.setattr(KafkaTopic, "_ask_for_partitions", lambda _: 9 if query else 2)
     start = small_table(spark, [(1, 2**40), (7, 3)], "msg_partition bigint, start_offset bigint")
-    KafkaTopic(spark, "one:9092", partitions=2).stream(start)
+    open_topic(spark, f"kafka://one:9092/user_data{query}").stream(start)
     starting = json.loads(connector_calls[0][1]["startingOffsets"])
     assert starting == {"user_data": {"0": -2, "1": 2**40}}
 
 
-def test_kafka_is_sent_keyless_values_and_must_acknowledge(spark, connector_calls):
+def test_a_replay_seeks_by_time_and_then_reads_only_its_offsets(spark, connector_calls):
     topic = KafkaTopic(spark, "one:9092")
-    topic.write(topic.read().where("msg_offset = 6").select("msg_timestamp", "msg_value"))
+    stretch_between(topic, START, minute(1))
+    topic.read_ranges({3: (10, 20)})
+    by_time, *by_offset = (options for _, options, _ in connector_calls)
+    assert by_time["startingTimestamp"] == f"{START.timestamp():.0f}000"
+    names = "assign", "startingOffsets", "endingOffsets"
+    asked = [[json.loads(options[name])["user_data"] for name in names] for options in by_offset]
+    assert asked == [[[0], {"0": 5}, {"0": -1}], [[3], {"3": 10}, {"3": 20}]]
+    assert all("subscribe" not in options for options in by_offset)
+
+
+def test_kafka_carries_the_producers_time_in_a_header_and_must_acknowledge(spark, connector_calls):
+    topic = KafkaTopic(spark, "one:9092")
+    topic.write(topic.read().orderBy("msg_offset").select("msg_timestamp", "msg_value"))
     options = {"kafka.acks": "all", "kafka.bootstrap.servers": "one:9092", "topic": "user_data"}
-    assert connector_calls[-1] == ("kafka", options, [{"value": b"ping"}])
+    assert connector_calls[-1][:2] == ("kafka", options)
+    with_header, _, without = connector_calls[-1][2]
+    brokers_time = f"{START.timestamp():.0f}000000".encode()
+    assert with_header["headers"] == [("produced_at", b"7")]
+    assert without == {"value": b"ping", "headers": [("produced_at", brokers_time)]}
 
 
 def test_a_folder_topic_gives_rising_unique_positions(spark, tmp_path):

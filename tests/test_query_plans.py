@@ -9,9 +9,12 @@ from rosterflow.catalog import jobs
 from rosterflow.operators.messages import decode_keyed
 from rosterflow.operators.responses import flatten, valid_profiles
 from rosterflow.plans.serving.rebuilds import table_as_of
+from rosterflow.plans.topic.replay import stretch_between
 from rosterflow.sources.dataset import Dataset
+from rosterflow.streaming.batches import StreamRun
+from rosterflow.streaming.ingest import record_table, start_takeover
 from rosterflow.workspace import stage
-from tests.feeds import START
+from tests.feeds import START, minute
 
 
 @pytest.fixture
@@ -45,6 +48,22 @@ def test_topic_and_time_filters_reach_the_scans(spark, tiny_dir, plan_of):
     assert plan.count("Exchange") == 1 and "partial_max" in plan and "Window" not in plan
 
 
+def test_a_replay_pushes_both_offset_bounds_into_the_scan(spark, tiny_dir, plan_of):
+    plan = plan_of(stretch_between(Dataset(spark, tiny_dir).topic(), START, minute(600)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset.*LessThan\(msg_offset", plan)
+    assert "Join" not in plan
+
+
+def test_a_takeover_pushes_its_starting_offsets_into_the_scan(spark, tiny_dir, tmp_path, plan_of):
+    dataset, table = Dataset(spark, tiny_dir), record_table(spark, str(tmp_path / "table"))
+    run = StreamRun(str(tmp_path / "run"))
+    stream = start_takeover(dataset.topic(), dataset.offset_log(), table, run)
+    stream.awaitTermination()
+    plan = plan_of(stream)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(msg_offset", plan)
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize("name", ["consumer_lag", "consumption_audit"])
 def test_offset_audits_read_no_payloads_and_use_only_equi_joins(spark, tiny_dir, plan_of, name):
     assert not re.search("msg_value|Cartesian|NestedLoop", plan_of(jobs()[name](spark, tiny_dir)))

@@ -47,19 +47,19 @@ def test_compacted_positions_do_not_depend_on_slicing(spark, tiny_dir, tmp_path,
 
 
 def test_adjoining_replays_neither_overlap_nor_leave_a_gap(spark, tiny_dir):
-    messages = Dataset(spark, tiny_dir).topic().read()
+    topic = Dataset(spark, tiny_dir).topic()
     times = [minute(days * 1440) for days in (-99, -5, 0, 0, 99)]
     replayed = Counter()
     for start, end in pairwise(times):
-        replayed.update(stretch_between(messages, start, end).select(*POSITION).collect())
-    assert replayed == Counter(messages.select(*POSITION).collect())
+        replayed.update(stretch_between(topic, start, end).select(*POSITION).collect())
+    assert replayed == Counter(topic.read().select(*POSITION).collect())
 
 
 def test_a_second_replay_replaces_the_first(spark, dataset_of, tmp_path):
     rows = [message(offset, record(), minute(at)) for offset, at in enumerate([0, 10, 5, 20, 15])]
-    messages = dataset_of(topic_messages=rows).topic().read()
-    replay(messages, minute(0), minute(99), str(tmp_path))
-    replay(messages, minute(10), minute(20), str(tmp_path))
+    topic = dataset_of(topic_messages=rows).topic()
+    replay(topic, minute(0), minute(99), str(tmp_path))
+    replay(topic, minute(10), minute(20), str(tmp_path))
     stored = ParquetTable(spark, str(tmp_path)).read()
     assert sorted(row.msg_offset for row in stored.collect()) == [1, 2]
 
