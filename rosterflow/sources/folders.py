@@ -1,6 +1,7 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import re
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ BATCH_BYTES_PER_CORE = 1 << 30
 PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # A row group is read by one task. Payloads compress so well that it could hold millions of them.
 PARQUET_OPTIONS = {"parquet.block.row.count.limit": "100000"}
+# A filter skips the pages whose range of values it cannot match.
+SMALL_PAGES = {"parquet.page.row.count.limit": "200"}
 
 
 class Folder:
@@ -74,10 +77,15 @@ class Folder:
             raise OSError(f"Could not rename {self.path} to {name}")
 
 
-def write_files(rows: DataFrame, path: str) -> None:
-    """Add ``rows`` to a folder as Parquet files."""
+def write_files(
+    rows: DataFrame, path: str, sorted_by: str | None = None, partitioned_by: Sequence[str] = ()
+) -> None:
+    """Add ``rows`` to a folder as Parquet files, in which a value of ``sorted_by`` is quick to find."""
+    options = PARQUET_OPTIONS
+    if sorted_by:
+        rows, options = rows.sortWithinPartitions(sorted_by), options | SMALL_PAGES
     with session_settings(rows.sparkSession, PARQUET_SETTINGS):
-        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(path)
+        rows.write.options(**options).partitionBy(*partitioned_by).mode("append").parquet(path)
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterflow.functions.conditions import may_be_in
 from rosterflow.schemas import RECORD_FIELDS
 from rosterflow.sources.folders import Folder, write_files
 
@@ -56,12 +57,22 @@ class Segment(NamedTuple):
 
 
 class ParquetTable:
-    """A table that grows by whole batches. ``schema`` lets it be read before its first write."""
+    """A table that grows by whole batches. ``schema`` lets it be read before its first write.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    If its files are ``sorted_by`` a column, a :meth:`lookup` of few keys reads only their pages.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None = None,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.sorted_by = sorted_by
         self._folder = Folder(spark, path)
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
@@ -100,6 +111,8 @@ class ParquetTable:
         stored = self._scan(segments)
         if where is not None:
             stored = stored.where(where)
+        if self.sorted_by:
+            stored = stored.where(may_be_in(keys, self.sorted_by))
         return self._resolve(stored.join(keys, keys.columns, "left_semi"), segments)
 
     def version(self) -> int:
@@ -151,7 +164,7 @@ class ParquetTable:
         if not _SEGMENT_NAME.fullmatch(segment.name):
             raise ValueError(f"A label has only letters, digits, '_', '.' and '-': {segment.label}")
         unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
-        write_files(rows, unfinished)
+        write_files(rows, unfinished, self.sorted_by)
         if self.version() != onto:
             raise RuntimeError(f"Another job wrote to {self.path} at the same time")
         Folder(self.spark, unfinished).rename(segment.name)
@@ -196,8 +209,9 @@ class KeyedTable(Journal):
         path: str,
         schema: StructType | str,
         merge: Callable[[DataFrame], DataFrame],
+        sorted_by: str | None = None,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, sorted_by)
         self.merge = merge
 
     def write(self, rows: DataFrame, label: str | None = None) -> None:
@@ -227,7 +241,8 @@ class CassandraTable:
     Cassandra overwrites by primary key, so a repeated batch needs no label. Each row is written
     with the time in its ``write_time`` column, which keeps a late message from replacing a newer
     one. ``merge`` may reduce each batch to one row per key first, so that a hot key does not flood
-    the one node that holds it.
+    the one node that holds it. Only within a batch does the position break a tie in time: between
+    batches Cassandra settles it cell by cell, and the row can mix the two messages.
     """
 
     keyspace: str

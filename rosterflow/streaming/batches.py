@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rosterflow.functions.times import micros
+from rosterflow.functions.conditions import MAX_ALTERNATIVES, any_of
+from rosterflow.functions.times import HOUR, micros, utc_hour
 from rosterflow.sources.tables import ParquetTable
 
 BatchHandler = Callable[[DataFrame, str], None]
@@ -24,7 +25,7 @@ class StreamRun:
 
     checkpoint: str
     follow: bool = False
-    interval: str = "0 seconds"
+    interval: str = "2 minutes"
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """A writer of ``stream`` with this checkpoint and trigger."""
@@ -57,12 +58,22 @@ def require_same_stream(table: ParquetTable, label: str) -> None:
 
 
 def time_span(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
-    """A condition on the column ``time`` that covers its values in ``rows``, plus a margin."""
-    first, last = rows.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-    if first is None:
-        return F.lit(False)
-    bounds = (first - micros(margin), last + micros(margin))
-    return F.col(time).between(*(F.timestamp_micros(F.lit(bound)) for bound in bounds))
+    """A condition on the column ``time`` that covers its hours in ``rows``, plus a margin.
+
+    A late row or a wrong clock adds its own hour, and not all those in between.
+    """
+    hours = rows.select(F.unix_micros(utc_hour(time))).distinct()
+    starts = sorted(hour for (hour,) in hours.limit(MAX_ALTERNATIVES + 1).collect())
+    if len(starts) > MAX_ALTERNATIVES:
+        return F.lit(True)
+    spans: list[list[int]] = []
+    for start in starts:
+        first, last = start - micros(margin), start + micros(HOUR + margin)
+        if spans and first <= spans[-1][1]:
+            first = spans.pop()[0]
+        spans.append([first, last])
+    bounds = ([F.timestamp_micros(F.lit(bound)) for bound in span] for span in spans)
+    return any_of([F.col(time).between(*pair) for pair in bounds])
 
 
 def not_seen_before(
@@ -71,7 +82,7 @@ def not_seen_before(
     """The ``rows`` whose key no batch before ``label`` wrote to ``seen``.
 
     Rows with equal keys must be equal in ``time``. However long the stream has run, only the part
-    of ``seen`` within the batch's span of time is then read.
+    of ``seen`` within the batch's hours is then read.
     """
     if not seen.has_earlier_rows(label):
         return rows

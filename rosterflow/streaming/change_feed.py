@@ -1,5 +1,6 @@
 """Turn the stream of whole profiles into a feed of what really changed."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +22,10 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import Journal, KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.streaming.ingest import INGESTED_SCHEMA
+from rosterflow.streaming.ingest import INGESTED_SCHEMA, latest_message
 from rosterflow.workspace import job_folder, staging_area
 
+WRITE_SCHEMA = f"{INGESTED_SCHEMA}, is_served boolean"
 FEED_COLUMNS = (*POSITION, "email", "msg_timestamp", "change_type", "changed_fields")
 FEED_SCHEMA = (
     f"{MESSAGE_ORDER_SCHEMA}, email string, change_type string, changed_fields string, revision int"
@@ -35,13 +37,17 @@ class ChangeFeed:
 
     A late message slips in between two others and changes what the later one is compared with. So
     all messages are kept in a history, and each batch also revises or withdraws the entries of the
-    messages that directly follow its own.
+    messages that directly follow its own. That history is read only for the emails of late
+    messages. All others need just their latest message and their served row, which the first batch
+    copies. Both are looked up by email, so a small batch reads little however much is stored.
     """
 
     def __init__(self, served: DataFrame, folder: str):
         spark = served.sparkSession
         self._served = served
-        self._history = Journal(spark, f"{folder}/history", INGESTED_SCHEMA)
+        self._history = Journal(spark, f"{folder}/history", INGESTED_SCHEMA, sorted_by="email")
+        last = latest_message(["email", "is_served"])
+        self._last_writes = KeyedTable(spark, f"{folder}/last", WRITE_SCHEMA, last, "email")
         newest = partial(latest_per_key, key=POSITION, order=["revision"])
         self._feed = KeyedTable(spark, f"{folder}/feed", FEED_SCHEMA, newest)
 
@@ -58,33 +64,41 @@ class ChangeFeed:
         """Take one batch of decoded messages."""
         self._history.write(records, label)
         arrived = self._history.written(label)
-        emails = arrived.select("email").distinct()
-        served = self._served.join(emails, "email", "left_semi")
+        messages = arrived.withColumn("is_served", F.lit(False))
         with staging_area(records.sparkSession) as stage:
-            messages = arrived.withColumn("is_new", F.lit(True))
-            if self._history.has_earlier_rows(label):
-                neighbours = _neighbours(arrived, stage(emails), self._history.read(before=label))
-                messages = messages.unionByName(stage(neighbours), allowMissingColumns=True)
-            writes = messages.unionByName(
-                served.withColumnRenamed("updated_at", "msg_timestamp"), allowMissingColumns=True
-            )
-            entries = _entries(writes, SlicedWindow.fit(messages, ["email"], MESSAGE_ORDER))
+            if self._last_writes.has_earlier_rows(label):
+                self._last_writes.write(messages, label)
+                earlier = self._earlier_writes(arrived, label, stage)
+            else:
+                served = self._served.withColumnRenamed("updated_at", "msg_timestamp")
+                served = served.withColumn("is_served", F.lit(True))
+                self._last_writes.write(_union(messages, served), label)
+                earlier = served
+            writes = _union(messages.withColumn("is_new", F.lit(True)), earlier)
+            entries = _entries(writes, SlicedWindow.fit(writes, ["email"], MESSAGE_ORDER))
             revision = F.lit(self._feed.version())
             self._feed.write_unique(entries.withColumn("revision", revision), label)
 
-
-def _neighbours(arrived: DataFrame, emails: DataFrame, history: DataFrame) -> DataFrame:
-    """The messages of earlier batches that can come directly before or after an arrived one."""
-    is_older = F.col("msg_timestamp") < arrived.agg(F.min("msg_timestamp")).scalar()
-    last_older = latest_per_key(history.where(is_older), ["email"], MESSAGE_ORDER)
-    # After a lost checkpoint the same messages arrive again; each is compared only once.
-    recent = (
-        history.where(~is_older)
-        .join(emails, "email", "left_semi")
-        .join(arrived, list(POSITION), "left_anti")
-        .dropDuplicates(list(POSITION))
-    )
-    return last_older.join(emails, "email", "left_semi").unionByName(recent)
+    def _earlier_writes(self, arrived: DataFrame, label: str, stage: Callable) -> DataFrame:
+        """The served rows, and the stored messages that can directly precede or follow a new one."""
+        firsts = stage(arrived.groupBy("email").agg(F.min("msg_timestamp").alias("first_new")))
+        last = self._last_writes.lookup(firsts.select("email"), label).join(firsts, "email")
+        last = stage(last.withColumn("is_late", F.expr("!is_served AND msg_timestamp >= first_new")))
+        late = last.where("is_late").select("email", "first_new")
+        if late.isEmpty():
+            return last
+
+        history = self._history.lookup(late.select("email"), label).join(late, "email")
+        is_older = F.col("msg_timestamp") < F.col("first_new")
+        last_older = latest_per_key(history.where(is_older), ["email"], MESSAGE_ORDER)
+        # After a lost checkpoint the same messages arrive again; each is compared only once.
+        recent = history.where(~is_older).join(arrived, list(POSITION), "left_anti")
+        neighbours = stage(_union(last_older, recent.dropDuplicates(list(POSITION))))
+        return _union(last.where("NOT is_late"), neighbours)
+
+
+def _union(rows: DataFrame, others: DataFrame) -> DataFrame:
+    return rows.unionByName(others, allowMissingColumns=True)
 
 
 def _entries(writes: DataFrame, in_order: SlicedWindow) -> DataFrame:

@@ -11,7 +11,7 @@ from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import KeyedTable
 from rosterflow.sources.topics import Topic
 from rosterflow.streaming.batches import StreamRun
-from rosterflow.streaming.ingest import latest_message, profile_table
+from rosterflow.streaming.ingest import INGESTED_SCHEMA, latest_message
 from rosterflow.workspace import job_folder
 
 ENTRY_FIELDS = ("country", "email", "city", "full_name")
@@ -26,7 +26,9 @@ class CountryIndex:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.by_email = profile_table(spark, f"{folder}/by_email")
+        self.by_email = KeyedTable(
+            spark, f"{folder}/by_email", INGESTED_SCHEMA, latest_message(["email"]), "email"
+        )
         latest = latest_message(["country", "email"])
         self._by_country = KeyedTable(spark, f"{folder}/by_country", ENTRY_SCHEMA, latest)
 

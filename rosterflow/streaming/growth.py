@@ -13,6 +13,7 @@ from rosterflow.streaming.batches import StreamRun
 from rosterflow.workspace import job_folder
 
 COUNTS = ("active_emails", "known_emails", "new_emails")
+VISIT_SCHEMA = "email string, utc_day date"
 DAILY_SCHEMA = (
     "utc_day date, active_emails bigint, known_emails bigint, new_emails bigint, "
     "returning_emails bigint, table_size bigint"
@@ -24,14 +25,17 @@ class GrowthReport:
 
     The days on which each email was active are stored. A batch works out how its own emails change
     the counts, which includes moving an email's first day back, and adds that to the stored days.
+    The first batch also stores the served emails, as visits without a day, so that later ones look
+    up only their own emails and never read the snapshot.
     """
 
     def __init__(self, served: DataFrame, folder: str):
         spark = served.sparkSession
         self._served = served.select("email")
-        self._served_rows = served.count()
+        self._served_rows = ParquetTable(spark, f"{folder}/served_rows", "count bigint")
+        self._served_rows.write(served.groupBy().count(), label="snapshot")
         self._visits = KeyedTable(
-            spark, f"{folder}/visits", "email string, utc_day date", lambda rows: rows.distinct()
+            spark, f"{folder}/visits", VISIT_SCHEMA, lambda rows: rows.distinct(), "email"
         )
         self._daily = ParquetTable(spark, f"{folder}/daily", DAILY_SCHEMA)
 
@@ -47,6 +51,8 @@ class GrowthReport:
 
     def write(self, visits: DataFrame, label: str) -> None:
         """Take one batch of ``email`` and ``utc_day``."""
+        if not self._visits.has_earlier_rows(label):
+            visits = visits.unionByName(self._served, allowMissingColumns=True)
         self._visits.write(visits, label)
         totals = (
             self._changes(label)
@@ -58,19 +64,16 @@ class GrowthReport:
         new_so_far = F.sum("new_emails").over(Window.orderBy("utc_day"))
         derived = {
             "returning_emails": F.expr("active_emails - known_emails - new_emails"),
-            "table_size": new_so_far + self._served_rows,
+            "table_size": new_so_far + self._served_rows.read().scalar(),
         }
         self._daily.replace(totals.withColumns(derived), label)
 
     def _changes(self, label: str) -> DataFrame:
         """What the visits of one batch add to the counts of each day, or take from them."""
         visits = self._visits.written(label).withColumn("is_new", F.lit(True))
-        served = self._served
         if self._visits.has_earlier_rows(label):
-            emails = visits.select("email")
-            served = served.join(emails, "email", "left_semi")
             visits = (
-                self._visits.lookup(emails, before=label)
+                self._visits.lookup(visits.select("email"), before=label)
                 .withColumn("is_new", F.lit(False))
                 .unionByName(visits)
                 .groupBy("email", "utc_day")
@@ -79,10 +82,11 @@ class GrowthReport:
 
         # An email has at most one visit per day, so this window is small even for a hot one.
         of_email = Window.partitionBy("email")
-        day, is_new, is_known = F.col("utc_day"), F.col("is_new"), F.isnotnull("is_served")
+        day, is_new = F.col("utc_day"), F.col("is_new")
+        is_known = F.bool_or(day.isNull()).over(of_email)
         is_first = day == F.min(day).over(of_email)
         was_first = day.eqNullSafe(F.min(F.when(~is_new, day)).over(of_email))
-        return visits.join(served.withColumn("is_served", F.lit(True)), "email", "left").select(
+        changes = visits.select(
             day,
             is_new.cast("int").alias("active_emails"),
             (is_new & is_known).cast("int").alias("known_emails"),
@@ -90,6 +94,7 @@ class GrowthReport:
             .otherwise(is_first.cast("int") - was_first.cast("int"))
             .alias("new_emails"),
         )
+        return changes.where(day.isNotNull())
 
 
 def stream_new_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

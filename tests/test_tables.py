@@ -85,9 +85,9 @@ def test_compaction_keeps_rows_and_bounds_segments(spark, tmp_path, monkeypatch)
 def test_a_second_writer_is_noticed(spark, tmp_path, monkeypatch):
     table, rival = (ParquetTable(spark, str(tmp_path)) for _ in range(2))
 
-    def write_and_be_overtaken(rows, path):
+    def write_and_be_overtaken(*arguments):
         monkeypatch.undo()
-        tables.write_files(rows, path)
+        tables.write_files(*arguments)
         rival.write(spark.range(5, 6))
 
     monkeypatch.setattr(tables, "write_files", write_and_be_overtaken)
