@@ -3,25 +3,38 @@
 Each candidate pair is reduced to how well it agrees in name, email, address and gender. A mixture
 over those agreement patterns is fitted by expectation maximisation (Fellegi and Sunter 1969;
 Winkler 1988). Two classes would take a family for one person, so there is also a class for each
-way in which different people come to share a value.
+way in which different people come to share a value. Likely pairs are then joined up into persons.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import normalise
+from rosterflow.operators.components import connected_components
 from rosterflow.operators.edit_join import similar_pairs, with_company
-from rosterflow.operators.sliced_window import SlicedWindow, last_before
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable
 from rosterflow.workspace import job_folder, small_table, stage, staging_area
 
 MAX_TYPOS = 2
-# An email that is used with more names than this is a placeholder and says nothing about anyone.
-MAX_NAMES_PER_EMAIL = 5
+# An email says less the more names it is used with. Its weight halves from this many on, and again
+# with every doubling, so a placeholder says next to nothing.
+NAMES_OF_A_SHARED_EMAIL = 8
+# All pairs of a block are scored up to this size. A larger one is split by the other fields.
+CROWDED_BLOCK = 24
+FIELDS = ("name", "email", "location", "city", "country", "gender")
+# For each field, the values that two profiles share if they agree in it exactly, and roughly.
+AGREEMENT_KEYS = {
+    "name": ("name", "substring_index(name, ' ', -1)"),
+    "email": ("email", "regexp_extract(email, '^[^@0-9]*', 0)"),
+    "address": ("concat(location, '|', city)", "city"),
+    "gender": ("gender",),
+}
 
 LEVELS = {
     "name": ("same", "misspelt", "same_family", "different"),
@@ -56,6 +69,12 @@ FIRST_GUESS = {
         "address": (0.2, 0.01, 0.09, 0.7),
         "gender": (0.5, 0.5),
     },
+    "strangers": {
+        "name": (0.001, 0.1, 0.3, 0.599),
+        "email": (0.33, 0.01, 0.66),
+        "address": (0.001, 0.001, 0.298, 0.7),
+        "gender": (0.7, 0.3),
+    },
 }
 # The first guess weighs as much as this many observed pairs.
 FIRST_GUESS_PAIRS = 20
@@ -78,7 +97,8 @@ class MatchModel:
             for field, levels in LEVELS.items():
                 cases = zip(levels, self.chances[field][relation], strict=True)
                 whens = " ".join(f"WHEN '{level}' THEN {chance:e}" for level, chance in cases)
-                factors.append(f"CASE {field}_agreement {whens} ELSE 1 END")
+                weight = "email_weight" if field == "email" else 1
+                factors.append(f"pow(CASE {field}_agreement {whens} ELSE 1 END, {weight})")
             return " * ".join(factors)
 
         likelihoods = dict(zip(FIRST_GUESS, map(likelihood, range(len(FIRST_GUESS))), strict=True))
@@ -96,7 +116,10 @@ class MatchModel:
 
 
 def comparable_records(archive: DataFrame) -> DataFrame:
-    """One row per record with normalised fields. Blanks and placeholder emails are null."""
+    """One row per record with normalised fields, and the ``profile`` that equal records share.
+
+    A record with neither name, email nor street could be anybody, and is a profile by itself.
+    """
 
     def cleaned(text: Column) -> Column:
         return F.nullif(text, F.lit(""))
@@ -104,59 +127,82 @@ def comparable_records(archive: DataFrame) -> DataFrame:
     records = archive.select(
         "record_id",
         cleaned(F.regexp_replace(normalise("full_name"), r"\A[^ ]*\. ", "")).alias("name"),
-        *(
-            cleaned(normalise(field)).alias(field)
-            for field in ("email", "location", "city", "country", "gender")
-        ),
-    )
-    placeholders = stage(
-        records.groupBy("email")
-        .agg(F.count_distinct("name").alias("names"))
-        .where(F.col("names") > MAX_NAMES_PER_EMAIL)
+        *(cleaned(normalise(field)).alias(field) for field in FIELDS[1:]),
     )
-    return (
-        records.join(placeholders, "email", "left")
-        .withColumn("email", F.when(F.isnull("names"), F.col("email")))
-        .select(*records.columns)
-        .distinct()
+    alone = F.when(F.isnull(F.coalesce("name", "email", "location")), F.col("record_id"))
+    return records.withColumn("profile", F.md5(F.to_json(F.struct(*FIELDS, alone)))).distinct()
+
+
+def distinct_profiles(records: DataFrame, stage_step: Callable) -> DataFrame:
+    """One row per profile: its first ``record_id``, number of ``records`` and ``email_weight``."""
+    profiles = stage_step(
+        records.groupBy("profile", *FIELDS).agg(
+            F.min("record_id").alias("record_id"), F.count("*").alias("records")
+        )
     )
+    names = stage_step(profiles.groupBy("email").agg(F.count_distinct("name").alias("names")))
+    halvings = F.greatest(F.floor(F.log2(F.col("names") / NAMES_OF_A_SHARED_EMAIL)) + 1, F.lit(0))
+    weighted = profiles.join(names, "email", "left").withColumn("email_weight", F.pow(0.5, halvings))
+    return stage_step(weighted.drop("names"))
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Link the records that share an email, an address or a name, as structs ``a`` and ``b``.
+def candidate_pairs(profiles: DataFrame, stage_step: Callable) -> DataFrame:
+    """Pair the profiles that share a name, an email or an address, as structs ``a`` and ``b``.
 
-    Such a block is linked as a chain, sorted so that like records are neighbours. That connects
-    all of its records with one link each. Within an email or an address, every two names that
-    differ by a typo are linked as well.
+    All pairs of such a block are taken unless it is crowded. A crowded block is split in every way
+    in which profiles can agree in the other fields. All members of a part agree alike, so pairing
+    each with the part's first connects the same people as all pairs would. Names that differ by a
+    typo are paired across the parts, and a profile of several records is paired with itself.
     """
-    keys = {"email": ["email"], "address": ["location", "city"], "name": ["name"]}
     blocks = ", ".join(
-        f"struct('{kind}' AS kind, IF(concat({', '.join(key)}) IS NULL, NULL, "
-        f"xxhash64('{kind}', {', '.join(key)})) AS block)"
-        for kind, key in keys.items()
+        f"struct('{kind}' AS kind, nvl2({keys[0]}, xxhash64('{kind}', {keys[0]}), NULL) AS block)"
+        for kind, keys in AGREEMENT_KEYS.items()
+        if kind != "gender"
     )
-    members = records.selectExpr(
-        f"inline(array({blocks}))",
-        "xxhash64(name) AS by_name",
-        "xxhash64(location, city) AS by_address",
-        "xxhash64(email) AS by_email",
-        "record_id",
-        f"struct({', '.join(records.columns)}) AS b",
-    ).where(F.isnotnull("block"))
-    order = ["by_name", "by_address", "by_email", "record_id"]
-    chains = SlicedWindow.fit(members, ["block"], order).scan(members, a=last_before(F.col("b")))
-
-    spellings = stage(
-        members.where("kind != 'name' AND b.name IS NOT NULL")
-        .groupBy("block", F.col("b.name").alias("name"))
-        .agg(F.min_by("b", "record_id").alias("record"))
+    side = F.struct("record_id", "email_weight", *FIELDS)
+    members = profiles.selectExpr("*", f"inline(array({blocks}))").where(F.isnotnull("block"))
+    sizes = stage_step(members.groupBy("block").count().where("count > 1"))
+    members = stage_step(members.join(sizes, "block"))
+
+    few = members.where(F.col("count") <= CROWDED_BLOCK).select("block", side)
+    every_pair = few.toDF("block", "a").join(few.toDF("block", "b"), "block")
+    crowd = members.where(F.col("count") > CROWDED_BLOCK).withColumn("b", side)
+    return (
+        every_pair.where("a.record_id < b.record_id")
+        .select("a", "b")
+        .union(_with_firsts_of_parts(crowd, stage_step))
+        .union(_with_other_spellings(crowd, stage_step))
+        .union(profiles.where("records > 1").select(side, side))
     )
-    typos = (
-        similar_pairs(with_company(spellings, ["block"]), ["block"], "name", MAX_TYPOS)
-        .join(spellings.toDF("block", "text_a", "a"), ["block", "text_a"])
-        .join(spellings.toDF("block", "text_b", "b"), ["block", "text_b"])
+
+
+def _with_firsts_of_parts(crowd: DataFrame, stage_step: Callable) -> DataFrame:
+    def parts_of(kind: str) -> str:
+        others = ((*keys, "''") for field, keys in AGREEMENT_KEYS.items() if field != kind)
+        splits = enumerate(map(", ".join, product(*others)))
+        return f"array({', '.join(f'xxhash64(block, {n}, {keys})' for n, keys in splits)})"
+
+    by_kind = " ".join(f"WHEN '{kind}' THEN {parts_of(kind)}" for kind in ("name", "email", "address"))
+    in_parts = crowd.selectExpr(f"explode(CASE kind {by_kind} END) AS part", "b")
+    firsts = stage_step(in_parts.groupBy("part").agg(F.min("b").alias("a")))
+    return in_parts.join(firsts, "part").where("a.record_id < b.record_id").select("a", "b")
+
+
+def _with_other_spellings(crowd: DataFrame, stage_step: Callable) -> DataFrame:
+    """Pair near names within a crowded email or address, and within each pair of the two."""
+    both = F.xxhash64("block", "email", "location", "city")
+    spellings = stage_step(
+        crowd.where("kind != 'name' AND name IS NOT NULL")
+        .select(F.explode(F.array("block", both)).alias("part"), "name", "b")
+        .groupBy("part", "name")
+        .agg(F.min("b").alias("first"))
+    )
+    return (
+        similar_pairs(with_company(spellings, ["part"]), ["part"], "name", MAX_TYPOS)
+        .join(spellings.toDF("part", "text_a", "a"), ["part", "text_a"])
+        .join(spellings.toDF("part", "text_b", "b"), ["part", "text_b"])
+        .select("a", "b")
     )
-    return chains.where(F.isnotnull("a")).select("a", "b").union(typos.select("a", "b"))
 
 
 def compare(pairs: DataFrame) -> DataFrame:
@@ -168,6 +214,7 @@ def compare(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr(
         "least(a.record_id, b.record_id) AS record_a",
         "greatest(a.record_id, b.record_id) AS record_b",
+        "least(a.email_weight, b.email_weight) AS email_weight",
         f"""CASE WHEN a.name = b.name THEN 'same'
                  WHEN levenshtein(a.name, b.name, {MAX_TYPOS}) >= 0 THEN 'misspelt'
                  WHEN substring_index(a.name, ' ', -1) = substring_index(b.name, ' ', -1)
@@ -187,9 +234,9 @@ def compare(pairs: DataFrame) -> DataFrame:
 
 
 def fit_model(compared: DataFrame) -> MatchModel:
-    """Fit the mixture. Spark counts the agreement patterns, of which there are at most 300."""
-    patterns = compared.groupBy(*(f"{field}_agreement" for field in LEVELS)).count().collect()
-    patterns.sort(key=str)
+    """Fit the mixture. Spark counts the agreement patterns, at most 300 for each email weight."""
+    agreements = (f"{field}_agreement" for field in LEVELS)
+    patterns = sorted(compared.groupBy(*agreements, "email_weight").count().collect(), key=str)
     pairs = np.array([pattern["count"] for pattern in patterns], dtype=float)
     has_level = {
         field: np.array(
@@ -198,6 +245,7 @@ def fit_model(compared: DataFrame) -> MatchModel:
         ).reshape(len(patterns), len(levels))
         for field, levels in LEVELS.items()
     }
+    has_level["email"] *= np.array([pattern["email_weight"] for pattern in patterns])[:, None]
     guess = {field: np.array([each[field] for each in FIRST_GUESS.values()]) for field in LEVELS}
 
     model = MatchModel(np.full(len(FIRST_GUESS), 1 / len(FIRST_GUESS)), guess)
@@ -221,16 +269,37 @@ def _as_shares(weights: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def match_records(archive: DataFrame) -> tuple[DataFrame, MatchModel]:
-    """The compared candidate pairs with their ``match_probability``, and the fitted model."""
+def match_records(archive: DataFrame, threshold: float = 0.5) -> tuple[DataFrame, MatchModel]:
+    """One row per record, and the fitted model.
+
+    ``person_id`` is the first ``record_id`` that pairs above ``threshold`` lead to.
+    ``match_probability`` is that of the record's likeliest pair, or 0 if it shares nothing.
+    """
     with staging_area(archive.sparkSession) as stage_step:
-        compared = stage(compare(candidate_pairs(stage_step(comparable_records(archive)))))
-    model = fit_model(compared)
-    return compared.withColumn("match_probability", model.probability()), model
+        records = stage_step(comparable_records(archive))
+        profiles = distinct_profiles(records, stage_step)
+        compared = stage_step(compare(candidate_pairs(profiles, stage_step)))
+        model = fit_model(compared)
+        scored = compared.select("record_a", "record_b", model.probability()).toDF("a", "b", "chance")
+
+        best = scored.select(F.explode(F.array("a", "b")).alias("record_id"), "chance")
+        best = best.groupBy("record_id").agg(F.max("chance").alias("chance"))
+        groups = connected_components(scored.where(F.col("chance") > threshold))
+        firsts = stage_step(groups.groupBy("component").agg(F.min("node").alias("first")))
+        persons = groups.join(firsts, "component").selectExpr("node AS record_id", "first")
+        person = F.when(F.col("chance") > threshold, F.coalesce("first", "record_id"))
+        of_profiles = profiles.join(best, "record_id").join(persons, "record_id", "left")
+        of_profiles = stage_step(of_profiles.select("profile", "chance", person.alias("person")))
+        matches = records.join(of_profiles, "profile", "left").select(
+            "record_id",
+            F.coalesce("person", "record_id").alias("person_id"),
+            F.zeroifnull("chance").alias("match_probability"),
+        )
+        return stage(matches), model
 
 
 def learn_person_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score pairs of archived records by the probability that they are one person."""
+    """Assign each archived record to a person, with the probability of its best match."""
     matches, model = match_records(Dataset(spark, data_dir).archive())
     ParquetTable(spark, job_folder(spark, "learn_person_matches")).replace(model.as_table(spark))
     return matches

@@ -1,11 +1,17 @@
 """Record matching, judged against a population whose true persons the test knows."""
 
+import math
 import random
+from collections import Counter
 
-import numpy as np
-
-from rosterflow.plans.people.matching import learn_person_matches
-from rosterflow.sources.dataset import Dataset
+from rosterflow.plans.people.matching import (
+    candidate_pairs,
+    comparable_records,
+    compare,
+    distinct_profiles,
+    learn_person_matches,
+)
+from rosterflow.workspace import stage
 from tests.feeds import START, record
 
 
@@ -35,25 +41,48 @@ def made_up_population(chance):
             yield records
 
 
-def test_matches_are_learnt_without_labels(spark, dataset_of):
-    people = enumerate(made_up_population(random.Random(5)))
-    truth, records = zip(*((person, row) for person, rows in people for row in rows), strict=True)
+def match(spark, dataset_of, people):
+    """The precision and the recall over all pairs of records, and the persons found in each."""
+    truth, records = zip(*((n, row) for n, rows in enumerate(people) for row in rows), strict=True)
     archive = [row | {"record_id": number, "sent_at": START} for number, row in enumerate(records)]
-    scored = learn_person_matches(spark, dataset_of(profile_archive=archive * 2).folder).collect()
+    rows = learn_person_matches(spark, dataset_of(profile_archive=archive * 2).folder).collect()
+    assert sorted(row.record_id for row in rows) == list(range(len(records)))
+
+    def pairs(labels):
+        return sum(math.comb(size, 2) for size in Counter(labels).values())
+
+    both = [(truth[row.record_id], row.person_id) for row in rows]
+    parts = Counter(person for person, _ in set(both))
+    return pairs(both) / pairs(row.person_id for row in rows), pairs(both) / pairs(truth), parts
+
+
+def test_matches_are_learnt_without_labels(spark, dataset_of):
+    spellings = ["Annabel", "Anabel", "Annabell", "Annable", "Anabell", "Annabelle"]
+    restless = [
+        record(full_name=f"Ms. {name} Lee", location=f"{n}, Road {n * 111}", city=f"Town {n}")
+        for n, name in enumerate(spellings)
+    ]
+    people = [restless, *made_up_population(random.Random(5))]
+    precision, recall, parts = match(spark, dataset_of, people)
+    assert precision > 0.98 and recall > 0.93 and parts[0] == 1
+
+
+def test_a_block_with_a_third_of_the_rows_loses_nobody(spark, dataset_of):
+    people = list(made_up_population(random.Random(6)))
+    hostel = {"location": "1, Hostel Lane", "city": "0"}
+    people[::3] = [[row | hostel for row in rows] for rows in people[::3]]
+    precision, recall, _ = match(spark, dataset_of, people)
+    assert precision > 0.98 and recall > 0.93
 
-    accepted = [(row.record_a, row.record_b) for row in scored if row.match_probability > 0.5]
-    assert np.mean([truth[a] == truth[b] for a, b in accepted]) > 0.98
-    assert sum(truth[row.record_a] != truth[row.record_b] for row in scored) > 100
 
-    cluster = list(range(len(records)))
-    for a, b in accepted:
-        cluster = [cluster[a] if label == cluster[b] else label for label in cluster]
-    successive = [number for number in range(1, len(truth)) if truth[number] == truth[number - 1]]
-    assert np.mean([cluster[number] == cluster[number - 1] for number in successive]) > 0.93
+def test_pairs_grow_in_proportion_to_a_crowded_block(dataset_of):
+    rows = [record(location=f"{n}, Road", record_id=n, sent_at=START) for n in range(2000)]
+    profiles = distinct_profiles(comparable_records(dataset_of(profile_archive=rows).archive()), stage)
+    assert compare(candidate_pairs(profiles, stage)).count() == len(rows) - 1
 
 
-def test_matching_copes_with_hot_blocks_and_nulls(spark, awkward_dir, as_if_large):
-    scored = learn_person_matches(spark, awkward_dir).collect()
-    assert len({row[:2] for row in scored}) == len(scored) > 0
-    assert all(row.record_a < row.record_b and 0 <= row.match_probability <= 1 for row in scored)
-    assert len(scored) < 4 * Dataset(spark, awkward_dir).archive().count()
+def test_every_awkward_record_gets_a_person(spark, awkward_dir, awkward_feed, as_if_large):
+    rows = learn_person_matches(spark, awkward_dir).collect()
+    record_ids = {row["record_id"] for row in awkward_feed["profile_archive"]}
+    assert sorted(row.record_id for row in rows) == sorted(record_ids)
+    assert all(row.person_id <= row.record_id and 0 <= row.match_probability <= 1 for row in rows)
