@@ -3,9 +3,11 @@
 Most countries are too small to show their own rhythm, so the model starts from that of the whole
 feed: hour of day times day of week times weekly growth. Each country takes its share of it, and
 departs from it in an hour of the week only as far as its own history does so consistently.
+Every earlier hour counts, with a weight that falls with its age but never reaches zero.
 """
 
 import logging
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +19,10 @@ from rosterflow.sources.tables import save_table
 from rosterflow.workspace import job_folder, small_table, stage
 
 WEEK = 168
-HISTORY_HOURS = 6 * WEEK
-# The history begins after this share of its messages, so a few wrong clocks do not stretch it.
-STRAY_SHARE = 0.002
+# An hour of this age has half the weight of the latest one.
+HALF_WEIGHT_HOURS = 8 * WEEK
+# Compound growth is traced back this far. Before that, the feed is taken to have been level.
+GROWTH_HOURS = 26 * WEEK
 # An hour counts as a one-off burst beyond this many standard deviations above the fit.
 BURST_DEVIATIONS = 4
 FITTING_PASSES = 20
@@ -39,23 +42,22 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
 def forecast_week(counts: DataFrame, first_hour: int) -> DataFrame:
     """``predicted_messages`` for the week from ``first_hour``, from the counts before it alone."""
     history = counts.where(F.col("hour") < first_hour)
-    recent = history.where(F.col("hour") >= first_hour - HISTORY_HOURS)
-    totals = dict(recent.groupBy("hour").sum("messages").collect())
-    hours, volume, usual_part = _fit_whole_feed(totals, first_hour)
+    totals = dict(history.groupBy("hour").sum("messages").collect())
+    hours, volume, usual_part, hours_seen = _fit_whole_feed(totals, first_hour)
     is_past = hours < first_hour
     slot_volume = np.bincount(hours[is_past] % WEEK, volume[is_past], WEEK)[hours % WEEK]
+    is_needed = ~is_past | (usual_part > 0)
     columns = (hours, hours % WEEK, volume, slot_volume, usual_part)
-    rows = list(zip(*(column.tolist() for column in columns), strict=True))
-    # The calendar has one row per hour of a fixed span, so it can be broadcast.
-    calendar = F.broadcast(small_table(counts.sparkSession, rows, CALENDAR_SCHEMA))
+    rows = list(zip(*(column[is_needed].tolist() for column in columns), strict=True))
+    calendar = stage(small_table(counts.sparkSession, rows, CALENDAR_SCHEMA))
 
     slots = (
-        recent.join(calendar, "hour")
+        history.join(calendar, "hour")
         .withColumn("usual", F.col("messages") * F.col("usual_part"))
         .groupBy("country", "slot", "slot_volume")
         .agg(F.sum("usual").alias("seen"), F.expr("sum(usual * usual / volume) AS squares"))
     )
-    shares = _country_shares(slots, int(is_past.sum()), float(volume[is_past].sum()))
+    shares = _country_shares(slots, hours_seen, float(volume[is_past].sum()))
     own_share = F.zeroifnull(F.try_divide("seen", "slot_volume"))
     share = F.col("own_weight") * own_share + (1 - F.col("own_weight")) * F.col("share")
     return (
@@ -70,33 +72,61 @@ def forecast_week(counts: DataFrame, first_hour: int) -> DataFrame:
     )
 
 
-def _fit_whole_feed(totals: dict[int, int], first_hour: int) -> tuple[np.ndarray, ...]:
-    """Fit the hourly totals, a series of fixed length.
+def _fit_whole_feed(totals: dict[int, int], first_hour: int) -> tuple:
+    """Fit the hourly totals.
 
-    Returns the hours of the history and of the coming week, the fitted volume of each, and the part
-    of each hour's messages that was no burst.
+    Returns the hours of the history and of the coming week, the fitted volume of each, the part of
+    each hour's messages that was no burst, and for how many hours the feed was running. Past volumes
+    and parts are multiplied by their weights.
     """
-    hours = np.arange(first_hour - HISTORY_HOURS, first_hour + WEEK)
-    seen = np.array([totals.get(hour, 0) for hour in hours[:-WEEK].tolist()], dtype=float)
-    padded = np.pad(seen, WEEK)
-    adjoining = np.maximum(padded[: len(seen)], padded[2 * WEEK :])
-    start = int(np.argmax(seen.cumsum() > STRAY_SHARE * seen.sum()))
-    hours, seen, adjoining = hours[start:], seen[start:], adjoining[start:]
-
-    days = seen[len(seen) % 24 :].reshape(-1, 24).sum(axis=1)
-    ratios = [now / before for before, now in zip(days, days[7:], strict=False) if before and now]
+    past = _hours_after_messages(totals, first_hour)
+    hours, is_past = np.append(past, first_hour + np.arange(WEEK)), slice(len(past))
+    seen, before, after = (
+        np.array([totals.get(hour + shift, 0) for hour in past.tolist()], dtype=float)
+        for shift in (0, -WEEK, WEEK)
+    )
+    weights = 1 / (1 + (np.maximum(first_hour - hours, 0) / HALF_WEIGHT_HOURS) ** 2)
+
+    day_numbers, day_of_hour = np.unique((past - first_hour) // 24, return_inverse=True)
+    days = dict(zip(day_numbers.tolist(), np.bincount(day_of_hour, seen), strict=True))
+    running = _running_shares(days)
+    steady = {day: days[day] for day in days if days[day] and running[day] == 1}
+    ratios = [steady[day] / steady[day - 7] for day in steady if day - 7 in steady]
     growth = np.clip(np.median(ratios), 0.5, 2) if ratios else 1.0
-    volume = growth ** ((hours - first_hour) / WEEK) * max(seen.mean(), 1e-9)
+    exposure = np.append(np.array(list(running.values()))[day_of_hour], np.ones(WEEK))
+    trend = growth ** (np.maximum(hours - first_hour, -GROWTH_HOURS) / WEEK)
+    volume = exposure * trend * max(seen.sum() / exposure[is_past].sum(), 1e-9)
 
-    past = slice(len(seen))
     usual = seen
     for _ in range(FITTING_PASSES):
         for group, groups in ((hours % 24, 24), (hours // 24 % 7, 7)):
-            observed = np.bincount(group[past], usual, groups)
-            fitted = np.bincount(group[past], volume[past], groups)
+            observed = np.bincount(group[is_past], weights[is_past] * usual, groups)
+            fitted = np.bincount(group[is_past], (weights * volume)[is_past], groups)
             volume *= ((observed + 0.5) / (fitted + 0.5))[group]
-        usual = _without_bursts(seen, volume[past], adjoining)
-    return hours, volume, np.append(usual / np.maximum(seen, 1), np.ones(WEEK))
+        usual = _without_bursts(seen, volume[is_past], np.maximum(before, after))
+    usual_part = np.append(usual / np.maximum(seen, 1), np.ones(WEEK))
+    return hours, weights * volume, weights * usual_part, round(exposure[is_past].sum())
+
+
+def _hours_after_messages(totals: dict[int, int], first_hour: int) -> np.ndarray:
+    """The hours with messages, and the silent ones of the week after each. Longer gaps add nothing."""
+    busy = sorted(totals) or [first_hour - 1]
+    gaps = pairwise([*busy, first_hour])
+    return np.concatenate([np.arange(hour, min(hour + WEEK, later)) for hour, later in gaps])
+
+
+def _running_shares(days: dict[int, float]) -> dict[int, float]:
+    """How far the feed was running on each day, by the busiest day of the week up to it.
+
+    A few messages with wrong clocks thus count as what they are, and not as weeks of a silent feed.
+    A quiet day at the start counts in full if its weekday is just as quiet a week later.
+    """
+    totals = np.sort(list(days.values()))
+    typical = totals[np.searchsorted(np.sqrt(totals).cumsum(), np.sqrt(totals).sum() / 2)]
+    busiest = {day: max(days.get(day - back, 0) for back in range(8)) for day in days}
+    shares = {day: min(1.0, 2 * busiest[day] / typical) if typical else 1.0 for day in days}
+    as_usual = (day for day in days if shares.get(day + 7) == 1 and 2 * days[day] >= days[day + 7])
+    return shares | dict.fromkeys(as_usual, 1.0)
 
 
 def _without_bursts(seen: np.ndarray, fitted: np.ndarray, adjoining: np.ndarray) -> np.ndarray:

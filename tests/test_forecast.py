@@ -49,6 +49,21 @@ def test_a_one_off_burst_does_not_raise_the_forecast(spark):
     assert report.rmse < 0.85 * report.baseline_rmse
 
 
+def test_the_oldest_of_twelve_weeks_count(spark):
+    def weekly_total(early_messages):
+        rows = [("steady", hour, 50) for hour in range(13 * WEEK)]
+        rows += [("early", hour, early_messages) for hour in range(2 * WEEK)]
+        tested = backtest(small_table(spark, rows, COUNTS_SCHEMA)).where("country = 'early'")
+        return sum(row.predicted_messages for row in tested.collect())
+
+    assert 0 < weekly_total(2) < weekly_total(6) < WEEK
+
+
+def test_wrong_clocks_far_in_the_past_do_not_lower_the_forecast(spark):
+    rows = [("a", hour, 50) for hour in range(3 * WEEK)] + [("a", -(9**n), 1) for n in range(1, 7)]
+    assert error_report(backtest(small_table(spark, rows, COUNTS_SCHEMA))).first().rmse < 0.5
+
+
 def test_the_tested_week_does_not_influence_the_forecast(spark):
     def predictions(last_week):
         history = [("a", hour, 1 + hour % 5) for hour in range(-40, 0)] + [("gone", -99_999, 1)]
