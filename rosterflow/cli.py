@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from rosterflow.catalog import jobs
 from rosterflow.operators.responses import LEGACY_SPACING, SINGLE_SPACING
 from rosterflow.plans.producer import daily, fetch, publish
+from rosterflow.plans.repairs import erasure
 from rosterflow.schemas import PROFILE_TOPIC, RECORD_FIELDS, RESPONSE_SCHEMA
 from rosterflow.settings import OUTPUT_SETTING
+from rosterflow.sources.dataset import Dataset
+from rosterflow.sources.folders import stream_files
 from rosterflow.sources.http import HttpSource
-from rosterflow.sources.tables import CassandraTable, Sink
+from rosterflow.sources.tables import CassandraTable, Sink, save_table
 from rosterflow.sources.topics import FolderTopic, KafkaTopic, Topic
 from rosterflow.streaming import ingest
 from rosterflow.streaming.batches import StreamRun
+from rosterflow.streaming.landing import DailyLanding
 
 # Each day has its own range of run ids, so a scheduled fetch needs no counter.
 RUN_IDS_PER_DAY = 10**10
@@ -49,8 +53,9 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     url = urlsplit(address)
     if url.scheme != "kafka":
         return FolderTopic(spark, address)
-    name = url.path.strip("/") or PROFILE_TOPIC
-    return KafkaTopic(spark, url.netloc, name, options=dict(parse_qsl(url.query)))
+    name, options = url.path.strip("/") or PROFILE_TOPIC, dict(parse_qsl(url.query))
+    partitions = int(options.pop("partitions")) if "partitions" in options else None
+    return KafkaTopic(spark, url.netloc, name, partitions=partitions, options=options)
 
 
 def open_table(spark: SparkSession, address: str, key: Sequence[str] | None) -> Sink:
@@ -102,11 +107,26 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _publish_days(spark: SparkSession, args: argparse.Namespace) -> None:
-    responses, topic = _landed(spark, args.responses), open_topic(spark, args.topic)
-    ledger = daily.ledger_table(spark, args.ledger)
+    if args.by_day:
+        responses = DailyLanding(spark, args.by_day).read_days(args.day, args.last_day)
+    else:
+        responses = _landed(spark, args.responses)
+    topic, ledger = open_topic(spark, args.topic), daily.ledger_table(spark, args.ledger)
     daily.publish_days(responses, topic, ledger, args.day, args.last_day, args.spacing)
 
 
+def _file_by_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    responses = stream_files(spark, args.responses, RESPONSE_SCHEMA, recursiveFileLookup="true")
+    run = StreamRun(args.checkpoint, args.follow, args.interval)
+    DailyLanding(spark, args.by_day).start(responses, run).awaitTermination()
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    emails = spark.read.text(args.emails).toDF("email")
+    receipts = erasure.erase(emails, erasure.feed_stores(Dataset(spark, args.data_dir)), args.output)
+    save_table(receipts, f"{args.output}/receipts")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     topic, table = open_topic(spark, args.topic), open_table(spark, args.table, args.key)
     run = StreamRun(args.checkpoint, args.follow, args.interval)
@@ -187,20 +207,35 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add_command("publish-days", parents=[producer], help="publish days, each only once")
     command.set_defaults(run=_publish_days)
-    command.add_argument("--responses", required=True)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--by-day", help="folder that file-by-day fills; only the days are read")
+    source.add_argument("--responses", help="any folder of responses, all of which is listed")
     command.add_argument("--ledger", required=True, help="folder for the list of finished days")
     command.add_argument("--day", required=True, type=date.fromisoformat)
     command.add_argument("--last-day", type=date.fromisoformat)
 
-    command = add_command("ingest", help="stream a topic into a table")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--follow", action="store_true", help="run until stopped")
+    stream.add_argument("--interval", default=StreamRun.interval, help="between micro-batches")
+
+    command = add_command("file-by-day", parents=[stream], help="sort responses into days")
+    command.set_defaults(run=_file_by_day)
+    command.add_argument("--responses", required=True)
+    command.add_argument("--by-day", required=True, help="folder that gets one folder per UTC day")
+
+    command = add_command("ingest", parents=[stream], help="stream a topic into a table")
     command.set_defaults(run=_ingest)
     command.add_argument("--topic", required=True)
     command.add_argument("--table", required=True)
-    command.add_argument("--checkpoint", required=True)
     command.add_argument("--key", nargs="+", choices=RECORD_FIELDS, help="upsert by these fields")
     command.add_argument("--rejects", help="folder for the messages that lack the key")
-    command.add_argument("--follow", action="store_true", help="run until stopped")
-    command.add_argument("--interval", default=StreamRun.interval, help="between micro-batches")
+
+    command = add_command("erase", help="write the tables without the people on a list")
+    command.set_defaults(run=_erase)
+    command.add_argument("--emails", required=True, help="text files with one address per line")
+    command.add_argument("--data-dir", required=True)
+    command.add_argument("--output", required=True, help="folder for the tables and the receipts")
 
     command = add_command("run", help="run a ready-made job on a folder of tables")
     command.set_defaults(run=_run_job)

@@ -1,42 +1,87 @@
 """Publish again the profiles that were fetched but never reached the topic."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.functions.times import shift_time
+from rosterflow.functions.times import instant, shift_time
 from rosterflow.operators.messages import as_published
 from rosterflow.operators.responses import SINGLE_SPACING, Spacing
 from rosterflow.plans.monitoring.deliveries import DELIVERY_WINDOW, count_deliveries
 from rosterflow.plans.producer.publish import accepted_messages, screen_valid
 from rosterflow.sources.dataset import Dataset
+from rosterflow.sources.tables import Journal, ParquetTable
 from rosterflow.sources.topics import FolderTopic, Topic
 from rosterflow.workspace import job_folder, stage
 
+EPOCH = datetime.fromtimestamp(0, UTC)
+# The topic is taken to have reached a time once this many messages say so, as a clock can be wrong.
+WITNESSES = 10
+
+
+def resent_requests_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The ledger of the requests whose profiles have been sent again."""
+    return Journal(spark, path, "request_id bigint")
+
 
 def resend_lost(
     responses: DataFrame,
     messages: DataFrame,
     target: Topic,
+    ledger: ParquetTable,
+    retained_from: datetime,
+    as_of: datetime,
     window: timedelta = DELIVERY_WINDOW,
     spacing: Spacing = SINGLE_SPACING,
 ) -> None:
-    """Send ``target`` each valid response that has no delivery among ``messages``.
+    """Send ``target`` each valid response that has no delivery among ``messages``, once.
 
-    A response whose ``window`` reaches past the newest message may still be on its way, and is
-    left for a later run.
+    ``messages`` must be complete from ``retained_from`` to ``as_of``, and only responses whose whole
+    ``window`` lies between the two are judged. An earlier message may have expired, and a later one
+    may be on its way. A failure between sending and writing the ``ledger`` repeats that run's sends.
     """
-    lost = stage(count_deliveries(responses, messages, window).where(F.col("deliveries") == 0))
-    newest = messages.agg(F.max(F.unix_micros("msg_timestamp"))).first()[0]
-    overdue = responses.where(F.unix_micros(shift_time("fetched_at", window)) <= F.lit(newest))
-    to_send = overdue.join(lost, ["run_id", "request_id"], "left_semi")
-    target.write(accepted_messages(screen_valid(to_send, spacing)))
+    is_judged = (F.col("fetched_at") >= instant(retained_from)) & (
+        shift_time("fetched_at", window) <= instant(as_of)
+    )
+    judged = responses.where(is_judged)
+    in_span = messages.where(F.col("msg_timestamp").between(instant(retained_from), instant(as_of)))
+    lost = count_deliveries(judged, in_span, window).where(F.col("deliveries") == 0)
+    to_send = stage(lost.select("request_id").join(ledger.read(), "request_id", "left_anti"))
+    screened = screen_valid(judged.join(to_send, "request_id", "left_semi"), spacing)
+    target.write(accepted_messages(screened))
+    ledger.write(to_send)
 
 
-def resend_lost_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fetched profiles that never arrived to a new topic; return its messages."""
+def complete_span(messages: DataFrame) -> tuple[datetime, datetime]:
+    """A cautious guess of the time for which ``messages`` holds all that the topic was sent.
+
+    It begins at the latest first message of the partitions that no longer start at offset 0, or, if
+    none has expired, at the earliest of all. It ends at the tenth newest message.
+    """
+    stamp = F.unix_micros("msg_timestamp").alias("stamp")
+    firsts = messages.groupBy("msg_partition").agg(F.min(F.struct("msg_offset", stamp)).alias("first"))
+    expired = F.max(F.when(F.col("first.msg_offset") > 0, F.col("first.stamp")))
+    start = firsts.agg(F.coalesce(expired, F.min("first.stamp"))).first()[0]
+    end = messages.select(stamp).orderBy(F.desc("stamp")).limit(WITNESSES).agg(F.min("stamp")).first()[0]
+    return EPOCH + timedelta(microseconds=start or 0), EPOCH + timedelta(microseconds=end or 0)
+
+
+def resend_lost_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    retained_from: datetime | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Publish the fetched profiles that never arrived to a new topic; return its messages.
+
+    Times that are not given are taken from :func:`complete_span`.
+    """
     dataset = Dataset(spark, data_dir)
+    messages = dataset.topic().read()
+    start, end = complete_span(messages)
     target = FolderTopic(spark, job_folder(spark, "resend_lost_profiles", per_run=True))
-    resend_lost(dataset.responses(), dataset.topic().read(), target)
+    ledger = resent_requests_table(spark, job_folder(spark, "resent_requests"))
+    resend_lost(dataset.responses(), messages, target, ledger, retained_from or start, as_of or end)
     return as_published(target.read())

@@ -8,11 +8,12 @@ from rosterflow.catalog import jobs
 from rosterflow.cli import main
 from rosterflow.expected import expected_sql
 from rosterflow.schemas import VALUE_FIELDS
+from rosterflow.sources.tables import ParquetTable
 from rosterflow.sources.topics import FolderTopic
 from rosterflow.streaming.ingest import profile_table, record_table
 from rosterflow.streaming.producer import responses_to_table
 from tests.comparing import as_table, assert_same_table, run_sql
-from tests.feeds import body, profile, response
+from tests.feeds import body, minute, profile, response
 
 
 def run(*words, **options):
@@ -55,6 +56,23 @@ def test_a_day_is_published_once(spark, dataset_of, tmp_path):
     assert FolderTopic(spark, str(folders["topic"])).read().count() == 1
 
 
+def test_a_day_is_published_from_its_own_folder(spark, dataset_of, tmp_path):
+    rows = [response(day, body(profile()), minute(1440 * day)) for day in range(3)]
+    responses = f"{dataset_of(api_responses=rows).folder}/api_responses.parquet"
+    folders = {name: tmp_path / name for name in ("topic", "ledger", "by_day")}
+    run("file-by-day", responses=responses, by_day=folders["by_day"], checkpoint=tmp_path / "run")
+    run("publish-days", day="2024-09-19", last_day="2024-09-25", **folders)
+    assert FolderTopic(spark, str(folders["topic"])).read().count() == 2
+
+
+def test_erase_takes_its_list_from_a_text_file(spark, dataset_of, tmp_path):
+    dataset = dataset_of(api_responses=[response(0, body(profile()))])
+    (tmp_path / "list.txt").write_text("zoe@mail.example\n")
+    run("erase", emails=tmp_path / "list.txt", data_dir=dataset.folder, output=tmp_path / "out")
+    receipts = ParquetTable(spark, str(tmp_path / "out" / "receipts")).read()
+    assert receipts.collect() == [("zoe@mail.example", 0, 0, 0, 1)]
+
+
 def test_a_job_takes_its_times_from_the_command_line(spark, tiny_dir, tmp_path):
     output = tmp_path / "restored"
     run("run", "restore_as_of", data_dir=tiny_dir, output=output, time="cut_off=2024-07-01")

@@ -1,20 +1,83 @@
 """After each repair, its audit must have nothing left to find."""
 
-from rosterflow.plans.repairs.lost_deliveries import resend_lost
+from datetime import timedelta
+
+import pytest
+
+from rosterflow.plans.repairs import erasure
+from rosterflow.plans.repairs.lost_deliveries import resend_lost_profiles
 from rosterflow.plans.repairs.served_rows import repaired_table
 from rosterflow.plans.repairs.skipped_messages import skipped
 from rosterflow.plans.serving.rebuilds import disagreements
+from rosterflow.settings import OUTPUT_SETTING
 from rosterflow.sources.dataset import Dataset
-from rosterflow.sources.topics import FolderTopic
-from tests.feeds import START, message, record
+from rosterflow.sources.tables import ParquetTable
+from tests.feeds import START, add_file, body, message, minute, profile, record, response
 
+HOURS = range(40)
+LOST_HOURS = (3, 20, 39)
 
-def test_resent_profiles_are_not_lost_again(spark, awkward_dir, tmp_path):
-    dataset = Dataset(spark, awkward_dir)
-    first, second = (FolderTopic(spark, str(tmp_path / name)) for name in ("first", "second"))
-    resend_lost(dataset.responses(), dataset.topic().read(), first)
-    resend_lost(dataset.responses(), dataset.topic().read().union(first.read()), second)
-    assert first.read().count() > 0 and second.read().count() == 0
+
+@pytest.fixture
+def hourly_feed(dataset_of):
+    """One profile is fetched per hour, with the hour as its email. Three are not in the topic."""
+
+    def build(first_retained=0, more=()):
+        fetched = [response(n, body(profile(email=str(n))), minute(60 * n)) for n in HOURS]
+        arrived = [n for n in HOURS if n >= first_retained and n not in LOST_HOURS]
+        sent = [message(n, record(email=str(n)), minute(60 * n + 1)) for n in arrived]
+        return dataset_of(api_responses=fetched, topic_messages=[*sent, *more]).folder
+
+    return build
+
+
+def resent(spark, data_dir, **times):
+    return sorted(int(row.email) for row in resend_lost_profiles(spark, data_dir, **times).collect())
+
+
+def test_responses_older_than_the_retained_topic_are_not_resent(spark, hourly_feed):
+    assert resent(spark, hourly_feed(first_retained=10)) == [20]
+    assert resent(spark, hourly_feed(), retained_from=minute(600), as_of=minute(9999)) == [20, 39]
+
+
+def test_a_message_stamped_in_the_future_closes_no_window(spark, hourly_feed):
+    wrong_clock = message(99, record(), START + timedelta(days=9999))
+    assert resent(spark, hourly_feed(more=[wrong_clock])) == [3, 20]
+
+
+def test_nothing_is_resent_twice_even_if_it_arrives_with_a_later_stamp(
+    spark, hourly_feed, configure, tmp_path
+):
+    configure(OUTPUT_SETTING, str(tmp_path))
+    data_dir = hourly_feed()
+    assert resent(spark, data_dir) == [3, 20]
+    arrivals = [message(100 + n, record(email=str(n)), minute(2400)) for n in (3, 20)]
+    add_file(data_dir, "topic_messages", arrivals)
+    assert resent(spark, data_dir) == []
+
+
+def test_erasure_finds_addresses_in_broken_payloads_and_a_second_finds_none(
+    spark, dataset_of, tmp_path
+):
+    # The broken payloads are made up.
+    gone = [record(), '{"email": "ZOE@mail.example', b"\xff zoe@mail.example\xfe ann@mail.example"]
+    kept = [None, record(email="chloe.zoe@mail.example"), r'"zoe\u0040mail.example"']
+    dataset = dataset_of(
+        topic_messages=[message(*each) for each in enumerate(gone + kept)],
+        api_responses=[response(0, body(5, profile())), response(1, "<html>")] * 2,
+    )
+    emails = spark.createDataFrame([(" Zoe@Mail.example ",), ("ann@mail.example",)], ["email"])
+    stores = erasure.feed_stores(dataset)
+    receipts = sorted(erasure.erase(emails, stores, str(tmp_path)).collect())
+    assert receipts == [("ann@mail.example", 0, 0, 1, 0), ("zoe@mail.example", 0, 0, 3, 1)]
+
+    tables = {name: ParquetTable(spark, str(tmp_path / name)).read() for name in stores}
+    assert all(tables[name].schema == store.rows.schema for name, store in stores.items())
+    assert sorted(row.msg_offset for row in tables["messages"].collect()) == [3, 4, 5]
+    assert [row.body for row in tables["responses"].collect()] == ["<html>"] * 2
+    cleaned = {name: store._replace(rows=tables[name]) for name, store in stores.items()}
+    again = erasure.erase(emails, cleaned, str(tmp_path / "again"))
+    assert [row[1:] for row in again.collect()] == [(0, 0, 0, 0)] * 2
 
 
 def test_a_repaired_table_differs_from_the_archive_only_by_later_edits(spark, awkward_dir):

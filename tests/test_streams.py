@@ -28,13 +28,14 @@ from rosterflow.streaming import (
     delivery,
     growth,
     ingest,
+    landing,
     producer,
     resends,
     serving,
 )
 from rosterflow.streaming.batches import StreamRun
 from tests.comparing import as_table, assert_same_table, query, rows_of, run_sql
-from tests.feeds import START, add_file, message, minute, record
+from tests.feeds import START, add_file, message, minute, record, response
 
 STREAMED = ("api_responses", "topic_messages")
 WAVES = 3
@@ -60,7 +61,7 @@ class Drill:
         self.run(job)
         self.deliver(1)
         self._fail_after_first_write(job)
-        self._fail_before_commit(job)
+        self.fail_before_commit(job)
         self.deliver(2)
         return self.run(job)
 
@@ -81,7 +82,7 @@ class Drill:
 
         self._run_broken(job, Folder, "rename", rename_and_fail)
 
-    def _fail_before_commit(self, job):
+    def fail_before_commit(self, job):
         start = StreamRun.start
 
         def start_failing(run, stream, handle, *mode):
@@ -131,6 +132,61 @@ def test_keyed_streams_even_survive_a_lost_checkpoint(drill, job):
     drill.check(drill.run_with_new_checkpoint(job), job)
 
 
+def test_each_request_is_filed_once_whatever_fails(drill):
+    job = landing.partition_landing
+    for wave in range(WAVES):
+        drill.deliver(wave)
+        drill.fail_before_commit(job)
+    drill.check(drill.run(job), job)
+    drill.check(drill.run_with_new_checkpoint(job), job)
+
+
+def test_a_late_response_changes_only_its_own_day(spark, dataset_of, tmp_path):
+    store = landing.DailyLanding(spark, str(tmp_path))
+    store.write(dataset_of(api_responses=[response(n, "", minute(n)) for n in (-1, 1)]).responses())
+    before = set(store.read().inputFiles())
+    store.write(dataset_of(api_responses=[response(n, "", minute(n)) for n in (-1, 2)]).responses())
+    of_the_day = store.read_days(START.date())
+    assert set(store.read().inputFiles()) - before < set(of_the_day.inputFiles())
+    assert all(f"utc_day={START.date()}" in file for file in of_the_day.inputFiles())
+    assert sorted(row.request_id for row in of_the_day.collect()) == [1, 2]
+
+
+def rows_read_and_shuffled(spark, action):
+    """What the stages of ``action`` read from files and write to shuffles, by Spark's own counts."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    numbers = range(first, context.dagScheduler().nextStageId())
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [change_feed.stream_change_feed, country_index.stream_country_table, growth.stream_new_profiles],
+)
+def test_a_small_batch_reads_little_of_a_large_state(spark, dataset_of, configure, tmp_path, job):
+    def person(number, **changes):
+        return record(email=f"p{number}@mail.example", **changes)
+
+    configure(OUTPUT_SETTING, str(tmp_path))
+    dataset = dataset_of(
+        topic_messages=[message(n, person(n % 30_000), minute(n / 10)) for n in range(60_000)],
+        served_profiles=[person(n, updated_at=minute(-5)) for n in range(20_000, 50_000)],
+    )
+    job(spark, dataset.folder)
+    moves = [(5, 7000), (25_000, 7000), (45_000, 7000), (99_999, 7000), (12_345, 2000)]
+    moved = [message(60_000 + n, person(n, country="Peru"), minute(at)) for n, at in moves]
+    add_file(dataset.folder, "topic_messages", moved)
+
+    read, shuffled = rows_read_and_shuffled(spark, lambda: job(spark, dataset.folder))
+    assert 0 < read < 6000 and shuffled < 1000
+    expected = run_sql(expected_sql(job), dataset.folder)
+    assert_same_table(as_table(job(spark, dataset.folder)), expected)
+
+
 def test_bursts_are_joined_across_batches_and_never_counted_twice(drill):
     job = bursts.stream_update_bursts
     drill.check(drill.run_in_waves(job), job)
@@ -220,7 +276,8 @@ def test_the_new_checkpoint_wins_over_a_log_that_moved_on(spark, dataset_of, tmp
 def test_a_following_stream_picks_up_new_messages_until_stopped(spark, dataset_of, tmp_path):
     topic = dataset_of().topic()
     table = ingest.record_table(spark, str(tmp_path / "table"))
-    stream = ingest.start_append(topic, table, StreamRun(str(tmp_path / "run"), follow=True))
+    run = StreamRun(str(tmp_path / "run"), follow=True, interval="0 seconds")
+    stream = ingest.start_append(topic, table, run)
     try:
         stream.processAllAvailable()
         topic.write(dataset_of(topic_messages=[message(0, record(), minute(1))]).topic().read())
