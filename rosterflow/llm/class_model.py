@@ -85,7 +85,7 @@ class ClassTables:
     common_counts: np.ndarray
 
     def score(self, texts: pa.Array) -> list:
-        """Per text: its tokens, both parts of its score, and the words whose counts are not here."""
+        """Per text: its tokens, both parts of its score, and the words still to look up."""
         words, tokens, offsets = _tokenize(texts)
         classes = self.classes[self.units.of(words)][tokens]
         of_classes = self.log_transitions[np.roll(classes, 1), classes]

@@ -62,7 +62,7 @@ def rolling_shingles(rows: DataFrame, width: int) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, free the shuffle files behind them, and read them back."""
+    """Write ``rows`` to the shared folder, free their shuffle files, and read them back."""
     with session_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
         return stage(rows)
 
@@ -73,7 +73,7 @@ def broadcast_if_small(settled: DataFrame) -> DataFrame:
 
 
 def listed_documents(docs: DataFrame, keys: DataFrame, listed: bool = True) -> DataFrame:
-    """The rows of ``docs`` whose ``DOCUMENT_KEY`` is in the settled ``keys``, or those not in it."""
+    """The rows of ``docs`` whose ``DOCUMENT_KEY`` is in the settled ``keys``, or is not."""
     keys = broadcast_if_small(keys.select(*DOCUMENT_KEY))
     text_hash = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     same = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (text_hash == keys["text_hash"])

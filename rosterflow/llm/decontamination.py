@@ -10,7 +10,7 @@ of one fixed length would never collide. Here the signatures follow the sizes:
 
 A pair is a candidate if enough of the item's minima are in the document's signature. As ``k``
 exceeds what may be missing, no contained item escapes. Candidates are verified on the shingles
-themselves. Only built-in functions run, and no text is shuffled.
+themselves. Only built-in functions run.
 """
 
 from functools import reduce
@@ -107,7 +107,7 @@ def _candidates(docs: DataFrame, index: DataFrame, ceilings: dict[int, int]) ->
 
 
 def _shared_shingles(suspects: DataFrame, candidates: DataFrame, index: DataFrame) -> DataFrame:
-    """Count, for each candidate pair, the item's shingles that the document has letter for letter."""
+    """Count, per candidate, the item's shingles that the document has letter for letter."""
     of_items = index.select("item", "size", "needed", F.explode("shingles").alias("shingle"))
     hashes = broadcast_if_small(of_items.select(F.xxhash64("shingle").alias("hash")))
     document = F.struct(*DOCUMENT_KEY).alias("document")

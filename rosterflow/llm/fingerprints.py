@@ -4,7 +4,7 @@ A text is a set of words, each weighted by how often it occurs. Two fingerprints
 with a probability equal to the generalised Jaccard similarity, sum(min) / sum(max) of the weights.
 
 For each sample and word, Ioffe ("Improved consistent sampling, weighted minhash and L1 sketching",
-2010) draws ``r`` and ``c`` from Gamma(2, 1) and a uniform ``beta``, and picks the word with the least
+2010) draws ``r`` and ``c`` from Gamma(2, 1) and a uniform ``beta``, and picks the word of least
 
     a = c / exp(r * (t - beta + 1)),   where t = floor(ln(weight) / r + beta).
 

@@ -8,9 +8,9 @@ PHRASES = {
     "mit": "MIT License",
 }
 
-GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the terms
-of the GNU {variant} General Public License as published by the Free Software Foundation, either
-version 3 of the License, or (at your option) any later version."""
+GNU_NOTICE = """This {work} is free software: you can redistribute it and/or modify it under the
+terms of the GNU {variant} General Public License as published by the Free Software Foundation,
+either version 3 of the License, or (at your option) any later version."""
 
 # Each licence's usual names, and the opening of its standard notice or text.
 TEMPLATES = {

@@ -65,7 +65,7 @@ def scan_licenses(
 def find_notices(
     docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, min_score: float = 0.8
 ) -> DataFrame:
-    """One row per notice: ``doc_id``, ``text_hash``, ``label``, ``first_word``, ``last_word``, ``score``.
+    """Each notice, as ``DOCUMENT_KEY``, ``label``, ``first_word``, ``last_word``, ``score``.
 
     The score is one minus the edits per word of the template. Where notices overlap, as those of
     related licences do, the one that explains most words stays, and of equals the last by label.
@@ -91,7 +91,7 @@ def find_notices(
 def _catalog(
     spark: SparkSession, templates: Mapping[str, Sequence[str]], min_score: float
 ) -> DataFrame:
-    """One row per template. ``letters`` gives each of its words a character, for the edit distance."""
+    """One row per template. ``letters`` gives each word a character, for the edit distance."""
     rows = []
     for label, texts in templates.items():
         for words in map(_split, texts):

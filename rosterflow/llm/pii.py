@@ -52,7 +52,7 @@ class ShapeFeatures:
         return sum((len(self.known[name]) + 2) * len(WINDOWS[name]) for name in WINDOWS)
 
     def of(self, words: Words) -> np.ndarray:
-        """One row per attribute and distance. Unknown values and a line's ends have a number too."""
+        """One row per attribute and distance. Unknown values and line ends are features too."""
         lines, rows, first = np.cumsum(words.opens_line, dtype=np.int32), [], 0
         beyond = {shift: _shifted(lines, shift) != lines for shift in range(-2, 3)}
         for name, values in _attributes(words).items():

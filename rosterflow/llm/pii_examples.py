@@ -58,7 +58,8 @@ DECOYS = [
     *("{w}.{w}.com/{w}", "{w}-{w}", "{w}_{w}", "{w}{#1}", "{W}{W}", "commit {x40}", "{w}{w}{w}"),
     *("{W} {W}", "{W} {W} {W} {W}", "is {W}", "at {W} {W}", "to {W}", "{W}: {W}", '"{w}"'),
     *("{w}'s", "{W}'s", "{W}'ll", "{W} {W} {W} {W} {W} {W} {W} {W}", "{W}. {W}", "{W}. {W} {W}"),
-    *("{w}.{w}", "{W}.{W}", "{W}-{W}", "{X2}-{X2} {#1}.{#1}", "{X2} {X3}", "{w}/{w}", "{w}.{w}.{w}"),
+    *("{w}.{w}", "{W}.{W}", "{W}-{W}", "{X2}-{X2} {#1}.{#1}", "{X2} {X3}", "{w}/{w}"),
+    "{w}.{w}.{w}",
     *("password {w}", "token {w}", "secret {w}", "name {w}", "dear {w}", "street", "{w}={n}"),
 ]
 FILLERS = ["{w}"] * 12 + ["{W}", "a", "at", "in", "is", "it", "my", "of", "the", "to"]

@@ -4,7 +4,7 @@ Each distinct fingerprint gets its Hamming distances to a few dozen pivots. By t
 inequality, two fingerprints are at least as far apart as the largest difference between their
 coordinates, so such pairs are discarded and only the survivors are verified bit by bit.
 
-Fingerprints meet in buckets, so that nothing is joined with everything: of ``d + m`` blocks of bits,
+Fingerprints meet in buckets, so that none is joined with all others: of ``d + m`` blocks of bits,
 two fingerprints within ``d`` bits share ``m``, and there is one bucket per choice of ``m`` blocks
 and their value. A crowded bucket is cut into tiles. Tasks emit a spanning forest instead of the
 pairs, and no link is lost.
@@ -140,7 +140,7 @@ def bucket_masks(max_distance: int, fingerprints: int) -> list[int]:
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
-    """Sweep along the first coordinate of all tiles of a batch at once, one row further each time."""
+    """Sweep along the first coordinate of all tiles of a batch, one row further each time."""
     for batch in whole_runs(batches, "tile"):
         tiles, prints = batch["tile"].to_numpy(), batch["fingerprint"].to_numpy()
         table = batch["distances"].flatten().to_numpy().reshape(len(batch), -1)

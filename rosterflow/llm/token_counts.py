@@ -1,6 +1,6 @@
 """Exact token counts from a finite-state transducer, without producing the tokens.
 
-Each text is cut into chunks of equal length, wherever that falls, and all chunks of a batch are read
+Each text is cut into chunks of equal length, wherever that falls, and a batch's chunks are read
 side by side. A chunk yields a *state map*: for each state in which it can be entered, the state in
 which it is left and the tokens emitted on the way. A parallel prefix scan composes the maps, so one
 huge text, or one huge word, takes as few array operations as many small ones.

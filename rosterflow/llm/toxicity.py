@@ -4,7 +4,7 @@ Spark counts in how many toxic and clean texts each hashed n-gram occurs, over a
 An n-gram whose ratio cannot be told from chance is scaled by zero. A logistic regression on the
 scaled indicators is then fitted on a bounded sample. See Wang and Manning, "Baselines and bigrams"
 (2012). Characters instead of words catch inflected and run-together insults. An n-gram has one
-indicator for occurring at all, and another for occurring often, which a long text does not by chance.
+indicator for occurring at all, and another for occurring often, which seldom happens by chance.
 """
 
 from collections.abc import Iterator
@@ -101,7 +101,7 @@ def train_toxicity(
         weights, bias = point[:-1], point[-1]
         margins = signs * (features.times(weights) + bias)
         errors = -signs * sigmoid(-margins)
-        # The bias is drawn weakly towards -1, so that a text is clean until something speaks against it.
+        # The bias is drawn weakly towards -1, so that a text without evidence is clean.
         penalty = (L2_PENALTY * np.square(weights).sum() + 0.1 * (bias + 1) ** 2) / 2
         slopes = features.transposed_times(errors) + L2_PENALTY * weights
         value = np.logaddexp(0, -margins).sum() + penalty
@@ -112,7 +112,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1. A text without telling n-grams, as an empty one, scores low."""
+    """Add ``toxicity``, from 0 to 1. A text without telling n-grams gets the bias alone."""
     return annotate(docs, lambda texts: [model.scores(texts)], "toxicity double")
 
 
