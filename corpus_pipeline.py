@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows, copies and near copies."""
+    """Of each group of repeated rows, copies and near copies, keep one row: the smallest id."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
