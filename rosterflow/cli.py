@@ -123,8 +123,8 @@ def _file_by_day(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
     emails = spark.read.text(args.emails).toDF("email")
-    receipts = erasure.erase(emails, erasure.feed_stores(Dataset(spark, args.data_dir)), args.output)
-    save_table(receipts, f"{args.output}/receipts")
+    stores = erasure.feed_stores(Dataset(spark, args.data_dir))
+    save_table(erasure.erase(emails, stores, args.output), f"{args.output}/receipts")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -10,7 +10,7 @@ MAX_ALTERNATIVES = 1024
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
-    """True if one of the conditions is. They are paired up, since a long chain overflows the stack."""
+    """True if one of the conditions is. They are paired up, as a chain overflows the stack."""
     if len(conditions) < 2:
         return conditions[0] if conditions else F.lit(False)
     middle = len(conditions) // 2

@@ -76,7 +76,7 @@ def value_as_sent(document: Column, key: str) -> Column:
 def number_from_text(text: Column, as_sent: Column) -> Column:
     """The 64-bit value of a JSON number or a quoted decimal numeral that was read as text.
 
-    The variant ``as_sent`` is computed only where a string could pass for a number that is not finite.
+    The variant ``as_sent`` is computed only where a string could pass for NaN or an infinity.
     """
     non_finite = F.when(is_number(as_sent), F.btrim(text, F.lit('"')).try_cast("double"))
     return F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast("double")).when(
@@ -85,7 +85,7 @@ def number_from_text(text: Column, as_sent: Column) -> Column:
 
 
 def as_written(text: Column, document: Column, key: str) -> Column:
-    """Undo the respelling of a top-level number that was read as text, as of ``12.50`` or ``1E2``."""
+    """Undo the respelling of a top-level number that was read as text, such as ``12.50``."""
     tokens = F.regexp_extract_all(document, F.lit(rf"""{key}["']\s*:\s*([-+.\w]+)"""))
     value = F.btrim(text, F.lit('"')).try_cast("double")
     token = F.get(F.filter(tokens, lambda token: token.try_cast("double") == value), 0)

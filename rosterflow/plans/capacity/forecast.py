@@ -76,8 +76,8 @@ def _fit_whole_feed(totals: dict[int, int], first_hour: int) -> tuple:
     """Fit the hourly totals.
 
     Returns the hours of the history and of the coming week, the fitted volume of each, the part of
-    each hour's messages that was no burst, and for how many hours the feed was running. Past volumes
-    and parts are multiplied by their weights.
+    each hour's messages that was no burst, and for how many hours the feed was running. Past
+    volumes and parts are multiplied by their weights.
     """
     past = _hours_after_messages(totals, first_hour)
     hours, is_past = np.append(past, first_hour + np.arange(WEEK)), slice(len(past))
@@ -109,7 +109,7 @@ def _fit_whole_feed(totals: dict[int, int], first_hour: int) -> tuple:
 
 
 def _hours_after_messages(totals: dict[int, int], first_hour: int) -> np.ndarray:
-    """The hours with messages, and the silent ones of the week after each. Longer gaps add nothing."""
+    """The hours with messages and the week after each. Longer silences say nothing more."""
     busy = sorted(totals) or [first_hour - 1]
     gaps = pairwise([*busy, first_hour])
     return np.concatenate([np.arange(hour, min(hour + WEEK, later)) for hour, later in gaps])

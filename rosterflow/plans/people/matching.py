@@ -28,6 +28,7 @@ NAMES_OF_A_SHARED_EMAIL = 8
 # All pairs of a block are scored up to this size. A larger one is split by the other fields.
 CROWDED_BLOCK = 24
 FIELDS = ("name", "email", "location", "city", "country", "gender")
+BLOCKING_FIELDS = ("name", "email", "address")
 # For each field, the values that two profiles share if they agree in it exactly, and roughly.
 AGREEMENT_KEYS = {
     "name": ("name", "substring_index(name, ' ', -1)"),
@@ -142,8 +143,8 @@ def distinct_profiles(records: DataFrame, stage_step: Callable) -> DataFrame:
     )
     names = stage_step(profiles.groupBy("email").agg(F.count_distinct("name").alias("names")))
     halvings = F.greatest(F.floor(F.log2(F.col("names") / NAMES_OF_A_SHARED_EMAIL)) + 1, F.lit(0))
-    weighted = profiles.join(names, "email", "left").withColumn("email_weight", F.pow(0.5, halvings))
-    return stage_step(weighted.drop("names"))
+    counted = profiles.join(names, "email", "left")
+    return stage_step(counted.withColumn("email_weight", F.pow(0.5, halvings)).drop("names"))
 
 
 def candidate_pairs(profiles: DataFrame, stage_step: Callable) -> DataFrame:
@@ -157,7 +158,7 @@ def candidate_pairs(profiles: DataFrame, stage_step: Callable) -> DataFrame:
     blocks = ", ".join(
         f"struct('{kind}' AS kind, nvl2({keys[0]}, xxhash64('{kind}', {keys[0]}), NULL) AS block)"
         for kind, keys in AGREEMENT_KEYS.items()
-        if kind != "gender"
+        if kind in BLOCKING_FIELDS
     )
     side = F.struct("record_id", "email_weight", *FIELDS)
     members = profiles.selectExpr("*", f"inline(array({blocks}))").where(F.isnotnull("block"))
@@ -182,7 +183,7 @@ def _with_firsts_of_parts(crowd: DataFrame, stage_step: Callable) -> DataFrame:
         splits = enumerate(map(", ".join, product(*others)))
         return f"array({', '.join(f'xxhash64(block, {n}, {keys})' for n, keys in splits)})"
 
-    by_kind = " ".join(f"WHEN '{kind}' THEN {parts_of(kind)}" for kind in ("name", "email", "address"))
+    by_kind = " ".join(f"WHEN '{kind}' THEN {parts_of(kind)}" for kind in BLOCKING_FIELDS)
     in_parts = crowd.selectExpr(f"explode(CASE kind {by_kind} END) AS part", "b")
     firsts = stage_step(in_parts.groupBy("part").agg(F.min("b").alias("a")))
     return in_parts.join(firsts, "part").where("a.record_id < b.record_id").select("a", "b")
@@ -280,7 +281,8 @@ def match_records(archive: DataFrame, threshold: float = 0.5) -> tuple[DataFrame
         profiles = distinct_profiles(records, stage_step)
         compared = stage_step(compare(candidate_pairs(profiles, stage_step)))
         model = fit_model(compared)
-        scored = compared.select("record_a", "record_b", model.probability()).toDF("a", "b", "chance")
+        chance = model.probability()
+        scored = compared.select("record_a", "record_b", chance).toDF("a", "b", "chance")
 
         best = scored.select(F.explode(F.array("a", "b")).alias("record_id"), "chance")
         best = best.groupBy("record_id").agg(F.max("chance").alias("chance"))

@@ -42,9 +42,9 @@ def feed_stores(dataset: Dataset) -> dict[str, Store]:
 def erase(emails: DataFrame, stores: Mapping[str, Store], folder: str) -> DataFrame:
     """Write each store to ``<folder>/<name>`` without the rows that mention one of ``emails``.
 
-    ``emails`` is a table of any size with the column ``email``; ASCII case and surrounding spaces do
-    not matter. What was written is searched once more, and a mention in it raises an error. Returns
-    one row per address with the rows removed for it from each store. The inputs stay as they are.
+    ``emails`` is a table of any size with the column ``email``; ASCII case and surrounding spaces
+    do not matter. What was written is searched once more, and a mention in it raises an error.
+    Returns one row per address with the rows removed for it from each store. Inputs are unchanged.
     """
     listed = stage(emails.select(_addresses("email")).distinct())
     removed = [listed.withColumn("store", F.lit(None).cast("string"))]

@@ -37,9 +37,9 @@ def resend_lost(
 ) -> None:
     """Send ``target`` each valid response that has no delivery among ``messages``, once.
 
-    ``messages`` must be complete from ``retained_from`` to ``as_of``, and only responses whose whole
+    ``messages`` must be complete from ``retained_from`` to ``as_of``. Only responses whose whole
     ``window`` lies between the two are judged. An earlier message may have expired, and a later one
-    may be on its way. A failure between sending and writing the ``ledger`` repeats that run's sends.
+    may be on its way. A failure between sending and writing the ``ledger`` repeats those sends.
     """
     is_judged = (F.col("fetched_at") >= instant(retained_from)) & (
         shift_time("fetched_at", window) <= instant(as_of)
@@ -60,10 +60,12 @@ def complete_span(messages: DataFrame) -> tuple[datetime, datetime]:
     none has expired, at the earliest of all. It ends at the tenth newest message.
     """
     stamp = F.unix_micros("msg_timestamp").alias("stamp")
-    firsts = messages.groupBy("msg_partition").agg(F.min(F.struct("msg_offset", stamp)).alias("first"))
+    first = F.min(F.struct("msg_offset", stamp)).alias("first")
+    firsts = messages.groupBy("msg_partition").agg(first)
     expired = F.max(F.when(F.col("first.msg_offset") > 0, F.col("first.stamp")))
     start = firsts.agg(F.coalesce(expired, F.min("first.stamp"))).first()[0]
-    end = messages.select(stamp).orderBy(F.desc("stamp")).limit(WITNESSES).agg(F.min("stamp")).first()[0]
+    newest = messages.select(stamp).orderBy(F.desc("stamp")).limit(WITNESSES)
+    end = newest.agg(F.min("stamp")).first()[0]
     return EPOCH + timedelta(microseconds=start or 0), EPOCH + timedelta(microseconds=end or 0)
 
 

@@ -80,7 +80,7 @@ class Folder:
 def write_files(
     rows: DataFrame, path: str, sorted_by: str | None = None, partitioned_by: Sequence[str] = ()
 ) -> None:
-    """Add ``rows`` to a folder as Parquet files, in which a value of ``sorted_by`` is quick to find."""
+    """Add ``rows`` to a folder as Parquet files. Values of ``sorted_by`` are quick to find."""
     options = PARQUET_OPTIONS
     if sorted_by:
         rows, options = rows.sortWithinPartitions(sorted_by), options | SMALL_PAGES

@@ -23,9 +23,9 @@ from rosterflow.schemas import LANDED_SCHEMA
 
 Request = Mapping[str, Any]
 Transport = Callable[[str, Request, float], tuple]
-"""Takes a URL, the planned request and a timeout in seconds, and returns an :class:`Answer`'s values.
+"""Takes a URL, the planned request and a timeout in seconds, and returns an :class:`Answer`.
 
-It raises ``OSError`` if no answer comes.
+A plain pair of status and body will do. It raises ``OSError`` if no answer comes.
 """
 
 RETRIED_STATUSES = frozenset({429, 500, 502, 503, 504})
@@ -43,7 +43,7 @@ class Answer(NamedTuple):
 def http_get(url: str, request: Request, timeout: float) -> Answer:
     """The default transport: a GET whose answer is returned whatever its status.
 
-    The body is read in its declared character set, or UTF-8. If that fails, only its bytes are kept.
+    The body is read in its declared character set, or UTF-8. Failing that, only its bytes stay.
     """
     try:
         answer = urlopen(url, timeout=timeout)

@@ -169,8 +169,8 @@ class KafkaTopic:
         """The messages in the ranges, for which the connector seeks."""
         if not ranges:
             return self.read().limit(0)
-        starts = {partition: first for partition, (first, _) in ranges.items()}
-        ends = {key: KAFKA_LATEST_OFFSET if end is None else end for key, (_, end) in ranges.items()}
+        starts = {p: first for p, (first, _) in ranges.items()}
+        ends = {p: KAFKA_LATEST_OFFSET if end is None else end for p, (_, end) in ranges.items()}
         return self._load(
             self.spark.read,
             assign=json.dumps({self.name: list(ranges)}),

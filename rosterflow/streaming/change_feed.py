@@ -80,10 +80,11 @@ class ChangeFeed:
             self._feed.write_unique(entries.withColumn("revision", revision), label)
 
     def _earlier_writes(self, arrived: DataFrame, label: str, stage: Callable) -> DataFrame:
-        """The served rows, and the stored messages that can directly precede or follow a new one."""
+        """The served rows, and the stored messages that can be next to a new one."""
         firsts = stage(arrived.groupBy("email").agg(F.min("msg_timestamp").alias("first_new")))
         last = self._last_writes.lookup(firsts.select("email"), label).join(firsts, "email")
-        last = stage(last.withColumn("is_late", F.expr("!is_served AND msg_timestamp >= first_new")))
+        is_late = ~F.col("is_served") & (F.col("msg_timestamp") >= F.col("first_new"))
+        last = stage(last.withColumn("is_late", is_late))
         late = last.where("is_late").select("email", "first_new")
         if late.isEmpty():
             return last

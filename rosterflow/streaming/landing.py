@@ -19,7 +19,7 @@ DATED_SCHEMA = f"{RESPONSE_SCHEMA}, utc_day date"
 
 @dataclass(frozen=True)
 class DailyLanding:
-    """Each request once, in ``<path>/utc_day=<day of fetched_at>``. It takes one writer at a time."""
+    """Each request once, in ``<path>/utc_day=<day of fetched_at>``, for one writer at a time."""
 
     spark: SparkSession
     path: str

@@ -77,7 +77,8 @@ def test_a_block_with_a_third_of_the_rows_loses_nobody(spark, dataset_of):
 
 def test_pairs_grow_in_proportion_to_a_crowded_block(dataset_of):
     rows = [record(location=f"{n}, Road", record_id=n, sent_at=START) for n in range(2000)]
-    profiles = distinct_profiles(comparable_records(dataset_of(profile_archive=rows).archive()), stage)
+    records = comparable_records(dataset_of(profile_archive=rows).archive())
+    profiles = distinct_profiles(records, stage)
     assert compare(candidate_pairs(profiles, stage)).count() == len(rows) - 1
 
 

@@ -32,7 +32,8 @@ def hourly_feed(dataset_of):
 
 
 def resent(spark, data_dir, **times):
-    return sorted(int(row.email) for row in resend_lost_profiles(spark, data_dir, **times).collect())
+    messages = resend_lost_profiles(spark, data_dir, **times).collect()
+    return sorted(int(row.email) for row in messages)
 
 
 def test_responses_older_than_the_retained_topic_are_not_resent(spark, hourly_feed):

@@ -153,7 +153,7 @@ def test_a_late_response_changes_only_its_own_day(spark, dataset_of, tmp_path):
 
 
 def rows_read_and_shuffled(spark, action):
-    """What the stages of ``action`` read from files and write to shuffles, by Spark's own counts."""
+    """The rows that the stages of ``action`` read from files and write to shuffles."""
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
@@ -165,7 +165,11 @@ def rows_read_and_shuffled(spark, action):
 
 @pytest.mark.parametrize(
     "job",
-    [change_feed.stream_change_feed, country_index.stream_country_table, growth.stream_new_profiles],
+    [
+        change_feed.stream_change_feed,
+        country_index.stream_country_table,
+        growth.stream_new_profiles,
+    ],
 )
 def test_a_small_batch_reads_little_of_a_large_state(spark, dataset_of, configure, tmp_path, job):
     def person(number, **changes):
