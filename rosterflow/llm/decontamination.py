@@ -47,11 +47,12 @@ def contained_items(
         raise ValueError("threshold must be above 0 and at most 1")
     named = items.select("item_id", _words()).withColumn("item", F.xxhash64("words"))
     index = settle(item_signatures(named, shingle_words, threshold))
-    reach = index.groupBy("width").agg(F.max(F.array_max("minima")))
-    ceilings = dict(reach.collect()) or {shingle_words: -(2**63)}
+    widths, ceiling = index.agg(F.collect_set("width"), F.max(F.array_max("minima"))).first()
+    widths = sorted(widths) or [shingle_words]
 
-    candidates = settle(_candidates(docs, index, ceilings))
-    suspects = _document_shingles(listed_documents(docs, candidates), list(ceilings))
+    signatures = _document_shingles(docs, widths).where(F.col("hash") <= ceiling).drop("shingle")
+    candidates = settle(_candidates(signatures, index))
+    suspects = _document_shingles(listed_documents(docs, candidates), widths)
     shared = _shared_shingles(suspects, candidates, index)
     verified = shared.where(F.col("shared_shingles") >= F.col("needed"))
     return verified.join(settle(named.select("item", "item_id").distinct()), "item").select(
@@ -91,14 +92,12 @@ def item_signatures(items: DataFrame, shingle_words: int, threshold: float) -> D
     )
 
 
-def _candidates(docs: DataFrame, index: DataFrame, ceilings: dict[int, int]) -> DataFrame:
+def _candidates(signatures: DataFrame, index: DataFrame) -> DataFrame:
     """The pairs that lack no more of the item's minima than they may lack of its shingles."""
     enough = F.size("minima") - (F.col("size") - F.col("needed"))
     minima = index.select("item", enough.alias("enough"), F.explode("minima").alias("hash"))
-    signatures = _document_shingles(docs, list(ceilings)).drop("shingle")
     return (
-        signatures.where(F.col("hash") <= max(ceilings.values()))
-        .join(broadcast_if_small(minima), "hash")
+        signatures.join(broadcast_if_small(minima), "hash")
         .groupBy(*DOCUMENT_KEY, "item", "enough")
         .agg(F.count_distinct("hash").alias("shared"))
         .where(F.col("shared") >= F.col("enough"))
