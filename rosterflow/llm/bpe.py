@@ -1,9 +1,12 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words and each distinct word is encoded once. Its ids are then joined
-back to the word's positions in two ways: the most common words by a broadcast of bounded size, which
-leaves no hot key, and all others by a shuffle. While a text waits for its rare words, it travels as
-a *shorthand* of one character per word, which is far smaller than the text or its ids.
+Spark splits the texts into words and groups them, and each distinct word is encoded once. Its ids
+are then joined back to the word's positions in two ways: the most common words by a broadcast of
+bounded size, which leaves no hot key, and all others by a shuffle. While a text waits for its rare
+words, it travels as a *shorthand* of one character per word, half the size of the text or its ids.
+
+Splitting and the broadcast joins run on Arrow arrays in the tasks, because one Spark row per word
+or token costs several times as much.
 """
 
 from collections.abc import Iterator
@@ -12,18 +15,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rosterflow.llm.batches import (
     annotate,
+    bounded,
     limit_batch_bytes,
     offsets_of,
     ranks_in,
     split_at,
     valid_text,
-    whole_runs,
 )
 from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
@@ -35,9 +37,7 @@ from rosterflow.llm.corpus import (
 )
 from rosterflow.llm.tokenizer_file import TokenizerFile
 
-# Cuts only where the tokenizer cuts under any version of Unicode: at ASCII white space, and between
-# a word's leading Latin letters and another ASCII character.
-WORD = r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^\x00-\x7F])|\S++"
+STOP_AFTER_LATIN_LETTER = r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,])"
 SURROGATES = range(0xD800, 0xE000)
 
 
@@ -49,41 +49,38 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile, broadcast_words: int = 500
     """
     table = word_table(docs, tokenizer)
     common = most_frequent(table, min(broadcast_words, MAX_BROADCAST_ROWS)).toArrow()
-    abridged = annotate(
-        keyed(docs, "text"),
-        _Abridger(common["word"].combine_chunks()),
-        "shorthand string, rare array<string>",
-        _words(),
-    )
+    common = common.sort_by([("count", "descending")])
+    abridger = _Abridger(common["word"].combine_chunks())
+    abridged = annotate(keyed(docs, "text"), abridger, "shorthand string, rare array<string>")
+
     rare = abridged.select(*DOCUMENT_KEY, F.posexplode_outer("rare").alias("position", "word"))
     # A set, because a repeated row asks for the same positions again.
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare = settle(rare).join(table, "word").groupBy(*DOCUMENT_KEY).agg(in_order.alias("rare_ids"))
+    answers = settle(rare).join(table, "word").repartition(*DOCUMENT_KEY)
+    answers = settle(answers.groupBy(*DOCUMENT_KEY).agg(in_order.alias("rare_ids")))
 
-    parts = join_by_document(abridged.select(*DOCUMENT_KEY, "shorthand"), settle(rare))
+    parts = join_by_document(abridged.select(*DOCUMENT_KEY, "shorthand"), answers)
     expander = _Expander(common["ids"].combine_chunks())
     encoded = annotate(parts, expander, "ids array<int>", F.struct("shorthand", "rare_ids"))
     return encoded.select("doc_id", "ids")
 
 
 def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
-    """Add ``decoded``: the pieces of ``ids``, special tokens included, joined by spaces.
+    """Add ``decoded``: the pieces of ``ids``, special tokens included, with spaces between them.
 
-    That is what the library gives for a tokenizer without a decoder. Unknown and null ids are
-    skipped, and a null array is an empty one. Nothing is shuffled: the pieces are joined by
-    broadcast, which leaves the rows of a text together and in order.
+    That is what the library gives for a tokenizer without a decoder. The ids are joined with the
+    broadcast :func:`piece_table`, so unknown and null ones drop out. A null array is an empty one.
     """
-    limit_batch_bytes(encoded.sparkSession)
-    numbered = encoded.select(
-        F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row"), "ids"
-    )
-    tokens = numbered.select("number", "row", F.posexplode_outer("ids").alias("position", "id"))
-    row_once = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
-    pieces = tokens.join(F.broadcast(piece_table(encoded.sparkSession, tokenizer)), "id", "left")
-    pieces = pieces.select("number", row_once.alias("row"), "piece")
-    schema = StructType([pieces.schema["row"]]).add("decoded", "string")
-    extended = F.col("row").withField("decoded", F.col("decoded"))
-    return pieces.mapInArrow(_join_pieces, schema).select(extended.alias("row")).select("row.*")
+    pieces = piece_table(tokenizer)
+
+    def join_pieces(lists: pa.ListArray) -> list:
+        matches = pc.index_in(lists.flatten(), value_set=pieces["id"])
+        bounds = offsets_of(lists.value_lengths().fill_null(0))
+        offsets = offsets_of(np.asarray(matches.is_valid()))[bounds]
+        texts = pa.ListArray.from_arrays(offsets, pieces["piece"].take(matches.drop_null()))
+        return [pc.binary_join(texts, " ")]
+
+    return annotate(encoded, join_pieces, "decoded string", F.col("ids"))
 
 
 def word_table(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
@@ -93,17 +90,16 @@ def word_table(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         encode_word = tokenizer.library.encode
         return [[encode_word(word, add_special_tokens=False).ids for word in words.to_pylist()]]
 
-    words = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
+    limit_batch_bytes(docs.sparkSession)
+    counted = docs.select(valid_text()).mapInArrow(_count_words, "word string, count bigint")
+    words = counted.groupBy("word").agg(F.sum("count").alias("count"))
     return settle(annotate(words, encode_words, "ids array<int>", F.col("word")))
 
 
-def piece_table(spark: SparkSession, tokenizer: TokenizerFile) -> DataFrame:
+def piece_table(tokenizer: TokenizerFile) -> pa.RecordBatch:
     """The tokenizer's vocabulary as ``id`` and ``piece``."""
-    pieces = tokenizer.pieces()
-    if len(pieces) > MAX_BROADCAST_ROWS:
-        raise ValueError(f"A vocabulary of {len(pieces)} pieces is too large to broadcast")
-    columns = {"id": pa.array(pieces.keys(), pa.int32()), "piece": list(pieces.values())}
-    return settle(spark.createDataFrame(pa.table(columns)).coalesce(1))
+    ids, pieces = zip(*tokenizer.pieces().items(), strict=True)
+    return pa.record_batch([pa.array(ids, pa.int32()), pa.array(pieces)], ["id", "piece"])
 
 
 @dataclass(frozen=True)
@@ -112,16 +108,15 @@ class _Abridger:
 
     common_words: pa.Array
 
-    def __call__(self, texts: pa.ListArray) -> list:
-        words, offsets = texts.flatten(), offsets_of(texts.value_lengths())
-        distinct = words.dictionary_encode()
-        codes = ranks_in(distinct.dictionary, self.common_words) + 1
+    def __call__(self, texts: pa.Array) -> list:
+        words, places, offsets = _split(texts)
+        codes = ranks_in(words, self.common_words) + 1
         codes[codes >= SURROGATES.start] += len(SURROGATES)
-        codes = codes.astype("<u4")[distinct.indices.to_numpy()]
+        codes = codes.astype("<u4")[places]
         rare = np.flatnonzero(codes == 0)
         return [
             split_at(codes.tobytes().decode("utf-32-le"), offsets),
-            pa.ListArray.from_arrays(np.searchsorted(rare, offsets), words.take(rare)),
+            pa.ListArray.from_arrays(np.searchsorted(rare, offsets), words.take(places[rare])),
         ]
 
 
@@ -141,14 +136,18 @@ class _Expander:
         return [pa.ListArray.from_arrays(offsets, words.flatten())]
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_runs(batches, "number"):
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        offsets = offsets_of(np.asarray(batch["piece"].is_valid()))[np.append(firsts, len(batch))]
-        pieces = pa.ListArray.from_arrays(offsets, batch["piece"].drop_null())
-        decoded = pc.binary_join(pieces, pa.scalar(" ", batch["piece"].type))
-        yield pa.record_batch([batch["row"].take(firsts), decoded], ["row", "decoded"])
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        words, places, _ = _split(batch["text"])
+        yield pa.record_batch([words, np.bincount(places)], ["word", "count"])
+
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the index of the word at each place, and each text's first place.
 
-def _words() -> Column:
-    return F.regexp_extract_all(valid_text(), F.lit(WORD), 0)
+    Texts are cut only where the tokenizer cuts under any version of Unicode. It does the rest.
+    """
+    spaced = pc.replace_substring_regex(texts, STOP_AFTER_LATIN_LETTER, r"\1 \2")
+    lists = pc.ascii_split_whitespace(spaced)
+    words = lists.flatten().dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), offsets_of(lists.value_lengths())

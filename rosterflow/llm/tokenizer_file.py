@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -73,4 +74,4 @@ def _is_supported(settings: dict) -> bool:
 def _is_plain_marker(token: dict) -> bool:
     """True for a special token like ``<|end|>``, which is found in the raw text wherever it is."""
     has_options = any(token[name] for name in ("single_word", "lstrip", "rstrip", "normalized"))
-    return not has_options and token["content"][0] == "<" and len(token["content"].split()) == 1
+    return not has_options and not re.search(r"[\s.,]", token["content"])
