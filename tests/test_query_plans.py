@@ -33,9 +33,10 @@ def test_parsing_happens_once_in_the_jvm_and_without_a_shuffle(spark, large_dir,
     records = decode_keyed(dataset.topic().read()).where("city = 'Lyon' AND postcode > 0")
     profiles = flatten(valid_profiles(dataset.responses()))
     # The parse into nothing but ``unparsed`` is the syntax check, which only faulty payloads get.
+    # One into a lone variant is the second look, which only coordinates that are not finite get.
     for rows, parses in ((records, ["full_name", "unparsed"]), (profiles, ["results"])):
         plan = plan_of(rows)
-        assert re.findall(r"from_json\(StructField\((\w+)", plan) == parses
+        assert re.findall(r"from_json\(StructField\((\w+),(?!VariantType)", plan) == parses
         assert not re.search("Exchange|Python|Filter.*from_json", plan)
 
 
