@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from rosterflow.llm.corpus import whole_text
 
-# The arrays that are computed from a batch take tens of times its size.
 BATCH_BYTES = 2 << 20
+# For features of single characters, whose arrays take a hundred times the size of the text.
+SMALL_BATCH_BYTES = 512 << 10
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Turns a batch of values into one array or list per result column.
@@ -33,7 +34,11 @@ def valid_text() -> Column:
 
 
 def annotate(
-    rows: DataFrame, function: BatchFunction, columns: str, source: Column | None = None
+    rows: DataFrame,
+    function: BatchFunction,
+    columns: str,
+    source: Column | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the ``columns`` that ``function`` computes from batches of the text, or of ``source``."""
     limit_batch_bytes(rows.sparkSession)
@@ -42,7 +47,7 @@ def annotate(
 
     @F.arrow_udf(schema)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in bounded(batches):
+        for batch in bounded(batches, batch_bytes):
             results = zip(function(batch), fields, strict=True)
             arrays = [pa.array(values, field.type) for values, field in results]
             yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -51,14 +56,23 @@ def annotate(
     return rows.withColumns({name: result[name] for name in schema.names})
 
 
-def bounded[Batch: (pa.Array, pa.RecordBatch)](batches: Iterable[Batch]) -> Iterator[Batch]:
-    """Halve the batches that are far above ``BATCH_BYTES``, and skip empty ones."""
-    for batch in batches:
-        if len(batch) > 1 and batch.nbytes > 1.5 * BATCH_BYTES:
-            yield from bounded([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+def bounded[Batch: (pa.Array, pa.RecordBatch)](
+    batches: Iterable[Batch], batch_bytes: int = BATCH_BYTES
+) -> Iterator[Batch]:
+    """A task's batches, halved while they are far above ``batch_bytes``, and without empty ones."""
+
+    def pieces(batch: Batch) -> Iterator[Batch]:
+        if len(batch) > 1 and batch.nbytes > 1.5 * batch_bytes:
+            yield from pieces(batch[: len(batch) // 2])
+            yield from pieces(batch[len(batch) // 2 :])
         elif len(batch):
             yield batch
 
+    _return_freed_memory()
+    for batch in batches:
+        yield from pieces(batch)
+    _return_freed_memory()
+
 
 def whole_runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut the batches anew, so that consecutive rows with one ``key`` are in one batch."""
@@ -84,7 +98,7 @@ def code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 
 def ranks_in(words: pa.Array, table: pa.Array) -> np.ndarray:
     """The index in ``table`` of each of the distinct ``words``, or -1 if it is not there."""
-    # The few words are hashed and the large table is only scanned, which is the cheaper way round.
+    # The few words are hashed and the large table is only scanned, which costs far less.
     found = pc.index_in(table, value_set=words).fill_null(-1).to_numpy()
     present = np.flatnonzero(found >= 0)
     ranks = np.full(len(words), -1)
@@ -100,3 +114,9 @@ def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
 def split_at(values: Sequence, offsets: np.ndarray) -> list:
     """The slices of ``values`` between consecutive ``offsets``."""
     return [values[start:end] for start, end in pairwise(offsets.tolist())]
+
+
+def _return_freed_memory() -> None:
+    """Workers are reused, and would otherwise keep the peak of every task that they have run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -16,7 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.batches import annotate, bounded, code_points, limit_batch_bytes
+from rosterflow.llm.batches import (
+    SMALL_BATCH_BYTES,
+    annotate,
+    bounded,
+    code_points,
+    limit_batch_bytes,
+)
 from rosterflow.llm.corpus import settle
 from rosterflow.llm.fitting import (
     SparseMatrix,
@@ -93,6 +99,7 @@ def train_toxicity(
         bounded_sample(labelled, sample_texts, sample_bytes),
         lambda texts: grams.features(texts).to_lists(),
         "columns array<int>, values array<float>",
+        batch_bytes=SMALL_BATCH_BYTES,
     )
     features, marks = collect_features(sample, len(grams.buckets))
     signs = np.where(marks > 0, 1.0, -1.0)
@@ -113,7 +120,9 @@ def train_toxicity(
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1. A text without telling n-grams gets the bias alone."""
-    return annotate(docs, lambda texts: [model.scores(texts)], "toxicity double")
+    return annotate(
+        docs, lambda texts: [model.scores(texts)], "toxicity double", batch_bytes=SMALL_BATCH_BYTES
+    )
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -138,7 +147,7 @@ def _scaled_grams(labelled: DataFrame, max_features: int) -> ScaledGrams:
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's clean and toxic texts each bucket occurs."""
     counts = np.zeros((1 << BUCKET_BITS, 2), np.int32)
-    for batch in bounded(batches):
+    for batch in bounded(batches, SMALL_BATCH_BYTES):
         found = _indicators(batch["text"])
         is_toxic = (batch["label"].to_numpy() > 0)[found >> BUCKET_BITS]
         np.add.at(counts.reshape(-1), (found & BUCKET_MASK) * 2 + is_toxic, np.int32(1))
