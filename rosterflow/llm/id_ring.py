@@ -30,7 +30,8 @@ class IdRing:
         """Add ``next_<column>``, the value of the next document in descending order of id.
 
         After the lowest id comes the highest. Null ids are lowest, ``text_hash`` breaks ties, and
-        rows equal in both are returned once.
+        rows equal in both are returned once. The result is partitioned by the new column ``range``,
+        so a grouping that includes it needs no shuffle.
         """
         count, home = len(self.last_ids), F.col("home")
         is_last = _ring_id() == F.get(self._bounds(), home)
@@ -44,7 +45,7 @@ class IdRing:
             .withColumn(f"next_{column}", F.lag(column).over(window))
             .withColumn("repeated", F.lag(place).over(window).eqNullSafe(place))
             .where((F.col("visiting") == 0) & ~F.col("repeated"))
-            .select(*rows.columns, f"next_{column}")
+            .select(*rows.columns, "range", f"next_{column}")
         )
 
     def _range_of(self, doc_id: Column) -> Column:

@@ -56,9 +56,10 @@ def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     edited = F.concat(F.left("text", length - half), F.left("next_text", half))
     paired = ring.with_next(docs, "text")
 
-    versions = F.posexplode(F.array("text", edited)).alias("edits", "text")
-    prints = fingerprint_texts(paired.select(*DOCUMENT_KEY, versions), [*DOCUMENT_KEY, "edits"])
-    prints = prints.groupBy(*DOCUMENT_KEY).agg(
+    place, versions = ["range", *DOCUMENT_KEY], F.posexplode(F.array("text", edited))
+    texts = paired.select(*place, versions.alias("edits", "text"))
+    prints = fingerprint_texts(texts, [*place, "edits"])
+    prints = prints.groupBy(*place).agg(
         F.min_by("fingerprint", "edits").alias("fingerprint"),
         F.max_by("fingerprint", "edits").alias("edited_fingerprint"),
     )
@@ -67,7 +68,8 @@ def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         length.cast("long").alias("n_chars"),
         F.sha2(edited, 256).alias("edited_sha256"),
     )
-    return ring.with_next(settle(join_by_document(digests, prints)), "fingerprint").select(
+    described = settle(join_by_document(digests, prints.drop("range")))
+    return ring.with_next(described, "fingerprint").select(
         *("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
