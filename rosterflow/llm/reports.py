@@ -14,18 +14,9 @@ from pyspark.sql import functions as F
 from rosterflow.llm import bpe
 from rosterflow.llm.batches import annotate, offsets_of, split_at
 from rosterflow.llm.class_model import score_texts, train_class_model
-from rosterflow.llm.corpus import (
-    DOCUMENT_KEY,
-    is_held_out,
-    join_by_document,
-    keyed,
-    read_table,
-    settle,
-    whole_text,
-)
+from rosterflow.llm.corpus import is_held_out, read_table, whole_text
 from rosterflow.llm.decontamination import contained_items
-from rosterflow.llm.fingerprints import fingerprint_texts, likeness
-from rosterflow.llm.id_ring import IdRing
+from rosterflow.llm.fingerprints import fingerprint_texts
 from rosterflow.llm.licenses import scan_licenses
 from rosterflow.llm.pii import find_personal_data, train_tagger
 from rosterflow.llm.pii_examples import starter_examples
@@ -42,38 +33,9 @@ LANGUAGE_MODEL_FOLDS = 10
 JUNK, ABUSIVE, CLEAN = range(3)
 
 
-def fingerprint_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint each text, and show how far that moves when half of the text is replaced.
-
-    The edited text has the beginning of the next document, by descending id, in place of its second
-    half. ``near_edited`` and ``near_next`` are the fingerprint's likeness to those two texts: what
-    a partial copy and an unrelated text score in this corpus, which helps to choose a threshold.
-    """
-    docs = keyed(_documents(spark, data_dir), whole_text().alias("text"))
-    ring = IdRing.of(docs)
-    length = F.length("text")
-    half = F.shiftright(length, 1)
-    edited = F.concat(F.left("text", length - half), F.left("next_text", half))
-    paired = ring.with_next(docs, "text")
-
-    place, versions = ["range", *DOCUMENT_KEY], F.posexplode(F.array("text", edited))
-    texts = paired.select(*place, versions.alias("edits", "text"))
-    prints = fingerprint_texts(texts, [*place, "edits"])
-    prints = prints.groupBy(*place).agg(
-        F.min_by("fingerprint", "edits").alias("fingerprint"),
-        F.max_by("fingerprint", "edits").alias("edited_fingerprint"),
-    )
-    digests = paired.select(
-        *DOCUMENT_KEY,
-        length.cast("long").alias("n_chars"),
-        F.sha2(edited, 256).alias("edited_sha256"),
-    )
-    described = settle(join_by_document(digests, prints.drop("range")))
-    return ring.with_next(described, "fingerprint").select(
-        *("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"),
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-    )
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document a signature from which its similarity to any other can be estimated."""
+    return fingerprint_texts(_documents(spark, data_dir))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

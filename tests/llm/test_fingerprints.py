@@ -1,10 +1,10 @@
 """Consistent weighted sampling, against the textbook formulas and the exact similarity."""
 
-import hashlib
 import math
 import re
 import struct
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -12,8 +12,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 from rosterflow.llm.fingerprints import fingerprint_terms, fingerprint_texts, likeness
-from rosterflow.llm.reports import fingerprint_sensitivity
-from tests.llm.corpora import frame, in_order, prose, read_rows
+from rosterflow.llm.reports import document_fingerprints
+from tests.llm.corpora import frame, prose, read_rows
 
 
 def weights_of(text):
@@ -57,26 +57,18 @@ def test_the_collision_rate_follows_the_weights_and_not_only_the_terms(spark):
     assert rate == pytest.approx(4.5 / 14, abs=0.025)
 
 
-def test_every_text_is_edited_with_the_next_one_and_compared_with_both(spark, corpus):
-    def place(document):
-        text_hash = xxhash.xxh64_intdigest(document[1].encode(), 42) ^ 1 << 63
-        return -math.inf if document[0] is None else document[0], text_hash
-
-    docs = sorted({(doc_id, text or "") for doc_id, text in read_rows(corpus)}, key=place)
-    expected = {}
-    for at, (doc_id, text) in enumerate(docs):
-        following, half = docs[at - 1][1], len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        digest = hashlib.sha256(edited.encode()).hexdigest()
-        expected[doc_id, len(text), digest] = text, edited, following
-
-    rows = fingerprint_sensitivity(spark, corpus).collect()
-    assert in_order(row[:3] for row in rows) == in_order(expected)
-    prints, errors = {}, [0.0]
-    for row in rows:
-        text, edited, following = expected[row[:3]]
-        assert prints.setdefault(text, row.fingerprint) == row.fingerprint
-        assert prints.setdefault(edited, row.edited_fingerprint) == row.edited_fingerprint
-        errors.append(row.near_edited - jaccard(text, edited))
-        errors.append(row.near_next - jaccard(text, following))
+def test_every_document_gets_a_fingerprint_that_estimates_its_similarities(spark, corpus):
+    texts = dict(read_rows(corpus))
+    prints = dict(document_fingerprints(spark, corpus).collect())
+    assert prints.keys() == texts.keys()
+    of_text, errors = {}, [0.0]
+    for a, b in pairwise(texts):
+        assert of_text.setdefault((texts[a] or "").strip(), prints[a]) == prints[a]
+        equal = [prints[a][at : at + 4] == prints[b][at : at + 4] for at in range(0, 256, 4)]
+        errors.append(np.mean(equal) - jaccard(texts[a] or "", texts[b] or ""))
     assert abs(np.mean(errors)) < 0.02 and np.abs(errors).max() < 0.25
+
+
+def test_only_built_in_functions_run(spark, capsys):
+    fingerprint_texts(frame(spark, [(0, "text")])).explain()
+    assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
