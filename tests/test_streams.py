@@ -8,6 +8,7 @@ import inspect
 import random
 import time
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -33,7 +34,7 @@ from rosterflow.streaming import (
     resends,
     serving,
 )
-from rosterflow.streaming.batches import StreamRun
+from rosterflow.streaming.batches import StreamRun, time_span
 from tests.comparing import as_table, assert_same_table, query, rows_of, run_sql
 from tests.feeds import START, add_file, message, minute, record, response
 
@@ -152,6 +153,15 @@ def test_a_late_response_changes_only_its_own_day(spark, dataset_of, tmp_path):
     assert sorted(row.request_id for row in of_the_day.collect()) == [1, 2]
 
 
+def test_a_wrong_clock_adds_only_its_own_hour_to_what_is_looked_up(dataset_of):
+    def responses_at(*minutes):
+        return dataset_of(api_responses=[response(n, "", minute(n)) for n in minutes]).responses()
+
+    in_reach = time_span(responses_at(-(10**7), 5, 70), "fetched_at", timedelta(minutes=10))
+    stored = responses_at(-(10**7), -5000, -11, -10, 60, 130, 131).where(in_reach)
+    assert sorted(row.request_id for row in stored.collect()) == [-(10**7), -10, 60, 130]
+
+
 def rows_read_and_shuffled(spark, action):
     """The rows that the stages of ``action`` read from files and write to shuffles."""
     context = spark.sparkContext._jsc.sc()
