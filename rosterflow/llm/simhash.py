@@ -89,7 +89,8 @@ def drop_near_duplicates(
     """One row of each group's first document, with all its columns unchanged."""
     firsts = near_duplicate_groups(docs, shingle_words, max_distance).where("is_first")
     keys = settle(firsts.select(F.struct(*DOCUMENT_KEY).alias("key")))
-    key = F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
+    # With keys of the very same type, the join reuses the shuffle that removes the repeated rows.
+    key = F.struct("doc_id", F.xxhash64(whole_text())).cast(keys.schema["key"].dataType)
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     return rows.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
 
