@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from rosterflow.llm.corpus import whole_text
 
 BATCH_BYTES = 2 << 20
-# For features of single characters, whose arrays take a hundred times the size of the text.
+# For functions whose arrays take fifty times the size of their input, or more.
 SMALL_BATCH_BYTES = 512 << 10
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 

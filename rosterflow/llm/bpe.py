@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.batches import (
+    SMALL_BATCH_BYTES,
     annotate,
     bounded,
     limit_batch_bytes,
@@ -61,7 +62,8 @@ def encode(docs: DataFrame, tokenizer: TokenizerFile, broadcast_words: int = 500
 
     parts = join_by_document(abridged.select(*DOCUMENT_KEY, "shorthand"), answers)
     expander = _Expander(common["ids"].combine_chunks())
-    encoded = annotate(parts, expander, "ids array<int>", F.struct("shorthand", "rare_ids"))
+    both = F.struct("shorthand", "rare_ids")
+    encoded = annotate(parts, expander, "ids array<int>", both, SMALL_BATCH_BYTES)
     return encoded.select("doc_id", "ids")
 
 
@@ -80,7 +82,7 @@ def decode(encoded: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
         texts = pa.ListArray.from_arrays(offsets, pieces["piece"].take(matches.drop_null()))
         return [pc.binary_join(texts, " ")]
 
-    return annotate(encoded, join_pieces, "decoded string", F.col("ids"))
+    return annotate(encoded, join_pieces, "decoded string", F.col("ids"), SMALL_BATCH_BYTES)
 
 
 def word_table(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.batches import annotate, offsets_of, valid_text
+from rosterflow.llm.batches import SMALL_BATCH_BYTES, annotate, offsets_of, valid_text
 from rosterflow.llm.crf import ChainModel, fit_chain
 from rosterflow.llm.fitting import bounded_sample
 from rosterflow.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
@@ -137,7 +137,11 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     They are ordered by kind (email, ip, card, phone, then the others by name) and then by start.
     Spans of different patterns may overlap. An empty text has none. Nothing is shuffled.
     """
-    return annotate(docs, lambda texts: [tagger.spans(texts.to_pylist())], f"spans {SPANS_TYPE}")
+
+    def spans_of(texts: pa.Array) -> list:
+        return [tagger.spans(texts.to_pylist())]
+
+    return annotate(docs, spans_of, f"spans {SPANS_TYPE}", batch_bytes=SMALL_BATCH_BYTES)
 
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -151,7 +155,8 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
         found = zip(texts, tagger.spans(texts), strict=True)
         return [[_masked(text, spans) if spans else None for text, spans in found]]
 
-    rows = annotate(docs.select("text", F.struct("*").alias("row")), masked_texts, "masked string")
+    rows = docs.select("text", F.struct("*").alias("row"))
+    rows = annotate(rows, masked_texts, "masked string", batch_bytes=SMALL_BATCH_BYTES)
     changed = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
