@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterflow.functions.times import utc_day
+from rosterflow.functions.times import utc_day, utc_hour
 from rosterflow.schemas import RESPONSE_SCHEMA
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.folders import Folder, write_files
 from rosterflow.streaming.batches import StreamRun, time_span
-from rosterflow.workspace import job_folder
+from rosterflow.workspace import cached, job_folder
 
 DATED_SCHEMA = f"{RESPONSE_SCHEMA}, utc_day date"
 
@@ -34,9 +34,11 @@ class DailyLanding:
         That needs no label: a batch that is repeated, also after half of it was written, adds just
         what is still missing.
         """
+        hour = utc_hour("fetched_at").alias("fetched_at")
+        with cached(responses.select(hour).distinct()) as hours:
+            days = [day for (day,) in hours.select(utc_day("fetched_at")).distinct().collect()]
+            stored = self._read_folders(days).where(time_span(hours, "fetched_at"))
         dated = responses.withColumn("utc_day", utc_day("fetched_at"))
-        days = [day for (day,) in dated.select("utc_day").distinct().collect()]
-        stored = self._read_folders(days).where(time_span(responses, "fetched_at"))
         new = dated.dropDuplicates(["request_id"]).join(stored, "request_id", "left_anti")
         in_order = new.sortWithinPartitions("utc_day", "fetched_at")
         write_files(in_order, self.path, partitioned_by=["utc_day"])
