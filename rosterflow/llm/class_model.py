@@ -3,22 +3,24 @@
     P(word | previous word) = P(its class | previous class) * P(word | its class)
 
 Every token of the corpus is counted, and every word keeps its own count. Exchange clustering moves
-*units* between classes: a frequent word is a unit by itself, and any other word, seen or not, is in
-one unit with those that end alike. That keeps the matrix that is clustered the same size for any
-corpus. The vocabulary stays a table: the counts of its most common words are broadcast, which takes
-the hot keys out of the join that finds all others.
+*units* between classes. Each word that was seen more than once is a unit, however many there are.
+Words seen once share a unit with those that end alike, and so give unseen words their class.
+
+The sweeps run over a table of all bigrams, and start from a quick clustering of the frequent words
+and the endings. The vocabulary stays a table with the count and class of each word. Its most common
+words are broadcast, which takes the hot keys out of the joins that find all others.
 
 Tokens are the words between ASCII white space with A to Z in lower case, and one end per text.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.llm.batches import (
@@ -27,25 +29,42 @@ from rosterflow.llm.batches import (
     limit_batch_bytes,
     offsets_of,
     ranks_in,
+    split_at,
     valid_text,
 )
+from rosterflow.llm.bigram_table import BigramLayout, exchange_in_blocks, fill
 from rosterflow.llm.corpus import (
     DOCUMENT_KEY,
+    FREE_SHUFFLE_FILES,
     join_by_document,
     keyed,
     most_frequent,
     settle,
 )
-from rosterflow.llm.exchange import class_bigrams, exchange_classes
+from rosterflow.llm.exchange import exchange_classes
+from rosterflow.llm.packed_counts import (
+    PACKED_COUNTS,
+    pack,
+    packed_row,
+    sum_by_block,
+    unpack,
+)
+from rosterflow.settings import session_settings
+from rosterflow.workspace import staging_area
 
 # Added to every count. Each class also gives this much to the words that it has not seen.
 SMOOTHING = 0.1
 ENDING_BYTES = 3
+# The bigram table has one block for so many tokens.
+BLOCK_TOKENS = 400_000
 
 
 @dataclass(frozen=True)
 class Units:
-    """Numbers the ``frequent`` words, and after them ``endings`` groups of all other words."""
+    """Numbers the ``frequent`` words, and after them ``endings`` groups of all other words.
+
+    These are the units of the first clustering. After it, repeated words leave their groups.
+    """
 
     frequent: pa.Array
     endings: int
@@ -79,35 +98,57 @@ class ClassTables:
 
     units: Units
     classes: np.ndarray
-    log_transitions: np.ndarray
-    log_class_totals: np.ndarray
     common_words: pa.Array
     common_counts: np.ndarray
+    common_classes: np.ndarray
 
     def score(self, texts: pa.Array) -> list:
-        """Per text: its tokens, both parts of its score, and the words still to look up."""
+        """Per text: its tokens, their classes, its common words' score, and the words to look up.
+
+        Until it is looked up, a word has the class that it would get if it were unseen.
+        """
         words, tokens, offsets = _tokenize(texts)
-        classes = self.classes[self.units.of(words)][tokens]
-        of_classes = self.log_transitions[np.roll(classes, 1), classes]
-        of_classes -= self.log_class_totals[classes]
         ranks = ranks_in(words, self.common_words)
+        classes = self.classes[self.units.of(words)]
+        classes[ranks >= 0] = self.common_classes[ranks[ranks >= 0]]
         log_counts = np.zeros(len(words))
         log_counts[ranks >= 0] = np.log10(self.common_counts[ranks[ranks >= 0]] + SMOOTHING)
         rare = np.flatnonzero(ranks[tokens] < 0)
+        places = rare - offsets[np.searchsorted(offsets, rare, "right") - 1]
+        wanted = pa.StructArray.from_arrays([places, words.take(tokens[rare])], ["place", "word"])
         return [
             np.diff(offsets),
-            np.add.reduceat(of_classes, offsets[:-1]),
+            [text.tobytes() for text in split_at(classes[tokens], offsets)],
             np.add.reduceat(log_counts[tokens], offsets[:-1]),
-            pa.ListArray.from_arrays(np.searchsorted(rare, offsets), words.take(tokens[rare])),
+            pa.ListArray.from_arrays(np.searchsorted(rare, offsets), wanted),
         ]
 
 
+@dataclass(frozen=True)
+class ClassSteps:
+    """Per pair of classes, the log10 of the transition over the total count of the second."""
+
+    log_steps: np.ndarray
+    class_type: np.dtype
+
+    def score(self, texts: pa.StructArray) -> list:
+        """Sum over each text's ``classes``, after putting in those ``found`` for its places."""
+        sequences, found = texts.flatten()
+        offsets = offsets_of(pc.binary_length(sequences)) // self.class_type.itemsize
+        classes = np.frombuffer(bytearray().join(sequences.to_pylist()), self.class_type)
+        places, looked_up = np.divmod(found.flatten().to_numpy(), len(self.log_steps))
+        starts = np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
+        classes[starts + places] = looked_up
+        return [np.add.reduceat(self.log_steps[np.roll(classes, 1), classes], offsets[:-1])]
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``vocabulary`` has ``word`` and ``count``; the end is the empty word."""
+    """A trained model. ``vocabulary`` has ``word``, ``count`` and ``class``; the end is ``""``."""
 
     vocabulary: DataFrame
     tables: ClassTables
+    steps: ClassSteps
     train_tokens: int
     distinct_tokens: int
 
@@ -122,37 +163,45 @@ def train_class_model(
 ) -> ClassModel:
     """Learn from every row of ``docs``, repeated ones too. No rows give a uniform model.
 
-    ``broadcast_words`` changes how a count is looked up, never a score.
+    ``frequent_words`` sets where the sweeps start, and does not limit the words that they move.
+    ``broadcast_words`` changes how a word is looked up, never a score.
     """
-    limit_batch_bytes(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_batch_bytes(spark)
     texts = docs.select(valid_text())
-    counted = texts.mapInArrow(_count_words, "word string, count bigint")
-    vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count")))
-    frequent = most_frequent(vocabulary, frequent_words).toArrow().sort_by("word")
-    units = Units(frequent["word"].combine_chunks(), endings)
-    classes, pairs = _cluster(texts, units, n_classes, max_sweeps)
+    with session_settings(spark, FREE_SHUFFLE_FILES), staging_area(spark) as stage_step:
+        counted = texts.mapInArrow(_count_words, "word string, count bigint")
+        counted = stage_step(counted.groupBy("word").agg(F.sum("count").alias("count")))
+        frequent = most_frequent(counted, frequent_words).toArrow().sort_by("word")
+        units = Units(frequent["word"].combine_chunks(), endings)
+        n_tokens = counted.agg(F.sum("count")).first()[0] or 0
+        layout = BigramLayout(n_tokens // BLOCK_TOKENS + 1, len(units), n_classes)
+        numbered = stage_step(_numbered(counted, units, layout.blocks))
+        classes = _inherited(numbered, _first_classes(texts, units, n_classes, max_sweeps))
+        bigrams = _bigram_table(texts, numbered, units, layout, broadcast_words, stage_step)
+        classes, pairs = exchange_in_blocks(bigrams, layout, classes, max_sweeps)
+        vocabulary = _classified(numbered, classes)
 
     class_words = np.zeros(n_classes, np.int64)
-    classified = _classified(vocabulary, units, classes)
-    for word_class, words in classified.groupBy("class").count().collect():
+    for word_class, words in vocabulary.groupBy("class").count().collect():
         class_words[word_class] = words
-    class_tokens = pairs.sum(axis=0)
     transitions = (pairs + SMOOTHING) / (pairs + SMOOTHING).sum(axis=1, keepdims=True)
+    class_totals = pairs.sum(axis=0) + SMOOTHING * (class_words + 1)
+    steps = ClassSteps(np.log10(transitions / class_totals), classes.dtype)
     common = most_frequent(vocabulary, broadcast_words).toArrow()
     tables = ClassTables(
         units,
-        classes,
-        np.log10(transitions),
-        np.log10(class_tokens + SMOOTHING * (class_words + 1)),
+        classes[: len(units)].copy(),
         common["word"].combine_chunks(),
         common["count"].to_numpy(),
+        common["class"].to_numpy().astype(classes.dtype),
     )
-    return ClassModel(vocabulary, tables, int(class_tokens.sum()), int(class_words.sum()))
+    return ClassModel(vocabulary, tables, steps, n_tokens, int(class_words.sum()))
 
 
 def word_classes(model: ClassModel) -> DataFrame:
     """The model's vocabulary with the ``class`` of each word."""
-    return _classified(model.vocabulary, model.tables.units, model.tables.classes)
+    return model.vocabulary
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -165,10 +214,12 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     partial = annotate(
         keyed(docs, "text"),
         model.tables.score,
-        "n_tokens bigint, of_classes double, of_common double, rare array<string>",
+        "n_tokens bigint, classes binary, of_common double,"
+        " rare array<struct<place: bigint, word: string>>",
     )
     partial = settle(partial.drop("text"))
-    rare = partial.select(*DOCUMENT_KEY, F.explode("rare").alias("word"))
+    rare = partial.select(*DOCUMENT_KEY, F.inline("rare"))
+    placed_class = F.col("place") * len(model.steps.log_steps) + F.col("class")
     log_count = F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)
     looked_up = rare.join(model.vocabulary, "word", "left").groupBy(*DOCUMENT_KEY)
     looked_up = looked_up.agg(
@@ -176,14 +227,17 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         F.count_if(F.isnull("count")).alias("unknown"),
         # Decimals add up alike in any order, so equal texts get equal scores.
         F.sum(log_count.cast("decimal(14, 12)")).cast("double").alias("of_rare"),
+        F.collect_set(F.when(F.col("count") > 1, placed_class)).alias("found"),
     )
+    whole = join_by_document(partial.withColumn("rare", F.size("rare")), settle(looked_up))
+    whole = annotate(whole, model.steps.score, "of_classes double", F.struct("classes", "found"))
 
     copies = F.col("looked_up") / F.col("rare")
     of_words = F.col("of_common") + F.coalesce(F.col("of_rare") / copies, F.lit(0.0))
     unknown = F.coalesce((F.col("unknown") / copies).cast("long"), F.lit(0))
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     score = F.col("of_classes") + of_words
-    return join_by_document(partial.withColumn("rare", F.size("rare")), settle(looked_up)).select(
+    return whole.select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - unknown).alias("n_known"),
@@ -193,22 +247,97 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _cluster(
-    texts: DataFrame, units: Units, n_classes: int, max_sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of consecutive classes."""
+def _first_classes(texts: DataFrame, units: Units, n_classes: int, max_sweeps: int) -> np.ndarray:
+    """A class to start from for each frequent word and each ending."""
     partial = texts.mapInArrow(units.count_bigrams, "cell bigint, count bigint")
     bigrams = np.zeros((len(units), len(units)))
     for batch in partial.groupBy("cell").sum("count").toArrow().to_batches():
         bigrams.flat[batch[0].to_numpy()] = batch[1].to_numpy()
     classes = exchange_classes(bigrams, n_classes, max_sweeps)
-    return classes, class_bigrams(bigrams, classes, n_classes)
+    return classes.astype(np.min_scalar_type(n_classes - 1))
+
+
+def _numbered(counted: DataFrame, units: Units, blocks: int) -> DataFrame:
+    """Give each word its ``first_unit`` among ``units``, and its ``unit`` in the sweeps."""
+    words = annotate(counted, lambda words: [units.of(words)], "first_unit bigint", F.col("word"))
+    leaves_group = (F.col("first_unit") >= len(units.frequent)) & (F.col("count") > 1)
+    in_block = Window.partitionBy("block").orderBy("word")
+    slot = F.row_number().over(in_block).cast("long") - 1
+    return (
+        words.where(leaves_group)
+        .withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
+        .withColumn("unit", len(units) + slot * blocks + F.col("block"))
+        .drop("block")
+        .union(words.where(~leaves_group).withColumn("unit", F.col("first_unit")))
+    )
 
 
-def _classified(vocabulary: DataFrame, units: Units, classes: np.ndarray) -> DataFrame:
-    return annotate(
-        vocabulary, lambda words: [classes[units.of(words)]], "class int", F.col("word")
-    )
+def _inherited(numbered: DataFrame, first_classes: np.ndarray) -> np.ndarray:
+    """The class of every unit before the sweeps: that of the group from which it came."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            own, first = (column.to_numpy() for column in batch.sort_by("unit").columns)
+            yield packed_row(0, own, first_classes[first])
+
+    added = numbered.where("unit != first_unit").select("unit", "first_unit")
+    size = added.agg(F.max("unit") + 1).first()[0] or len(first_classes)
+    classes = np.pad(first_classes, (0, size - len(first_classes)))
+    return fill(classes, added.mapInArrow(listed, PACKED_COUNTS))
+
+
+def _bigram_table(
+    texts: DataFrame,
+    numbered: DataFrame,
+    units: Units,
+    layout: BigramLayout,
+    broadcast_words: int,
+    stage_step: Callable,
+) -> DataFrame:
+    """Count all consecutive units. Each batch of texts asks once for each of its rare words."""
+    common = most_frequent(numbered, broadcast_words).select("word", "unit").toArrow()
+    common_words, common_units = common["word"].combine_chunks(), common["unit"].to_numpy()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            words, tokens, _ = _tokenize(batch["text"])
+            known, ranks = units.of(words), ranks_in(words, common_words)
+            known[ranks >= 0] = common_units[ranks[ranks >= 0]]
+            rare = pa.ListArray.from_arrays([0, len(words)], pc.if_else(ranks < 0, words, None))
+            columns = [[pack(tokens)], [pack(known)], rare]
+            yield pa.record_batch(columns, ["tokens", "units", "rare"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tokens, packed, found in zip(*batch.columns, strict=True):
+                known = unpack(packed.as_py())
+                if found.is_valid:
+                    places, looked_up = found.values.flatten()
+                    known[places.to_numpy()] = looked_up.to_numpy()
+                yield from layout.count(known[unpack(tokens.as_py())])
+
+    with staging_area(texts.sparkSession) as stage_briefly:
+        encoded = texts.mapInArrow(encode, "tokens binary, units binary, rare array<string>")
+        encoded = stage_briefly(encoded.withColumn("batch", F.monotonically_increasing_id()))
+        found = (
+            encoded.select("batch", F.posexplode("rare").alias("place", "word"))
+            .join(numbered.where("unit != first_unit"), "word")
+            .groupBy("batch")
+            .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
+        )
+        whole = encoded.join(found, "batch", "left").select("tokens", "units", "found")
+        return stage_step(sum_by_block(whole.mapInArrow(count, PACKED_COUNTS)))
+
+
+def _classified(numbered: DataFrame, classes: np.ndarray) -> DataFrame:
+    sent = numbered.sparkSession.sparkContext.broadcast(classes)
+    try:
+        words = annotate(
+            numbered, lambda units: [sent.value[units.to_numpy()]], "class int", F.col("unit")
+        )
+        return settle(words.select("word", "count", "class"))
+    finally:
+        sent.destroy()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,10 +1,13 @@
-"""Exchange clustering of a bounded matrix of bigram counts.
+"""Exchange clustering of a small matrix of bigram counts, and the best moves of many units at once.
 
 See Martin, Liermann and Ney, "Algorithms for bigram and trigram word clustering" (1998).
 """
 
 import numpy as np
 
+# A smaller gain in log likelihood is a tie, up to rounding.
+MIN_GAIN = 1e-6
+
 
 def exchange_classes(bigrams: np.ndarray, n_classes: int, max_sweeps: int) -> np.ndarray:
     """A class for each unit, where ``bigrams[a, b]`` counts how often unit ``b`` follows ``a``.
@@ -46,6 +49,43 @@ def class_bigrams(bigrams: np.ndarray, classes: np.ndarray, n_classes: int) -> n
     return pairs
 
 
+def log_likelihood(pairs: np.ndarray) -> float:
+    """The part of a text's log likelihood that depends on the classes, from their bigrams."""
+    return _n_log_n(pairs).sum() - 2 * _n_log_n(pairs.sum(axis=1)).sum()
+
+
+def best_classes(neighbours: np.ndarray, old: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """For each unit, the class of the highest likelihood if it alone leaves its ``old`` one.
+
+    A row of ``neighbours`` counts the other units after it by class, then those before it, and last
+    how often it follows itself. ``pairs`` counts the consecutive classes of the whole text.
+    """
+    n_classes = len(pairs)
+    following, preceding, loops = np.split(neighbours, [n_classes, -1], axis=1)
+    own = np.arange(len(old)), old
+    sizes, totals = pairs.sum(axis=1), following.sum(axis=1) + loops[:, 0]
+    within = following + preceding + loops
+    gains = _growth(pairs.diagonal(), within) - 2 * _growth(sizes, totals[:, None])
+    staying = 2 * _growth(sizes[old], -totals) - _growth(pairs.diagonal()[old], -within[own])
+    for counts, opposite, cells in ((following, preceding, pairs.T), (preceding, following, pairs)):
+        for other, column in enumerate(np.ascontiguousarray(counts.T)):
+            off_diagonal = np.arange(n_classes) != other
+            units = np.flatnonzero(column > 0)
+            inside, outside = units[old[units] == other], units[old[units] != other]
+            amounts, index = np.unique(column[outside], return_inverse=True)
+            gains[outside] += (_growth(cells[other], amounts[:, None]) * off_diagonal)[index]
+            staying[outside] -= _growth(cells[other, old[outside]], -column[outside])
+            # A unit that leaves this class takes its counts of the other direction with it.
+            left = cells[other] - opposite[inside]
+            gains[inside] += _growth(left, column[inside, None]) * off_diagonal
+    gains[own] = staying + MIN_GAIN
+    return gains.argmax(axis=1)
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
+
+
 def _add_unit(
     pairs: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, loops: float
 ) -> None:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from rosterflow.llm.class_model import score_texts, train_class_model, word_classes
-from rosterflow.llm.exchange import class_bigrams, exchange_classes
+from rosterflow.llm.exchange import best_classes, class_bigrams, exchange_classes
 from rosterflow.llm.reports import language_model_scores
 from tests.llm.corpora import frame, held_out, in_order, plain_words, prose, read_rows
 
@@ -55,6 +55,8 @@ def test_a_score_is_the_sum_of_class_transitions_and_word_emissions(spark, broad
     vocabulary = {row.word: row for row in word_classes(model).collect()}
 
     def class_of(word):
+        if word in vocabulary:
+            return vocabulary[word]["class"]
         return model.tables.classes[model.tables.units.of(pa.array([word]))[0]]
 
     steps = Counter(
@@ -87,6 +89,31 @@ def test_exchange_ends_where_no_single_move_helps():
             assert likelihood(bigrams, moved, 4) <= likelihood(bigrams, classes, 4) + 1e-6
 
 
+def test_moves_chosen_from_neighbour_classes_are_the_best_single_moves():
+    chance = np.random.default_rng(2)
+    bigrams, classes = bigrams_of(chance.zipf(1.3, 3000) % 60, 60), chance.integers(4, size=60)
+    others, members = bigrams - np.diag(bigrams.diagonal()), np.eye(4)[classes]
+    neighbours = np.column_stack([others @ members, others.T @ members, bigrams.diagonal()])
+    chosen = best_classes(neighbours, classes, class_bigrams(bigrams, classes, 4))
+    for unit, best in enumerate(chosen):
+        moved = [np.where(np.arange(60) == unit, other, classes) for other in range(4)]
+        assert best == np.argmax([likelihood(bigrams, each, 4) for each in moved])
+
+
+def test_infrequent_words_that_end_alike_get_the_classes_of_their_own_roles(spark):
+    chance = np.random.default_rng(3)
+
+    def sentence():
+        noun, verb = chance.integers(2500, size=2)
+        return f"the noun-{noun}-ing will verb-{verb}-ing"
+
+    docs = frame(spark, [(n, " ".join(sentence() for _ in range(500))) for n in range(220)])
+    words = word_classes(train_class_model(docs, 5, broadcast_words=100)).collect()
+    pairs = {(row.word.split("-")[0], row["class"]) for row in words if row.word}
+    assert len(words) == 5003
+    assert len(pairs) == len({word_class for _, word_class in pairs})
+
+
 def test_word_order_is_learnt_and_shows_in_the_perplexity_of_new_text(spark):
     chance = np.random.default_rng(1)
 
