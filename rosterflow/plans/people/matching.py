@@ -151,9 +151,9 @@ def candidate_pairs(profiles: DataFrame, stage_step: Callable) -> DataFrame:
     """Pair the profiles that share a name, an email or an address, as structs ``a`` and ``b``.
 
     All pairs of such a block are taken unless it is crowded. A crowded block is split in every way
-    in which profiles can agree in the other fields. All members of a part agree alike, so pairing
-    each with the part's first connects the same people as all pairs would. Names that differ by a
-    typo are paired across the parts, and a profile of several records is paired with itself.
+    in which profiles can share values of the other fields, and each member of a part is paired with
+    the part's first. A typo is no shared value, so near names and near streets are paired across
+    the parts. A profile of several records is paired with itself.
     """
     blocks = ", ".join(
         f"struct('{kind}' AS kind, nvl2({keys[0]}, xxhash64('{kind}', {keys[0]}), NULL) AS block)"
@@ -173,6 +173,7 @@ def candidate_pairs(profiles: DataFrame, stage_step: Callable) -> DataFrame:
         .select("a", "b")
         .union(_with_firsts_of_parts(crowd, stage_step))
         .union(_with_other_spellings(crowd, stage_step))
+        .union(_with_near_streets(crowd, stage_step))
         .union(profiles.where("records > 1").select(side, side))
     )
 
@@ -206,6 +207,41 @@ def _with_other_spellings(crowd: DataFrame, stage_step: Callable) -> DataFrame:
     )
 
 
+def _with_near_streets(crowd: DataFrame, stage_step: Callable) -> DataFrame:
+    """Pair near streets of one city, in each part of a crowded name or email.
+
+    Profiles of one ``holder``, a name with an email that few names use, already meet in a part of
+    their own, whatever their streets.
+    """
+
+    def parts_of(other: str) -> str:
+        choices = product((*AGREEMENT_KEYS[other], "''"), ("gender", "''"))
+        splits = enumerate(map(", ".join, choices))
+        return f"array({', '.join(f'xxhash64(block, city, {n}, {keys})' for n, keys in splits)})"
+
+    streets = stage_step(
+        crowd.where("kind != 'address' AND location IS NOT NULL")
+        .selectExpr(
+            f"explode(IF(kind = 'name', {parts_of('email')}, {parts_of('name')})) AS part",
+            "coalesce(IF(email_weight = 1, concat(name, '|', email), NULL), profile) AS holder",
+            *("location", "country", "b"),
+        )
+        .groupBy("part", "location", "country")
+        .agg(F.min(F.struct(F.col("b").alias("side"), "holder")).alias("first"))
+        .drop("country")
+    )
+    holders = streets.groupBy("part").agg(F.expr("min(first.holder) < max(first.holder) AS mixed"))
+    mixed = streets.join(stage_step(holders.where("mixed")), "part", "left_semi")
+    spellings = stage_step(mixed.select("part", "location").distinct())
+    return (
+        similar_pairs(spellings, ["part"], "location", MAX_TYPOS)
+        .join(streets.toDF("part", "text_a", "a"), ["part", "text_a"])
+        .join(streets.toDF("part", "text_b", "b"), ["part", "text_b"])
+        .where("a.holder != b.holder")
+        .selectExpr("a.side AS a", "b.side AS b")
+    )
+
+
 def compare(pairs: DataFrame) -> DataFrame:
     """One row per pair of records, with each field's level of agreement, or null if unknown."""
 

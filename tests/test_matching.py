@@ -82,6 +82,21 @@ def test_pairs_grow_in_proportion_to_a_crowded_block(dataset_of):
     assert compare(candidate_pairs(profiles, stage)).count() == len(rows) - 1
 
 
+def test_a_misspelt_street_is_compared_within_a_crowded_name_or_email(dataset_of):
+    # Made-up profiles, of which only the last two of each crowd live in nearly the same street.
+    streets = [*(chr(0x4E00 + n) * 6 for n in range(28)), "7, Linden Avenue", "7, Lindn Avenue"]
+    namesakes = [record(location=at, email=f"u{n}@mail.example") for n, at in enumerate(streets)]
+    sharers = [
+        record(location=at, full_name=f"Ms. {chr(0x5E00 + n) * 6}", city="Elsewhere")
+        for n, at in enumerate(streets)
+    ]
+    rows = [row | {"record_id": n, "sent_at": START} for n, row in enumerate(namesakes + sharers)]
+    records = comparable_records(dataset_of(profile_archive=rows).archive())
+    compared = compare(candidate_pairs(distinct_profiles(records, stage), stage))
+    misspelt = compared.where("address_agreement = 'misspelt'").select("record_a", "record_b")
+    assert sorted(misspelt.collect()) == [(28, 29), (58, 59)]
+
+
 def test_every_awkward_record_gets_a_person(spark, awkward_dir, awkward_feed, as_if_large):
     rows = learn_person_matches(spark, awkward_dir).collect()
     record_ids = {row["record_id"] for row in awkward_feed["profile_archive"]}
