@@ -33,7 +33,7 @@ WORD = f"[^{SEPARATORS}]+"
 GRAM_WORDS = 3
 # A shorter template is a name, which one other word could turn into that of another licence.
 MIN_WORDS_FOR_EDITS = 12
-MAX_DIAGONAL_GAP = 8
+SPAN_BOUNDS = ("last_hit", "first_word", "end")
 
 
 def scan_licenses(
@@ -74,7 +74,7 @@ def find_notices(
     spans = settle(_merge_diagonals(_vote(docs, catalog), catalog))
     verified = _verify(listed_documents(docs, spans), spans, catalog)
 
-    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("first_hit", "template", "band")
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("first_hit", "template", *SPAN_BOUNDS)
     reached = F.max("last_hit").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merit = (F.col("length") - 2 * F.col("edits")).alias("merit")
     score = (1 - F.col("edits") / F.col("length")).alias("score")
@@ -128,15 +128,22 @@ def _vote(docs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _merge_diagonals(votes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Bands of near diagonals that have as many votes as the allowed edits must leave."""
-    in_order = Window.partitionBy(*DOCUMENT_KEY, "template").orderBy("diagonal")
+    """Bands of near diagonals that have as many votes as the allowed edits must leave.
+
+    A band bridges gaps as wide as its template's allowed edits. So wide a band can take in stray
+    hits beside a notice, so bands are also formed for each power of two below that width.
+    """
+    powers = F.filter(F.lit([1 << n for n in range(31)]), lambda power: power < F.col("max_edits"))
+    templates = catalog.select("template", "length", "max_edits")
+    templates = templates.withColumn("max_gap", F.explode(F.concat(powers, F.array("max_edits"))))
+    in_order = Window.partitionBy(*DOCUMENT_KEY, "template", "max_gap").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(in_order)
     grams = F.col("length") - GRAM_WORDS + 1
     return (
-        votes.join(F.broadcast(catalog.select("template", "length", "max_edits")), "template")
-        .withColumn("opens", gap > F.least("max_edits", F.lit(MAX_DIAGONAL_GAP)))
+        votes.join(F.broadcast(templates), "template")
+        .withColumn("opens", gap > F.col("max_gap"))
         .withColumn("band", F.count_if("opens").over(in_order))
-        .groupBy(*DOCUMENT_KEY, "template", "band", "length", "max_edits")
+        .groupBy(*DOCUMENT_KEY, "template", "max_gap", "band", "length", "max_edits")
         .agg(
             F.sum("votes").alias("votes"),
             F.min(F.struct("first_hit", "diagonal")).alias("first"),
@@ -145,10 +152,11 @@ def _merge_diagonals(votes: DataFrame, catalog: DataFrame) -> DataFrame:
         .where(F.col("votes") >= grams - GRAM_WORDS * F.col("max_edits"))
         .select(
             *DOCUMENT_KEY,
-            *("template", "band", "first.first_hit", "last.last_hit"),
+            *("template", "first.first_hit", "last.last_hit"),
             F.greatest("first.diagonal", F.lit(0)).alias("first_word"),
             (F.col("last.diagonal") + F.col("length")).alias("end"),
         )
+        .distinct()
     )
 
 

@@ -69,6 +69,25 @@ def test_edits_move_the_diagonal_and_lower_the_score_until_the_notice_is_lost(sp
     ]
 
 
+def test_one_insertion_may_use_all_allowed_edits_and_stray_hits_cost_none(spark):
+    mit, terms = words_of(TEMPLATES["mit"][-1]), [f"term{n}" for n in range(100)]
+    texts = [
+        [*mit[:25], *["added"] * 9, *mit[25:]],
+        [*mit[:25], *["added"] * 10, *mit[25:]],
+        [*terms[:50], *["added"] * 20, *terms[50:]],
+        [*terms[:40], *terms[60:]],
+        [*terms, *["added"] * 12, *terms[-3:]],
+    ]
+    templates = {"mit": TEMPLATES["mit"], "house": [" ".join(terms)]}
+    assert notices_in(spark, map(" ".join, texts), templates=templates) == [
+        [(0, 57, "mit", pytest.approx(1 - 9 / 49))],
+        [],
+        [(0, 119, "house", pytest.approx(0.8))],
+        [(0, 79, "house", pytest.approx(0.8))],
+        [(0, 99, "house", 1.0)],
+    ]
+
+
 def test_callers_can_bring_their_own_templates(spark):
     own = {"house": ["For internal use only"]}
     found = notices_in(spark, ["Draft, for INTERNAL use only!"], templates=own, phrases={})
