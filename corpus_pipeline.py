@@ -43,7 +43,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its token ``ids``, their number, and what they decode to."""
     tokenizer = TokenizerFile.read()
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    # Encoding and decoding in one task would take two Python workers for each core.
+    decoded = bpe.decode(settle(bpe.encode(docs, tokenizer)), tokenizer)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 

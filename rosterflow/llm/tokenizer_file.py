@@ -55,6 +55,8 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_str(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Its cache of words outlives a tokenizer, so a reused worker would grow with every task.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
 

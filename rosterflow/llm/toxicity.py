@@ -40,6 +40,7 @@ STEM_LENGTHS = (6, 7, 8)
 OFTEN_CHARACTERS = 1500
 BUCKET_BITS = 22
 BUCKET_MASK = (1 << BUCKET_BITS) - 1
+BUCKETS_PER_BATCH = 1 << 16
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A ratio is used if it is further from zero than this, after two standard errors are taken off.
 MIN_EVIDENCE = 0.5
@@ -151,8 +152,11 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _indicators(batch["text"])
         is_toxic = (batch["label"].to_numpy() > 0)[found >> BUCKET_BITS]
         np.add.at(counts.reshape(-1), (found & BUCKET_MASK) * 2 + is_toxic, np.int32(1))
-    seen = np.flatnonzero(counts[:, 0] | counts[:, 1])
-    yield pa.record_batch([seen, *counts[seen].T.astype(np.int64)], ["bucket", "clean", "toxic"])
+    for first in range(0, len(counts), BUCKETS_PER_BATCH):
+        clean, toxic = counts[first : first + BUCKETS_PER_BATCH].T.astype(np.int64)
+        if len(seen := np.flatnonzero(clean | toxic)):
+            columns = [first + seen, clean[seen], toxic[seen]]
+            yield pa.record_batch(columns, ["bucket", "clean", "toxic"])
 
 
 def _indicators(texts: pa.Array) -> np.ndarray:

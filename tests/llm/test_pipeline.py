@@ -46,3 +46,9 @@ def test_a_stage_keeps_odd_rows_and_clashing_columns_as_they_are(spark, odd_corp
 def test_no_documents_give_no_rows(spark, empty_corpus):
     result = corpus_pipeline.run(spark, empty_corpus)
     assert result.columns == ["doc_id", "n_tokens", "ids", "decoded"] and result.isEmpty()
+
+
+def test_encoding_and_decoding_do_not_hold_two_python_workers_in_one_task(spark, empty_corpus):
+    docs = read_table(spark, empty_corpus, "documents")
+    result = corpus_pipeline.encode_texts(spark, docs, empty_corpus)
+    assert result._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1

@@ -4,6 +4,9 @@ import hashlib
 import json
 import random
 import struct
+from itertools import product
+from mmap import PAGESIZE
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -96,3 +99,17 @@ def test_a_tokenizer_that_splits_differently_is_refused(tokenizer, tmp_path):
     other.write_text(json.dumps(tokenizer.settings() | {"pre_tokenizer": {"type": "Whitespace"}}))
     with pytest.raises(ValueError, match="word ends"):
         TokenizerFile.read(str(other))
+
+
+def test_a_worker_does_not_grow_with_the_tokenizers_of_its_tasks(tokenizer):
+    words = ["".join(letters) * 6 for letters in product("bcdfghjklm", repeat=4)]
+
+    def megabytes_after(tasks):
+        for _ in range(tasks):
+            of_the_task = TokenizerFile(tokenizer.content).library
+            assert all(ids_of(of_the_task, word) for word in words)
+        pa.system_memory_pool().release_unused()
+        return int(Path("/proc/self/statm").read_text().split()[1]) * PAGESIZE >> 20
+
+    at_first = megabytes_after(2)
+    assert megabytes_after(12) - at_first < 40
