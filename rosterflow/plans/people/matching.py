@@ -27,6 +27,8 @@ MAX_TYPOS = 2
 NAMES_OF_A_SHARED_EMAIL = 8
 # All pairs of a block are scored up to this size. A larger one is split by the other fields.
 CROWDED_BLOCK = 24
+# A member of a crowded block is entered in up to 18 parts, so a task takes only so many members.
+MEMBERS_PER_TASK = 50_000
 FIELDS = ("name", "email", "location", "city", "country", "gender")
 BLOCKING_FIELDS = ("name", "email", "address")
 # For each field, the values that two profiles share if they agree in it exactly, and roughly.
@@ -167,17 +169,33 @@ def candidate_pairs(profiles: DataFrame, stage_step: Callable) -> DataFrame:
 
     few = members.where(F.col("count") <= CROWDED_BLOCK).select("block", side)
     every_pair = few.toDF("block", "a").join(few.toDF("block", "b"), "block")
-    crowd = members.where(F.col("count") > CROWDED_BLOCK).withColumn("b", side)
+    crowd = members.where(F.col("count") > CROWDED_BLOCK).orderBy(side)
+    # In its many parts a member is just a number, which ascends with the record's id.
+    crowd = stage_step(crowd.withColumn("member", F.monotonically_increasing_id()))
+    sides = crowd.select("member", side)
+    cores = profiles.sparkSession.sparkContext.defaultParallelism
+    crowd = crowd.repartition(max(cores, crowd.count() // MEMBERS_PER_TASK + 1), "member")
+    near = _with_other_spellings(crowd, stage_step).union(_with_near_streets(crowd, stage_step))
     return (
-        every_pair.where("a.record_id < b.record_id")
-        .select("a", "b")
-        .union(_with_firsts_of_parts(crowd, stage_step))
-        .union(_with_other_spellings(crowd, stage_step))
-        .union(_with_near_streets(crowd, stage_step))
+        every_pair.select("a", "b")
+        .union(_as_sides(_with_firsts_of_parts(crowd, stage_step), sides))
+        .where("a.record_id < b.record_id")
+        .union(_as_sides(near, sides))
         .union(profiles.where("records > 1").select(side, side))
     )
 
 
+def _as_sides(pairs: DataFrame, sides: DataFrame) -> DataFrame:
+    """Look up the fields of each distinct pair of members, as structs ``a`` and ``b``."""
+    return (
+        pairs.toDF("member_a", "member_b")
+        .distinct()
+        .join(sides.toDF("member_a", "a"), "member_a")
+        .join(sides.toDF("member_b", "b"), "member_b")
+        .select("a", "b")
+    )
+
+
 def _with_firsts_of_parts(crowd: DataFrame, stage_step: Callable) -> DataFrame:
     def parts_of(kind: str) -> str:
         others = ((*keys, "''") for field, keys in AGREEMENT_KEYS.items() if field != kind)
@@ -185,9 +203,10 @@ def _with_firsts_of_parts(crowd: DataFrame, stage_step: Callable) -> DataFrame:
         return f"array({', '.join(f'xxhash64(block, {n}, {keys})' for n, keys in splits)})"
 
     by_kind = " ".join(f"WHEN '{kind}' THEN {parts_of(kind)}" for kind in BLOCKING_FIELDS)
-    in_parts = crowd.selectExpr(f"explode(CASE kind {by_kind} END) AS part", "b")
-    firsts = stage_step(in_parts.groupBy("part").agg(F.min("b").alias("a")))
-    return in_parts.join(firsts, "part").where("a.record_id < b.record_id").select("a", "b")
+    in_parts = crowd.selectExpr(f"explode(CASE kind {by_kind} END) AS part", "member AS b")
+    ends = in_parts.groupBy("part").agg(F.min("b").alias("a"), F.max("b").alias("last"))
+    firsts = stage_step(ends.where("a < last").drop("last"))
+    return in_parts.join(firsts, "part").where("a < b").select("a", "b")
 
 
 def _with_other_spellings(crowd: DataFrame, stage_step: Callable) -> DataFrame:
@@ -195,9 +214,9 @@ def _with_other_spellings(crowd: DataFrame, stage_step: Callable) -> DataFrame:
     both = F.xxhash64("block", "email", "location", "city")
     spellings = stage_step(
         crowd.where("kind != 'name' AND name IS NOT NULL")
-        .select(F.explode(F.array("block", both)).alias("part"), "name", "b")
+        .select(F.explode(F.array("block", both)).alias("part"), "name", "member")
         .groupBy("part", "name")
-        .agg(F.min("b").alias("first"))
+        .agg(F.min("member").alias("first"))
     )
     return (
         similar_pairs(with_company(spellings, ["part"]), ["part"], "name", MAX_TYPOS)
@@ -224,10 +243,10 @@ def _with_near_streets(crowd: DataFrame, stage_step: Callable) -> DataFrame:
         .selectExpr(
             f"explode(IF(kind = 'name', {parts_of('email')}, {parts_of('name')})) AS part",
             "coalesce(IF(email_weight = 1, concat(name, '|', email), NULL), profile) AS holder",
-            *("location", "country", "b"),
+            *("location", "country", "member"),
         )
         .groupBy("part", "location", "country")
-        .agg(F.min(F.struct(F.col("b").alias("side"), "holder")).alias("first"))
+        .agg(F.min(F.struct("member", "holder")).alias("first"))
         .drop("country")
     )
     holders = streets.groupBy("part").agg(F.expr("min(first.holder) < max(first.holder) AS mixed"))
@@ -238,7 +257,7 @@ def _with_near_streets(crowd: DataFrame, stage_step: Callable) -> DataFrame:
         .join(streets.toDF("part", "text_a", "a"), ["part", "text_a"])
         .join(streets.toDF("part", "text_b", "b"), ["part", "text_b"])
         .where("a.holder != b.holder")
-        .selectExpr("a.side AS a", "b.side AS b")
+        .selectExpr("a.member AS a", "b.member AS b")
     )
 
 

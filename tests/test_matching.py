@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+from rosterflow.plans.people import matching
 from rosterflow.plans.people.matching import (
     candidate_pairs,
     comparable_records,
@@ -82,6 +83,23 @@ def test_pairs_grow_in_proportion_to_a_crowded_block(dataset_of):
     assert compare(candidate_pairs(profiles, stage)).count() == len(rows) - 1
 
 
+def test_no_task_gets_the_parts_of_a_whole_crowded_block(spark, dataset_of, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(matching, "MEMBERS_PER_TASK", 250, raising=False)
+    rows = [record(location=f"{n}, Road", record_id=n, sent_at=START) for n in range(2000)]
+    records = comparable_records(dataset_of(profile_archive=rows).archive())
+    profiles = distinct_profiles(records, stage)
+
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().nextStageId()
+    candidate_pairs(profiles, stage)
+    context.listenerBus().waitUntilEmpty()
+    numbers = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    stages = map(context.statusStore().lastStageAttempt, numbers)
+    rows_per_task = max(s.shuffleWriteRecords() / max(s.numTasks(), 1) for s in stages)
+    assert 0 < rows_per_task < 4 * len(rows)
+
+
 def test_a_misspelt_street_is_compared_within_a_crowded_name_or_email(dataset_of):
     # Made-up profiles, of which only the last two of each crowd live in nearly the same street.
     streets = [*(chr(0x4E00 + n) * 6 for n in range(28)), "7, Linden Avenue", "7, Lindn Avenue"]
