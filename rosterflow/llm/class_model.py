@@ -46,6 +46,7 @@ from rosterflow.llm.packed_counts import (
     PACKED_COUNTS,
     pack,
     packed_row,
+    rows_of,
     sum_by_block,
     unpack,
 )
@@ -57,6 +58,8 @@ SMOOTHING = 0.1
 ENDING_BYTES = 3
 # The bigram table has one block for so many tokens.
 BLOCK_TOKENS = 400_000
+# The first clustering's matrix is added up in so many blocks. A prime deals its cells evenly.
+MATRIX_BLOCKS = 61
 
 
 @dataclass(frozen=True)
@@ -81,15 +84,9 @@ class Units:
         ranks = ranks_in(words, self.frequent)
         return np.where(ranks >= 0, ranks, by_ending)
 
-    def count_bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's counts per ``cell`` of the matrix of consecutive units."""
-        counts = np.zeros(len(self) ** 2, np.int64)
-        for batch in bounded(batches):
-            words, tokens, _ = _tokenize(batch["text"])
-            units = self.of(words)[tokens]
-            np.add.at(counts, np.roll(units, 1) * len(self) + units, 1)
-        cells = np.flatnonzero(counts)
-        yield from bounded([pa.record_batch([cells, counts[cells]], ["cell", "count"])])
+    def of_rare(self, words: pa.Array, is_rare: np.ndarray) -> np.ndarray:
+        """The units of only those ``words`` that are marked, which may be none."""
+        return self.of(words.filter(is_rare)) if is_rare.any() else np.zeros(0, np.int64)
 
 
 @dataclass(frozen=True)
@@ -109,7 +106,8 @@ class ClassTables:
         """
         words, tokens, offsets = _tokenize(texts)
         ranks = ranks_in(words, self.common_words)
-        classes = self.classes[self.units.of(words)]
+        classes = np.empty(len(words), self.classes.dtype)
+        classes[ranks < 0] = self.classes[self.units.of_rare(words, ranks < 0)]
         classes[ranks >= 0] = self.common_classes[ranks[ranks >= 0]]
         log_counts = np.zeros(len(words))
         log_counts[ranks >= 0] = np.log10(self.common_counts[ranks[ranks >= 0]] + SMOOTHING)
@@ -177,8 +175,12 @@ def train_class_model(
         n_tokens = counted.agg(F.sum("count")).first()[0] or 0
         layout = BigramLayout(n_tokens // BLOCK_TOKENS + 1, len(units), n_classes)
         numbered = stage_step(_numbered(counted, units, layout.blocks))
-        classes = _inherited(numbered, _first_classes(texts, units, n_classes, max_sweeps))
-        bigrams = _bigram_table(texts, numbered, units, layout, broadcast_words, stage_step)
+        with staging_area(spark) as stage_briefly:
+            coded, first_units, own_units = _coded(texts, numbered, units, broadcast_words)
+            coded = stage_briefly(coded)
+            first_classes = _first_classes(coded, first_units, layout, max_sweeps)
+            bigrams = stage_step(_bigram_table(coded, own_units, numbered, layout))
+        classes = _inherited(numbered, first_classes)
         classes, pairs = exchange_in_blocks(bigrams, layout, classes, max_sweeps)
         vocabulary = _classified(numbered, classes)
 
@@ -247,14 +249,54 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
-def _first_classes(texts: DataFrame, units: Units, n_classes: int, max_sweeps: int) -> np.ndarray:
+def _coded(
+    texts: DataFrame, numbered: DataFrame, units: Units, broadcast_words: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Batches of texts as numbers, and the unit of each code in the first clustering and after it.
+
+    A common word has a code of its own. A ``rare`` one is listed, and its code is its first unit.
+    """
+    common = most_frequent(numbered, broadcast_words).select("word", "first_unit", "unit").toArrow()
+    common_words = common["word"].combine_chunks()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            words, tokens, _ = _tokenize(batch["text"])
+            ranks = ranks_in(words, common_words)
+            codes, is_rare = len(units) + ranks, ranks < 0
+            codes[is_rare] = units.of_rare(words, is_rare)
+            listed = [np.flatnonzero(is_rare).astype(np.int32), words.filter(is_rare)]
+            wanted = pa.StructArray.from_arrays(listed, ["place", "word"])
+            rare = pa.ListArray.from_arrays([0, len(wanted)], wanted)
+            columns = [[pack(tokens)], [pack(codes)], rare]
+            yield pa.record_batch(columns, ["tokens", "codes", "rare"])
+
+    schema = "tokens binary, codes binary, rare array<struct<place: int, word: string>>"
+    coded = texts.mapInArrow(encode, schema).withColumn("batch", F.monotonically_increasing_id())
+    of_codes = (np.append(np.arange(len(units)), each.to_numpy()) for each in common.columns[1:])
+    return coded, *of_codes
+
+
+def _first_classes(
+    coded: DataFrame, first_units: np.ndarray, layout: BigramLayout, max_sweeps: int
+) -> np.ndarray:
     """A class to start from for each frequent word and each ending."""
-    partial = texts.mapInArrow(units.count_bigrams, "cell bigint, count bigint")
-    bigrams = np.zeros((len(units), len(units)))
-    for batch in partial.groupBy("cell").sum("count").toArrow().to_batches():
-        bigrams.flat[batch[0].to_numpy()] = batch[1].to_numpy()
-    classes = exchange_classes(bigrams, n_classes, max_sweeps)
-    return classes.astype(np.min_scalar_type(n_classes - 1))
+    size = layout.shared
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size**2, np.int64)
+        for row in rows_of(bounded(batches)):
+            units = first_units[unpack(row["codes"])][unpack(row["tokens"])]
+            np.add.at(counts, np.roll(units, 1) * size + units, 1)
+        for block in range(MATRIX_BLOCKS):
+            cells = block + MATRIX_BLOCKS * np.flatnonzero(counts[block::MATRIX_BLOCKS] > 0)
+            if len(cells):
+                yield packed_row(block, cells, counts[cells])
+
+    partial = coded.select("tokens", "codes").mapInArrow(count, PACKED_COUNTS)
+    bigrams = fill(np.zeros(size**2), sum_by_block(partial)).reshape(size, size)
+    classes = exchange_classes(bigrams, layout.n_classes, max_sweeps)
+    return classes.astype(np.min_scalar_type(layout.n_classes - 1))
 
 
 def _numbered(counted: DataFrame, units: Units, blocks: int) -> DataFrame:
@@ -287,46 +329,27 @@ def _inherited(numbered: DataFrame, first_classes: np.ndarray) -> np.ndarray:
 
 
 def _bigram_table(
-    texts: DataFrame,
-    numbered: DataFrame,
-    units: Units,
-    layout: BigramLayout,
-    broadcast_words: int,
-    stage_step: Callable,
+    coded: DataFrame, own_units: np.ndarray, numbered: DataFrame, layout: BigramLayout
 ) -> DataFrame:
     """Count all consecutive units. Each batch of texts asks once for each of its rare words."""
-    common = most_frequent(numbered, broadcast_words).select("word", "unit").toArrow()
-    common_words, common_units = common["word"].combine_chunks(), common["unit"].to_numpy()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            words, tokens, _ = _tokenize(batch["text"])
-            known, ranks = units.of(words), ranks_in(words, common_words)
-            known[ranks >= 0] = common_units[ranks[ranks >= 0]]
-            rare = pa.ListArray.from_arrays([0, len(words)], pc.if_else(ranks < 0, words, None))
-            columns = [[pack(tokens)], [pack(known)], rare]
-            yield pa.record_batch(columns, ["tokens", "units", "rare"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, packed, found in zip(*batch.columns, strict=True):
-                known = unpack(packed.as_py())
+                known = own_units[unpack(packed.as_py())]
                 if found.is_valid:
                     places, looked_up = found.values.flatten()
                     known[places.to_numpy()] = looked_up.to_numpy()
                 yield from layout.count(known[unpack(tokens.as_py())])
 
-    with staging_area(texts.sparkSession) as stage_briefly:
-        encoded = texts.mapInArrow(encode, "tokens binary, units binary, rare array<string>")
-        encoded = stage_briefly(encoded.withColumn("batch", F.monotonically_increasing_id()))
-        found = (
-            encoded.select("batch", F.posexplode("rare").alias("place", "word"))
-            .join(numbered.where("unit != first_unit"), "word")
-            .groupBy("batch")
-            .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
-        )
-        whole = encoded.join(found, "batch", "left").select("tokens", "units", "found")
-        return stage_step(sum_by_block(whole.mapInArrow(count, PACKED_COUNTS)))
+    found = (
+        coded.select("batch", F.inline("rare"))
+        .join(numbered.where("unit != first_unit"), "word")
+        .groupBy("batch")
+        .agg(F.collect_list(F.struct("place", "unit")).alias("found"))
+    )
+    whole = coded.join(found, "batch", "left").select("tokens", "codes", "found")
+    return sum_by_block(whole.mapInArrow(count, PACKED_COUNTS))
 
 
 def _classified(numbered: DataFrame, classes: np.ndarray) -> DataFrame:

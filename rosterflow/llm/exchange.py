@@ -65,25 +65,47 @@ def best_classes(neighbours: np.ndarray, old: np.ndarray, pairs: np.ndarray) ->
     own = np.arange(len(old)), old
     sizes, totals = pairs.sum(axis=1), following.sum(axis=1) + loops[:, 0]
     within = following + preceding + loops
-    gains = _growth(pairs.diagonal(), within) - 2 * _growth(sizes, totals[:, None])
+    amounts, index = np.unique(totals, return_inverse=True)
+    gains = _growth(pairs.diagonal(), within)
+    gains -= (2 * _growth(sizes, amounts[:, None]))[index]
     staying = 2 * _growth(sizes[old], -totals) - _growth(pairs.diagonal()[old], -within[own])
-    for counts, opposite, cells in ((following, preceding, pairs.T), (preceding, following, pairs)):
-        for other, column in enumerate(np.ascontiguousarray(counts.T)):
-            off_diagonal = np.arange(n_classes) != other
-            units = np.flatnonzero(column > 0)
-            inside, outside = units[old[units] == other], units[old[units] != other]
-            amounts, index = np.unique(column[outside], return_inverse=True)
-            gains[outside] += (_growth(cells[other], amounts[:, None]) * off_diagonal)[index]
-            staying[outside] -= _growth(cells[other, old[outside]], -column[outside])
-            # A unit that leaves this class takes its counts of the other direction with it.
-            left = cells[other] - opposite[inside]
-            gains[inside] += _growth(left, column[inside, None]) * off_diagonal
+
+    units, columns = np.divmod(np.flatnonzero(neighbours[:, :-1] > 0), 2 * n_classes)
+    counts, cells = neighbours[units, columns], np.vstack([pairs.T, pairs])
+    sides, others = np.divmod(columns, n_classes)
+    inside = others == old[units]
+    np.subtract.at(staying, units, _growth(cells[columns, old[units]], -counts) * ~inside)
+
+    # Equal counts in a column gain alike, so one example is worked out. Counts inside a unit's own
+    # class do not: a unit that leaves it takes its counts of the other direction with it.
+    keys = np.where(inside, -1 - np.arange(len(units)), counts * len(cells) + columns)
+    distinct, rows = np.unique(keys, return_inverse=True)
+    examples = np.empty(len(distinct), np.intp)
+    examples[rows] = np.arange(len(rows))
+    opposite = neighbours[:, :-1].reshape(-1, 2, n_classes)[units[examples], 1 - sides[examples]]
+    left = cells[columns[examples]] - opposite * inside[examples, None]
+    growths = _growth(left, counts[examples, None])
+    growths[np.arange(len(examples)), others[examples]] = 0
+    _add_rows(gains, units, growths, rows)
     gains[own] = staying + MIN_GAIN
     return gains.argmax(axis=1)
 
 
+def _add_rows(sums: np.ndarray, owners: np.ndarray, table: np.ndarray, rows: np.ndarray) -> None:
+    """Add the table's ``rows`` to the sums of their ascending ``owners``, one each at a time."""
+    lengths = np.bincount(owners, minlength=len(sums))
+    longest_first = np.argsort(-lengths)
+    ordered, starts = sums[longest_first], (np.cumsum(lengths) - lengths)[longest_first]
+    for step in range(lengths.max(initial=0)):
+        unfinished = np.count_nonzero(lengths > step)
+        ordered[:unfinished] += table.take(rows[starts[:unfinished] + step], axis=0)
+    sums[longest_first] = ordered
+
+
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
-    return _n_log_n(counts + added) - _n_log_n(counts)
+    grown = _n_log_n(counts + added)
+    grown -= _n_log_n(counts)
+    return grown
 
 
 def _add_unit(
@@ -106,4 +128,5 @@ def _pair_gains(
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    logs = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(logs, out=logs), out=logs)

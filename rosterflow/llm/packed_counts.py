@@ -4,7 +4,7 @@ Counts of word pairs are nearly as many as tokens, and a row for each costs far
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -47,9 +47,13 @@ def packed_rows(blocks: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> li
     if not len(cells):
         return []
     order = np.argsort(blocks.astype(np.min_scalar_type(blocks.max())), kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1)
-    rows = [packed_row(int(blocks[part[0]]), cells[part], counts[part]) for part in parts]
-    return [pa.concat_batches(rows)]
+    blocks, cells, counts = blocks[order], cells[order], counts[order]
+    starts = np.flatnonzero(np.diff(blocks, prepend=-1))
+    gaps = np.diff(cells, prepend=0)
+    gaps[starts] = cells[starts]
+    spans = list(pairwise([*starts.tolist(), len(cells)]))
+    packed = ([pack(values[start:end]) for start, end in spans] for values in (gaps, counts))
+    return [pa.record_batch([blocks[starts].tolist(), *packed], ["block", "cells", "counts"])]
 
 
 def unpack_row(row: dict) -> Counts:

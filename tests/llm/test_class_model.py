@@ -129,3 +129,16 @@ def test_word_order_is_learnt_and_shows_in_the_perplexity_of_new_text(spark):
     fluent, reversed_order = score_texts(docs, model).orderBy("doc_id").collect()
     assert fluent.score > fluent.unigram_score
     assert fluent.perplexity < 14 < 1000 < reversed_order.perplexity
+
+
+def test_training_reads_each_text_only_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = frame(spark, [(n, prose(n, 50)) for n in range(10)])
+    train_class_model(docs.mapInArrow(counted, docs.schema), 3, 10, 5, max_sweeps=1)
+    assert reads.value == 2 * 10
