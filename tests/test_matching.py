@@ -86,7 +86,7 @@ def test_pairs_grow_in_proportion_to_a_crowded_block(dataset_of):
 def test_no_task_gets_the_parts_of_a_whole_crowded_block(spark, dataset_of, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(matching, "MEMBERS_PER_TASK", 250, raising=False)
-    rows = [record(location=f"{n}, Road", record_id=n, sent_at=START) for n in range(2000)]
+    rows = [record(location=None, city=str(n), record_id=n, sent_at=START) for n in range(2000)]
     records = comparable_records(dataset_of(profile_archive=rows).archive())
     profiles = distinct_profiles(records, stage)
 

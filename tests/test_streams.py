@@ -169,7 +169,10 @@ def rows_read_and_shuffled(spark, action):
     action()
     context.listenerBus().waitUntilEmpty()
     numbers = range(first, context.dagScheduler().nextStageId())
-    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    # Of over a thousand stages, Spark first forgets the skipped ones, which have read nothing.
+    assert len(numbers) < 500
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
+    stages = [context.statusStore().lastStageAttempt(number) for number in known]
     return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
 
 
