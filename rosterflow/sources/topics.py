replay_time_range: find a row's offset range by halving

Symptom: A replay's CPU grew faster than the topic once a larger topic also had more partitions.
Evidence: Every scanned row was tested against every partition's range in turn. By Spark's event log, 1 million messages in 12 partitions took 4.3 CPU s and 10 million in 120 partitions took 193, 184 of them in the stage with this filter.
Fix: The filter halves the partitions until at most eight ranges are left. All offset bounds still reach the Parquet scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 362 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.77 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 889 -> 456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 4.59 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 322 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.77 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -47,6 +47,8 @@ KAFKA_BATCH_PER_CORE = 10_000_000
 STAMPED_BY_PRODUCER = 0
 # The low 33 bits of monotonically_increasing_id() count the rows of a task.
 OFFSETS_PER_WRITE = 1 << 33
+# So few offset ranges are tried one after the other; halving them would save little.
+RANGES_TRIED_IN_TURN = 8
 
 
 class Topic(Protocol):
@@ -260,8 +262,20 @@ def _starting_offsets(start: DataFrame | None) -> dict[int, int]:
 
 
 def _within(ranges: OffsetRanges) -> Column:
+    """True for a message in the range of its partition.
+
+    Spark tests every scanned row, and a larger topic has more partitions. So a row finds its range
+    by halving them, in plain comparisons that Parquet can also use to skip pages.
+    """
+
     def holds(partition: int, first: int, end: int | None) -> Column:
         onward = (F.col("msg_partition") == partition) & (F.col("msg_offset") >= first)
         return onward if end is None else onward & (F.col("msg_offset") < end)
 
-    return any_of([holds(partition, *bounds) for partition, bounds in sorted(ranges.items())])
+    ordered = sorted(ranges.items())
+    if len(ordered) <= RANGES_TRIED_IN_TURN:
+        return any_of([holds(partition, *bounds) for partition, bounds in ordered])
+    middle = len(ordered) // 2
+    lower, upper = dict(ordered[:middle]), dict(ordered[middle:])
+    is_lower = F.col("msg_partition") < min(upper)
+    return (is_lower & _within(lower)) | (~is_lower & _within(upper))

@@ -55,6 +55,20 @@ def test_a_replay_pushes_both_offset_bounds_into_the_scan(spark, tiny_dir, plan_
     assert "Join" not in plan
 
 
+def test_many_offset_ranges_are_halved_and_still_reach_the_scan(
+    spark, tiny_dir, plan_of, configure
+):
+    configure("spark.sql.maxMetadataStringLength", "20000")
+    ranges = {partition: (partition, 1000 + partition) for partition in range(64)}
+    plan = plan_of(Dataset(spark, tiny_dir).topic().read_ranges(ranges))
+    pushed = re.search(r"PushedFilters: \[.*?\]", plan)[0]
+    cuts = re.findall(r"LessThan\(msg_partition,(\d+)\)", pushed)
+    assert list(map(int, cuts)) == [32, 16, 8, 24, 48, 40, 56]
+    for first, end in ranges.values():
+        assert f"GreaterThanOrEqual(msg_offset,{first})" in pushed
+        assert f"LessThan(msg_offset,{end})" in pushed
+
+
 def test_a_takeover_pushes_its_starting_offsets_into_the_scan(spark, tiny_dir, tmp_path, plan_of):
     dataset, table = Dataset(spark, tiny_dir), record_table(spark, str(tmp_path / "table"))
     run = StreamRun(str(tmp_path / "run"))

@@ -1,7 +1,7 @@
 """Compacting, replaying, recovering and archiving the topic."""
 
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 from rosterflow.plans.topic.compaction import compact, compact_topic
 from rosterflow.plans.topic.recovery import recover
@@ -55,6 +55,18 @@ def test_adjoining_replays_neither_overlap_nor_leave_a_gap(spark, tiny_dir):
     assert replayed == Counter(topic.read().select(*POSITION).collect())
 
 
+def test_each_of_many_partitions_is_read_in_its_own_range(dataset_of):
+    numbers = [-3, *range(0, 80, 2), 2**40]
+    ranges = {number: (number % 3, None if number % 4 else 3) for number in numbers}
+    positions = list(product([None, -9, 1, 39, 2**41, *numbers], [None, 0, 1, 2, 2, 3]))
+    rows = [message(offset, None, msg_partition=number) for number, offset in positions]
+    topic = dataset_of(topic_messages=rows).topic()
+    wanted = {(n, at) for n, (first, end) in ranges.items() for at in range(first, end or 4)}
+    found = topic.read_ranges(ranges).select(*POSITION).collect()
+    assert Counter(found) == Counter(position for position in positions if position in wanted)
+    assert topic.read_ranges({}).isEmpty()
+
+
 def test_a_second_replay_replaces_the_first(spark, dataset_of, tmp_path):
     rows = [message(offset, record(), minute(at)) for offset, at in enumerate([0, 10, 5, 20, 15])]
     topic = dataset_of(topic_messages=rows).topic()
