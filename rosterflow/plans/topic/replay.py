replay_time_range: skip the files after the end time

Symptom: A replay of two days read the payloads of the whole topic, so it grew dearer with everything published later.
Evidence: The decoding stage read 1,000,000 rows to keep 81,454. Files that mix partitions span nearly all offsets, so the offset bounds skipped none of them.
Fix: Every stamped message of the stretch lies before the end time, by the definition of the end offset. That implied bound now reaches the scan too; late and unstamped messages stay.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 362 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.77 GB, longest task 28 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 889 -> 456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 4.59 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 322 -> 197 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.77 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -26,7 +26,9 @@ def stretch_between(topic: Topic, start: datetime, end: datetime) -> DataFrame:
     stamped, offset = F.col("msg_timestamp"), F.col("msg_offset")
     bounds = topic.read_since(start).groupBy("msg_partition")
     bounds = bounds.agg(F.min(offset), F.min(F.when(stamped >= instant(end), offset))).collect()
-    return topic.read_ranges({partition: (first, until) for partition, first, until in bounds})
+    stretch = topic.read_ranges({partition: (first, until) for partition, first, until in bounds})
+    # The offsets imply this, but a file that mixes partitions can be skipped only by its times.
+    return stretch.where(stamped.isNull() | (stamped < instant(end)))
 
 
 def replay(topic: Topic, start: datetime, end: datetime, table_path: str) -> DataFrame:

@@ -37,6 +37,7 @@ from rosterflow.streaming import (
 from rosterflow.streaming.batches import StreamRun, time_span
 from tests.comparing import as_table, assert_same_table, query, rows_of, run_sql
 from tests.feeds import START, add_file, message, minute, record, response
+from tests.measuring import rows_read_and_shuffled
 
 STREAMED = ("api_responses", "topic_messages")
 WAVES = 3
@@ -162,20 +163,6 @@ def test_a_wrong_clock_adds_only_its_own_hour_to_what_is_looked_up(dataset_of):
     assert sorted(row.request_id for row in stored.collect()) == [-(10**7), -10, 60, 130]
 
 
-def rows_read_and_shuffled(spark, action):
-    """The rows that the stages of ``action`` read from files and write to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    numbers = range(first, context.dagScheduler().nextStageId())
-    # Of over a thousand stages, Spark first forgets the skipped ones, which have read nothing.
-    assert len(numbers) < 500
-    known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
-    stages = [context.statusStore().lastStageAttempt(number) for number in known]
-    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
-
-
 @pytest.mark.parametrize(
     "job",
     [

@@ -15,6 +15,7 @@ from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import record_table, start_append
 from tests.comparing import query, rows_of
 from tests.feeds import add_file, message, minute, record
+from tests.measuring import rows_read_and_shuffled
 
 
 def test_compaction_keeps_the_latest_at_dense_offsets(spark, awkward_dir, as_if_large):
@@ -67,6 +68,26 @@ def test_each_of_many_partitions_is_read_in_its_own_range(dataset_of):
     assert topic.read_ranges({}).isEmpty()
 
 
+def test_a_replay_reads_no_payloads_of_files_after_its_end(spark, dataset_of):
+    def sent(minutes):
+        return [message(n + n % 2 * 900, record(), minute(n), msg_partition=n % 2) for n in minutes]
+
+    dataset = dataset_of(topic_messages=sent(range(10)))
+    add_file(dataset.folder, "topic_messages", sent(range(10, 500)))
+    stretch = stretch_between(dataset.topic(), minute(2), minute(8))
+    assert rows_read_and_shuffled(spark, stretch.collect) == (10, 0)
+    assert stretch.count() == 6
+
+
+def test_a_replay_keeps_late_unstamped_and_repeated_messages(dataset_of):
+    times = [minute(0), minute(10), minute(-99_999), None, minute(19), minute(20), minute(15), None]
+    rows = [message(offset, None, at) for offset, at in enumerate(times)]
+    topic = dataset_of(topic_messages=rows * 2).topic()
+    stretch = stretch_between(topic, minute(10), minute(20))
+    assert sorted(row.msg_offset for row in stretch.collect()) == [1, 1, 2, 2, 3, 3, 4, 4]
+    assert stretch_between(topic, minute(20), minute(10)).isEmpty()
+
+
 def test_a_second_replay_replaces_the_first(spark, dataset_of, tmp_path):
     rows = [message(offset, record(), minute(at)) for offset, at in enumerate([0, 10, 5, 20, 15])]
     topic = dataset_of(topic_messages=rows).topic()
