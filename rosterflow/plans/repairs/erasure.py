erase_profiles: search only the parts of a payload with an @

Symptom: Most of an erasure's CPU went into looking for addresses, once in the input and again in what was written.
Evidence: On 0.14 GB the four stages that search messages and responses took 63 % of the tasks' CPU. The address pattern was tried at every byte of every payload.
Fix: No address spans a quote, so a text is split at its quotes and only the pieces with an @ go to the pattern. Any bytes give the same addresses as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 493 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.83 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3488 -> 2159 s, shuffle 16.60 -> 19.94 GB, spill 0.05 -> 0.00 GB, read 23.73 -> 23.78 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 739 -> 134 MB; with hot keys, at 1 GB of input CPU 567 -> 495 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.83 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -66,5 +66,7 @@ def _mentions(store: Store, listed: DataFrame) -> DataFrame:
 def _addresses(column: str) -> Column:
     """One row per address that a text or binary column mentions, in lower case."""
     octets = F.decode(F.col(column).cast("binary"), "ISO-8859-1")
-    found = F.regexp_extract_all(octets, F.lit(ADDRESS), 0)
+    # The pattern is costly and no address spans a quote, so it gets only the pieces with an "@".
+    pieces = F.filter(F.split(octets, '"'), lambda piece: piece.contains("@"))
+    found = F.regexp_extract_all(F.array_join(pieces, " "), F.lit(ADDRESS), 0)
     return F.explode(F.transform(found, F.lower)).alias("address")

@@ -1,4 +1,4 @@
-"""Count the work that Spark does for an action."""
+"""Look at the work that Spark does for an action."""
 
 
 def rows_read_and_shuffled(spark, action):
@@ -13,3 +13,19 @@ def rows_read_and_shuffled(spark, action):
     known = filter(spark.sparkContext.statusTracker().getStageInfo, numbers)
     stages = [context.statusStore().lastStageAttempt(number) for number in known]
     return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+
+
+def plans_run(spark, action):
+    """The operators in the final plans of the queries that ``action`` runs, one per line."""
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def query_numbers():
+        events.waitUntilEmpty()
+        return {query.executionId() for query in as_list(store.executionsList())}
+
+    earlier = query_numbers()
+    action()
+    graphs = map(store.planGraph, sorted(query_numbers() - earlier))
+    return "\n".join(node.desc() for graph in graphs for node in as_list(graph.allNodes()))

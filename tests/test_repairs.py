@@ -1,5 +1,8 @@
 """After each repair, its audit must have nothing left to find."""
 
+import random
+import re
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -13,6 +16,7 @@ from rosterflow.settings import OUTPUT_SETTING
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable
 from tests.feeds import START, add_file, body, message, minute, profile, record, response
+from tests.measuring import plans_run
 
 HOURS = range(40)
 LOST_HOURS = (3, 20, 39)
@@ -81,6 +85,38 @@ def test_erasure_finds_addresses_in_broken_payloads_and_a_second_finds_none(
     assert [row[1:] for row in again.collect()] == [(0, 0, 0, 0)] * 2
 
 
+def test_erasure_finds_the_same_addresses_wherever_quotes_stand(spark, dataset_of, tmp_path):
+    # The payloads are made-up noise, much of it no UTF-8.
+    draw = random.Random(5).choices
+    payloads = [bytes(draw(b'aB.@@"" \\\n\x00\xc3\xf0', k=n % 20)) for n in range(600)]
+    mentions = Counter(
+        run.decode()
+        for payload in payloads
+        for run in set(re.findall(rb"[\w.+@-]+", payload.lower()))
+        if b"@" in run
+    )
+    dataset = dataset_of(topic_messages=[message(*each) for each in enumerate([None, *payloads])])
+    emails = spark.createDataFrame([(email,) for email in [None, "", *mentions]], "email string")
+    stores = {"messages": erasure.feed_stores(dataset)["messages"]}
+    assert dict(erasure.erase(emails, stores, str(tmp_path)).collect()) == mentions
+
+
+@pytest.fixture
+def erasure_plans(spark, tiny_dir, tmp_path, as_if_large):
+    """A function that erases a few people and returns the plans that ran."""
+
+    def run():
+        dataset = Dataset(spark, tiny_dir)
+        emails, stores = dataset.served().where("email < 'c'"), erasure.feed_stores(dataset)
+        return plans_run(spark, lambda: erasure.erase(emails, stores, str(tmp_path)).collect())
+
+    return run
+
+
+def test_erasure_never_runs_its_pattern_over_whole_payloads(erasure_plans):
+    assert set(re.findall(r"regexp_extract_all\((\w+)", erasure_plans())) == {"array_join"}
+
+
 def test_a_repaired_table_differs_from_the_archive_only_by_later_edits(spark, awkward_dir):
     dataset = Dataset(spark, awkward_dir)
     repaired = repaired_table(dataset.archive(), dataset.served())
