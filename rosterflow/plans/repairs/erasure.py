erase_profiles: search and verify all tables in one query each

Symptom: An erasure repeated the same stages for each of its four tables.
Evidence: On 0.14 GB it ran 42 stages with 30 scans. The list was scanned, shuffled and sorted eight times, and all mentions of a placeholder address were sorted in one task.
Fix: One query searches all tables and one verifies all that was written, each with one shuffle of the list. So that the shared tasks need no more memory, Spark may hash the small side of a join where it has measured that it fits, and repeats are dropped only for the receipts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 493 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.83 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3488 -> 2159 s, shuffle 16.60 -> 19.94 GB, spill 0.05 -> 0.00 GB, read 23.73 -> 23.78 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 739 -> 134 MB; with hot keys, at 1 GB of input CPU 567 -> 495 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 3.83 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,20 +4,26 @@ Rows are searched as raw bytes and not as JSON, because a payload that is cut of
 still gives an address away.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.schemas import POSITION
+from rosterflow.settings import session_settings
 from rosterflow.sources.dataset import Dataset
+from rosterflow.sources.folders import Folder, write_files
 from rosterflow.sources.tables import save_table
-from rosterflow.workspace import stage
+from rosterflow.workspace import stage, work_folder
 
 # A whole run of the characters of addresses, with at least one "@" in it.
 ADDRESS = r"(?<![\w.+@-])[\w.+-]*+@[\w.+@-]*+"
+# With the first as large as the second, Spark streams a store past the other side of a join instead
+# of sorting it. It does so only if it has measured that each partition of that side fits a task.
+HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 class Store(NamedTuple):
@@ -45,22 +51,61 @@ def erase(emails: DataFrame, stores: Mapping[str, Store], folder: str) -> DataFr
     do not matter. What was written is searched once more, and a mention in it raises an error.
     Returns one row per address with the rows removed for it from each store. Inputs are unchanged.
     """
+    spark, names = emails.sparkSession, list(stores)
     listed = stage(emails.select(_addresses("email")).distinct())
-    removed = [listed.withColumn("store", F.lit(None).cast("string"))]
-    for name, store in stores.items():
-        found = stage(_mentions(store, listed).distinct())
-        kept = store.rows.join(found, list(store.key), "left_anti").select(*store.rows.columns)
-        written = store._replace(rows=save_table(kept, f"{folder}/{name}"))
-        if not _mentions(written, listed).isEmpty():
-            raise RuntimeError(f"{folder}/{name} still mentions an address that was to be erased")
-        removed.append(found.select("address", F.lit(name).alias("store")))
-    counts = (F.count_if(F.col("store") == name).alias(name) for name in stores)
-    return reduce(DataFrame.union, removed).groupBy(F.col("address").alias("email")).agg(*counts)
-
-
-def _mentions(store: Store, listed: DataFrame) -> DataFrame:
-    mentioned = store.rows.select(*store.key, _addresses(store.column))
-    return mentioned.join(listed, "address", "left_semi")
+    with session_settings(spark, {HASH_JOIN_SETTING: spark.conf.get(TASK_SIZE_SETTING)}):
+        found, found_by_store = _stage_mentions(stores.values(), listed)
+        written = []
+        for (name, store), keys in zip(stores.items(), found_by_store, strict=True):
+            kept = store.rows.join(keys, list(store.key), "left_anti").select(*store.rows.columns)
+            written.append(store._replace(rows=save_table(kept, f"{folder}/{name}")))
+        (unclean,) = _mentions(written, listed).agg(F.min("store")).first()
+    if unclean is not None:
+        path = f"{folder}/{names[unclean]}"
+        raise RuntimeError(f"{path} still mentions an address that was to be erased")
+    # Repeats are dropped only here. Right after the join, Spark could not split a hot address.
+    removed = found.distinct().unionByName(listed, allowMissingColumns=True)
+    counts = (F.count_if(F.col("store") == number).alias(name) for number, name in enumerate(names))
+    return removed.groupBy(F.col("address").alias("email")).agg(*counts)
+
+
+def _stage_mentions(
+    stores: Collection[Store], listed: DataFrame
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Compute :func:`_mentions` once. Return them all, and those of each store under its own key.
+
+    Each store gets a folder, so that Spark chooses its join by the size of its mentions alone.
+    """
+    spark, mentions = listed.sparkSession, _mentions(stores, listed)
+    path = work_folder(spark, "mentions")
+    write_files(mentions, path, partitioned_by=["store"])
+    by_store = []
+    for number, store in enumerate(stores):
+        own = Folder(spark, f"{path}/store={number}")
+        paths = [own.path] if own.exists() else []
+        schema = mentions.select(*_key_columns(number, store), "address").schema
+        by_store.append(spark.read.schema(schema).parquet(*paths).toDF(*store.key, "address"))
+    return spark.read.schema(mentions.schema).parquet(path), by_store
+
+
+def _mentions(stores: Collection[Store], listed: DataFrame) -> DataFrame:
+    """Each listed ``address`` in the stores, with the number of its ``store`` and its row's key.
+
+    The stores are searched in one query, in which they share one scan and shuffle of the list.
+    """
+    mentioned = (
+        store.rows.select(*store.key, _addresses(store.column))
+        .toDF(*_key_columns(number, store), "address")
+        .withColumn("store", F.lit(number))
+        for number, store in enumerate(stores)
+    )
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return reduce(union, mentioned).join(listed, "address", "left_semi")
+
+
+def _key_columns(number: int, store: Store) -> list[str]:
+    """Names of its own for a store's key, as another store may use the same for other types."""
+    return [f"key_{number}_{place}" for place in range(len(store.key))]
 
 
 def _addresses(column: str) -> Column:

@@ -15,6 +15,7 @@ from rosterflow.plans.serving.rebuilds import disagreements
 from rosterflow.settings import OUTPUT_SETTING
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.tables import ParquetTable
+from rosterflow.workspace import small_table
 from tests.feeds import START, add_file, body, message, minute, profile, record, response
 from tests.measuring import plans_run
 
@@ -117,6 +118,33 @@ def test_erasure_never_runs_its_pattern_over_whole_payloads(erasure_plans):
     assert set(re.findall(r"regexp_extract_all\((\w+)", erasure_plans())) == {"array_join"}
 
 
+def test_erasure_reads_its_list_once_per_search_and_sorts_no_store(erasure_plans):
+    plans = erasure_plans()
+    # Once each for the search, the search of what was written, and the receipts.
+    assert len(re.findall(r"FileScan parquet \[address#\d+\]", plans)) == 3
+    assert "ShuffledHashJoin" in plans and "SortMergeJoin" not in plans
+
+
+def test_erasure_goes_by_each_stores_own_key_and_names_one_left_unclean(spark, tmp_path):
+    def store(kind, *rows):
+        return erasure.Store(small_table(spark, rows, f"id {kind}, text string"), "text", ["id"])
+
+    emails = small_table(spark, [("a@b",), ("c@d",), (None,)], "email string")
+    stores = {
+        "numbers": store("int", (1, "a@b A@B"), (1, "a@b"), (1, "other"), (2, None), (None, "")),
+        "empty": store("int"),
+        "words": store("string", ("1", "x@y"), ("two", "a@b"), ("", "a@b")),
+    }
+    receipts = sorted(erasure.erase(emails, stores, str(tmp_path)).collect())
+    assert receipts == [("a@b", 1, 0, 2), ("c@d", 0, 0, 0)]
+    kept = [set(ParquetTable(spark, str(tmp_path / name)).read().collect()) for name in stores]
+    assert kept == [{(2, None), (None, "")}, set(), {("1", "x@y")}]
+
+    stores = {"empty": store("int"), "keyless": store("int", (None, "c@d"))}
+    with pytest.raises(RuntimeError, match="keyless still mentions"):
+        erasure.erase(emails, stores, str(tmp_path))
+
+
 def test_a_repaired_table_differs_from_the_archive_only_by_later_edits(spark, awkward_dir):
     dataset = Dataset(spark, awkward_dir)
     repaired = repaired_table(dataset.archive(), dataset.served())
