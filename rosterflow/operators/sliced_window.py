@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rosterflow.functions.conditions import MAX_ALTERNATIVES
+from rosterflow.functions.records import all_of
 from rosterflow.operators.columns import with_column_once
 from rosterflow.settings import SLICE_ROWS_SETTING
 
@@ -114,17 +116,30 @@ class SlicedWindow:
         return cls(key, order, lambda rows: rows.withColumn("slice_no", block), F.lit(True))
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "SlicedWindow":
+    def fit(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        sizes: DataFrame | None = None,
+    ) -> "SlicedWindow":
         """Find the hot keys and where to cut them, from a sample of bounded size.
 
         This counts and samples ``rows``, so they should be cheap to read. They need not be the
         rows that are scanned later, only be spread over ``key`` and ``order`` like them.
+
+        A caller that has counted already passes ``sizes``, with each ``key`` and its ``row_count``.
+        A few hot keys are then picked out by their values, for the sample and for the second read
+        of :meth:`scan`. Files that are sorted by the key can skip all other pages.
         """
-        place = _place(rows, key, order)
-        cuts = _even_cuts(rows.select(place.alias("place")))
+        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        may_be_hot, total = _rows_to_cut(rows, key, sizes, slice_rows)
+        # Other keys get no place, and so stay whole even if they share the hash of a hot one.
+        place = F.when(may_be_hot, _place(rows, key, order))
+        cuts = _even_cuts(rows.where(may_be_hot).select(place.alias("place")), total, slice_rows)
         if not cuts:
             return cls(key, order)
-        is_cut = F.xxhash64(*key).isin(*{cut["key_hash"] for cut in cuts})
+        is_cut = may_be_hot & F.xxhash64(*key).isin(*{cut["key_hash"] for cut in cuts})
         return cls(key, order, partial(_with_cuts_passed, place=place, cuts=cuts), is_cut)
 
     def spread(self, rows: DataFrame) -> DataFrame:
@@ -175,16 +190,28 @@ def _place(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*key).alias("key_hash"), *numbers)
 
 
-def _even_cuts(places: DataFrame) -> list[dict]:
-    """The sorted places at which to cut; none in a key that fits into one slice.
+def _rows_to_cut(
+    rows: DataFrame, key: Sequence[str], sizes: DataFrame | None, slice_rows: int
+) -> tuple[Column, int]:
+    """A condition that the keys worth cutting meet, and about how many rows meet it."""
+    if sizes is not None:
+        large = sizes.where(F.col("row_count") > slice_rows).select(*key, "row_count")
+        hot = large.orderBy(F.desc("row_count")).take(MAX_ALTERNATIVES + 1)
+        if len(hot) <= MAX_ALTERNATIVES:
+            is_hot = all_of(F.col(name).isin([row[name] for row in hot]) for name in key)
+            return is_hot, sum(row["row_count"] for row in hot)
+    total = rows.count()
+    return (F.lit(True), total) if total > slice_rows * MIN_SLICES else (F.lit(False), 0)
+
+
+def _even_cuts(places: DataFrame, total: int, slice_rows: int) -> list[dict]:
+    """The sorted places at which to cut ``total`` rows; none in a key that fits into one slice.
 
     However many rows there are, about ``MAX_SLICES * SAMPLES_PER_SLICE`` at most are sampled.
     """
-    total = places.count()
-    slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(slice_rows, total // MAX_SLICES)
-    if total <= slice_rows * MIN_SLICES:
+    if not total:
         return []
+    slice_rows = max(slice_rows, total // MAX_SLICES)
     step = min(SAMPLES_PER_SLICE, slice_rows)
     sample = places.sample(step / slice_rows, seed=0).agg(F.sort_array(F.collect_list("place")))
     by_key = groupby(sample.first()[0], key=itemgetter("key_hash"))

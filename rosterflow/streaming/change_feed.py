@@ -25,7 +25,7 @@ from rosterflow.streaming.batches import StreamRun
 from rosterflow.streaming.ingest import INGESTED_SCHEMA, latest_message
 from rosterflow.workspace import job_folder, staging_area
 
-WRITE_SCHEMA = f"{INGESTED_SCHEMA}, is_served boolean"
+WRITE_SCHEMA = f"{INGESTED_SCHEMA}, is_served boolean, row_count bigint"
 FEED_COLUMNS = (*POSITION, "email", "msg_timestamp", "change_type", "changed_fields")
 FEED_SCHEMA = (
     f"{MESSAGE_ORDER_SCHEMA}, email string, change_type string, changed_fields string, revision int"
@@ -40,13 +40,16 @@ class ChangeFeed:
     messages that directly follow its own. That history is read only for the emails of late
     messages. All others need just their latest message and their served row, which the first batch
     copies. Both are looked up by email, so a small batch reads little however much is stored.
+
+    The pass that finds each email's latest message also counts its messages, which shows the hot
+    emails without another read of the batch.
     """
 
     def __init__(self, served: DataFrame, folder: str):
         spark = served.sparkSession
         self._served = served
         self._history = Journal(spark, f"{folder}/history", INGESTED_SCHEMA, sorted_by="email")
-        last = latest_message(["email", "is_served"])
+        last = partial(latest_message(["email", "is_served"]), row_count=F.sum("row_count"))
         self._last_writes = KeyedTable(spark, f"{folder}/last", WRITE_SCHEMA, last, "email")
         newest = partial(latest_per_key, key=POSITION, order=["revision"])
         self._feed = KeyedTable(spark, f"{folder}/feed", FEED_SCHEMA, newest)
@@ -64,30 +67,36 @@ class ChangeFeed:
         """Take one batch of decoded messages."""
         self._history.write(records, label)
         arrived = self._history.written(label)
-        messages = arrived.withColumn("is_served", F.lit(False))
+        messages = arrived.withColumns({"is_served": F.lit(False), "row_count": F.lit(1)})
         with staging_area(records.sparkSession) as stage:
             if self._last_writes.has_earlier_rows(label):
                 self._last_writes.write(messages, label)
-                earlier = self._earlier_writes(arrived, label, stage)
+                last, neighbours = self._earlier_writes(arrived, label, stage)
             else:
                 served = self._served.withColumnRenamed("updated_at", "msg_timestamp")
                 served = served.withColumn("is_served", F.lit(True))
                 self._last_writes.write(_union(messages, served), label)
-                earlier = served
-            writes = _union(messages.withColumn("is_new", F.lit(True)), earlier)
-            entries = _entries(writes, SlicedWindow.fit(writes, ["email"], MESSAGE_ORDER))
+                last, neighbours = served, arrived.limit(0)
+            # With two rows per email at most, the last writes cannot make one hot.
+            writes = _union(messages.withColumn("is_new", F.lit(True)), neighbours)
+            recalled = neighbours.groupBy("email").agg(F.count("*").alias("row_count"))
+            sizes = _union(self._last_writes.written(label), recalled)
+            in_order = SlicedWindow.fit(writes, ["email"], MESSAGE_ORDER, sizes)
+            entries = _entries(_union(writes, last), in_order)
             revision = F.lit(self._feed.version())
             self._feed.write_unique(entries.withColumn("revision", revision), label)
 
-    def _earlier_writes(self, arrived: DataFrame, label: str, stage: Callable) -> DataFrame:
-        """The served rows, and the stored messages that can be next to a new one."""
+    def _earlier_writes(
+        self, arrived: DataFrame, label: str, stage: Callable
+    ) -> tuple[DataFrame, DataFrame]:
+        """The last writes of the batch's emails, and the stored neighbours of late messages."""
         firsts = stage(arrived.groupBy("email").agg(F.min("msg_timestamp").alias("first_new")))
         last = self._last_writes.lookup(firsts.select("email"), label).join(firsts, "email")
         is_late = ~F.col("is_served") & (F.col("msg_timestamp") >= F.col("first_new"))
         last = stage(last.withColumn("is_late", is_late))
         late = last.where("is_late").select("email", "first_new")
         if late.isEmpty():
-            return last
+            return last, arrived.limit(0)
 
         history = self._history.lookup(late.select("email"), label).join(late, "email")
         is_older = F.col("msg_timestamp") < F.col("first_new")
@@ -95,7 +104,7 @@ class ChangeFeed:
         # After a lost checkpoint the same messages arrive again; each is compared only once.
         recent = history.where(~is_older).join(arrived, list(POSITION), "left_anti")
         neighbours = stage(_union(last_older, recent.dropDuplicates(list(POSITION))))
-        return _union(last.where("NOT is_late"), neighbours)
+        return last.where("NOT is_late"), neighbours
 
 
 def _union(rows: DataFrame, others: DataFrame) -> DataFrame:

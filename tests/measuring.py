@@ -1,5 +1,8 @@
 """Look at the work that Spark does for an action."""
 
+# The test session remembers ten queries at most, and forgets the oldest in the background.
+PLANS_KEPT = 8
+
 
 def rows_read_and_shuffled(spark, action):
     """The rows that the stages of ``action`` read from files and write to shuffles."""
@@ -16,7 +19,7 @@ def rows_read_and_shuffled(spark, action):
 
 
 def plans_run(spark, action):
-    """The operators in the final plans of the queries that ``action`` runs, one per line."""
+    """The operators in the final plans of the last queries of ``action``, one per line."""
     events = spark.sparkContext._jsc.sc().listenerBus()
     store = spark._jsparkSession.sharedState().statusStore()
     as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
@@ -27,5 +30,5 @@ def plans_run(spark, action):
 
     earlier = query_numbers()
     action()
-    graphs = map(store.planGraph, sorted(query_numbers() - earlier))
+    graphs = map(store.planGraph, sorted(query_numbers() - earlier)[-PLANS_KEPT:])
     return "\n".join(node.desc() for graph in graphs for node in as_list(graph.allNodes()))

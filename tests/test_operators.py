@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
+from rosterflow.functions.conditions import MAX_ALTERNATIVES
 from rosterflow.operators.bloom import build_filter, with_membership
 from rosterflow.operators.components import connected_components
 from rosterflow.operators.edit_join import similar_pairs
@@ -23,7 +25,11 @@ from rosterflow.operators.sliced_window import (
 from rosterflow.workspace import small_table, stage
 
 
-@pytest.mark.parametrize("slicing", ["none", "given", "fitted"])
+def key_sizes(rows):
+    return rows.groupBy("key").agg(F.count("*").alias("row_count"))
+
+
+@pytest.mark.parametrize("slicing", ["none", "given", "fitted", "counted", "miscounted", "many"])
 def test_sliced_windows_equal_whole_ones(spark, as_if_large, slicing):
     pick = random.Random(3).choice
     rows = sorted(
@@ -31,10 +37,15 @@ def test_sliced_windows_equal_whole_ones(spark, as_if_large, slicing):
         for turn in range(400)
     )
     table = small_table(spark, rows, "key string, time bigint, id bigint, value bigint")
+    counted, sizes = partial(SlicedWindow.fit, table, ["key"], ["time", "id"]), key_sizes(table)
+    more = spark.range(MAX_ALTERNATIVES).selectExpr("string(id) AS key", "999 AS row_count")
     window = {
         "none": lambda: SlicedWindow(["key"], ["time", "id"]),
         "given": lambda: SlicedWindow.in_blocks(["key"], ["time", "id"], F.col("time")),
         "fitted": lambda: SlicedWindow.fit(table, ["key"], ["time", "id"]),
+        "counted": lambda: counted(sizes),
+        "miscounted": lambda: counted(sizes.withColumn("row_count", F.lit(6))),
+        "many": lambda: counted(sizes.union(more)),
     }[slicing]()
     assert (window.add_slice_no is None) == (slicing == "none")
     value = F.col("value")
@@ -58,11 +69,13 @@ def test_sliced_windows_equal_whole_ones(spark, as_if_large, slicing):
     assert sorted(scanned.collect()) == [brute_force(*numbered) for numbered in enumerate(rows)]
 
 
-def test_a_hot_key_is_cut_evenly_even_if_all_its_times_are_equal(spark):
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_a_hot_key_is_cut_evenly_even_if_all_its_times_are_equal(spark, is_counted):
     rows = spark.range(900_000).selectExpr(
         "IF(id < 300000, 0, id) AS key", "timestamp_micros(0) AS time", "id"
     )
-    spread = SlicedWindow.fit(rows, ["key"], ["time", "id"]).spread(rows)
+    sizes = key_sizes(rows) if is_counted else None
+    spread = SlicedWindow.fit(rows, ["key"], ["time", "id"], sizes).spread(rows)
     assert spread.groupBy("key", "slice_no").count().agg(F.max("count")).first()[0] < 60_000
 
 

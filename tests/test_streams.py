@@ -9,12 +9,13 @@ import random
 import time
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterflow.expected import expected_sql
-from rosterflow.settings import OUTPUT_SETTING
+from rosterflow.settings import OUTPUT_SETTING, SLICE_ROWS_SETTING
 from rosterflow.sources import tables
 from rosterflow.sources.dataset import Dataset
 from rosterflow.sources.folders import Folder
@@ -37,7 +38,7 @@ from rosterflow.streaming import (
 from rosterflow.streaming.batches import StreamRun, time_span
 from tests.comparing import as_table, assert_same_table, query, rows_of, run_sql
 from tests.feeds import START, add_file, message, minute, record, response
-from tests.measuring import rows_read_and_shuffled
+from tests.measuring import plans_run, rows_read_and_shuffled
 
 STREAMED = ("api_responses", "topic_messages")
 WAVES = 3
@@ -191,6 +192,33 @@ def test_a_small_batch_reads_little_of_a_large_state(spark, dataset_of, configur
     assert_same_table(as_table(job(spark, dataset.folder)), expected)
 
 
+def test_the_change_feed_reads_only_a_hot_email_again(spark, dataset_of, configure, tmp_path):
+    def sent(offset, at):
+        email = f"p{offset if offset % 10 else 0}@mail.example"
+        return message(offset, record(email=email, postcode=offset), minute(at))
+
+    configure(OUTPUT_SETTING, str(tmp_path))
+    configure(SLICE_ROWS_SETTING, "200")
+    dataset = dataset_of(topic_messages=[sent(n, n) for n in range(10_000)])
+    job = partial(change_feed.stream_change_feed, spark, dataset.folder)
+    # All messages are read three times: for the history, the last writes and the comparison.
+    assert 30_000 < rows_read_and_shuffled(spark, job)[0] < 35_000
+
+    # One late message recalls the hot email's whole history, which must be sliced as well.
+    add_file(dataset.folder, "topic_messages", [sent(10_000, 5)])
+    assert "slice_no" in plans_run(spark, job)
+    expected = run_sql(expected_sql(change_feed.stream_change_feed), dataset.folder)
+    assert_same_table(as_table(job()), expected)
+
+
+def test_the_change_feed_slices_odd_and_repeated_messages_alike(drill, as_if_large):
+    job = change_feed.stream_change_feed
+    drill.deliver(0)
+    drill.check(drill.run(job), job)
+    drill.deliver(1)
+    drill.check(drill.run_with_new_checkpoint(job), job)
+
+
 def test_bursts_are_joined_across_batches_and_never_counted_twice(drill):
     job = bursts.stream_update_bursts
     drill.check(drill.run_in_waves(job), job)
