@@ -83,6 +83,9 @@ class ChangeFeed:
             sizes = _union(self._last_writes.written(label), recalled)
             in_order = SlicedWindow.fit(writes, ["email"], MESSAGE_ORDER, sizes)
             entries = _entries(_union(writes, last), in_order)
+            if not self._feed.has_earlier_rows(label):
+                # An empty feed has no entry to withdraw.
+                entries = entries.where(F.isnotnull("change_type"))
             revision = F.lit(self._feed.version())
             self._feed.write_unique(entries.withColumn("revision", revision), label)
 

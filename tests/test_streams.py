@@ -219,6 +219,22 @@ def test_the_change_feed_slices_odd_and_repeated_messages_alike(drill, as_if_lar
     drill.check(drill.run_with_new_checkpoint(job), job)
 
 
+def test_the_change_feed_stores_no_withdrawals_at_first(spark, dataset_of, configure, tmp_path):
+    def changes():
+        feed = change_feed.stream_change_feed(spark, dataset.folder)
+        return dict(feed.select("msg_offset", "change_type").collect())
+
+    configure(OUTPUT_SETTING, str(tmp_path))
+    sent = [message(n, record(city=None), minute(n)) for n in range(4)]
+    dataset = dataset_of(topic_messages=[*sent, message(4, record(email=None)), message(5, None)])
+    assert changes() == {0: "insert"}
+    assert ParquetTable(spark, f"{tmp_path}/stream_change_feed/feed").read().count() == 1
+
+    late = [message(6, record(city=None), minute(-1)), message(7, record(city=""), minute(1.5))]
+    add_file(dataset.folder, "topic_messages", late)
+    assert changes() == {6: "insert", 7: "update", 2: "update"}
+
+
 def test_bursts_are_joined_across_batches_and_never_counted_twice(drill):
     job = bursts.stream_update_bursts
     drill.check(drill.run_in_waves(job), job)
